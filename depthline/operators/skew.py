@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.session import BROADCAST_BYTES, HOT_GROUP_ROWS, limit, materialize, shuffle_partitions
@@ -47,10 +47,10 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        measured = Observation()
-        size = F.sum(F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})))
-        stored = materialize(rows.observe(measured, size.alias("bytes")))
-        return cls(stored, (measured.get["bytes"] or 0) <= limit(rows.sparkSession, BROADCAST_BYTES))
+        stored = materialize(rows)
+        as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+        size = stored.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+        return cls(stored, size <= limit(rows.sparkSession, BROADCAST_BYTES))
 
     def select(self, *columns: Column | str) -> Lookup:
         """The same table with fewer or renamed columns."""
