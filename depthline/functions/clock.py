@@ -31,7 +31,9 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 def epoch_second(time: Column | str) -> Column:
     """The second that a time falls in."""
-    return F.floor(seconds_between(_epoch(), time)).cast("long")
+    # `unix_timestamp` is much the faster, but it cuts toward zero, which before 1970 is the wrong way.
+    before_1970 = F.floor(seconds_between(_epoch(), time)).cast("long")
+    return F.when(_column(time) < _epoch(), before_1970).otherwise(F.unix_timestamp(time))
 
 
 def to_time(second: Column | str) -> Column:

@@ -11,7 +11,7 @@ from depthline.functions.parsing import finite_number, json_object, message_time
 from depthline.functions.prices import BUY, SELL
 from depthline.sources.schemas import LEVEL_FIELDS, MESSAGE, MESSAGE_TYPES, SNAPSHOT
 
-_OFFSETS_PER_MESSAGE = 2**20
+_ENTRY_BITS = 20
 
 
 def parse_messages(messages: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
@@ -99,9 +99,10 @@ def to_records(rows: DataFrame) -> DataFrame:
     from message id 2**43 or entry 2**20 on.
     """
     value = F.struct(*[F.col(name).cast("string").alias(name) for name in LEVEL_FIELDS])
-    offset = F.try_add(F.try_multiply("message_id", F.lit(_OFFSETS_PER_MESSAGE)), "entry_no")
+    offset = F.shiftleft("message_id", _ENTRY_BITS).bitwiseOR(F.col("entry_no"))
+    fits = (F.col("entry_no") < 2**_ENTRY_BITS) & (F.shiftright(offset, _ENTRY_BITS) == F.col("message_id"))
     return rows.select(
-        F.when(F.col("entry_no") < _OFFSETS_PER_MESSAGE, offset).alias("record_offset"),
+        F.when(fits, offset).alias("record_offset"),
         F.col("message_key").cast("binary").alias("record_key"),
         F.to_json(value, {"ignoreNullFields": "false"}).cast("binary").alias("record_value"),
         F.col("received_at").alias("appended_at"),

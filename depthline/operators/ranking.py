@@ -14,7 +14,8 @@ Order = Sequence[Column | str]
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Order, by: Callable[[Column, Column], Column]) -> DataFrame:
     rest = F.struct(*[name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(by(rest, F.struct(*order)).alias("_row"))
+    # Spark sorts for this aggregate. Keys share long prefixes, so a leading hash settles comparisons sooner.
+    picked = rows.groupBy(F.xxhash64(*keys), *keys).agg(by(rest, F.struct(*order)).alias("_row"))
     return picked.select(*[name if name in keys else f"_row.{name}" for name in rows.columns])
 
 
