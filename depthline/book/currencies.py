@@ -62,7 +62,7 @@ def valuations(book: DataFrame, markets: DataFrame, unit: str = "USD") -> DataFr
         {"hops": F.lit(0), "via_product_id": F.lit(None).cast("string"), "value": F.lit(1.0)}
     )
     layers = [Lookup.of(start)]
-    while not layers[-1].rows.isEmpty():
+    while not layers[-1].is_empty:
         layers.append(Lookup.of(_one_hop_further(links, layers)))
     valued = reduce(DataFrame.unionByName, [layer.rows for layer in layers])
     return currencies.join(valued, "currency", "left")
@@ -99,5 +99,6 @@ def conversion_rates(book: DataFrame, markets: DataFrame, unit: str = "USD", max
     best = best_of(offers, direct)
     for _ in range(max_trades - 1):
         onward = Lookup.of(best.select(F.col("currency").alias("target"), F.col("best_rate").alias("onward")))
-        best = best_of(onward.attach_to(offers, ["target"], "left"), F.coalesce(direct, F.col("rate") * F.col("onward")))
+        routes = onward.attach_to(offers, ["target"], "left")
+        best = best_of(routes, F.coalesce(direct, F.col("rate") * F.col("onward")))
     return best

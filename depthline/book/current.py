@@ -11,6 +11,7 @@ from depthline.functions.parsing import is_finite
 from depthline.functions.prices import SIDES, notional
 from depthline.ingest.topic import stage, staged_levels
 from depthline.operators.ranking import latest_per_key
+from depthline.sources.schemas import TIME
 
 BOOK_COLUMNS = (
     "message_type",
@@ -23,8 +24,6 @@ BOOK_COLUMNS = (
     "message_created_at_utc",
 )
 
-_TIME = "message_created_at_utc"
-
 
 def from_topic(topic: DataFrame) -> DataFrame:
     """The live book of a keyed topic: every key whose last record is a readable, non-empty level."""
@@ -38,7 +37,7 @@ def latest_by_arrival(changes: DataFrame) -> DataFrame:
 
 def latest_by_time(changes: DataFrame) -> DataFrame:
     """Each key's change with the latest exchange time, removals included. `seq` settles ties."""
-    return latest_per_key(changes.where(F.col("message_key").isNotNull()), ["message_key"], [_TIME, "seq"])
+    return latest_per_key(changes.where(F.col("message_key").isNotNull()), ["message_key"], [TIME, "seq"])
 
 
 def from_history(changes: DataFrame) -> DataFrame:
@@ -49,17 +48,17 @@ def from_history(changes: DataFrame) -> DataFrame:
 def by_numeric_price(changes: DataFrame) -> DataFrame:
     """The live book with `7.5` and `7.50` as one level, and the number of spellings each level had."""
     usable = changes.where(F.col("product_id").isNotNull() & F.col("side").isin(*SIDES) & is_finite("price"))
-    last = [F.max_by("size", "seq").alias("size"), F.max("seq").alias("seq"), F.max_by(_TIME, "seq").alias(_TIME)]
+    last = [F.max_by("size", "seq").alias("size"), F.max("seq").alias("seq"), F.max_by(TIME, "seq").alias(TIME)]
     per_spelling = usable.groupBy(*LEVEL, "message_key").agg(*last)
     return live(per_spelling.groupBy(*LEVEL).agg(*last, F.count("message_key").alias("spellings")))
 
 
 def arrival_conflicts(changes: DataFrame) -> DataFrame:
     """The keys whose size depends on whether the last arrival or the latest exchange time wins."""
-    usable = changes.where(F.col("message_key").isNotNull() & F.col(_TIME).isNotNull() & is_finite("size"))
+    usable = changes.where(F.col("message_key").isNotNull() & F.col(TIME).isNotNull() & is_finite("size"))
     winners = usable.groupBy("message_key").agg(
-        F.max(F.struct("seq", _TIME, "size")).alias("by_arrival"),
-        F.max(F.struct(_TIME, "seq", "size")).alias("by_time"),
+        F.max(F.struct("seq", TIME, "size")).alias("by_arrival"),
+        F.max(F.struct(TIME, "seq", "size")).alias("by_time"),
     )
     return winners.where(F.col("by_arrival.size") != F.col("by_time.size")).select(
         "message_key",
@@ -67,5 +66,5 @@ def arrival_conflicts(changes: DataFrame) -> DataFrame:
         F.col("by_arrival.size").alias("arrival_size"),
         F.col("by_time.seq").alias("time_seq"),
         F.col("by_time.size").alias("time_size"),
-        seconds_between(f"by_arrival.{_TIME}", f"by_time.{_TIME}").cast("long").alias("seconds_behind"),
+        seconds_between(f"by_arrival.{TIME}", f"by_time.{TIME}").cast("long").alias("seconds_behind"),
     )

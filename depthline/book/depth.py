@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthline.book.levels import BOOK_SIDE, LEVEL, merge_equal_prices, quotable, tradable
+from depthline.book.levels import BOOK_SIDE, LEVEL, MARKET, merge_equal_prices, quotable, tradable
 from depthline.book.quotes import with_best_prices
 from depthline.functions.prices import in_symmetric_band, notional, outward
 from depthline.operators.ordered import OrderedGroups, following, group_sum, position, previous, sum_through
+from depthline.operators.skew import Lookup
 from depthline.session import materialize
 
 
@@ -39,8 +40,8 @@ def cumulative_size_by_tick(book: DataFrame, markets: DataFrame, ticks_per_bin:
     )
     bin_no = F.round(F.round(F.col("price") * F.col("ticks_per_unit")) / ticks_per_bin)
     bins = (
-        tradable(book)
-        .join(precisions, "product_id")
+        Lookup.of(precisions)
+        .attach_to(tradable(book), MARKET)
         .withColumn("bin", bin_no)
         .groupBy(*BOOK_SIDE, "bin", (F.col("bin") * ticks_per_bin / F.col("ticks_per_unit")).alias("rounded_price"))
         .agg(F.sum("size").alias("bin_size"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from depthline.ingest.feed import level_key
 from depthline.ingest.topic import level_texts
+from depthline.sources.schemas import TIME
 
 
 def _count_values(rows: DataFrame, column: str) -> DataFrame:
@@ -27,7 +28,7 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
 
 def ambiguous_history(changes: DataFrame) -> DataFrame:
     """The keys changed several times in one second. Where sizes differ, time alone cannot tell the last."""
-    key = ["message_key", "message_created_at_utc"]
+    key = ["message_key", TIME]
     rows = changes.select(*key, "seq", "size").dropna(subset=key).distinct()
     seconds = rows.groupBy(*key).agg(
         F.count("*").alias("n_records"),

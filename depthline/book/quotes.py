@@ -5,24 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depthline.book.levels import BOOK_SIDE, MARKET, quotable
+from depthline.book.levels import BOOK_SIDE, LEVEL, MARKET, quotable
 from depthline.functions.prices import is_buy, is_sell, midpoint, notional, outward, total_where
 from depthline.operators.ranking import first_per_key
 from depthline.operators.skew import Lookup
+from depthline.sources.schemas import TIME
 
-_QUOTE_FIELDS = {
-    "price": "price",
-    "size": "size",
-    "notional_size": "notional_size",
-    "last_updated_at_utc": "message_created_at_utc",
-}
+_QUOTE_FIELDS = {"price": "price", "size": "size", "notional_size": "notional_size", "last_updated_at_utc": TIME}
 
 
 def best_levels(book: DataFrame, tie_break: str = "message_key") -> DataFrame:
     """Each market's highest buy and lowest sell level; among equal prices the least `tie_break` wins."""
-    levels = quotable(book).select(*BOOK_SIDE, "price", "size", "message_created_at_utc", tie_break)
+    levels = quotable(book).select(*LEVEL, "size", TIME, tie_break)
     best = first_per_key(levels, BOOK_SIDE, [outward(), tie_break])
-    return best.select(*BOOK_SIDE, "price", "size", notional().alias("notional_size"), "message_created_at_utc")
+    return best.select(*LEVEL, "size", notional().alias("notional_size"), TIME, tie_break)
 
 
 def nbbo(best: DataFrame) -> DataFrame:
@@ -67,5 +63,5 @@ def crossed_markets(book: DataFrame) -> DataFrame:
         F.count_if(is_sell()).alias("sell_levels"),
         total_where(is_buy()).alias("buy_size"),
         total_where(is_sell()).alias("sell_size"),
-        F.min("message_created_at_utc").alias("oldest_update"),
+        F.min(TIME).alias("oldest_update"),
     )

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from depthline.book.levels import BOOK_SIDE, MARKET, live, merge_equal_prices, tradable
 from depthline.functions.prices import SIDES, outward
 from depthline.ingest.feed import explode_entries, level_messages, parse_messages, skip_reason, with_numbers
-from depthline.operators.ordered import OrderedGroups, last_known, position, previous
+from depthline.operators.ordered import OrderedGroups, min_before, position
 from depthline.operators.ranking import latest_per_key
 from depthline.operators.skew import Lookup
 from depthline.session import materialize
-from depthline.sources.schemas import MESSAGE_HEADER, SNAPSHOT
+from depthline.sources.schemas import MESSAGE_HEADER, SNAPSHOT, TIME
 
 
 def _snapshot_ids(messages: DataFrame) -> DataFrame:
@@ -42,42 +42,46 @@ def reconcile(messages: DataFrame) -> DataFrame:
 
     The counts measure what an outage lost: levels `resized`, `missed` by the replay or `stale` in it.
     """
-    parsed = level_messages(parse_messages(messages))
-    feed = materialize(parsed.select(*MARKET, "message_id", (F.col("message_type") == SNAPSHOT).alias("is_snapshot"), "entries"))
-    message_id, is_snapshot = F.col("message_id"), F.col("is_snapshot")
-
-    # Walking each market backwards, a message is replayed towards the last snapshot seen before it.
-    towards = (
-        OrderedGroups.of(feed, MARKET, [F.bitwise_not(message_id)])
-        .running(later=previous(F.struct(F.when(is_snapshot, message_id).alias("snapshot_id"))))
-        .running(next_snapshot=last_known(F.col("later.snapshot_id")))
-        .rows()
+    parsed = level_messages(parse_messages(messages)).drop("received_at", TIME)
+    feed = materialize(parsed).withColumn("is_snapshot", F.col("message_type") == SNAPSHOT)
+    stated, replayed = F.col("stated"), F.col("replayed")
+    outcomes = {
+        "matching": (stated != 0) & (stated == replayed),
+        "resized": (stated != 0) & (replayed != 0) & (stated != replayed),
+        "missed": (stated != 0) & (replayed == 0),
+        "stale": (stated == 0) & (replayed != 0),
+    }
+    counts = (
+        _stated_and_replayed_sizes(_with_next_snapshot(feed))
+        .groupBy(F.col("snapshot_id").alias("message_id"))
+        .agg(*[F.count_if(condition).alias(name) for name, condition in outcomes.items()])
     )
-    entries = with_numbers(explode_entries(towards.where(is_snapshot | F.col("next_snapshot").isNotNull())))
-    entries = entries.where(F.col("side").isin(*SIDES) & F.col("price").isNotNull() & F.col("size").isNotNull())
+    return _reconnect_snapshots(feed).join(counts, "message_id", "left").fillna(0, list(outcomes))
+
 
+def _with_next_snapshot(feed: DataFrame) -> DataFrame:
+    """Walking each market backwards, the next snapshot is the last one seen before a message."""
+    backwards = OrderedGroups.of(feed, MARKET, [F.bitwise_not("message_id")])
+    return backwards.running(next_snapshot=min_before(F.when(F.col("is_snapshot"), F.col("message_id")))).rows()
+
+
+def _stated_and_replayed_sizes(feed: DataFrame) -> DataFrame:
+    """Per `snapshot_id` and level, the size in that snapshot and in the replay up to it; 0 where it is absent."""
+    message_id, is_snapshot = F.col("message_id"), F.col("is_snapshot")
+    entries = with_numbers(explode_entries(feed.where(is_snapshot | F.col("next_snapshot").isNotNull())))
     # A snapshot takes part in two comparisons: it ends one replay and starts the next.
-    compared_in = F.explode(F.array_compact(F.array(F.when(is_snapshot, message_id), "next_snapshot")))
+    compared_in = F.explode(F.array(F.when(is_snapshot, message_id), "next_snapshot"))
     is_stated, arrival = message_id == F.col("snapshot_id"), F.struct("message_id", "entry_no")
-    levels = (
-        entries.withColumn("snapshot_id", compared_in)
+    return (
+        entries.where(F.col("side").isin(*SIDES))
+        .withColumn("snapshot_id", compared_in)
+        .dropna(subset=["snapshot_id", "price", "size"])
         .groupBy("snapshot_id", "side", "price")
         .agg(
             F.coalesce(F.max_by("size", F.when(is_stated, arrival)), F.lit(0.0)).alias("stated"),
             F.coalesce(F.max_by("size", F.when(~is_stated, arrival)), F.lit(0.0)).alias("replayed"),
         )
     )
-    stated, replayed = F.col("stated"), F.col("replayed")
-    outcomes = {
-        "matching": (stated != 0) & (stated == replayed),
-        "resized": (stated != 0) & (replayed != 0) & (stated != replayed),
-        "missed": (stated != 0) & (replayed == 0),
-        "stale": (stated == 0) & (replayed != 0),
-    }
-    counts = levels.groupBy(F.col("snapshot_id").alias("message_id")).agg(
-        *[F.count_if(condition).alias(name) for name, condition in outcomes.items()]
-    )
-    return _reconnect_snapshots(feed).join(counts, "message_id", "left").fillna(0, list(outcomes))
 
 
 def _reconnect_snapshots(feed: DataFrame) -> DataFrame:

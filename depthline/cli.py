@@ -26,6 +26,7 @@ from depthline.streaming.runner import Pace, follow
 STREAMS = {
     "level-records": feed_streams.start_level_records,
     "feed-quotes": feed_streams.start_feed_quotes,
+    "feed-health": feed_streams.start_feed_health,
     "upsert-source": topic_streams.start_upsert_source,
     "live-book": topic_streams.start_live_book,
     "best-quotes": topic_streams.start_best_quotes,
@@ -64,7 +65,7 @@ def _add_command(commands: argparse._SubParsersAction, name: str, function: Call
     for parameter in list(inspect.signature(function).parameters.values())[1:]:
         kind = next(iter(get_args(hints[parameter.name])), hints[parameter.name])
         if kind is Pace:
-            command.add_argument("--refresh-seconds", type=int, help="keep running at this period; else catch up and end")
+            command.add_argument("--refresh-seconds", type=int, help="keep running at this period; else catch up")
             command.add_argument("--files-per-batch", type=int, help="the most input files in one micro-batch")
         elif parameter.default is parameter.empty:
             command.add_argument(parameter.name, type=kind)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 MINUTE = 60
 QUARTER_HOUR = 900
 HOUR = 3600
-DAY = 86_400
 
 
 def _column(column: Column | str) -> Column:

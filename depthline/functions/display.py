@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,16 +17,19 @@ from pyspark.sql import functions as F
 def price_text(price: Column | str, decimals: Column | str) -> Column:
     """Text such as `$1,234.50`, ties to even; null if the price or the precision is unknown."""
 
-    def show(number, places):
-        return None if number is None or places is None else f"${number:,.{places}f}"
+    @F.pandas_udf("string")
+    def show(prices: pd.Series, places: pd.Series) -> pd.Series:
+        texts = map("${:,.{}f}".format, prices, places.fillna(0).astype(int))
+        return pd.Series(texts, dtype="string").where(prices.notna() & places.notna())
 
-    return F.udf(show, "string", useArrow=True)(price, decimals)
+    return show(price, decimals)
 
 
 def size_text(size: Column | str) -> Column:
     """Text such as `12,345.678`, with the fewest digits that read back as the same double."""
 
-    def show(number):
-        return None if number is None else f"{Decimal(repr(number)):,f}"
+    @F.pandas_udf("string")
+    def show(sizes: pd.Series) -> pd.Series:
+        return sizes.map(lambda number: f"{Decimal(str(number)):,f}", na_action="ignore").astype("string")
 
-    return F.udf(show, "string", useArrow=True)(size)
+    return show(size)

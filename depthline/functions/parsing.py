@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 # Spark's casts accept more than the feed allows ("1d", "0x1p3", a date without a time), so the
 # shape of a text is matched before it is cast.
@@ -12,8 +12,8 @@ _NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 _MESSAGE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}Z\z"
 _RECORD_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_text"
+_ITEMS, _END_MARK, _DAMAGED = "_text_and_mark", "_end_of_text", "_damaged_text"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGED}
 
 
 def is_finite(number: Column | str) -> Column:
@@ -32,6 +32,11 @@ def message_time(text: Column) -> Column:
     return F.when(text.rlike(_MESSAGE_TIME), text.try_cast("timestamp_ntz"))
 
 
+def message_second(text: Column) -> Column:
+    """An exchange time with its fraction cut off."""
+    return F.when(text.rlike(_MESSAGE_TIME), F.substring_index(text, ".", 1).try_cast("timestamp_ntz"))
+
+
 def record_time(text: Column) -> Column:
     """A level record's time, such as `2024-03-04 23:00:00`."""
     return F.when(text.rlike(_RECORD_TIME), text.try_cast("timestamp_ntz"))
@@ -42,19 +47,20 @@ def utf8_text(data: Column) -> Column:
     return F.try_validate_utf8(data.cast("string"))
 
 
-def json_object(text: Column, schema: StructType) -> Column:
-    """The fields of a text that is exactly one JSON object, or null for any other text.
+def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructType) -> DataFrame:
+    """Add the fields of a text that is exactly one JSON object, or null for any other text.
 
-    `from_json` stops reading after the first value and so accepts trailing rubbish. Parsing the
-    text as the first element of a list that closes with a mark makes it read to the end.
+    On its own `from_json` is lenient in two ways. It stops after the first value and so accepts
+    trailing rubbish: the text is therefore made the first element of a list that must close with a
+    mark. And it skips over damage inside a field, which only its corrupt-record column reveals.
     """
     element = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
-    listed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":true}}]'))
-
-    def sole_object(items: Column) -> Column:
-        return F.when((F.size(items) == 2) & F.get(items, 1)[_END_MARK], F.get(items, 0))
-
-    return F.transform(F.array(F.from_json(listed, ArrayType(element), _STRICT_JSON)), sole_object)[0]
+    envelope = StructType().add(_ITEMS, ArrayType(element)).add(_DAMAGED, StringType())
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    parsed = with_parsed(rows, **{name: F.from_json(wrapped, envelope, _STRICT_JSON)})
+    items = F.col(name)[_ITEMS]
+    is_sole_object = F.col(name)[_DAMAGED].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
+    return parsed.withColumn(name, F.when(is_sole_object, F.get(items, 0)))
 
 
 def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from depthline.book.levels import BOOK_SIDE, MARKET, tradable
 from depthline.functions.clock import HOUR, MINUTE, epoch_second, period_of, seconds_between, to_time
 from depthline.functions.prices import notional
-from depthline.history.replay import TIME
 from depthline.operators.ordered import OrderedGroups, max_before
 from depthline.operators.ranking import top_rows
 from depthline.operators.skew import Lookup
 from depthline.session import materialize
-from depthline.sources.schemas import UPDATE
+from depthline.sources.schemas import TIME, UPDATE
 
 # 2**14 registers give a standard error of 0.8 percent.
 _SKETCH_BITS = 14
@@ -54,7 +53,9 @@ def distinct_levels(changes: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg(F.xxhash64("message_key"), _SKETCH_BITS).alias("sketch"))
     )
     overall = hours.groupBy(*MARKET).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("market_levels"))
-    hourly = hours.select(*MARKET, to_time("hour").alias("hour_start"), F.hll_sketch_estimate("sketch").alias("hour_levels"))
+    hourly = hours.select(
+        *MARKET, to_time("hour").alias("hour_start"), F.hll_sketch_estimate("sketch").alias("hour_levels")
+    )
     return Lookup.of(overall).attach_to(hourly, MARKET)
 
 
@@ -77,4 +78,5 @@ def busiest_levels(changes: DataFrame, count: int = 20) -> DataFrame:
     rows = changes.select("seq", *MARKET, "message_key").dropna().distinct()
     keys = materialize(rows.groupBy(*MARKET, "message_key").agg(F.count("*").alias("estimated_changes")))
     busiest = top_rows(keys, MARKET, [-F.col("estimated_changes"), "message_key"], count, "rank").drop("rank")
-    return Lookup.of(keys.groupBy(*MARKET).agg(F.sum("estimated_changes").alias("market_rows"))).attach_to(busiest, MARKET)
+    totals = keys.groupBy(*MARKET).agg(F.sum("estimated_changes").alias("market_rows"))
+    return Lookup.of(totals).attach_to(busiest, MARKET)

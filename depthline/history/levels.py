@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthline.book.levels import BOOK_SIDE, LEVEL, MARKET
+from depthline.book.levels import BOOK_SIDE, LEVEL
 from depthline.functions.clock import MINUTE, instant, period_of, to_time
 from depthline.functions.prices import notional, total_where
-from depthline.history.replay import TIME, by_level, quotes_at, replayable
+from depthline.history.replay import by_level, replayable
 from depthline.operators.ordered import OrderedGroups, following, last_known, previous
 from depthline.operators.ranking import latest_per_key
-from depthline.sources.schemas import UPDATE
+from depthline.sources.schemas import TIME, UPDATE
 
 
 def book_as_of(changes: DataFrame, at: str) -> DataFrame:
@@ -105,17 +105,12 @@ def spells(changes: DataFrame) -> DataFrame:
     )
 
 
-def prices_before(stays: DataFrame, seconds: DataFrame) -> DataFrame:
-    """`bid` and `ask` just before each second `(product_id, tick)`, from `spells` and without a second replay."""
-    lasting = stays.where(~F.col("closed").eqNullSafe(F.col("opened")))
-    spans = lasting.select(*LEVEL, "peak_size", "opened", "closed").toDF(*LEVEL, "size", "since", "until")
-    return quotes_at(spans, seconds).select(*MARKET, "tick", "prior_bid", "prior_ask").toDF(*MARKET, "tick", "bid", "ask")
-
-
 def with_spell_times(stays: DataFrame) -> DataFrame:
     """Add `opened_at`, `closed_at` and `lifetime_seconds` to `spells`."""
-    lifetime = F.col("closed") - F.col("opened")
-    return stays.withColumns({"opened_at": to_time("opened"), "closed_at": to_time("closed"), "lifetime_seconds": lifetime})
+    opened, closed = F.col("opened"), F.col("closed")
+    return stays.withColumns(
+        {"opened_at": to_time(opened), "closed_at": to_time(closed), "lifetime_seconds": closed - opened}
+    )
 
 
 def lifetimes(changes: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from depthline.book.levels import MARKET
 from depthline.book.quotes import with_midpoint_and_spread
 from depthline.functions.clock import HOUR, MINUTE, epoch_second, period_of, to_time
 from depthline.functions.prices import midpoint, spread_bps, total_where, uncrossed_midpoint
-from depthline.history.replay import QUOTE, TIME, active_ticks, quotes_at, replayable, resting_spans
+from depthline.history.replay import BY_ARRIVAL, BY_SECOND, QUOTE, active_ticks, quotes_at, replayable
 from depthline.operators.ordered import OrderedGroups, last_known, previous
 from depthline.operators.skew import Lookup
 from depthline.session import materialize
+from depthline.sources.schemas import TIME
 
 _PUBLISHED_QUOTE = dict(zip(QUOTE, ("nbb_price", "nbb_size", "nbo_price", "nbo_size")))
 
@@ -27,8 +28,13 @@ def _published_quote() -> list[Column]:
 
 def second_quotes(changes: DataFrame) -> DataFrame:
     """Each market's quote at the end of every `second` in which it has a change, and just before (`prior_`)."""
-    rows = replayable(changes)
-    return quotes_at(resting_spans(rows), active_ticks(rows, "second")).withColumnRenamed("tick", "second")
+    return quotes_at(replayable(changes), BY_SECOND).withColumnRenamed("tick", "second")
+
+
+def prices_before(changes: DataFrame, seconds: DataFrame) -> DataFrame:
+    """`bid` and `ask` just before each second `(product_id, tick)`."""
+    quotes = quotes_at(replayable(changes), BY_SECOND, seconds)
+    return quotes.select(*MARKET, "tick", F.col("prior_bid").alias("bid"), F.col("prior_ask").alias("ask"))
 
 
 def quote_history(changes: DataFrame) -> DataFrame:
@@ -42,7 +48,7 @@ def price_ticks(rows: DataFrame) -> DataFrame:
 
     Every row must set a level, and no `seq` may come twice.
     """
-    quotes = quotes_at(resting_spans(rows, ["seq"]), rows.select(*MARKET, F.col("seq").alias("tick")))
+    quotes = quotes_at(rows, BY_ARRIVAL)
     prices = ("bid", "ask")
     moved = quotes.where(_quote("", prices) != _quote("prior_", prices)).withColumnRenamed("tick", "seq")
     timed = moved.join(rows.select("seq", TIME), "seq")
@@ -108,7 +114,9 @@ def crossed_episodes(changes: DataFrame) -> DataFrame:
         F.when(is_crossed, F.col("bid") - F.col("ask")).alias("overlap"),
     )
     labelled = OrderedGroups.of(materialize(seconds), MARKET, ["second"]).running(start=last_known(F.col("starts")))
-    episodes = labelled.rows().groupBy(*MARKET, "start").agg(F.max("ends").alias("end"), F.max("overlap").alias("max_overlap"))
+    episodes = (
+        labelled.rows().groupBy(*MARKET, "start").agg(F.max("ends").alias("end"), F.max("overlap").alias("max_overlap"))
+    )
     return episodes.select(
         *MARKET,
         to_time("start").alias("started_at"),
@@ -122,7 +130,7 @@ def quotes_at_requests(requests: DataFrame, changes: DataFrame) -> DataFrame:
     """Every request with the quote that held in its market when it was made, however old that quote was."""
     columns = ("request_id", "product_id", "requested_at")
     asked = requests.select(*columns, epoch_second("requested_at").alias("tick"))
-    quotes = quotes_at(resting_spans(replayable(changes)), active_ticks(asked, "tick").dropna())
+    quotes = quotes_at(replayable(changes), BY_SECOND, active_ticks(asked, "tick").dropna())
     answered = Lookup.of(quotes.select(*MARKET, "tick", *QUOTE)).attach_to(asked.distinct(), [*MARKET, "tick"], "left")
     return answered.select(*columns, *_published_quote(), midpoint().alias("nbbo_midpoint"))
 

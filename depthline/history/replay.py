@@ -1,9 +1,10 @@
 """Replaying level changes into books, without walking through any market one row at a time.
 
 Each change sets the size of one level (market, side, price); 0 removes it. So a level's history does
-not depend on any other level, and a shuffle by level turns the changes into resting spans: a price
-and size that held for a range of ticks. Ticks may be seconds, minutes or sequence numbers. The book
-at a tick is the set of spans that cover it.
+not depend on any other level, and sorting by level turns the changes into resting spans: a price and
+size that held for a range of ticks. The book at a tick is the set of spans that cover it.
+
+A replay's `order` names the columns that changes are applied in. Its ticks count in the first of them.
 """
 
 from __future__ import annotations
@@ -18,15 +19,17 @@ from depthline.functions.clock import MINUTE, epoch_second, period_of
 from depthline.functions.parsing import is_finite
 from depthline.functions.prices import BUY, SELL, SIDES, is_buy
 from depthline.history import sweep
-from depthline.operators.intervals import slice_hot_groups, spread_over_periods
+from depthline.operators.intervals import spread_over_periods
 from depthline.operators.ordered import OrderedGroups, following
+from depthline.operators.skew import HotGroups
 from depthline.session import materialize
+from depthline.sources.schemas import TIME
 
-TIME = "message_created_at_utc"
-EVENT_ORDER = ("second", "seq")
-QUOTE = ("bid", "bid_size", "ask", "ask_size")
+BY_ARRIVAL = ("seq",)
+BY_SECOND = ("second", "seq")
+BY_MINUTE = ("minute", "second", "seq")
 
-_FOR_EVER = 2**63 - 1
+QUOTE = ("bid", "bid_size", "ask", "ask_size")
 
 
 def sets_a_level() -> Column:
@@ -41,20 +44,17 @@ def replayable(changes: DataFrame) -> DataFrame:
     return usable.withColumn("second", epoch_second(TIME)).withColumn("minute", period_of("second", MINUTE))
 
 
-def by_level(rows: DataFrame, *carried: Column | str, order: Sequence[str] = EVENT_ORDER) -> OrderedGroups:
+def by_level(rows: DataFrame, *carried: Column | str, order: Sequence[str] = BY_SECOND) -> OrderedGroups:
     """Each level's changes in replay order; a change that was delivered twice counts once."""
     return OrderedGroups.of(rows.select(*LEVEL, "size", *order, *carried), LEVEL, order, drop_copies=True)
 
 
-def resting_spans(rows: DataFrame, order: Sequence[str] = EVENT_ORDER, tick_length: int = 1) -> DataFrame:
-    """The levels that stood at the end of the ticks `since <= tick < until`; `until` is null if they still do.
-
-    Ticks count in the first column of `order`, cut to multiples of `tick_length`.
-    """
-    tick = period_of(order[0], tick_length)
-    spans = by_level(rows, order=order).running(until=following(tick)).rows().withColumn("since", tick)
-    lasting = spans.where((F.col("size") > 0) & ~F.col("until").eqNullSafe(F.col("since")))
-    return lasting.select(*LEVEL, "size", "since", "until")
+def resting_spans(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The levels that stood at the end of the ticks `since <= tick < until`; `until` is null if they still do."""
+    tick = F.col(order[0])
+    spans = by_level(rows, order=order).running(until=following(tick)).rows()
+    lasting = spans.where((F.col("size") > 0) & ~F.col("until").eqNullSafe(tick))
+    return lasting.select(*LEVEL, "size", tick.alias("since"), "until")
 
 
 def active_ticks(rows: DataFrame, tick: str) -> DataFrame:
@@ -77,32 +77,63 @@ def shared_minutes(rows: DataFrame, lookback: int = 0) -> DataFrame:
     return ticks.select(*MARKET, F.col("period").alias("tick"))
 
 
-def _contenders(spans: DataFrame, ticks: DataFrame, depth: int, lookback: int) -> GroupedData:
-    """Bring each asked tick together with the few spans that can be among its best `depth` levels."""
-    until = F.coalesce("until", F.lit(_FOR_EVER))
-    compact = spans.select(*MARKET, is_buy().alias("is_buy"), "price", "size", "since", until.alias("until"))
-    leaders = compact.mapInArrow(lambda batches: sweep.keep_leaders(batches, depth), compact.schema.toNullable())
-    events = materialize(leaders.unionByName(ticks.withColumnRenamed("tick", "since"), allowMissingColumns=True))
-    last_needed = F.coalesce(F.col("until").cast("double") + (lookback - 1), "since")
-    return slice_hot_groups(events, MARKET, F.col("since"), last_needed).groupBy(*MARKET, "slice")
-
+def quotes_at(rows: DataFrame, order: Sequence[str], ticks: DataFrame | None = None, lookback: int = 1) -> DataFrame:
+    """The columns `QUOTE`, null for an empty side, at the end of each `(product_id, tick)`.
 
-def quotes_at(spans: DataFrame, ticks: DataFrame, lookback: int = 1) -> DataFrame:
-    """For each `(product_id, tick)` of `ticks`, the columns `QUOTE`, null for an empty side.
-
-    The same columns with the prefix `prior_` hold the quote `lookback` ticks earlier.
+    The ticks are those in which the market has a change, unless `ticks` lists others. The same
+    columns with the prefix `prior_` hold the quote at `tick - lookback`.
     """
     numbers = ", ".join(f"{prefix}{name} double" for prefix in ("", "prior_") for name in QUOTE)
-    return _contenders(spans, ticks, 1, lookback).applyInArrow(
-        lambda events: sweep.quotes_of_market(events, lookback), f"product_id string, tick long, {numbers}"
+    return _group_for_sweep(rows, order, ticks, depth=1, lookback=lookback).applyInArrow(
+        lambda events: sweep.quotes_of_market(events, order[1:], lookback), f"product_id string, tick long, {numbers}"
     )
 
 
-def ladders_at(spans: DataFrame, ticks: DataFrame, depth: int) -> DataFrame:
-    """For each `(product_id, tick)` of `ticks`, the best `depth` levels of either side, numbered from 1."""
-    ladders = _contenders(spans, ticks, depth, 1).applyInArrow(
-        lambda events: sweep.ladders_of_market(events, depth),
+def ladders_at(rows: DataFrame, order: Sequence[str], depth: int) -> DataFrame:
+    """The best `depth` levels of either side, numbered from 1, at the end of each tick in which a market changes."""
+    ladders = _group_for_sweep(rows, order, None, depth=depth, lookback=0).applyInArrow(
+        lambda events: sweep.ladders_of_market(events, order[1:], depth),
         "product_id string, is_buy boolean, price double, size double, tick long, level_no int",
     )
     side = F.when(F.col("is_buy"), BUY).otherwise(SELL)
     return ladders.select(*MARKET, "tick", side.alias("side"), "level_no", "price", "size")
+
+
+def _level_columns() -> list[Column | str]:
+    return [*MARKET, is_buy().alias("is_buy"), "price", "size"]
+
+
+def _group_for_sweep(
+    rows: DataFrame, order: Sequence[str], ticks: DataFrame | None, depth: int, lookback: int
+) -> GroupedData:
+    """Bring each market's `asked` ticks together with its levels, in groups that suit one task.
+
+    An ordinary market is one group and takes one shuffle. A hot market is first spread over all tasks
+    by level and thinned to the spans that can lead it. Its time line is then cut into slices, and a
+    span goes to each slice that needs it.
+    """
+    since, asked = F.col(order[0]).alias("since"), F.lit(ticks is None).alias("asked")
+    events = rows.select(*_level_columns(), since, *order[1:], asked)
+    if ticks is not None:
+        asks = ticks.select(*MARKET, F.col("tick").alias("since"), F.lit(True).alias("asked"))
+        events = events.unionByName(asks, allowMissingColumns=True)
+    hot = HotGroups.find(events, MARKET, ["since"])
+    if hot is None:
+        return events.groupBy(*MARKET)
+
+    last_needed = F.least("until", F.lit(sweep.FOR_EVER - lookback)) + (lookback - 1)
+    leaders = _leading_spans(rows.where(hot.condition), order, depth)
+    hot_levels = leaders.withColumn("slice", F.explode(F.sequence(hot.slice_of("since"), hot.slice_of(last_needed))))
+    hot_asks = events.where(hot.condition & F.col("asked")).select(*MARKET, "since", "asked").distinct()
+    return (
+        events.where(~hot.condition)
+        .unionByName(hot_levels, allowMissingColumns=True)
+        .unionByName(hot_asks.withColumn("slice", hot.slice_of("since")), allowMissingColumns=True)
+        .groupBy(*MARKET, "slice")
+    )
+
+
+def _leading_spans(rows: DataFrame, order: Sequence[str], depth: int) -> DataFrame:
+    until = F.coalesce("until", F.lit(sweep.FOR_EVER)).alias("until")
+    spans = resting_spans(rows, order).select(*_level_columns(), "since", until)
+    return spans.mapInArrow(lambda batches: sweep.keep_leaders(batches, depth), spans.schema.toNullable())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depthline.book.levels import MARKET
 from depthline.functions.clock import HOUR, MINUTE, period_of, to_time
 from depthline.functions.prices import uncrossed_midpoint
-from depthline.history.replay import quotes_at, replayable, resting_spans, shared_minutes
+from depthline.history.replay import BY_MINUTE, quotes_at, replayable, shared_minutes
 from depthline.operators.correlation import correlated_groups, most_correlated
 
 
@@ -20,7 +20,7 @@ def log_returns(changes: DataFrame, minutes: int) -> DataFrame:
     """
     rows = replayable(changes)
     lookback = minutes * MINUTE
-    quotes = quotes_at(resting_spans(rows, tick_length=MINUTE), shared_minutes(rows, lookback), lookback)
+    quotes = quotes_at(rows, BY_MINUTE, shared_minutes(rows, lookback), lookback)
     change = F.log(uncrossed_midpoint() / uncrossed_midpoint("prior_bid", "prior_ask"))
     return quotes.select(*MARKET, F.col("tick").alias("minute"), change.alias("log_return")).dropna()
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from depthline.book.levels import BOOK_SIDE, LEVEL, MARKET
 from depthline.functions.clock import to_time
 from depthline.functions.prices import BASIS_POINTS, is_buy
-from depthline.history.levels import prices_before, spells, with_spell_times
+from depthline.history.levels import spells, with_spell_times
+from depthline.history.quotes import prices_before
 from depthline.operators.ordered import OrderedGroups, position
 from depthline.operators.ranking import exact_median
 from depthline.operators.skew import Lookup
@@ -39,12 +40,11 @@ def layering_episodes(
     the ask up for a stack of buys, the bid down for one of sells. That leaves out levels that the
     market traded through. The score is the size multiple times the logarithm of the move.
     """
-    stays = materialize(spells(changes))
-    pulls = materialize(_pulls(stays, max_rest, together))
+    pulls = materialize(_pulls(spells(changes), max_rest, together))
     usual = Lookup.of(pulls.groupBy(*BOOK_SIDE).agg(F.avg("stack_size").alias("usual_size")))
     sized = usual.attach_to(pulls, BOOK_SIDE).withColumn("size_multiple", F.col("stack_size") / F.col("usual_size"))
-    stacks = _largest_of_overlapping(sized.where((F.col("levels") >= min_levels) & (F.col("size_multiple") >= times_usual)))
-    pushed = _with_price_move(materialize(stacks), stays).where(F.col("move_bps") > 0)
+    stacks = sized.where((F.col("levels") >= min_levels) & (F.col("size_multiple") >= times_usual))
+    pushed = _with_price_move(materialize(_largest_of_overlapping(stacks)), changes).where(F.col("move_bps") > 0)
     scored = pushed.withColumns({"score": F.col("size_multiple") * F.log1p("move_bps"), "queue": F.lit("review")})
     ranked = OrderedGroups.of(materialize(scored), ["queue"], [-F.col("score"), *BOOK_SIDE, "pulled"])
     return ranked.running(review_rank=position()).rows().select(
@@ -63,7 +63,7 @@ def layering_episodes(
 
 
 def _pulls(stays: DataFrame, max_rest: int, together: int) -> DataFrame:
-    """For each second `pulled` in which a recently posted level went, all that went from then for `together` seconds."""
+    """For each second `pulled` in which a recently posted level went, all that went within `together` seconds."""
     opened, closed, pulled = F.col("opened"), F.col("closed"), F.col("pulled")
     return (
         stays.where(F.col("opened_by_update") & (closed - opened <= max_rest))
@@ -91,10 +91,10 @@ def _largest_of_overlapping(stacks: DataFrame) -> DataFrame:
     return placed.groupBy(*stacks.columns).agg(F.max("place").alias("place")).where(F.col("place") == 1).drop("place")
 
 
-def _with_price_move(stacks: DataFrame, stays: DataFrame) -> DataFrame:
+def _with_price_move(stacks: DataFrame, changes: DataFrame) -> DataFrame:
     """Add `move_bps`: how far the opposite best price moved away between the eve of posting and the eve of pulling."""
     moments = stacks.select(*MARKET, F.explode(F.array("posted", "pulled")).alias("tick"))
-    prices = Lookup.of(prices_before(stays, moments))
+    prices = Lookup.of(prices_before(changes, moments))
     for moment in ("posted", "pulled"):
         eve = prices.select(*MARKET, F.col("tick").alias(moment), F.struct("bid", "ask").alias(f"{moment}_quote"))
         stacks = eve.attach_to(stacks, [*MARKET, moment])

@@ -8,7 +8,7 @@ aggregate: first wherever the spans happen to be, then once more on the survivor
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 # Tasks receive this module's code with the job, so executors need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+FOR_EVER = 2**63 - 1
+
 _CHUNK_ROWS = 500_000
 
 Runs = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -107,10 +109,25 @@ def keep_leaders(batches: Iterable[pa.RecordBatch], depth: int) -> Iterator[pa.R
         yield from leaders.to_batches()
 
 
-def _spans_and_ticks(events: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """Tell a market's spans from the rows without a price, which ask for the book at tick `since`."""
-    asked = events["since"].filter(events["price"].is_null())
-    return events.filter(events["price"].is_valid()), np.unique(asked.to_numpy())
+def _to_spans(changes: pa.Table, tie_breaks: Sequence[str]) -> pa.Table:
+    """Give each change the tick `until` of its level's next change, and keep those that rest until then."""
+    keys = [changes[name].to_numpy() for name in ("is_buy", "price", "since", *tie_breaks)]
+    by_level = np.lexsort(keys[::-1])
+    is_buy, price, since = (key[by_level] for key in keys[:3])
+    until = np.full(len(since), FOR_EVER)
+    until[:-1] = np.where((is_buy[1:] == is_buy[:-1]) & (price[1:] == price[:-1]), since[1:], FOR_EVER)
+    rests = (changes["size"].to_numpy()[by_level] > 0) & (since < until)
+    return changes.take(by_level[rests]).append_column("until", pa.array(until[rests]))
+
+
+def _spans_and_ticks(events: pa.Table, tie_breaks: Sequence[str]) -> tuple[pa.Table, np.ndarray]:
+    """A group's spans and its asked ticks. Its levels come either all as spans or all as changes."""
+    ticks = np.unique(events["since"].filter(events["asked"]).to_numpy())
+    levels = events.filter(events["price"].is_valid())
+    if "until" in levels.column_names and levels["until"].null_count == 0:
+        return levels, ticks
+    changes = levels.select(["product_id", "is_buy", "price", "size", "since", *tie_breaks])
+    return _to_spans(changes, tie_breaks), ticks
 
 
 def _standing(since: np.ndarray, until: np.ndarray, ticks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,18 +138,18 @@ def _standing(since: np.ndarray, until: np.ndarray, ticks: np.ndarray) -> tuple[
     return run, np.arange(len(run)) + (first + counts - np.cumsum(counts))[run]
 
 
-def ladders_of_market(events: pa.Table, depth: int) -> pa.Table:
+def ladders_of_market(events: pa.Table, tie_breaks: Sequence[str], depth: int) -> pa.Table:
     """One market's best `depth` levels per side at each asked tick."""
-    spans, ticks = _spans_and_ticks(events)
+    spans, ticks = _spans_and_ticks(events, tie_breaks)
     index, place, since, until = _runs_of(spans, depth)
     run, at = _standing(since, until, ticks)
     levels = spans.select(["product_id", "is_buy", "price", "size"]).take(index[run])
     return levels.append_column("tick", pa.array(ticks[at])).append_column("level_no", pa.array(place[run], pa.int32()))
 
 
-def quotes_of_market(events: pa.Table, lookback: int) -> pa.Table:
+def quotes_of_market(events: pa.Table, tie_breaks: Sequence[str], lookback: int) -> pa.Table:
     """One market's best bid and ask at each asked tick, and `lookback` ticks before it."""
-    spans, ticks = _spans_and_ticks(events)
+    spans, ticks = _spans_and_ticks(events, tie_breaks)
     index, _, since, until = _runs_of(spans, 1)
     is_buy = spans["is_buy"].to_numpy().astype(bool)[index]
     columns = {"product_id": pa.repeat(events["product_id"][0], len(ticks)), "tick": ticks}

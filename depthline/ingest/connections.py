@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from depthline.functions.clock import QUARTER_HOUR, epoch_second, period_of, seconds_between, to_time
 from depthline.functions.parsing import message_time, with_parsed
-from depthline.ingest.feed import parse_messages, skip_reason
+from depthline.ingest.feed import parse_messages, skip_counts, skip_reason
 from depthline.operators.ordered import OrderedGroups, previous
 from depthline.sources.schemas import MESSAGE_HEADER, SNAPSHOT, UPDATE
 
@@ -16,20 +16,39 @@ def _microseconds_between(start: Column | str, end: str) -> Column:
     return (seconds_between(start, end) * 1_000_000).cast("long")
 
 
+def _is_usable(kind: str) -> Column:
+    return skip_reason().isNull() & (F.col("message.type") == kind)
+
+
+def _delay() -> Column:
+    return _microseconds_between(message_time(F.col("message.time")), "received_at")
+
+
+def health_totals() -> list[Column]:
+    """Aggregates over parsed messages: how many there are of each kind, and the greatest delay of an update."""
+    return [
+        F.count("*").alias("messages"),
+        F.count_if(_is_usable(SNAPSHOT)).alias("snapshots"),
+        F.count_if(_is_usable(UPDATE)).alias("updates"),
+        *skip_counts(),
+        F.max(F.when(_is_usable(UPDATE), _delay())).alias("max_delay_us"),
+    ]
+
+
 def connection_report(messages: DataFrame) -> DataFrame:
     """Per connection: when it ran, what it delivered, its longest silence and markets it sent no snapshot of.
 
     Updates without a snapshot matter because the book built from them lacks every resting level.
     """
-    usable, kind = skip_reason().isNull(), F.col("message.type")
+    usable = skip_reason().isNull()
     per_market = (
         parse_messages(messages, MESSAGE_HEADER)
         .groupBy("connection_id", F.when(usable, F.col("message.product_id")).alias("product_id"))
         .agg(
             F.min("received_at").alias("first_at"),
             F.max("received_at").alias("last_at"),
-            F.count_if(usable & (kind == SNAPSHOT)).alias("market_snapshots"),
-            F.count_if(usable & (kind == UPDATE)).alias("market_updates"),
+            F.count_if(_is_usable(SNAPSHOT)).alias("market_snapshots"),
+            F.count_if(_is_usable(UPDATE)).alias("market_updates"),
             F.count_if(~usable).alias("others"),
         )
     )
@@ -64,10 +83,9 @@ def feed_latency(messages: DataFrame, period: int = QUARTER_HOUR, rank_error: fl
     The two quantiles come from a mergeable summary and are off by at most `rank_error` in rank.
     """
     updates = parse_messages(messages, MESSAGE_HEADER).where(F.col("message.type") == UPDATE)
-    delay = _microseconds_between(message_time(F.col("message.time")), "received_at")
     quantiles = F.percentile_approx("delay", [0.5, 0.99], round(1 / rank_error))
     return (
-        with_parsed(updates, delay=delay)
+        with_parsed(updates, delay=_delay())
         .where(F.col("delay").isNotNull())
         .groupBy("connection_id", to_time(period_of(epoch_second("received_at"), period)).alias("period_start"))
         .agg(

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from depthline.functions.clock import epoch_second, to_time
-from depthline.functions.parsing import finite_number, json_object, message_time, with_parsed
+from depthline.functions.parsing import finite_number, message_second, with_json_object, with_parsed
 from depthline.functions.prices import BUY, SELL
 from depthline.sources.schemas import LEVEL_FIELDS, MESSAGE, MESSAGE_TYPES, SNAPSHOT
 
@@ -16,7 +15,7 @@ _ENTRY_BITS = 20
 
 def parse_messages(messages: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     """Add `message`: the payload's fields, or null if the payload is not a JSON object."""
-    return with_parsed(messages, message=json_object(F.col("payload"), schema))
+    return with_json_object(messages, "message", F.col("payload"), schema)
 
 
 def skip_reason() -> Column:
@@ -28,22 +27,10 @@ def skip_reason() -> Column:
     )
 
 
-def message_entries() -> Column:
-    """A parsed message's (side, price, size) texts in the order sent, asks before bids in a snapshot.
-
-    Where an entry is short, the missing texts are null.
-    """
-
-    def listed(field: str, side: str | None) -> Column:
-        def entry(texts: Column) -> Column:
-            at = 0 if side else 1
-            named_side = F.lit(side) if side else F.get(texts, 0)
-            return F.struct(named_side.alias("side"), F.get(texts, at).alias("price"), F.get(texts, at + 1).alias("size"))
-
-        return F.transform(F.coalesce(F.col(f"message.{field}"), F.array()), entry)
-
-    snapshot = F.concat(listed("asks", SELL), listed("bids", BUY))
-    return F.when(F.col("message.type") == SNAPSHOT, snapshot).otherwise(listed("changes", None))
+def skip_counts() -> list[Column]:
+    """Aggregates that count the parsed messages for each `skip_reason`."""
+    reasons = ("unreadable", "unexpected_type", "no_product")
+    return [F.count_if(skip_reason() == reason).alias(reason) for reason in reasons]
 
 
 def level_key() -> Column:
@@ -51,24 +38,43 @@ def level_key() -> Column:
     return F.concat("product_id", F.lit("-"), "side", F.lit("-"), "price")
 
 
-def _header() -> list[Column]:
-    return [
-        F.col("message.type").alias("message_type"),
-        F.col("message.product_id").alias("product_id"),
-        to_time(epoch_second(message_time(F.col("message.time")))).alias("message_created_at_utc"),
-    ]
+def _unpack(parsed: DataFrame, *kept: Column | str) -> DataFrame:
+    """Each parsed message's type, market, whole-second time and `entries`, in the order sent.
+
+    A snapshot's entries name no side: its first `ask_count` entries are the asks and the rest the bids.
+    """
+    asks, bids = (F.coalesce(f"message.{field}", F.array()) for field in ("asks", "bids"))
+    entries = F.when(F.col("message.type") == SNAPSHOT, F.concat(asks, bids)).otherwise(F.col("message.changes"))
+    return with_parsed(
+        parsed.select("message", *kept),
+        message_type=F.col("message.type"),
+        product_id=F.col("message.product_id"),
+        message_created_at_utc=message_second(F.col("message.time")),
+        entries=F.when(skip_reason().isNull(), entries),
+        ask_count=F.size(asks),
+    ).drop("message")
+
+
+def _entry_texts(entry: Column) -> dict[str, Column]:
+    """The side, price and size of an unpacked message's entry. Where it is short, the missing texts are null."""
+    is_snapshot = F.col("message_type") == SNAPSHOT
+    listed_side = F.when(F.col("entry_no") < F.col("ask_count"), SELL).otherwise(BUY)
+    price_at = F.when(is_snapshot, 0).otherwise(1)
+    return {
+        "side": F.when(is_snapshot, listed_side).otherwise(F.get(entry, 0)),
+        "price": F.get(entry, price_at),
+        "size": F.get(entry, price_at + 1),
+    }
 
 
 def level_messages(parsed: DataFrame) -> DataFrame:
-    """The snapshots and updates, each with its type, market, whole-second time and `entries`."""
-    usable = parsed.where(skip_reason().isNull())
-    return usable.select("message_id", "received_at", *_header(), message_entries().alias("entries"))
+    """The snapshots and updates of named markets, ready for `explode_entries`."""
+    return _unpack(parsed.where(skip_reason().isNull()), "message_id", "received_at")
 
 
 def _one_row_per_entry(messages: DataFrame) -> DataFrame:
-    kept = [name for name in messages.columns if name != "entries"]
-    numbered = messages.select(*kept, F.posexplode_outer("entries").alias("entry_no", "entry"))
-    return numbered.select(*kept, "entry_no", "entry.*")
+    numbered = messages.select("*", F.posexplode_outer("entries").alias("entry_no", "entry"))
+    return numbered.withColumns(_entry_texts(F.col("entry"))).drop("entries", "ask_count", "entry")
 
 
 def _is_complete() -> Column:
@@ -119,13 +125,18 @@ def skipped_messages(parsed: DataFrame) -> DataFrame:
 def faulty_messages(messages: DataFrame) -> DataFrame:
     """The raw messages that cannot be turned fully into level records, each with its first fault."""
 
-    def is_bad(entry: Column) -> Column:
-        return entry["side"].isNull() | finite_number(entry["price"]).isNull() | finite_number(entry["size"]).isNull()
+    def has_bad_entry(field: str, price_at: int) -> Column:
+        def is_bad(entry: Column) -> Column:
+            price, size = (finite_number(F.get(entry, at)) for at in (price_at, price_at + 1))
+            return F.get(entry, 0).isNull() | price.isNull() | size.isNull()
 
+        return F.exists(f"message.{field}", is_bad)
+
+    in_snapshot = F.when(F.col("message.type") == SNAPSHOT, has_bad_entry("asks", 0) | has_bad_entry("bids", 0))
     reason = F.coalesce(
         skip_reason(),
-        F.when(F.exists(message_entries(), is_bad), "bad_entry"),
-        F.when(message_time(F.col("message.time")).isNull(), "bad_time"),
+        F.when(in_snapshot.otherwise(has_bad_entry("changes", 1)), "bad_entry"),
+        F.when(message_second(F.col("message.time")).isNull(), "bad_time"),
     )
     judged = parse_messages(messages).select("message_id", reason.alias("reason"), "payload")
     return judged.where(F.col("reason").isNotNull())
@@ -136,18 +147,8 @@ def judged_entries(messages: DataFrame) -> DataFrame:
 
     A message without levels keeps its payload in `rejected_text`, and a bad entry its three texts.
     """
-    parsed = parse_messages(messages).withColumn("skipped", skip_reason())
-    is_usable = F.col("skipped").isNull()
-    rows = _one_row_per_entry(
-        parsed.select(
-            "message_id",
-            "received_at",
-            *_header(),
-            "skipped",
-            F.when(~is_usable, F.col("payload")).alias("payload"),
-            F.when(is_usable, message_entries()).alias("entries"),
-        )
-    )
+    skipped = skip_reason().alias("skipped"), F.when(skip_reason().isNotNull(), F.col("payload")).alias("payload")
+    rows = _one_row_per_entry(_unpack(parse_messages(messages), "message_id", "received_at", *skipped))
     typed = with_numbers(rows.withColumns({"sent": F.array("side", "price", "size"), "complete": _is_complete()}))
     has_entry = F.col("entry_no").isNotNull()
     reason = (
@@ -156,4 +157,5 @@ def judged_entries(messages: DataFrame) -> DataFrame:
         .when(F.col("price").isNull() | F.col("size").isNull(), "bad_number")
     )
     rejected = F.when(~has_entry, F.col("payload")).when(reason.isNotNull(), F.to_json("sent"))
-    return typed.withColumns({"reason": reason, "rejected_text": rejected}).drop("skipped", "payload", "sent", "complete")
+    judged = typed.withColumns({"reason": reason, "rejected_text": rejected})
+    return judged.drop("skipped", "payload", "sent", "complete")

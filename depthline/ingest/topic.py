@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.functions.clock import instant
-from depthline.functions.parsing import finite_number, json_object, record_time, utf8_text, with_parsed
+from depthline.functions.parsing import finite_number, record_time, utf8_text, with_json_object, with_parsed
 from depthline.functions.prices import notional
 from depthline.operators.ranking import latest_per_key
 from depthline.sources.schemas import LEVEL_FIELDS, LEVEL_RECORD
@@ -25,7 +25,7 @@ def current_records(topic: DataFrame) -> DataFrame:
 
 
 def _with_level(records: DataFrame) -> DataFrame:
-    return with_parsed(records, level=json_object(utf8_text(F.col("record_value")), LEVEL_RECORD))
+    return with_json_object(records, "level", utf8_text(F.col("record_value")), LEVEL_RECORD)
 
 
 def level_texts(records: DataFrame) -> DataFrame:
@@ -61,10 +61,11 @@ def _fault() -> Column:
 
 
 def stage_latest(latest: DataFrame) -> DataFrame:
-    """Decode records that are the last of their key, adding `notional_size` and, if one is faulty, the `reason`."""
+    """Decode records that are the last of their key. A faulty one gets a `reason` and keeps its raw value."""
     *level, time = LEVEL_FIELDS
-    worth = notional().alias("notional_size")
-    return decode(latest).select(*RECORD_COLUMNS, *level, worth, time, _fault().alias("reason"))
+    worth, reason = notional().alias("notional_size"), _fault()
+    evidence = F.when(reason.isNotNull(), F.col("record_value")).alias("record_value")
+    return decode(latest).select("record_key", "record_offset", *level, worth, time, evidence, reason.alias("reason"))
 
 
 def stage(topic: DataFrame) -> DataFrame:

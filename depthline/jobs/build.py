@@ -24,15 +24,16 @@ def build_models(spark: SparkSession, source: str, target: str, namespace: str =
     in the databases `<namespace>_sources`, `<namespace>_models` and `<namespace>_tests`.
     """
     store = Store(spark, target)
-    records = store.replace("sources/source", described(topic.current_records(read_batch(spark, source, "level_topic"))))
-    book = store.replace("models/book", described(live(topic.staged_levels(topic.stage_latest(records)))))
+    records = read_batch(spark, source, "level_topic")
+    latest = store.replace("sources/source", described(topic.current_records(records)))
+    book = store.replace("models/book", described(live(topic.staged_levels(topic.stage_latest(latest)))))
     best = store.replace("models/best_quotes", described(best_levels(book, "record_key")))
     store.replace("models/nbbo", described(nbbo(best)))
     for name, find_failures in BOOK_TESTS.items():
         record_check(store, name, find_failures(book))
     store.commit()
 
-    built = ["sources/source", "models/book", "models/best_quotes", "models/nbbo", *(f"tests/{name}" for name in BOOK_TESTS)]
+    built = [table for table in store.names() if store.has_written(table)]
     for table in built:
         _name_in_catalog(store, table, target, namespace)
     return reduce(DataFrame.unionByName, [_report(store, table) for table in built])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depthline.book.levels import BOOK_SIDE, MARKET
 from depthline.functions.clock import MINUTE, epoch_second, instant, to_time
 from depthline.functions.prices import is_buy, is_sell, uncrossed_midpoint
-from depthline.history.replay import quotes_at, replayable, resting_spans
+from depthline.history.replay import BY_MINUTE, quotes_at, replayable
 from depthline.models.fitting import bounded, with_probability
 from depthline.session import materialize
 
@@ -20,7 +20,8 @@ def _posting_per_minute(rows: DataFrame) -> DataFrame:
         return F.avg(F.when(is_side & (F.col("size") > 0), F.log("size")))
 
     once = rows.select("seq", *BOOK_SIDE, "size", "minute").distinct()
-    return once.groupBy(*MARKET, "minute").agg((mean_log_size(is_buy()) - mean_log_size(is_sell())).alias("posted_lean"))
+    lean = mean_log_size(is_buy()) - mean_log_size(is_sell())
+    return once.groupBy(*MARKET, "minute").agg(lean.alias("posted_lean"))
 
 
 def predict_direction(changes: DataFrame, train_before: str) -> DataFrame:
@@ -33,7 +34,7 @@ def predict_direction(changes: DataFrame, train_before: str) -> DataFrame:
     rows = replayable(changes)
     minutes = materialize(_posting_per_minute(rows)).withColumn("tick", F.col("minute") + MINUTE)
     # Quotes are asked for a minute ahead, so the prior quote is the one the model may see.
-    quotes = quotes_at(resting_spans(rows, tick_length=MINUTE), minutes.select(*MARKET, "tick"), MINUTE)
+    quotes = quotes_at(rows, BY_MINUTE, minutes.select(*MARKET, "tick"), MINUTE)
     mid, next_mid = uncrossed_midpoint("prior_bid", "prior_ask"), uncrossed_midpoint()
     samples = materialize(
         quotes.where(mid != next_mid)

@@ -18,7 +18,9 @@ def book_shapes(book: DataFrame, min_levels: int = 20) -> DataFrame:
     """Per market with `min_levels` levels, the share of its size within 10, 100, 300 and 1000 bps of the best price."""
     best = F.when(is_buy(), F.col("bid")).otherwise(F.col("ask"))
     distance = F.abs(F.col("price") - best) / best
-    shares = [(total_where(distance <= bps / BASIS_POINTS) / F.sum("size")).alias(f"share_{bps}") for bps in _DISTANCES_BPS]
+    shares = [
+        (total_where(distance <= bps / BASIS_POINTS) / F.sum("size")).alias(f"share_{bps}") for bps in _DISTANCES_BPS
+    ]
     markets = with_best_prices(tradable(book)).groupBy(*MARKET).agg(F.count("*").alias("levels"), *shares)
     return markets.where(F.col("levels") >= min_levels).drop("levels")
 

@@ -72,4 +72,5 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b"))
-    return _least_neighbours(links).attach_to(links, ["a"]).select(moved.alias("a"), F.col("least").alias("b")).distinct()
+    with_least = _least_neighbours(links).attach_to(links, ["a"])
+    return with_least.select(moved.alias("a"), F.col("least").alias("b")).distinct()

@@ -14,8 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depthline.operators.skew import hot_group_filter
-from depthline.session import materialize, shuffle_partitions
+from depthline.operators.skew import HotGroups, Order
 
 _SLICE = "_slice"
 
@@ -66,7 +65,7 @@ def sum_before(value: Column | str) -> Running:
 def group_sum(value: Column | str) -> Running:
     """The sum over all of the group's rows."""
     whole = _framed(F.sum, Window.unboundedFollowing)
-    return Running(value, whole, _slice_sum, whole, lambda _own, inherited: inherited)
+    return Running(value, whole, _slice_sum, whole, lambda own, inherited: F.coalesce(inherited, own))
 
 
 def position() -> Running:
@@ -80,6 +79,12 @@ def max_before(value: Column | str) -> Running:
     return Running(value, before, lambda column, _position: F.max(column), before, F.greatest)
 
 
+def min_before(value: Column | str) -> Running:
+    """The least value among the group's earlier rows; null on the first."""
+    before = _framed(F.min, -1)
+    return Running(value, before, lambda column, _position: F.min(column), before, F.least)
+
+
 def previous(value: Column | str) -> Running:
     """A value that is never null, taken from the row before; null on the first row."""
     return Running(value, _neighbour(-1), F.max_by, _neighbour(-1), F.coalesce)
@@ -107,76 +112,72 @@ class OrderedGroups:
     """
 
     keys: Sequence[str]
-    order: Sequence[Column | str]
-    whole: DataFrame
-    sliced: DataFrame | None
+    order: Order
+    frame: DataFrame
+    hot: HotGroups | None
 
     @classmethod
     def of(
         cls,
         rows: DataFrame,
         keys: Sequence[str],
-        order: Sequence[Column | str],
+        order: Order,
         *,
         sized_by: DataFrame | None = None,
         drop_copies: bool = False,
     ) -> OrderedGroups:
         """Group `rows`.
 
-        `sized_by` is where to look for hot groups if `rows` is costly to compute: a cheaper input
-        with at least as many rows per group. `drop_copies` keeps one of each set of equal rows.
+        `sized_by` is what to sample if `rows` is costly to compute: a cheaper input that holds each of
+        their keys and places at least once. `drop_copies` keeps one of each set of equal rows.
         """
-        is_hot = hot_group_filter(rows if sized_by is None else sized_by, keys)
-        if is_hot is None:
-            groups = cls(keys, order, rows, None)
-        else:
-            rows = rows if sized_by is None else materialize(rows)
-            hot = rows.where(is_hot).distinct() if drop_copies else rows.where(is_hot)
-            ranged = hot.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
-            # Range bounds come from sampling. Storing the slices fixes them for every later read.
-            groups = cls(keys, order, rows.where(~is_hot), materialize(ranged.withColumn(_SLICE, F.spark_partition_id())))
+        hot = HotGroups.find(rows if sized_by is None else sized_by, keys, order)
+        if hot and drop_copies:
+            # No cut can part copies, so they are thinned before they are shuffled.
+            rows = rows.where(~hot.condition).unionByName(rows.where(hot.condition).distinct())
+        if hot:
+            rows = rows.withColumn(_SLICE, hot.slice_of(*order))
+        groups = cls(keys, order, rows, hot)
         return groups._without_copies() if drop_copies else groups
 
     def running(self, **columns: Running) -> OrderedGroups:
         """Add running columns."""
         window = self._window()
-        whole = self.whole.withColumns({name: run.scan(run.value, window) for name, run in columns.items()})
-        return replace(self, whole=whole, sliced=None if self.sliced is None else self._scan_slices(columns))
+        scanned = self.frame.withColumns({name: run.scan(run.value, window) for name, run in columns.items()})
+        return replace(self, frame=self._across_slices(scanned, columns) if self.hot else scanned)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later running columns see only those."""
-        sliced = None if self.sliced is None else self.sliced.where(condition)
-        return replace(self, whole=self.whole.where(condition), sliced=sliced)
+        return replace(self, frame=self.frame.where(condition))
 
     def rows(self) -> DataFrame:
-        return self.whole if self.sliced is None else self.whole.unionByName(self.sliced.drop(_SLICE))
+        return self.frame.drop(_SLICE)
 
-    def _window(self, *finer: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *finer).orderBy(*self.order)
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *([_SLICE] if self.hot else [])).orderBy(*self.order)
 
     def _without_copies(self) -> OrderedGroups:
-        """Copies are neighbours once sorted, so whole groups lose them without another shuffle."""
+        """Copies are neighbours once sorted, so they go without another shuffle."""
         place = F.struct(*self.order)
-        marked = self.whole.withColumn("_copy", F.lag(place).over(self._window()).eqNullSafe(place))
-        return replace(self, whole=marked.where(~F.col("_copy")).drop("_copy"))
+        marked = self.frame.withColumn("_copy", F.lag(place).over(self._window()).eqNullSafe(place))
+        return replace(self, frame=marked.where(~F.col("_copy")).drop("_copy"))
 
-    def _scan_slices(self, columns: dict[str, Running]) -> DataFrame:
+    def _across_slices(self, scanned: DataFrame, columns: dict[str, Running]) -> DataFrame:
         slice_keys = [*self.keys, _SLICE]
         carried = {name: f"_inherited_{name}" for name in columns}
         place = F.struct(*self.order)
-        summaries = self.sliced.groupBy(*slice_keys).agg(
-            *[run.summarize(run.value, place).alias(name) for name, run in columns.items()]
+        summaries = (
+            self.frame.where(self.hot.condition)
+            .groupBy(*slice_keys)
+            .agg(*[run.summarize(run.value, place).alias(name) for name, run in columns.items()])
         )
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         inherited = summaries.select(
             *slice_keys, *[run.inherit(name, across).alias(carried[name]) for name, run in columns.items()]
         )
-        within = self._window(_SLICE)
-        scanned = self.sliced.withColumns({name: run.scan(run.value, within) for name, run in columns.items()})
-        # Slices are ranges of the sorted rows, so there is at most one summary per slice plus one per
-        # hot group: no more than twice the number of shuffle partitions, whatever the data's size.
+        # There is one summary per cut and per hot group: a few for each shuffle partition, whatever the data's size.
         return (
-            scanned.join(F.broadcast(inherited), slice_keys)
+            scanned.join(F.broadcast(inherited), slice_keys, "left")
             .withColumns({name: run.combine(F.col(name), F.col(carried[name])) for name, run in columns.items()})
-            .drop(*carried.values())
+            .select(*scanned.columns)
         )

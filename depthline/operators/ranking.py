@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.operators.ordered import OrderedGroups, group_sum, position, sum_through
-
-Order = Sequence[Column | str]
+from depthline.operators.skew import Order
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], order: Order, by: Callable[[Column, Column], Column]) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Finding hot groups, and joins that are not held up by them."""
+"""Finding hot groups, cutting them into slices, and joins that are not held up by them."""
 
 from __future__ import annotations
 
@@ -7,31 +7,79 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from depthline.session import BROADCAST_BYTES, HOT_GROUP_ROWS, limit, materialize, shuffle_partitions
+from depthline.session import BROADCAST_BYTES, HOT_GROUP_ROWS, cached, materialize, setting, shuffle_partitions
 
-_SAMPLED_ROWS_PER_HOT_GROUP = 500
+Order = Sequence[Column | str]
 
+_SAMPLES_PER_HOT_GROUP = 200
+_SAMPLES_PER_SLICE = 12
+_SLICES_PER_TASK = 8
 
-def hot_group_filter(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition on `keys` that picks the groups too large for one task, or None if there is none.
 
-    A group is hot if, judged from a sample, it has more than `spark.depthline.hotGroupRows` rows and
-    more than an even share of one shuffle partition. So there are at most as many hot groups as
-    partitions. The answer decides only how work is spread, never what is computed.
+def _place(keys: Sequence[str], order: Order) -> Column:
+    columns = [F.col(column) if isinstance(column, str) else column for column in order]
+    return F.struct(F.xxhash64(*keys).alias("group"), *[column.alias(f"_{n}") for n, column in enumerate(columns)])
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups by `keys` that are too large for one task, and the places at which to cut them.
+
+    Both are judged from a sample. That is safe because they decide only how work is spread, never what
+    is computed, and they become constants of the plan, so a task that is run again does the same.
     """
-    spark = rows.sparkSession
-    smallest, partitions = limit(spark, HOT_GROUP_ROWS), shuffle_partitions(spark)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / smallest)
-    group = F.xxhash64(*keys)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    sizes = sample.groupBy(group.alias("group")).agg(F.count("*").alias("sampled"))
-    large = sizes.where(F.col("sampled") > smallest * fraction).orderBy(F.desc("sampled")).take(partitions)
-    if not large:
-        return None
-    even_share = sample.count() / partitions
-    hot = [row.group for row in large if row.sampled > even_share]
-    return group.isin(hot) if hot else None
+
+    keys: Sequence[str]
+    condition: Column
+    cuts: Column
+    cut_count: int
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Order = ()) -> HotGroups | None:
+        """The hot groups of `rows`, with cuts along `order`; None if no group is hot.
+
+        A group is hot if it has more than `spark.depthline.hotGroupRows` rows and more than an even
+        share of one shuffle partition. So what is collected here follows the number of partitions,
+        not the size of the data.
+        """
+        smallest, partitions = setting(rows.sparkSession, HOT_GROUP_ROWS), shuffle_partitions(rows.sparkSession)
+        fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / smallest)
+        with cached(rows.sample(fraction, seed=0).select(_place(keys, order).alias("place"))) as sample:
+            sizes = sample.select("place.group").rollup("group").agg(F.count("*").alias("sampled"))
+            large = sizes.where(F.col("sampled") > smallest * fraction)
+            largest = dict(large.orderBy(F.desc("sampled")).take(partitions + 1))
+            total = largest.pop(None, 0)
+            per_task = max(smallest * fraction, total / partitions)
+            hot = [group for group, sampled in largest.items() if sampled > per_task]
+            if not hot:
+                return None
+            cuts = _evenly_spaced(sample.where(F.col("place.group").isin(hot)), per_task, partitions)
+        as_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema["place"].dataType))
+        return cls(keys, F.xxhash64(*keys).isin(hot), as_array, len(cuts))
+
+    def slice_of(self, *order: Column | str) -> Column:
+        """The number of cuts up to a row's place, by binary search; 0 throughout a group that is not hot."""
+        halvings = F.lit([2**power for power in reversed(range(max(1, self.cut_count).bit_length()))])
+
+        def cuts_passed(place: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                return F.when(F.get(self.cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+            return F.aggregate(halvings, F.lit(0), advance)
+
+        return F.when(self.condition, F.transform(F.array(_place(self.keys, order)), cuts_passed)[0]).otherwise(0)
+
+
+def _evenly_spaced(places: DataFrame, per_task: float, partitions: int) -> list[str]:
+    """Ascending places, as JSON, that cut every `per_task` of the `places` into a few slices."""
+    per_slice = per_task / _SLICES_PER_TASK
+    fraction = min(1.0, _SAMPLES_PER_SLICE / per_slice)
+    twice_expected = 2 * _SAMPLES_PER_SLICE * _SLICES_PER_TASK * partitions
+    drawn = places.sample(fraction, seed=1).orderBy("place").select(F.to_json("place")).take(twice_expected)
+    step = max(1, round(per_slice * fraction))
+    return list(dict.fromkeys(text for (text,) in drawn[step::step]))
 
 
 @dataclass(frozen=True)
@@ -44,27 +92,28 @@ class Lookup:
 
     rows: DataFrame
     fits_broadcast: bool
+    is_empty: bool
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         stored = materialize(rows)
         as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         size = stored.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
-        return cls(stored, size <= limit(rows.sparkSession, BROADCAST_BYTES))
+        return cls(stored, size <= setting(rows.sparkSession, BROADCAST_BYTES), size == 0)
 
     def select(self, *columns: Column | str) -> Lookup:
         """The same table with fewer or renamed columns."""
-        return Lookup(self.rows.select(*columns), self.fits_broadcast)
+        return Lookup(self.rows.select(*columns), self.fits_broadcast, self.is_empty)
 
     def attach_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Give each row of `facts` the columns of its key's row; `how` is `inner` or `left`."""
         keys = list(keys)
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), keys, how)
-        is_hot = hot_group_filter(facts, keys)
-        if is_hot is None:
+        hot = HotGroups.find(facts, keys)
+        if hot is None:
             return facts.join(self.rows.hint("merge"), keys, how)
-        salts = F.when(is_hot, shuffle_partitions(facts.sparkSession)).otherwise(1)
+        salts = F.when(hot.condition, shuffle_partitions(facts.sparkSession)).otherwise(1)
         # The salt follows from the row's content, so a task that is run again sends it the same way.
         salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

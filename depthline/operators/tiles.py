@@ -73,7 +73,8 @@ def best_peers(chunks: pa.Table, count: int, min_common: int, decimals: int) ->
         rows, places = np.nonzero(~np.isnan(np.take_along_axis(score, best, axis=1)))
         pairs = rows, best[rows, places]
         names = {"series": tile.names.take(own[rows]), "peer": tile.names.take(peers[pairs[1]])}
-        found.append(pa.table({**names, "correlation": correlation[pairs], "score": score[pairs], "common": common[pairs]}))
+        measures = {"correlation": correlation[pairs], "score": score[pairs], "common": common[pairs]}
+        found.append(pa.table(names | measures))
     return pa.concat_tables(found)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depthline.book import currencies, dashboard, depth, liquidity, quotes
+from depthline.book.levels import LEVEL
 from depthline.jobs.export import export_snapshots
 from depthline.jobs.merge import merge_changes
 from depthline.session import fresh_folder
@@ -26,12 +27,29 @@ def snapshot_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_snapshots(spark, table_path(data_dir, _BOOK), fresh_folder(spark, "snapshots"))
 
 
+def best_quotes_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each market's best bid level and best ask level, one row each."""
+    return quotes.best_levels(load(spark, data_dir, _BOOK))
+
+
+def quote_for_product(spark: SparkSession, data_dir: str, product_id: str | None = None) -> DataFrame:
+    """Best prices and sizes, midpoint and spread of each market, or of the one named."""
+    return dashboard.market_quotes(load(spark, data_dir, _BOOK), product_id)
+
+
 def dashboard_quote_tiles(spark: SparkSession, data_dir: str, product_id: str | None = None) -> DataFrame:
     """Best bid, mid-market price and best ask as display text, with sizes."""
     return dashboard.quote_tiles(load(spark, data_dir, _BOOK), load(spark, data_dir, _MARKETS), product_id)
 
 
-def dashboard_depth_chart(spark: SparkSession, data_dir: str, bps: int = 300, product_id: str | None = None) -> DataFrame:
+def depth_band(spark: SparkSession, data_dir: str, bps: int = 1000, product_id: str | None = None) -> DataFrame:
+    """The levels within `bps` basis points behind the best quote, unordered and without a shuffle of the book."""
+    return dashboard.band(load(spark, data_dir, _BOOK), bps, product_id).select("message_key", *LEVEL, "size")
+
+
+def dashboard_depth_chart(
+    spark: SparkSession, data_dir: str, bps: int = 300, product_id: str | None = None
+) -> DataFrame:
     """The levels within `bps` basis points behind the best quote, with running size."""
     return dashboard.depth_chart(load(spark, data_dir, _BOOK), bps, product_id)
 
@@ -68,6 +86,11 @@ def price_bins(spark: SparkSession, data_dir: str, width: float = 1.0) -> DataFr
     return depth.price_bins(load(spark, data_dir, _BOOK), width)
 
 
+def cumulative_size(spark: SparkSession, data_dir: str, width: float = 1.0) -> DataFrame:
+    """The size in each price bin and in all better ones."""
+    return depth.cumulative_size(load(spark, data_dir, _BOOK), width)
+
+
 def cumulative_size_by_tick(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative size over bins of 100 price steps, so that low-priced markets keep their shape."""
     return depth.cumulative_size_by_tick(load(spark, data_dir, _BOOK), load(spark, data_dir, _MARKETS))

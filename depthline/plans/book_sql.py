@@ -47,27 +47,37 @@ SELECT product_id, side, ((level_no - 1) // 1000)::INT AS page_no,
 FROM merged GROUP BY ALL
 """
 
+BEST_LEVELS = f"""{_QUOTABLE}
+SELECT product_id, side, price, size, price * size AS notional_size, message_created_at_utc, message_key
+FROM levels QUALIFY row_number() OVER {_FROM_BEST} = 1
+"""
+
+MARKET_QUOTES = f"""{_QUOTABLE}
+SELECT product_id, bid AS nbb_price, bid_size AS nbb_size, ask AS nbo_price, ask_size AS nbo_size,
+       (bid + ask) / 2 AS nbbo_midpoint, ask - bid AS nbbo_spread
+FROM quotes JOIN best_sizes USING (product_id)
+"""
+
 QUOTE_TILE_PRICES = f"""{_QUOTABLE}
 SELECT product_id, {_dollars("bid")} AS bid_text, {_dollars("(bid + ask) / 2")} AS mid_text,
        {_dollars("ask")} AS ask_text, bid_size, ask_size
 FROM quotes JOIN best_sizes USING (product_id) JOIN markets USING (product_id) WHERE price_decimals IS NOT NULL
 """
 
+WIDEST_BAND = f"{_QUOTABLE} SELECT message_key, product_id, side, price, size FROM quoted WHERE {_in_band('1000')}"
+
 DEPTH_CHART = f"""{_QUOTABLE}
 SELECT message_key, product_id, side, price, size, sum(size) OVER {_FROM_BEST} AS cumulative_size
 FROM quoted WHERE {_in_band("300")}
 """
 
 LADDERS = f"""{_QUOTABLE}
-SELECT product_id, side, (row_number() OVER {_FROM_BEST})::INT AS level_no, price, size, {_dollars("price")} AS price_text
+SELECT product_id, side, (row_number() OVER {_FROM_BEST})::INT AS level_no, price, size,
+       {_dollars("price")} AS price_text
 FROM quoted LEFT JOIN markets USING (product_id) WHERE {_in_band("100")} QUALIFY level_no <= 10
 """
 
-REQUEST_QUOTES = f"""{_QUOTABLE}
-SELECT DISTINCT request_id, product_id, bid AS nbb_price, bid_size AS nbb_size, ask AS nbo_price, ask_size AS nbo_size,
-       (bid + ask) / 2 AS nbbo_midpoint, ask - bid AS nbbo_spread
-FROM view_requests JOIN quotes USING (product_id) JOIN best_sizes USING (product_id)
-"""
+REQUEST_QUOTES = f"SELECT DISTINCT request_id, q.* FROM view_requests JOIN ({MARKET_QUOTES}) q USING (product_id)"
 
 DEPTH_BY_OFFSET = f"""{_QUOTABLE},
 tried AS (SELECT *, unnest(range(10, 1001, 10))::INT AS bps_offset FROM quoted WHERE bid IS NOT NULL),
@@ -96,7 +106,16 @@ SELECT product_id, CASE WHEN bid = ask THEN 'locked' ELSE 'crossed' END AS state
 FROM quoted WHERE (side = 'buy' AND price >= ask) OR (side = 'sell' AND price <= bid) GROUP BY ALL
 """
 
-PRICE_BINS = f"{_QUOTABLE} SELECT product_id, side, round(price) AS rounded_price, sum(size) AS bin_size FROM levels GROUP BY ALL"
+PRICE_BINS = f"""{_QUOTABLE}
+SELECT product_id, side, round(price) AS rounded_price, sum(size) AS bin_size FROM levels GROUP BY ALL
+"""
+
+CUMULATIVE_SIZE = f"""
+SELECT product_id, side, rounded_price,
+       sum(bin_size) OVER (PARTITION BY product_id, side ORDER BY if(side = 'buy', -rounded_price, rounded_price))
+           AS cumulative_size
+FROM ({PRICE_BINS})
+"""
 
 CUMULATIVE_SIZE_BY_TICK = f"""{_TRADABLE},
 bins AS (

@@ -16,6 +16,11 @@ from depthline.streaming.sequenced import start_late_rows, start_quote_ticks
 _CHANGES = "level_changes"
 
 
+def latest_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's row with the latest exchange time, removals and faulty rows included."""
+    return current.latest_by_time(load(spark, data_dir, _CHANGES))
+
+
 def append_only_current_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current book, in which each key's row with the latest exchange time counts."""
     return current.from_history(load(spark, data_dir, _CHANGES))
@@ -59,7 +64,8 @@ def approx_busiest_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_update_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the changes into counts per market over sliding five-minute periods."""
-    return run_to_store(start_update_rates, spark, data_dir, _CHANGES).read("rates")
+    rates = run_to_store(start_update_rates, spark, data_dir, _CHANGES).read("rates")
+    return rates.select("product_id", *rates.drop("product_id").columns)
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:

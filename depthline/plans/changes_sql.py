@@ -7,15 +7,20 @@ WITH once AS (SELECT DISTINCT *, message_created_at_utc AS happened FROM level_c
 timed AS (FROM once WHERE product_id IS NOT NULL AND happened IS NOT NULL)
 """
 
-BOOK_BY_EVENT_TIME = f"""{_ONCE},
-latest AS (FROM once WHERE message_key IS NOT NULL
-           QUALIFY row_number() OVER (PARTITION BY message_key ORDER BY happened DESC NULLS LAST, seq DESC) = 1)
-SELECT seq, message_type, message_key, product_id, side, price, size, price * size AS notional_size, message_created_at_utc
-FROM latest WHERE {IS_LIVE}
+LATEST_BY_EVENT_TIME = """
+FROM level_changes WHERE message_key IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY message_key ORDER BY message_created_at_utc DESC NULLS LAST, seq DESC) = 1
+"""
+
+BOOK_BY_EVENT_TIME = f"""
+SELECT seq, message_type, message_key, product_id, side, price, size, price * size AS notional_size,
+       message_created_at_utc
+FROM ({LATEST_BY_EVENT_TIME}) WHERE {IS_LIVE}
 """
 
 BOOK_BY_NUMERIC_PRICE = f"""{_ONCE}
-SELECT product_id, side, price, size, seq, message_created_at_utc, count(DISTINCT message_key) OVER same_level AS spellings
+SELECT product_id, side, price, size, seq, message_created_at_utc,
+       count(DISTINCT message_key) OVER same_level AS spellings
 FROM once WHERE side IN ('buy', 'sell')
 WINDOW same_level AS (PARTITION BY product_id, side, price)
 QUALIFY seq = max(seq) OVER same_level AND {IS_LIVE}
@@ -71,7 +76,8 @@ FROM placed GROUP BY ALL
 """
 
 SESSIONS = f"""{_ONCE},
-gaps AS (SELECT *, epoch(happened - lag(happened) OVER (PARTITION BY product_id ORDER BY happened, seq)) AS gap FROM timed),
+gaps AS (SELECT *, epoch(happened - lag(happened) OVER (PARTITION BY product_id ORDER BY happened, seq)) AS gap
+         FROM timed),
 numbered AS (SELECT *, count(*) FILTER (gap > 30) OVER (PARTITION BY product_id ORDER BY happened, seq) AS n FROM gaps)
 SELECT product_id, min(happened) AS started_at, max(happened) AS ended_at, count(*) AS changes,
        count(*) FILTER (message_type = 'snapshot') > 0 AS has_snapshot
@@ -80,7 +86,7 @@ FROM numbered GROUP BY product_id, n
 
 PRICE_TICKS = f"""{_ONCE},
 applied AS (
-    SELECT *, coalesce(lead(seq) OVER (PARTITION BY product_id, side, price ORDER BY seq), 9223372036854775807) AS next_seq
+    SELECT *, lead(seq, 1, 9223372036854775807) OVER (PARTITION BY product_id, side, price ORDER BY seq) AS next_seq
     FROM once WHERE product_id IS NOT NULL AND side IN ('buy', 'sell')
                 AND isfinite(price) AND isfinite(size) AND price > 0 AND size >= 0),
 quotes AS (

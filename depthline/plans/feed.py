@@ -12,7 +12,7 @@ from depthline.session import fresh_folder
 from depthline.sources.schemas import LEVEL_FIELDS
 from depthline.sources.store import publish
 from depthline.sources.tables import load, table_path
-from depthline.streaming.feed import read_level_records, start_feed_quotes, start_level_records
+from depthline.streaming.feed import read_level_records, start_feed_health, start_feed_quotes, start_level_records
 
 _MESSAGES = "feed_messages"
 
@@ -28,11 +28,22 @@ def feed_to_nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_to_store(start_feed_quotes, spark, data_dir, _MESSAGES).read("nbbo")
 
 
+def stream_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream raw messages into counts of good and bad messages, and the worst delay, per connection and minute."""
+    return run_to_store(start_feed_health, spark, data_dir, _MESSAGES).read("health")
+
+
 def explode_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten raw messages into one row per price level, in a single batch pass."""
     return feed.level_rows(load(spark, data_dir, _MESSAGES)).select("message_id", "entry_no", *LEVEL_FIELDS)
 
 
+def level_rows_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode raw messages as keyed JSON level records in a single batch pass, to refill a topic from a capture."""
+    records = feed.to_records(feed.level_rows(load(spark, data_dir, _MESSAGES)))
+    return records.select("message_id", "entry_no", "record_key", "record_value")
+
+
 def feed_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw messages into a typed archive laid out by day, and report what each day and market holds."""
     return backfill(spark, table_path(data_dir, _MESSAGES), fresh_folder(spark, "archive"))

@@ -40,6 +40,13 @@ LEVEL_RECORDS = f"""
 SELECT * REPLACE (strftime(message_created_at_utc, '%Y-%m-%d %H:%M:%S') AS message_created_at_utc) FROM ({LEVEL_ROWS})
 """
 
+KEYED_RECORDS = f"""
+SELECT message_id, entry_no, encode(message_key) AS record_key,
+       encode(to_json(struct_pack(message_type, message_key, product_id, side, price, size, message_created_at_utc)))
+           AS record_value
+FROM ({LEVEL_RECORDS})
+"""
+
 NBBO = f"""{_ENTRIES},
 latest AS (FROM entries QUALIFY {_IS_LAST_ENTRY}),
 best AS (FROM latest WHERE {IS_LIVE}
@@ -111,6 +118,17 @@ SELECT connection_id, min(received_at) AS opened_at, max(received_at) AS closed_
 FROM marked GROUP BY ALL
 """
 
+HEALTH_PER_MINUTE = f"""{_ENTRIES}
+SELECT date_trunc('minute', received_at) AS minute_start, connection_id, count(*) AS messages,
+       count(*) FILTER (usable AND message_type = 'snapshot') AS snapshots,
+       count(*) FILTER (usable AND message_type = 'l2update') AS updates,
+       count(*) FILTER (body IS NULL) AS unreadable,
+       count(body) - count(*) FILTER (message_type IN ('snapshot', 'l2update')) AS unexpected_type,
+       count(*) FILTER (message_type IN ('snapshot', 'l2update') AND product_id IS NULL) AS no_product,
+       max(epoch_us(received_at) - epoch_us(sent_at)) FILTER (usable AND message_type = 'l2update') AS max_delay_us
+FROM messages GROUP BY ALL
+"""
+
 SORTED_DELAYS = f"""{_ENTRIES}
 SELECT connection_id, time_bucket(INTERVAL 15 MINUTE, received_at) AS period_start,
        list_sort(list(epoch_us(received_at) - epoch_us(sent_at))) AS delays

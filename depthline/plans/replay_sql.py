@@ -11,13 +11,15 @@ WITH RECURSIVE used AS (
 replayed AS (
     SELECT *, lag(size, 1, 0) OVER same_level AS size_before,
            lead(happened, 1, 'infinity'::TIMESTAMP) OVER same_level AS replaced,
-           count(*) FILTER (size = 0) OVER (same_level ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS removals_before
+           count(*) FILTER (size = 0) OVER (same_level ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+               AS removals_before
     FROM used WINDOW same_level AS (PARTITION BY product_id, side, price ORDER BY happened, seq)),
 spells AS (
     SELECT product_id, side, price, first(seq ORDER BY happened, seq) AS opened_seq, min(happened) AS opened_at,
            max(happened) FILTER (size = 0) AS closed_at, date_diff('second', opened_at, closed_at) AS lifetime_seconds,
            count(*) FILTER (size > 0) AS updates, max(size) AS peak_size,
-           first(size ORDER BY happened, seq) AS opening_size, first(message_type ORDER BY happened, seq) AS opening_type
+           first(size ORDER BY happened, seq) AS opening_size,
+           first(message_type ORDER BY happened, seq) AS opening_type
     FROM replayed GROUP BY product_id, side, price, removals_before HAVING updates > 0)
 """
 
@@ -40,9 +42,15 @@ _MINUTE_END = "date_trunc('minute', happened) + INTERVAL 59 SECOND"
 _AT_SECONDS = _books_at("SELECT DISTINCT product_id, happened FROM used")
 _AT_MINUTES = _books_at(f"SELECT DISTINCT product_id, {_MINUTE_END} FROM used")
 _AT_SHARED_MINUTES = _books_at(
-    f"SELECT product_id, unnest((SELECT list(DISTINCT {_MINUTE_END}) FROM used)) FROM (SELECT DISTINCT product_id FROM used)"
+    f"SELECT product_id, unnest((SELECT list(DISTINCT {_MINUTE_END}) FROM used))"
+    " FROM (SELECT DISTINCT product_id FROM used)"
 )
 
+
+def _size_at(time: str) -> str:
+    return f"coalesce(max(size) FILTER (happened <= '{time}' AND replaced > '{time}'), 0)"
+
+
 BOOK_AS_OF = f"""{_REPLAY}
 SELECT product_id, side, price, size, price * size AS notional_size, seq, happened AS updated_at
 FROM replayed WHERE size > 0 AND happened <= '2024-03-05' AND replaced > '2024-03-05'
@@ -50,8 +58,7 @@ FROM replayed WHERE size > 0 AND happened <= '2024-03-05' AND replaced > '2024-0
 
 BOOK_DIFF = f"""{_REPLAY}
 SELECT product_id, side, price,
-       coalesce(max(size) FILTER (happened <= '2024-03-04 23:30:00' AND replaced > '2024-03-04 23:30:00'), 0) AS old_size,
-       coalesce(max(size) FILTER (happened <= '2024-03-05 00:30:00' AND replaced > '2024-03-05 00:30:00'), 0) AS new_size,
+       {_size_at("2024-03-04 23:30:00")} AS old_size, {_size_at("2024-03-05 00:30:00")} AS new_size,
        CASE WHEN old_size = 0 THEN 'added' WHEN new_size = 0 THEN 'removed' ELSE 'resized' END AS change
 FROM replayed GROUP BY product_id, side, price HAVING old_size <> new_size
 """
@@ -127,7 +134,8 @@ TIME_WEIGHTED_SPREAD = f"""{_AT_SECONDS},
 hours AS (SELECT DISTINCT product_id, date_trunc('hour', happened) AS hour_start FROM used),
 every_second AS (SELECT *, hour_start + to_seconds(unnest(range(3600))) AS t FROM hours)
 SELECT product_id, hour_start, count(*) FILTER (bid < ask) AS quoted_seconds,
-       count(*) FILTER (bid >= ask) AS crossed_seconds, count(*) FILTER (bid IS NULL OR ask IS NULL) AS unquoted_seconds,
+       count(*) FILTER (bid >= ask) AS crossed_seconds,
+       count(*) FILTER (bid IS NULL OR ask IS NULL) AS unquoted_seconds,
        avg(20000 * (ask - bid) / (ask + bid)) FILTER (bid < ask) AS mean_spread_bps,
        max(20000 * (ask - bid) / (ask + bid)) FILTER (bid < ask) AS max_spread_bps
 FROM every_second ASOF LEFT JOIN quotes USING (product_id, t) GROUP BY ALL

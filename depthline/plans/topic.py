@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depthline.book import current, depth, quality, quotes
+from depthline.book.levels import LEVEL
 from depthline.ingest import topic
 from depthline.jobs.build import build_models
 from depthline.jobs.checks import BOOK_TESTS, run_check
 from depthline.plans.running import run_to_folder, run_to_store
 from depthline.session import fresh_folder
+from depthline.sources.schemas import LEVEL_FIELDS
 from depthline.sources.store import publish
 from depthline.sources.tables import load, table_path
 from depthline.streaming import topic as streams
@@ -39,7 +41,7 @@ def live_book_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_quotes_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into each market's best bid row and best ask row."""
-    return run_to_store(streams.start_best_quotes, spark, data_dir, _TOPIC).read("best_quotes")
+    return run_to_store(streams.start_best_quotes, spark, data_dir, _TOPIC).read("best_quotes").drop("record_key")
 
 
 def nbbo_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def nbbo_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into every market's quote and depth chart at 100 basis points, refreshed each second."""
-    return run_to_store(streams.start_dashboard, spark, data_dir, _TOPIC, pace=Pace(refresh_seconds=1)).read("depth")
+    chart = run_to_store(streams.start_dashboard, spark, data_dir, _TOPIC, pace=Pace(refresh_seconds=1)).read("depth")
+    return chart.select("record_offset", *LEVEL, "size", "cumulative_size", "nbb_price", "nbo_price")
 
 
 def topic_append_only_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +66,16 @@ def stream_conflated_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflated.select("record_offset", "record_key", "period_start", "record_value", "records")
 
 
+def upsert_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest raw value per key, computed from the topic in a single batch pass."""
+    return topic.current_records(load(spark, data_dir, _TOPIC))
+
+
+def json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven fields of every readable record, as the texts that were sent."""
+    return topic.level_texts(load(spark, data_dir, _TOPIC)).select("record_offset", *LEVEL_FIELDS)
+
+
 def stage_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed live order book, computed from the topic in a single batch pass."""
     return _live_book(spark, data_dir).select("record_offset", *current.BOOK_COLUMNS)
@@ -75,7 +88,8 @@ def nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cumulative_size_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the live size per whole-unit price bin, accumulated outward from the best price."""
-    return publish(depth.cumulative_size(_live_book(spark, data_dir)), fresh_folder(spark, "analyses"), "cumulative_size")
+    bins = depth.cumulative_size(_live_book(spark, data_dir))
+    return publish(bins, fresh_folder(spark, "analyses"), "cumulative_size")
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:

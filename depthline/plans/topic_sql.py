@@ -22,13 +22,21 @@ best AS (FROM book WHERE side IN ('buy', 'sell')
 
 CURRENT_RECORDS = f"{_BOOK} SELECT record_key, record_offset, record_value FROM latest WHERE record_value IS NOT NULL"
 
+LEVEL_TEXTS = f"""{_BOOK}
+SELECT record_offset, message_type, message_key, product_id, side, price_text AS price, size_text AS size,
+       time_text AS message_created_at_utc
+FROM records WHERE body IS NOT NULL
+"""
+
 LIVE_BOOK = f"""{_BOOK}
 SELECT record_offset, message_type, message_key, product_id, side, price, size, price * size AS notional_size,
        message_created_at_utc
 FROM book
 """
 
-BEST_QUOTES = f"{_BOOK} SELECT product_id, side, price, size, price * size AS notional_size, message_created_at_utc FROM best"
+BEST_QUOTES = f"""{_BOOK}
+SELECT product_id, side, price, size, price * size AS notional_size, message_created_at_utc FROM best
+"""
 
 NBBO = _BOOK + NBBO_OF_BEST
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 HOT_GROUP_ROWS = "spark.depthline.hotGroupRows"
 BROADCAST_BYTES = "spark.depthline.broadcastBytes"
 
-_LIMITS = {HOT_GROUP_ROWS: 100_000, BROADCAST_BYTES: 64 * 1024 * 1024}
+_DEFAULTS = {HOT_GROUP_ROWS: 100_000, BROADCAST_BYTES: 64 * 1024 * 1024}
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -28,13 +28,15 @@ def build_session(master: str | None = None, settings: Mapping[str, object] | No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def limit(spark: SparkSession, name: str) -> int:
+def setting(spark: SparkSession, name: str) -> int:
     """The value of one of the library's own settings."""
-    return int(spark.conf.get(name, str(_LIMITS[name])))
+    return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions that a shuffle starts out with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -25,7 +25,10 @@ MESSAGE_TYPES = (SNAPSHOT, UPDATE)
 # The fields of a level record, in the order in which they are written. All travel as JSON strings.
 LEVEL_FIELDS = ("message_type", "message_key", "product_id", "side", "price", "size", "message_created_at_utc")
 
-_TEXT, _TIME = StringType(), TimestampNTZType()
+# The column that holds the exchange's time of a change.
+TIME = "message_created_at_utc"
+
+_TEXT, _TIMESTAMP = StringType(), TimestampNTZType()
 _ENTRIES = ArrayType(ArrayType(_TEXT))
 
 
@@ -44,20 +47,20 @@ _TYPED_LEVEL = {
     "side": _TEXT,
     "price": DoubleType(),
     "size": DoubleType(),
-    "message_created_at_utc": _TIME,
+    "message_created_at_utc": _TIMESTAMP,
 }
 
 TABLES = {
-    "feed_messages": _struct(message_id=LongType(), connection_id=LongType(), received_at=_TIME, payload=_TEXT),
+    "feed_messages": _struct(message_id=LongType(), connection_id=LongType(), received_at=_TIMESTAMP, payload=_TEXT),
     "level_topic": _struct(
-        record_offset=LongType(), record_key=BinaryType(), record_value=BinaryType(), appended_at=_TIME
+        record_offset=LongType(), record_key=BinaryType(), record_value=BinaryType(), appended_at=_TIMESTAMP
     ),
     "level_changes": _struct(seq=LongType(), **_TYPED_LEVEL),
     "book_levels": _struct(**_TYPED_LEVEL),
     "view_requests": _struct(
         request_id=LongType(),
         viewer_id=LongType(),
-        requested_at=_TIME,
+        requested_at=_TIMESTAMP,
         product_id=_TEXT,
         bps_offset=IntegerType(),
         refresh_seconds=IntegerType(),

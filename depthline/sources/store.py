@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depthline.operators.ranking import latest_per_key
@@ -66,6 +67,10 @@ class Store:
     def names(self) -> list[str]:
         return list(self._tables)
 
+    def has_written(self, name: str) -> bool:
+        """Whether the table's last change was made through this object."""
+        return name in self and self._tables[name].folders[-1] in self._written_here
+
     def folders(self, name: str) -> list[str]:
         """The full paths of the folders that make up a table."""
         return [f"{self._root.path}/{folder}" for folder in self._table(name).folders]
@@ -90,9 +95,10 @@ class Store:
     ) -> DataFrame:
         """Merge `rows`, one per key, into the table, and return them as stored.
 
-        Per key the row with the greatest `newest_by` wins, whenever it was written. If it fails the
-        SQL condition `present_if` the key is deleted; the row stays on disk, unseen, so that an older
-        one that arrives later cannot bring the key back. Only `rows` are written, not the table.
+        Per key the row with the greatest `newest_by` wins, whenever it was written; only a table's
+        first rows may leave it null. If the winner fails the SQL condition `present_if` the key is
+        deleted. That row stays on disk, unseen, so that an older one that arrives later cannot bring
+        the key back. Only `rows` are written, not the table.
         """
         return self._add(name, rows, _Table(rows.schema.jsonValue(), (), list(key), newest_by, present_if))
 
@@ -135,10 +141,12 @@ class Store:
     def _combine(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
         if not table.key or len(folders) == 1:
             return self._scan(name, table, folders)
-        # The oldest folder holds most rows. Only those of its keys that were written again are compared.
+        # The oldest folder holds most rows, and a reader's filters reach them. Only those that could beat
+        # a row written later are compared; when rows arrive in order, file statistics rule them all out.
         oldest, newer = self._scan(name, table, folders[:1]), self._scan(name, table, folders[1:])
         key = list(table.key)
-        contested = oldest.join(newer, key, "left_semi").unionByName(newer)
+        could_win = F.col(table.newest_by) >= newer.agg(F.min(table.newest_by)).scalar()
+        contested = oldest.where(could_win).join(newer, key, "left_semi").unionByName(newer)
         current = oldest.join(newer, key, "left_anti").unionByName(latest_per_key(contested, key, [table.newest_by]))
         return current.select(*oldest.columns)
 
@@ -152,12 +160,12 @@ class Store:
         return self._scan(name, table, [folder])
 
     def _consolidate(self, name: str, table: _Table, folders: list[str]) -> list[str]:
-        """Rewrite the newest folders as one. An older folder joins only once the newer ones outweigh it."""
+        """Rewrite the newest folders as one, in key order. An older one joins only once the newer ones outweigh it."""
         sizes = [(self._root / folder).size() for folder in folders]
         last_pair = len(folders) - 2
         start = next((index for index in range(last_pair) if sizes[index] <= sum(sizes[index + 1 :])), last_pair)
         merged = self._combine(name, table, folders[start:])
-        return [*folders[:start], self._write(name, merged)]
+        return [*folders[:start], self._write(name, merged.orderBy(*table.key) if table.key else merged)]
 
     def _discard_superseded(self, version_file: str) -> None:
         """Remove what this object wrote and no kept version lists. Files of other runs are never touched."""

@@ -10,11 +10,10 @@ from depthline.book.dashboard import REFRESH_PERIODS
 from depthline.book.levels import MARKET
 from depthline.functions.clock import MINUTE, epoch_second, period_of, to_time
 from depthline.functions.prices import is_buy, is_sell
-from depthline.history.replay import TIME
 from depthline.operators.ordered import OrderedGroups, last_known, max_before
 from depthline.operators.skew import Lookup
 from depthline.session import cached
-from depthline.sources.schemas import SNAPSHOT
+from depthline.sources.schemas import SNAPSHOT, TIME
 from depthline.sources.store import Store
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
 from depthline.streaming.state import accumulate, first_deliveries
@@ -51,45 +50,59 @@ def start_update_rates(
         )
         window = F.window(to_time("minute"), f"{minutes} minutes", "1 minute")
         partials = per_minute.withColumn("window_start", window["start"])
-        accumulate(store, "rates", partials, [*MARKET, "window_start"], totals, "changes")
+        accumulate(store, "rates", partials, ["window_start", *MARKET], totals, "changes")
 
     return maintain(_timed_changes(spark, source, pace, **kinds), target, pace, apply_batch)
 
 
-def start_sessions(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP, gap: int = 30) -> StreamingQuery:
+def start_sessions(
+    spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP, gap: int = 30
+) -> StreamingQuery:
     """Keep `sessions`: each market's stretches of activity without a silence of more than `gap` seconds.
 
     A batch is first reduced to slots of `gap` seconds, which no silence can split. The slots are then
     joined up with each other and with the stored sessions within reach, so a late row can unite two.
     """
-    totals = [
-        F.min("started_at").alias("started_at"),
-        F.max("ended_at").alias("ended_at"),
-        F.sum("changes").alias("changes"),
-        F.bool_or("has_snapshot").alias("has_snapshot"),
-    ]
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         fresh = first_deliveries(store, "seen_changes", batch, "seq")
-        moments = fresh.withColumns({"started_at": to_time("second"), "ended_at": to_time("second"), "changes": F.lit(1)})
-        slots = moments.groupBy(*MARKET, period_of("second", gap).alias("slot")).agg(*totals).drop("slot")
-        revision = F.lit(store.version)
-        pieces = slots.withColumn("revision", revision)
+        pieces = _slots(fresh, gap).withColumn("revision", F.lit(store.version))
         if "sessions" in store:
             first, last = _second_range(fresh)
             in_reach = (F.col("ended_at") >= to_time(first - gap)) & (F.col("started_at") <= to_time(last + gap))
             pieces = pieces.unionByName(store.read("sessions").where(in_reach))
         with cached(pieces):
-            joined = _with_session_start(pieces, gap)
-            sessions = joined.groupBy(*MARKET, "session_start").agg(*totals).drop("session_start")
-            absorbed = joined.where((F.col("revision") < revision) & (F.col("started_at") > F.col("session_start")))
-            changed = sessions.unionByName(absorbed.withColumn("changes", F.lit(0)).select(*sessions.columns))
-            store.upsert("sessions", changed.withColumn("revision", revision), [*MARKET, "started_at"], "revision", "changes > 0")
+            revised = _revised_sessions(pieces, gap, store.version)
+            store.upsert("sessions", revised, ["started_at", *MARKET], "revision", "changes > 0")
 
     changes = _timed_changes(spark, source, pace, has_snapshot=F.col("message_type") == SNAPSHOT)
     return maintain(changes, target, pace, apply_batch)
 
 
+def _united(pieces: DataFrame, by: Column) -> DataFrame:
+    united = pieces.groupBy(*MARKET, by.alias("piece")).agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.sum("changes").alias("changes"),
+        F.bool_or("has_snapshot").alias("has_snapshot"),
+    )
+    return united.drop("piece")
+
+
+def _slots(changes: DataFrame, gap: int) -> DataFrame:
+    moments = changes.withColumns({"started_at": to_time("second"), "ended_at": to_time("second"), "changes": F.lit(1)})
+    return _united(moments, period_of("second", gap))
+
+
+def _revised_sessions(pieces: DataFrame, gap: int, revision: int) -> DataFrame:
+    """The sessions that `pieces` form, and with 0 changes the stored ones that an earlier one has absorbed."""
+    joined = _with_session_start(pieces, gap)
+    sessions = _united(joined, F.col("session_start"))
+    absorbed = joined.where((F.col("revision") < revision) & (F.col("started_at") > F.col("session_start")))
+    emptied = absorbed.withColumn("changes", F.lit(0)).select(*sessions.columns)
+    return sessions.unionByName(emptied).withColumn("revision", F.lit(revision))
+
+
 def _with_session_start(pieces: DataFrame, gap: int) -> DataFrame:
     silence = epoch_second("started_at") - epoch_second("heard_until")
     return (
@@ -120,7 +133,7 @@ def start_refresh_changes(
         is_change = F.col("seq").isNotNull()
         fresh = first_deliveries(store, "seen_changes", batch.where(is_change).select(*changes.columns), "seq")
         partials = fresh.withColumns({"changes": F.lit(1), "removals": F.col("is_removal").cast("int")})
-        accumulate(store, "counts", partials, [*MARKET, "second"], totals, "changes")
+        accumulate(store, "counts", partials, ["second", *MARKET], totals, "changes")
 
         answered = store.read("seen_requests") if "seen_requests" in store else None
         due = first_deliveries(store, "seen_requests", batch.where(~is_change).select(*requests.columns), "request_id")

@@ -7,18 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from depthline.book.current import BOOK_COLUMNS
-from depthline.book.levels import BOOK_SIDE, IS_LIVE
-from depthline.book.quotes import best_levels, nbbo
+from depthline.book.levels import BOOK_SIDE, IS_LIVE, LEVEL
+from depthline.functions.clock import HOUR, epoch_second, to_time
 from depthline.functions.prices import notional
-from depthline.ingest import feed
+from depthline.ingest import connections, feed
 from depthline.operators.ranking import latest_per_key
 from depthline.sources import kafka
 from depthline.sources.schemas import MESSAGE_HEADER, TABLES, described
 from depthline.sources.store import Store
+from depthline.streaming import views
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
 
-_SKIP_REASONS = ("unreadable", "unexpected_type", "no_product")
-
 
 def start_level_records(
     spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP, topic: str | None = None
@@ -30,8 +29,8 @@ def start_level_records(
     checkpoint. Messages without levels are skipped; each batch's log line counts them by reason.
     """
     parsed = feed.parse_messages(pace.read(spark, source, "feed_messages"))
-    skipped = [F.count_if(feed.skip_reason() == reason).alias(reason) for reason in _SKIP_REASONS]
-    records = feed.to_records(feed.explode_entries(feed.level_messages(parsed.observe("skipped", *skipped))))
+    usable = feed.level_messages(parsed.observe("skipped", *feed.skip_counts()))
+    records = feed.to_records(feed.explode_entries(usable))
     writer = pace.writer(records, target)
     if topic is None:
         return writer.format("parquet").start(target)
@@ -45,19 +44,50 @@ def read_level_records(spark: SparkSession, target: str) -> DataFrame:
 
 
 def start_feed_quotes(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep the tables `book` and `nbbo` current straight from raw messages, without a topic in between.
+    """Keep `book`, `best_quotes` and `nbbo` current straight from raw messages, without a topic in between.
 
-    Both are published together and so always show the same state. Messages without levels go to `skipped`.
+    They are published together and so always show the same state. Messages without levels go to `skipped`.
     """
     key = [*BOOK_SIDE, "price_text"]
 
     def apply_batch(store: Store, messages: DataFrame) -> None:
         store.append("skipped", feed.skipped_messages(feed.parse_messages(messages, MESSAGE_HEADER)))
-        entries = feed.level_rows(messages).withColumn("arrival", F.struct("message_id", "entry_no"))
-        sent = entries.drop("message_id", "entry_no", "received_at")
-        last = feed.with_numbers(latest_per_key(sent, [*BOOK_SIDE, "price"], ["arrival"]))
-        levels = last.withColumn("notional_size", notional()).select(*BOOK_COLUMNS, "price_text", "arrival")
-        store.upsert("book", described(levels), key, "arrival", IS_LIVE)
-        store.replace("nbbo", described(nbbo(best_levels(store.read("book"), "price_text"))))
+        # A message is never split between batches, so its id is enough to order them.
+        changed = store.upsert("book", described(_last_entries(messages)), key, "message_id", IS_LIVE)
+        stale = views.stale_markets(store, ["best_quotes"], changed, key)
+        views.refresh_nbbo(store, views.refresh_best_quotes(store, store.read("book"), stale, "price_text"))
 
     return maintain(pace.read(spark, source, "feed_messages"), target, pace, apply_batch)
+
+
+def _last_entries(messages: DataFrame) -> DataFrame:
+    """Each level's last entry, typed. Keys are built and numbers read only for the entries that win."""
+    entries = feed.level_rows(messages).drop("received_at", "message_key")
+    last = latest_per_key(entries, LEVEL, ["message_id", "entry_no"]).withColumn("message_key", feed.level_key())
+    levels = feed.with_numbers(last).withColumn("notional_size", notional())
+    return levels.select(*BOOK_COLUMNS, "price_text", "message_id")
+
+
+def start_feed_health(
+    spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP, clock_slack: int = HOUR
+) -> StreamingQuery:
+    """Keep `health`: what each connection delivered per minute of the receiver's clock, and how late.
+
+    Unlike exchange times, that clock never steps back far. So the open minutes live in Spark's state
+    store and a watermark closes them; a message stamped over `clock_slack` seconds before the newest
+    one of an earlier batch may go uncounted, and the batch's log line then says so.
+    """
+    messages = pace.read(spark, source, "feed_messages")
+    clocked = messages.withColumn("clock", F.timestamp_seconds(epoch_second("received_at")))
+    minutes = (
+        feed.parse_messages(clocked.withWatermark("clock", f"{clock_slack} seconds"), MESSAGE_HEADER)
+        .groupBy(F.window("clock", "1 minute"), "connection_id")
+        .agg(*connections.health_totals())
+    )
+    minute_start = to_time(F.unix_seconds("window.start")).alias("minute_start")
+    health = minutes.select(minute_start, *minutes.drop("window").columns)
+
+    def apply_batch(store: Store, changed: DataFrame) -> None:
+        store.upsert("health", changed, ["minute_start", "connection_id"], "messages")
+
+    return maintain(health, target, pace, apply_batch)

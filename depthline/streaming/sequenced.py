@@ -17,9 +17,10 @@ from depthline.book.levels import BOOK_SIDE, LEVEL, MARKET
 from depthline.functions.prices import outward
 from depthline.history.activity import late_rows
 from depthline.history.quotes import price_ticks
-from depthline.history.replay import TIME, sets_a_level
+from depthline.history.replay import sets_a_level
 from depthline.operators.ranking import first_per_key, latest_per_key
 from depthline.session import materialize
+from depthline.sources.schemas import TIME
 from depthline.sources.store import Store
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
 from depthline.streaming.state import first_deliveries

@@ -35,12 +35,12 @@ def accumulate(
 ) -> DataFrame:
     """Fold `partials` into a table of aggregates, and return the rows that changed.
 
-    `totals` must give the same result on rows of the table as on the partials they came from. The last
+    `totals` must give the same result on rows of the table as on the partials they came from. The first
     column of `key` is a time, and the column `count` grows with every change to a row.
     """
     fresh = partials.groupBy(*key).agg(*totals)
     if table not in store:
         return store.upsert(table, fresh, key, count)
     with cached(fresh):
-        touched = store.read(table).where(within_range_of(fresh, key[-1])).join(fresh, list(key), "left_semi")
+        touched = store.read(table).where(within_range_of(fresh, key[0])).join(fresh, list(key), "left_semi")
         return store.upsert(table, fresh.unionByName(touched).groupBy(*key).agg(*totals), key, count)

@@ -9,17 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depthline.book.dashboard import OFFSETS, REFRESH_PERIODS, band, require_setting, with_running_size
-from depthline.book.levels import IS_LIVE, LEVEL, in_market
-from depthline.book.quotes import best_levels, nbbo
+from depthline.book.dashboard import OFFSETS, REFRESH_PERIODS, require_setting, with_running_size
+from depthline.book.levels import IS_LIVE, LEVEL, MARKET, in_market
+from depthline.book.quotes import best_prices
 from depthline.functions.clock import epoch_second, period_of, to_time
+from depthline.functions.prices import in_dashboard_band
 from depthline.ingest import topic
+from depthline.operators.skew import Lookup
 from depthline.session import cached
 from depthline.sources.schemas import LEVEL_FIELDS, described
 from depthline.sources.store import Store
+from depthline.streaming import views
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
 from depthline.streaming.state import accumulate
 
+_KEY = ("record_key",)
+
 _HISTORY_SCHEMA = (
     "record_offset long, message_type string, message_key string, product_id string, side string, price double,"
     " size double, message_created_at_utc timestamp_ntz, record_value binary, outcome string"
@@ -30,23 +35,27 @@ def _records(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return pace.read(spark, source, "level_topic").select(*topic.RECORD_COLUMNS)
 
 
+def _update_book(store: Store, records: DataFrame) -> DataFrame:
+    """Upsert a batch into `book`, set its faulty records aside, and return the levels it set or removed."""
+    with cached(topic.stage(records)) as staged:
+        store.append("quarantine", topic.staged_faults(staged))
+        return store.upsert("book", described(topic.staged_levels(staged)), _KEY, "record_offset", IS_LIVE)
+
+
+def _update_best_quotes(store: Store, records: DataFrame) -> DataFrame:
+    stale = views.stale_markets(store, ["best_quotes"], _update_book(store, records), _KEY)
+    return views.refresh_best_quotes(store, store.read("book"), stale, "record_key")
+
+
 def start_upsert_source(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `source`: the latest raw value of every key. A null value deletes its key."""
 
     def apply_batch(store: Store, records: DataFrame) -> None:
-        latest = topic.latest_records(records)
-        store.upsert("source", latest, ["record_key"], "record_offset", "record_value IS NOT NULL")
+        store.upsert("source", topic.latest_records(records), _KEY, "record_offset", "record_value IS NOT NULL")
 
     return maintain(_records(spark, source, pace), target, pace, apply_batch)
 
 
-def _update_book(store: Store, records: DataFrame) -> DataFrame:
-    with cached(topic.stage(records)) as staged:
-        store.upsert("book", described(topic.staged_levels(staged)), ["record_key"], "record_offset", IS_LIVE)
-        store.append("quarantine", topic.staged_faults(staged))
-    return store.read("book")
-
-
 def start_live_book(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `book`: the typed live levels. A key's last record in a batch goes to `quarantine` if it is faulty."""
     return maintain(_records(spark, source, pace), target, pace, _update_book)
@@ -57,18 +66,17 @@ def start_best_quotes(spark: SparkSession, source: str, target: str, pace: Pace
 
     The whole `book` is kept too, since any level can become the best when those ahead of it go.
     """
-
-    def apply_batch(store: Store, records: DataFrame) -> None:
-        store.replace("best_quotes", described(best_levels(_update_book(store, records), "record_key")))
-
-    return maintain(_records(spark, source, pace), target, pace, apply_batch)
+    return maintain(_records(spark, source, pace), target, pace, _update_best_quotes)
 
 
 def start_nbbo(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `book` and `nbbo`: best bid, best offer, midpoint and spread of each market that has a level."""
+    """Keep `nbbo`: best bid, best offer, midpoint and spread of each market that has a level.
+
+    `book` and `best_quotes`, from which it follows, are published with it.
+    """
 
     def apply_batch(store: Store, records: DataFrame) -> None:
-        store.replace("nbbo", described(nbbo(best_levels(_update_book(store, records), "record_key"))))
+        views.refresh_nbbo(store, _update_best_quotes(store, records))
 
     return maintain(_records(spark, source, pace), target, pace, apply_batch)
 
@@ -84,29 +92,38 @@ def start_dashboard(
     require_setting("the offset", bps, OFFSETS)
 
     def apply_batch(store: Store, records: DataFrame) -> None:
-        book = in_market(_update_book(store, records), product_id)
-        store.replace("nbbo", described(nbbo(best_levels(book, "record_key"))))
-        shown = band(book, bps).select("record_offset", "record_key", *LEVEL, "size", "bid", "ask")
-        depth = with_running_size(shown, "record_key").withColumnsRenamed({"bid": "nbb_price", "ask": "nbo_price"})
-        store.replace("depth", depth.select("record_offset", *LEVEL, "size", "cumulative_size", "nbb_price", "nbo_price"))
+        stale = views.stale_markets(store, ["best_quotes", "depth"], _update_book(store, records), _KEY)
+        book = in_market(store.read("book"), product_id)
+        best = views.refresh_best_quotes(store, book, stale, "record_key")
+        views.refresh_nbbo(store, best)
+        views.refresh(store, "depth", _depth_chart(book.where(stale), best.where(stale), bps), stale)
 
     return maintain(_records(spark, source, pace), target, pace, apply_batch)
 
 
+def _depth_chart(book: DataFrame, best_quotes: DataFrame, bps: int) -> DataFrame:
+    shown = Lookup.of(best_prices(best_quotes)).attach_to(book, MARKET).where(in_dashboard_band(bps))
+    quote = F.col("bid").alias("nbb_price"), F.col("ask").alias("nbo_price")
+    return with_running_size(shown.select("record_key", "record_offset", *LEVEL, "size", *quote), "record_key")
+
+
 def start_conflation(
     spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP, period: int = 15
 ) -> StreamingQuery:
     """Keep `conflated`: only the last record of each key in every `period` seconds, and how many it stands for."""
-    key = ["record_key", "period_start"]
     totals = [
         F.max("record_offset").alias("record_offset"),
         F.max_by("record_value", "record_offset").alias("record_value"),
         F.sum("records").alias("records"),
     ]
+
+    def apply_batch(store: Store, records: DataFrame) -> None:
+        accumulate(store, "conflated", records, ["period_start", "record_key"], totals, "records")
+
     period_start = to_time(period_of(epoch_second("appended_at"), period))
     keyed = pace.read(spark, source, "level_topic").where(F.col("record_key").isNotNull())
-    records = keyed.select(*topic.RECORD_COLUMNS, period_start.alias("period_start"), F.lit(1).alias("records"))
-    return maintain(records, target, pace, lambda store, batch: accumulate(store, "conflated", batch, key, totals, "records"))
+    placed = keyed.select(*topic.RECORD_COLUMNS, period_start.alias("period_start"), F.lit(1).alias("records"))
+    return maintain(placed, target, pace, apply_batch)
 
 
 def start_level_history(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -126,10 +143,12 @@ def start_level_history(spark: SparkSession, source: str, target: str, pace: Pac
 
 
 def read_level_history(spark: SparkSession, target: str) -> DataFrame:
+    """The typed rows that `start_level_history` has written."""
     written = spark.read.schema(_HISTORY_SCHEMA).parquet(target)
     return written.where(F.col("outcome") == "level").select("record_offset", *LEVEL_FIELDS)
 
 
 def read_unreadable_values(spark: SparkSession, target: str) -> DataFrame:
-    written = spark.read.schema(_HISTORY_SCHEMA).parquet(target)
-    return written.where(F.col("outcome") != "level").select("record_offset", "record_value", F.col("outcome").alias("reason"))
+    """The values that `start_level_history` has set aside, each with the reason."""
+    written = spark.read.schema(_HISTORY_SCHEMA).parquet(target).withColumnRenamed("outcome", "reason")
+    return written.where(F.col("reason") != "level").select("record_offset", "record_value", "reason")
