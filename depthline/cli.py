@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthline.jobs.backfill import backfill
 from depthline.jobs.build import build_models
+from depthline.jobs.compaction import compact_topic
 from depthline.jobs.export import export_snapshots
 from depthline.jobs.merge import merge_changes
 from depthline.plans import book, changes, feed, models, replay, topic
@@ -41,7 +42,13 @@ STREAMS = {
     "late-rows": sequenced.start_late_rows,
 }
 
-JOBS = {"build": build_models, "merge": merge_changes, "backfill": backfill, "export": export_snapshots}
+JOBS = {
+    "build": build_models,
+    "merge": merge_changes,
+    "backfill": backfill,
+    "compact": compact_topic,
+    "export": export_snapshots,
+}
 
 QUERIES = {
     name: function
@@ -56,6 +63,11 @@ def read_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     return Store(spark, target).read(table)
 
 
+def run_sql(spark: SparkSession, target: str, statement: str) -> DataFrame:
+    """Run SQL over the tables that a job has published under a target folder."""
+    return Store(spark, target).sql(statement)
+
+
 def _add_command(commands: argparse._SubParsersAction, name: str, function: Callable) -> argparse.ArgumentParser:
     """A command that takes the function's required parameters as arguments and the others as options."""
     description = inspect.getdoc(function)
@@ -88,23 +100,24 @@ def build_parser() -> argparse.ArgumentParser:
         commands = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
         for name, function in functions.items():
             command = _add_command(commands, name, function)
-            if functions is QUERIES:
-                command.add_argument("--output", help="a target folder to publish the result in, named after the query")
+            if "target" not in inspect.signature(function).parameters:
+                command.add_argument("--target", dest="publish_in", help="a folder to publish the result in")
     _add_command(kinds, "show", read_table)
+    _add_command(kinds, "sql", run_sql)
     return parser
 
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Carry out a parsed command."""
     settings = dict(vars(options))
-    function, shown, output = settings.pop("function"), settings.pop("show", None), settings.pop("output", None)
+    function, shown, target = settings.pop("function"), settings.pop("show", None), settings.pop("publish_in", None)
     if "refresh_seconds" in settings:
         settings["pace"] = Pace(settings.pop("refresh_seconds"), settings.pop("files_per_batch"))
     result = function(spark, **settings)
     if isinstance(result, StreamingQuery):
         follow(result)
     else:
-        (publish(result, output, function.__name__) if output else result).show(shown, truncate=False)
+        (publish(result, target, function.__name__) if target else result).show(shown, truncate=False)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -31,10 +31,16 @@ def second_quotes(changes: DataFrame) -> DataFrame:
     return quotes_at(replayable(changes), BY_SECOND).withColumnRenamed("tick", "second")
 
 
-def prices_before(changes: DataFrame, seconds: DataFrame) -> DataFrame:
-    """`bid` and `ask` just before each second `(product_id, tick)`."""
-    quotes = quotes_at(replayable(changes), BY_SECOND, seconds)
-    return quotes.select(*MARKET, "tick", F.col("prior_bid").alias("bid"), F.col("prior_ask").alias("ask"))
+def prices_before(changes: DataFrame) -> DataFrame:
+    """Each market's `bid` and `ask` just before every `second` in which it has a change."""
+    prices = F.col("prior_bid").alias("bid"), F.col("prior_ask").alias("ask")
+    return second_quotes(changes).select(*MARKET, "second", *prices)
+
+
+def with_prices_before(rows: DataFrame, second: str, prices: Lookup) -> DataFrame:
+    """Give each row the `bid` and `ask` of `prices_before` for the second in its column `second`."""
+    renamed = prices.select(*MARKET, F.col("second").alias(second), "bid", "ask")
+    return renamed.attach_to(rows, [*MARKET, second], costly=True)
 
 
 def quote_history(changes: DataFrame) -> DataFrame:
@@ -51,7 +57,8 @@ def price_ticks(rows: DataFrame) -> DataFrame:
     quotes = quotes_at(rows, BY_ARRIVAL)
     prices = ("bid", "ask")
     moved = quotes.where(_quote("", prices) != _quote("prior_", prices)).withColumnRenamed("tick", "seq")
-    timed = moved.join(rows.select("seq", TIME), "seq")
+    # Ids and times compress so well that Spark would take them for small enough to broadcast.
+    timed = moved.join(rows.select("seq", TIME).hint("merge"), "seq")
     return timed.select("seq", *MARKET, TIME, *prices).withColumnsRenamed(_PUBLISHED_QUOTE)
 
 

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from depthline.book.levels import BOOK_SIDE, LEVEL, MARKET
 from depthline.functions.clock import to_time
-from depthline.functions.prices import BASIS_POINTS, is_buy
+from depthline.functions.prices import BASIS_POINTS, in_symmetric_band, is_buy
 from depthline.history.levels import spells, with_spell_times
-from depthline.history.quotes import prices_before
+from depthline.history.quotes import prices_before, with_prices_before
 from depthline.operators.ordered import OrderedGroups, position
 from depthline.operators.ranking import exact_median
 from depthline.operators.skew import Lookup
@@ -30,22 +30,42 @@ def fleeting_levels(changes: DataFrame, max_seconds: int = 10, times_median: flo
 
 
 def layering_episodes(
-    changes: DataFrame, min_levels: int = 3, max_rest: int = 60, together: int = 3, times_usual: float = 3.0
+    changes: DataFrame,
+    min_levels: int = 3,
+    near_bps: int = 100,
+    max_rest: int = 60,
+    together: int = 3,
+    times_usual: float = 2.0,
 ) -> DataFrame:
     """Stacks of levels posted on one side and pulled together once the price had moved, ranked for review.
 
-    A stack is `min_levels` or more prices that stood at the same time, each for at most `max_rest`
-    seconds, went within `together` seconds and held `times_usual` the size that this side usually
-    loses in such a stretch. It is reported if the opposite best price moved the way the stack pushed:
-    the ask up for a stack of buys, the bid down for one of sells. That leaves out levels that the
-    market traded through. The score is the size multiple times the logarithm of the move.
+    A stack is `min_levels` or more prices, posted within `near_bps` of the best, that stood at the same
+    time, each for at most `max_rest` seconds, and went within `together` seconds. Even without its
+    largest level it held `times_usual` the size that this side usually loses in such a stretch, so one
+    large level with bystanders is none.
+
+    It is reported if the opposite best price moved the way the stack pushed: the ask up for a stack of
+    buys, the bid down for one of sells. That leaves out levels that the market traded through. The
+    score is the size multiple times the logarithm of the move.
     """
-    pulls = materialize(_pulls(spells(changes), max_rest, together))
-    usual = Lookup.of(pulls.groupBy(*BOOK_SIDE).agg(F.avg("stack_size").alias("usual_size")))
-    sized = usual.attach_to(pulls, BOOK_SIDE).withColumn("size_multiple", F.col("stack_size") / F.col("usual_size"))
+    prices = Lookup.of(prices_before(changes))
+    brief = spells(changes).where(F.col("opened_by_update") & (F.col("closed") - F.col("opened") <= max_rest))
+    near = with_prices_before(brief, "opened", prices).where(in_symmetric_band(near_bps))
+    pulls = materialize(_pulls(near, together))
+
+    usual = Lookup.of(exact_median(pulls, BOOK_SIDE, "stack_size", "usual_size"))
+    multiple = (F.col("stack_size") - F.col("largest_size")) / F.col("usual_size")
+    sized = usual.attach_to(pulls, BOOK_SIDE).withColumn("size_multiple", multiple)
     stacks = sized.where((F.col("levels") >= min_levels) & (F.col("size_multiple") >= times_usual))
-    pushed = _with_price_move(materialize(_largest_of_overlapping(stacks)), changes).where(F.col("move_bps") > 0)
-    scored = pushed.withColumns({"score": F.col("size_multiple") * F.log1p("move_bps"), "queue": F.lit("review")})
+
+    rise = BASIS_POINTS * (F.log(_opposite_price()) - F.log("opposite_when_posted"))
+    moves = with_prices_before(_largest_of_overlapping(stacks), "pulled", prices)
+    pushed = moves.withColumn("move_bps", F.when(is_buy(), rise).otherwise(-rise)).where(F.col("move_bps") > 0)
+    return _ranked_for_review(pushed)
+
+
+def _ranked_for_review(episodes: DataFrame) -> DataFrame:
+    scored = episodes.withColumns({"score": F.col("size_multiple") * F.log1p("move_bps"), "queue": F.lit("review")})
     ranked = OrderedGroups.of(materialize(scored), ["queue"], [-F.col("score"), *BOOK_SIDE, "pulled"])
     return ranked.running(review_rank=position()).rows().select(
         "review_rank",
@@ -62,12 +82,15 @@ def layering_episodes(
     )
 
 
-def _pulls(stays: DataFrame, max_rest: int, together: int) -> DataFrame:
-    """For each second `pulled` in which a recently posted level went, all that went within `together` seconds."""
+def _opposite_price() -> Column:
+    return F.when(is_buy(), F.col("ask")).otherwise(F.col("bid"))
+
+
+def _pulls(stays: DataFrame, together: int) -> DataFrame:
+    """For each second `pulled` in which a level went, all that went from then on within `together` seconds."""
     opened, closed, pulled = F.col("opened"), F.col("closed"), F.col("pulled")
     return (
-        stays.where(F.col("opened_by_update") & (closed - opened <= max_rest))
-        .withColumn("pulled", F.explode(F.sequence(closed - (together - 1), closed)))
+        stays.withColumn("pulled", F.explode(F.sequence(closed - (together - 1), closed)))
         .where(opened < pulled)
         .groupBy(*BOOK_SIDE, "pulled")
         .agg(
@@ -78,6 +101,8 @@ def _pulls(stays: DataFrame, max_rest: int, together: int) -> DataFrame:
             F.min("price").alias("low_price"),
             F.max("price").alias("high_price"),
             F.sum("peak_size").alias("stack_size"),
+            F.max("peak_size").alias("largest_size"),
+            F.min_by(_opposite_price(), opened).alias("opposite_when_posted"),
         )
         .where(F.col("first_gone") == pulled)
     )
@@ -89,17 +114,3 @@ def _largest_of_overlapping(stacks: DataFrame) -> DataFrame:
     rivals = Window.partitionBy(*BOOK_SIDE, "second").orderBy(F.desc("stack_size"), "pulled")
     placed = seconds.withColumn("place", F.row_number().over(rivals))
     return placed.groupBy(*stacks.columns).agg(F.max("place").alias("place")).where(F.col("place") == 1).drop("place")
-
-
-def _with_price_move(stacks: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add `move_bps`: how far the opposite best price moved away between the eve of posting and the eve of pulling."""
-    moments = stacks.select(*MARKET, F.explode(F.array("posted", "pulled")).alias("tick"))
-    prices = Lookup.of(prices_before(changes, moments))
-    for moment in ("posted", "pulled"):
-        eve = prices.select(*MARKET, F.col("tick").alias(moment), F.struct("bid", "ask").alias(f"{moment}_quote"))
-        stacks = eve.attach_to(stacks, [*MARKET, moment])
-
-    def rise(price: str) -> Column:
-        return BASIS_POINTS * (F.log(f"pulled_quote.{price}") - F.log(f"posted_quote.{price}"))
-
-    return stacks.withColumn("move_bps", F.when(is_buy(), rise("ask")).otherwise(-rise("bid")))

@@ -130,23 +130,23 @@ def _spans_and_ticks(events: pa.Table, tie_breaks: Sequence[str]) -> tuple[pa.Ta
     return _to_spans(changes, tie_breaks), ticks
 
 
-def _standing(since: np.ndarray, until: np.ndarray, ticks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of a stretch and one of the sorted `ticks` that it covers."""
-    first = np.searchsorted(ticks, since)
-    counts = np.searchsorted(ticks, until) - first
-    run = np.repeat(np.arange(len(counts)), counts)
-    return run, np.arange(len(run)) + (first + counts - np.cumsum(counts))[run]
-
-
 def ladders_of_market(events: pa.Table, tie_breaks: Sequence[str], depth: int) -> pa.Table:
     """One market's best `depth` levels per side at each asked tick."""
     spans, ticks = _spans_and_ticks(events, tie_breaks)
     index, place, since, until = _runs_of(spans, depth)
-    run, at = _standing(since, until, ticks)
+    first, last = np.searchsorted(ticks, since), np.searchsorted(ticks, until)
+    run = np.repeat(np.arange(len(index)), last - first)
+    at = np.arange(len(run)) + (last - np.cumsum(last - first))[run]
     levels = spans.select(["product_id", "is_buy", "price", "size"]).take(index[run])
     return levels.append_column("tick", pa.array(ticks[at])).append_column("level_no", pa.array(place[run], pa.int32()))
 
 
+def _leader_at(index: np.ndarray, since: np.ndarray, until: np.ndarray, ticks: np.ndarray) -> pa.Array:
+    """For each tick the span of the stretch that covers it, or null. The stretches are in order and do not overlap."""
+    begun, ended = np.searchsorted(since, ticks, "right"), np.searchsorted(until, ticks, "right")
+    return pa.array(index).take(pa.array(ended, mask=begun == ended))
+
+
 def quotes_of_market(events: pa.Table, tie_breaks: Sequence[str], lookback: int) -> pa.Table:
     """One market's best bid and ask at each asked tick, and `lookback` ticks before it."""
     spans, ticks = _spans_and_ticks(events, tie_breaks)
@@ -155,10 +155,7 @@ def quotes_of_market(events: pa.Table, tie_breaks: Sequence[str], lookback: int)
     columns = {"product_id": pa.repeat(events["product_id"][0], len(ticks)), "tick": ticks}
     for prefix, moments in (("", ticks), ("prior_", ticks - lookback)):
         for name, on_side in (("bid", is_buy), ("ask", ~is_buy)):
-            run, at = _standing(since[on_side], until[on_side], moments)
-            best = np.full(len(ticks), -1)
-            best[at] = index[on_side][run]
-            chosen = pa.array(best, mask=best < 0)
-            columns[f"{prefix}{name}"] = spans["price"].take(chosen)
-            columns[f"{prefix}{name}_size"] = spans["size"].take(chosen)
+            best = _leader_at(index[on_side], since[on_side], until[on_side], moments)
+            columns[f"{prefix}{name}"] = spans["price"].take(best)
+            columns[f"{prefix}{name}_size"] = spans["size"].take(best)
     return pa.table(columns)

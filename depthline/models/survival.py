@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthline.book.levels import LEVEL, MARKET
+from depthline.book.levels import MARKET
 from depthline.functions.clock import MINUTE, epoch_second, instant
 from depthline.functions.prices import BASIS_POINTS, is_buy
 from depthline.history.levels import spells
-from depthline.history.quotes import prices_before
-from depthline.history.replay import active_ticks
+from depthline.history.quotes import prices_before, with_prices_before
 from depthline.models.fitting import bounded, with_probability
 from depthline.operators.skew import Lookup
 from depthline.session import materialize
@@ -26,9 +25,7 @@ def _bps_behind(for_buy: str, for_sell: str) -> Column:
 
 
 def _samples(changes: DataFrame, horizon: int) -> DataFrame:
-    needed = ("opened_seq", *LEVEL, "opened", "closed", "opening_size")
-    posted = materialize(spells(changes).where("opened_by_update").select(*needed)).withColumn("tick", F.col("opened"))
-    quoted = Lookup.of(prices_before(changes, active_ticks(posted, "tick"))).attach_to(posted, [*MARKET, "tick"])
+    quoted = with_prices_before(spells(changes).where("opened_by_update"), "opened", Lookup.of(prices_before(changes)))
     return quoted.select(
         F.col("opened_seq").alias("seq"),
         *MARKET,

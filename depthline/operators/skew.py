@@ -105,11 +105,15 @@ class Lookup:
         """The same table with fewer or renamed columns."""
         return Lookup(self.rows.select(*columns), self.fits_broadcast, self.is_empty)
 
-    def attach_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Give each row of `facts` the columns of its key's row; `how` is `inner` or `left`."""
+    def attach_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False) -> DataFrame:
+        """Give each row of `facts` the columns of its key's row; `how` is `inner` or `left`.
+
+        A shuffle join reads the facts twice, first to find their hot keys, so `costly` ones are stored for it.
+        """
         keys = list(keys)
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), keys, how)
+        facts = materialize(facts) if costly else facts
         hot = HotGroups.find(facts, keys)
         if hot is None:
             return facts.join(self.rows.hint("merge"), keys, how)

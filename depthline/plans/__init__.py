@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder, each a function of `(spark, data_dir)` that returns a DataFrame.
 
-A query that writes tables puts them in a new folder under `spark.checkpoint.dir` and returns what it
-reads back; to choose the target, call the job in `depthline.jobs` or `depthline.streaming` directly.
+A query that writes tables returns what it reads back. Unless it is given a `target`, it writes to a new
+folder under `spark.checkpoint.dir`; the jobs in `depthline.jobs` and `depthline.streaming` always take one.
 Beside each module, `<module>_sql` states its queries in plain DuckDB SQL, which the tests compare with.
 """

@@ -36,10 +36,10 @@ def arrival_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.arrival_conflicts(load(spark, data_dir, _CHANGES))
 
 
-def check_history_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_history_key(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Test that key and time identify a row of the history, and keep the failures."""
     failures = quality.ambiguous_history(load(spark, data_dir, _CHANGES))
-    return run_check(failures, fresh_folder(spark, "checks"), "test_history_key").failures
+    return run_check(failures, target or fresh_folder(spark, "checks"), "test_history_key").failures
 
 
 def activity_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,9 +49,10 @@ def feed_archive_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill(spark, table_path(data_dir, _MESSAGES), fresh_folder(spark, "archive"))
 
 
-def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the messages that cannot be turned fully into level records, each with a reason."""
-    return publish(feed.faulty_messages(load(spark, data_dir, _MESSAGES)), fresh_folder(spark, "feed"), "quarantine")
+    faults = feed.faulty_messages(load(spark, data_dir, _MESSAGES))
+    return publish(faults, target or fresh_folder(spark, "quarantine"), "feed_quarantine")
 
 
 def book_snapshot_reset(spark: SparkSession, data_dir: str) -> DataFrame:

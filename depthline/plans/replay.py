@@ -24,9 +24,10 @@ def book_diff(
     return levels.book_diff(load(spark, data_dir, _CHANGES), old, new)
 
 
-def level_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def level_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write a versioned book: each level's sizes with the periods they were valid for."""
-    return publish(levels.versions(load(spark, data_dir, _CHANGES)), fresh_folder(spark, "history"), "level_versions")
+    versions = levels.versions(load(spark, data_dir, _CHANGES))
+    return publish(versions, target or fresh_folder(spark, "history"), "level_versions")
 
 
 def level_flow(spark: SparkSession, data_dir: str) -> DataFrame:

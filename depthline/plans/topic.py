@@ -9,6 +9,7 @@ from depthline.book.levels import LEVEL
 from depthline.ingest import topic
 from depthline.jobs.build import build_models
 from depthline.jobs.checks import BOOK_TESTS, run_check
+from depthline.jobs.compaction import compact_topic
 from depthline.plans.running import run_to_folder, run_to_store
 from depthline.session import fresh_folder
 from depthline.sources.schemas import LEVEL_FIELDS
@@ -24,8 +25,9 @@ def _live_book(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.from_topic(load(spark, data_dir, _TOPIC))
 
 
-def _book_test(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return run_check(BOOK_TESTS[name](_live_book(spark, data_dir)), fresh_folder(spark, "checks"), name).failures
+def _book_test(spark: SparkSession, data_dir: str, target: str | None, name: str) -> DataFrame:
+    failures = BOOK_TESTS[name](_live_book(spark, data_dir))
+    return run_check(failures, target or fresh_folder(spark, "checks"), name).failures
 
 
 def topic_upsert_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,10 +88,10 @@ def nbbo(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.nbbo(quotes.best_levels(_live_book(spark, data_dir), "record_key"))
 
 
-def cumulative_size_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def cumulative_size_analysis(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the live size per whole-unit price bin, accumulated outward from the best price."""
     bins = depth.cumulative_size(_live_book(spark, data_dir))
-    return publish(bins, fresh_folder(spark, "analyses"), "cumulative_size")
+    return publish(bins, target or fresh_folder(spark, "analyses"), "cumulative_size")
 
 
 def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,27 +99,28 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_models(spark, table_path(data_dir, _TOPIC), fresh_folder(spark, "build"))
 
 
-def check_accepted_message_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_accepted_message_types(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Test that every live level came from a snapshot or an update, and keep the failures."""
-    return _book_test(spark, data_dir, "test_accepted_values")
+    return _book_test(spark, data_dir, target, "test_accepted_values")
 
 
-def check_unique_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique_message_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Test that no two live levels share a `message_key`, and keep the failures."""
-    return _book_test(spark, data_dir, "test_unique")
+    return _book_test(spark, data_dir, target, "test_unique")
 
 
-def check_key_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_key_consistency(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Test that every record's key agrees with its content, and keep the failures."""
     failures = quality.inconsistent_keys(load(spark, data_dir, _TOPIC))
-    return run_check(failures, fresh_folder(spark, "checks"), "test_key_consistency").failures
+    return run_check(failures, target or fresh_folder(spark, "checks"), "test_key_consistency").failures
 
 
-def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def topic_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Set aside the records that keep a level out of the live book, each with a reason."""
-    return publish(topic.faulty_records(load(spark, data_dir, _TOPIC)), fresh_folder(spark, "topic"), "quarantine")
+    faults = topic.faulty_records(load(spark, data_dir, _TOPIC))
+    return publish(faults, target or fresh_folder(spark, "quarantine"), "topic_quarantine")
 
 
 def topic_compaction(spark: SparkSession, data_dir: str, before: str = "2024-03-05 00:00:00") -> DataFrame:
     """Write a copy of the topic without the overwritten records and dead keys from before `before`."""
-    return publish(topic.compact(load(spark, data_dir, _TOPIC), before), fresh_folder(spark, "topic"), "compacted")
+    return compact_topic(spark, table_path(data_dir, _TOPIC), fresh_folder(spark, "compacted"), before)

@@ -19,6 +19,8 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every micro-batch runs the same generated classes again, more of them than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

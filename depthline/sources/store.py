@@ -81,6 +81,12 @@ class Store:
         rows = self._combine(name, table, table.folders)
         return rows.where(table.present_if) if table.present_if else rows
 
+    def sql(self, statement: str, **parameters: object) -> DataFrame:
+        """Run SQL in which every table goes by the last part of its name; `:name` stands for a parameter."""
+        for name in self.names():
+            self.read(name).createOrReplaceTempView(posixpath.basename(name))
+        return self.spark.sql(statement, args=parameters)
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's whole content, and return them as stored."""
         self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])

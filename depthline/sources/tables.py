@@ -16,9 +16,16 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir}/{table}.parquet"
 
 
+def _file_format(source: str) -> str:
+    return "json" if source.rstrip("/").endswith((".json", ".jsonl")) else "parquet"
+
+
 def read_batch(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The Parquet file or folder `source`, which has the columns of `table`."""
-    return spark.read.schema(TABLES[table]).parquet(source)
+    """The file or folder `source`, which has the columns of `table`.
+
+    It holds JSON lines if its name ends in `.json` or `.jsonl`, and Parquet otherwise.
+    """
+    return spark.read.schema(TABLES[table]).load(source, _file_format(source))
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -29,18 +36,18 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """`source` as a stream with the columns of `table`.
 
-    It is a Parquet file, a folder that Parquet files arrive in or, for the level topic, an address
-    of the form `kafka://host:port/topic`.
+    It is a file or a folder that files arrive in, as for `read_batch`, or, for the level topic, an
+    address of the form `kafka://host:port/topic`.
     """
     if kafka.is_address(source):
         if table != "level_topic":
-            raise ValueError(f"{table} is read from Parquet files, not from Kafka")
+            raise ValueError(f"{table} is read from files, not from Kafka")
         return kafka.read_topic(spark, source)
-    reader = spark.readStream.schema(TABLES[table])
+    reader = spark.readStream.schema(TABLES[table]).format(_file_format(source))
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if Location(spark, source).is_file():
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
         folder, name = posixpath.split(source)
         source = posixpath.join(folder, f"{{{name}}}")
-    return reader.parquet(source)
+    return reader.load(source)

@@ -6,7 +6,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from depthline.book.current import from_topic
 from depthline.jobs import backfill, build, checks
+from depthline.jobs.compaction import compact_topic
 from depthline.jobs.export import export_snapshots
 from depthline.jobs.merge import merge_changes
 from depthline.plans import book_sql, feed_sql, topic_sql
@@ -80,6 +82,13 @@ def test_a_check_reports_its_verdict_and_replaces_its_last_failures(spark, tmp_p
     assert Store(spark, tmp_path).read("tests/example").isEmpty()
 
 
+@pytest.mark.parametrize("before", ["2000-01-01", "2024-03-05", "2030-01-01"])
+def test_a_compacted_topic_gives_the_same_book(spark, odd_dir, tmp_path, before):
+    compacted = compact_topic(spark, table_path(odd_dir, "level_topic"), str(tmp_path / "copy"), before)
+    expected = run_sql(topic_sql.LIVE_BOOK, odd_dir)
+    assert_same(from_topic(compacted).select(*expected.column_names), expected)
+
+
 def test_exported_pages_hold_merged_levels_from_the_best_outward(spark, tmp_path):
     respelled = ("ORE-USD-buy-3.00", *level("buy", 3, 0.5)[1:])
     source = write_table(tmp_path, "book_levels", [respelled, *(level("buy", price, 1) for price in (1, 2, 3))])

@@ -96,26 +96,27 @@ def test_every_active_minute_of_odd_tables_gets_one_regime(spark, odd_dir):
     assert {row[2] for row in labelled} == {"calm", "thin", "stressed"}
 
 
-def market_with_stack(market, size, ask_after, pulled_at):
-    """Small bids come and go; at second 1000 four large ones appear, and five seconds later the ask moves."""
+def market_with_stack(market, sizes=(50, 50, 50, 50), top=99.875, ask_after=104, pulled_at=(1010, 1010, 1011, 1011)):
+    """Small bids come and go; at second 1000 four more appear, and five seconds later the ask moves."""
     levels = [level("buy", 100, 1, market), level("sell", 101, 1, market)]
     for second in range(10, 900, 20):
-        levels += [level("buy", 99, 1, market, second), level("buy", 99, 0, market, second + 5)]
+        levels += [level("buy", 99.25, 1, market, second), level("buy", 99.25, 0, market, second + 5)]
     levels += [level("sell", 101, 0, market, 1005), level("sell", ask_after, 1, market, 1005)]
-    for n, second in enumerate(pulled_at):
-        levels += [level("buy", 98 - n, size, market, 1000), level("buy", 98 - n, 0, market, second)]
+    for n, (size, second) in enumerate(zip(sizes, pulled_at)):
+        levels += [level("buy", top - n / 8, size, market, 1000), level("buy", top - n / 8, 0, market, second)]
     return levels
 
 
 def test_only_stacks_pulled_together_after_a_push_are_reported(session):
-    together, one_by_one = (1010, 1010, 1011, 1011), (1010, 1020, 1030, 1040)
     changes = numbered(
-        market_with_stack("PUSHED", 20, 102, together)
-        + market_with_stack("PUSHED-HARD", 50, 104, together)
-        + market_with_stack("NO-MOVE", 50, 101, together)
-        + market_with_stack("MOVED-AGAINST", 50, 100.5, together)
-        + market_with_stack("LEFT-SLOWLY", 50, 104, one_by_one)
-        + market_with_stack("SMALL", 0.25, 104, together)
+        market_with_stack("PUSHED", sizes=[20] * 4, ask_after=102)
+        + market_with_stack("PUSHED-HARD")
+        + market_with_stack("NO-MOVE", ask_after=101)
+        + market_with_stack("MOVED-AGAINST", ask_after=100.5)
+        + market_with_stack("LEFT-SLOWLY", pulled_at=(1010, 1020, 1030, 1040))
+        + market_with_stack("SMALL", sizes=[0.25] * 4)
+        + market_with_stack("ONE-LARGE", sizes=(500, 0.5, 0.5, 0.5))
+        + market_with_stack("FAR-AWAY", top=80)
         + [level("buy", float("nan"), 500, "PUSHED", 1000), level("BUY", 90, 500, "PUSHED", 1000)]
     )
     episodes = layering_episodes(frame(session, "level_changes", changes * 2))

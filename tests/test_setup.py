@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from depthline import cli
-from depthline.plans import book_sql, topic_sql
+from depthline.plans import book_sql, feed_sql, topic_sql
 from depthline.session import shared_folder
 from depthline.sources import kafka
 from depthline.sources.store import Store
-from depthline.sources.tables import read_stream, table_path
+from depthline.sources.tables import load, read_stream, table_path
 from tests.support import assert_same, at, rows_of, run_sql
 
 
@@ -60,7 +60,7 @@ def run(spark, *arguments):
 
 
 def test_a_query_takes_options_and_publishes_its_result(spark, odd_dir, tmp_path):
-    run(spark, "query", "dashboard_depth_chart", odd_dir, "--bps", 1000, "--output", tmp_path)
+    run(spark, "query", "dashboard_depth_chart", odd_dir, "--bps", 1000, "--target", tmp_path)
     published = Store(spark, tmp_path).read("dashboard_depth_chart")
     assert_same(published.drop("cumulative_size"), run_sql(book_sql.WIDEST_BAND, odd_dir))
 
@@ -72,6 +72,18 @@ def test_a_stream_catches_up_and_its_table_can_be_shown(spark, odd_dir, tmp_path
     assert_same(Store(spark, tmp_path).read("nbbo"), run_sql(topic_sql.NBBO, odd_dir))
 
 
+def test_a_check_keeps_its_failures_where_sql_finds_them(spark, odd_dir, tmp_path, capsys):
+    run(spark, "query", "check_unique_message_keys", odd_dir, "--target", tmp_path, "--show", 0)
+    run(spark, "sql", tmp_path, "SELECT upper(message_key) FROM test_unique")
+    assert "SHARED" in capsys.readouterr().out
+
+
+def test_messages_can_arrive_as_json_lines(spark, odd_dir, tmp_path):
+    load(spark, odd_dir, "feed_messages").write.json(str(tmp_path / "capture.jsonl"))
+    run(spark, "stream", "feed-quotes", tmp_path / "capture.jsonl", tmp_path / "live")
+    assert_same(Store(spark, tmp_path / "live").read("nbbo"), run_sql(feed_sql.NBBO, odd_dir))
+
+
 def test_a_job_prints_its_report(spark, odd_dir, tmp_path, capsys):
     run(spark, "job", "backfill", table_path(odd_dir, "feed_messages"), tmp_path)
     assert "removal_rows" in capsys.readouterr().out
