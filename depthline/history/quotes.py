@@ -39,8 +39,7 @@ def prices_before(changes: DataFrame) -> DataFrame:
 
 def with_prices_before(rows: DataFrame, second: str, prices: Lookup) -> DataFrame:
     """Give each row the `bid` and `ask` of `prices_before` for the second in its column `second`."""
-    renamed = prices.select(*MARKET, F.col("second").alias(second), "bid", "ask")
-    return renamed.attach_to(rows, [*MARKET, second], costly=True)
+    return prices.select(*MARKET, F.col("second").alias(second), "bid", "ask").attach_to(rows, [*MARKET, second])
 
 
 def quote_history(changes: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depthline.book.current import BOOK_COLUMNS, latest_by_arrival
-from depthline.book.levels import IS_LIVE, live
+from depthline.book.levels import IS_LIVE
 from depthline.functions.prices import notional
 from depthline.sources.schemas import described
 from depthline.sources.store import Store
@@ -17,17 +17,15 @@ def merge_changes(spark: SparkSession, source: str, target: str, starting_book:
     """Merge the level changes in `source` into the table `book` under `target`, and return the new book.
 
     Per `message_key` the change with the greatest `seq` inserts, replaces or deletes the level, so
-    merging a load again, or in pieces, gives the same book. If `target` has no book yet, it starts as a
-    copy of `starting_book`. Readers see the book before the merge or after it.
+    merging a load again, or in pieces, gives the same book. If `target` has no book yet, it starts from
+    the levels of `starting_book`, which any change outranks. Readers see the book before the merge or after it.
     """
     store = Store(spark, target)
-
-    def upsert(levels: DataFrame) -> None:
-        rows = levels.withColumn("notional_size", notional()).select(*BOOK_COLUMNS, F.col("seq").alias("last_seq"))
-        store.upsert("book", described(rows), ["message_key"], "last_seq", IS_LIVE)
-
+    changes = read_batch(spark, source, "level_changes")
     if starting_book is not None and "book" not in store:
-        upsert(live(read_batch(spark, starting_book, "book_levels")).withColumn("seq", F.lit(None).cast("long")))
-    upsert(latest_by_arrival(read_batch(spark, source, "level_changes")))
+        changes = changes.unionByName(read_batch(spark, starting_book, "book_levels"), allowMissingColumns=True)
+    last = latest_by_arrival(changes).withColumn("notional_size", notional())
+    levels = last.select(*BOOK_COLUMNS, F.col("seq").alias("last_seq"))
+    store.upsert("book", described(levels), ["message_key"], "last_seq", IS_LIVE)
     store.commit()
     return store.read("book")

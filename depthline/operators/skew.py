@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from depthline.session import BROADCAST_BYTES, HOT_GROUP_ROWS, cached, materialize, setting, shuffle_partitions
+from depthline.session import (
+    BROADCAST_BYTES,
+    HOT_GROUP_ROWS,
+    LARGEST_GROUP_ROWS,
+    cached,
+    materialize,
+    setting,
+    shuffle_partitions,
+)
 
 Order = Sequence[Column | str]
 
 _SAMPLES_PER_HOT_GROUP = 200
 _SAMPLES_PER_SLICE = 12
-_SLICES_PER_TASK = 8
+_SLICES_PER_SHARE = 8
+_MOST_EXTRA_SHARES = 10_000
 
 
 def _place(keys: Sequence[str], order: Order) -> Column:
@@ -40,22 +50,23 @@ class HotGroups:
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Order = ()) -> HotGroups | None:
         """The hot groups of `rows`, with cuts along `order`; None if no group is hot.
 
-        A group is hot if it has more than `spark.depthline.hotGroupRows` rows and more than an even
-        share of one shuffle partition. So what is collected here follows the number of partitions,
-        not the size of the data.
+        A group is hot if it has more than `spark.depthline.hotGroupRows` rows and more than one of the
+        `_shares` of all rows. So what is collected here follows the number of shares, not the size of the data.
         """
-        smallest, partitions = setting(rows.sparkSession, HOT_GROUP_ROWS), shuffle_partitions(rows.sparkSession)
+        spark = rows.sparkSession
+        smallest = setting(spark, HOT_GROUP_ROWS)
         fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / smallest)
         with cached(rows.sample(fraction, seed=0).select(_place(keys, order).alias("place"))) as sample:
             sizes = sample.select("place.group").rollup("group").agg(F.count("*").alias("sampled"))
             large = sizes.where(F.col("sampled") > smallest * fraction)
-            largest = dict(large.orderBy(F.desc("sampled")).take(partitions + 1))
+            largest = dict(large.orderBy(F.desc("sampled")).take(_shares(spark, math.inf) + 1))
             total = largest.pop(None, 0)
-            per_task = max(smallest * fraction, total / partitions)
-            hot = [group for group, sampled in largest.items() if sampled > per_task]
+            shares = _shares(spark, total / fraction)
+            per_share = max(smallest * fraction, total / shares)
+            hot = [group for group, sampled in largest.items() if sampled > per_share]
             if not hot:
                 return None
-            cuts = _evenly_spaced(sample.where(F.col("place.group").isin(hot)), per_task, partitions)
+            cuts = _evenly_spaced(sample.where(F.col("place.group").isin(hot)), per_share, shares) if order else []
         as_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema["place"].dataType))
         return cls(keys, F.xxhash64(*keys).isin(hot), as_array, len(cuts))
 
@@ -72,11 +83,17 @@ class HotGroups:
         return F.when(self.condition, F.transform(F.array(_place(self.keys, order)), cuts_passed)[0]).otherwise(0)
 
 
-def _evenly_spaced(places: DataFrame, per_task: float, partitions: int) -> list[str]:
-    """Ascending places, as JSON, that cut every `per_task` of the `places` into a few slices."""
-    per_slice = per_task / _SLICES_PER_TASK
+def _shares(spark: SparkSession, rows: float) -> int:
+    """One share per shuffle partition, or more if a share would then exceed `spark.depthline.largestGroupRows`."""
+    needed = min(rows / setting(spark, LARGEST_GROUP_ROWS), _MOST_EXTRA_SHARES)
+    return max(shuffle_partitions(spark), math.ceil(needed))
+
+
+def _evenly_spaced(places: DataFrame, per_share: float, shares: int) -> list[str]:
+    """Ascending places, as JSON, that cut every `per_share` of the `places` into a few slices."""
+    per_slice = per_share / _SLICES_PER_SHARE
     fraction = min(1.0, _SAMPLES_PER_SLICE / per_slice)
-    twice_expected = 2 * _SAMPLES_PER_SLICE * _SLICES_PER_TASK * partitions
+    twice_expected = 2 * _SAMPLES_PER_SLICE * _SLICES_PER_SHARE * shares
     drawn = places.sample(fraction, seed=1).orderBy("place").select(F.to_json("place")).take(twice_expected)
     step = max(1, round(per_slice * fraction))
     return list(dict.fromkeys(text for (text,) in drawn[step::step]))
@@ -105,20 +122,17 @@ class Lookup:
         """The same table with fewer or renamed columns."""
         return Lookup(self.rows.select(*columns), self.fits_broadcast, self.is_empty)
 
-    def attach_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner", costly: bool = False) -> DataFrame:
-        """Give each row of `facts` the columns of its key's row; `how` is `inner` or `left`.
-
-        A shuffle join reads the facts twice, first to find their hot keys, so `costly` ones are stored for it.
-        """
+    def attach_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Give each row of `facts` the columns of its key's row; `how` is `inner` or `left`."""
         keys = list(keys)
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), keys, how)
-        facts = materialize(facts) if costly else facts
+        facts = materialize(facts)
         hot = HotGroups.find(facts, keys)
         if hot is None:
             return facts.join(self.rows.hint("merge"), keys, how)
         salts = F.when(hot.condition, shuffle_partitions(facts.sparkSession)).otherwise(1)
-        # The salt follows from the row's content, so a task that is run again sends it the same way.
+        # The salt follows from the stored row, so a task that is run again sends it the same way.
         salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

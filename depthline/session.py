@@ -10,9 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 HOT_GROUP_ROWS = "spark.depthline.hotGroupRows"
+LARGEST_GROUP_ROWS = "spark.depthline.largestGroupRows"
 BROADCAST_BYTES = "spark.depthline.broadcastBytes"
 
-_DEFAULTS = {HOT_GROUP_ROWS: 100_000, BROADCAST_BYTES: 64 * 1024 * 1024}
+_DEFAULTS = {HOT_GROUP_ROWS: 100_000, LARGEST_GROUP_ROWS: 2_000_000, BROADCAST_BYTES: 64 * 1024 * 1024}
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

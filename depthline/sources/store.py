@@ -68,8 +68,8 @@ class Store:
         return list(self._tables)
 
     def has_written(self, name: str) -> bool:
-        """Whether the table's last change was made through this object."""
-        return name in self and self._tables[name].folders[-1] in self._written_here
+        """Whether the table has been written through this object, and not only by earlier runs."""
+        return any(posixpath.dirname(folder) == name for folder in self._written_here)
 
     def folders(self, name: str) -> list[str]:
         """The full paths of the folders that make up a table."""

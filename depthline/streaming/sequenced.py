@@ -24,6 +24,7 @@ from depthline.sources.schemas import TIME
 from depthline.sources.store import Store
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
 from depthline.streaming.state import first_deliveries
+from depthline.streaming.views import among_markets_of
 
 Judge = Callable[[DataFrame, DataFrame | None], DataFrame]
 
@@ -47,7 +48,7 @@ def _in_sequence(output: str, judge: Judge, key: Sequence[str], newest_by: str)
             return
         is_due = F.col("seq") >= start
         if judged.where(is_due).isEmpty():
-            store.append(output, judge(fresh, past).where(is_due))
+            store.append(output, judge(fresh, past.where(among_markets_of(fresh))).where(is_due))
         else:
             past = latest_per_key(judged.where(~is_due), key, [newest_by])
             corrected = judge(store.read("history").where(is_due), materialize(past)).where(is_due)

@@ -14,21 +14,28 @@ from depthline.sources.store import Store
 _MOST_LISTED_MARKETS = 1000
 
 
+def among_markets_of(rows: DataFrame) -> Column:
+    """A condition that holds for the markets of `rows`, or for all markets if those are too many to list.
+
+    Unlike a join, a plain list reaches the scan of a stored table, which then skips the other markets.
+    """
+    names = [name for (name,) in rows.select("product_id").dropna().distinct().take(_MOST_LISTED_MARKETS + 1)]
+    return F.col("product_id").isin(names) if len(names) <= _MOST_LISTED_MARKETS else F.lit(True)
+
+
 def stale_markets(store: Store, views: Sequence[str], changed: DataFrame, key: Sequence[str]) -> Column:
     """A condition that holds for every market whose rows in `views` the `changed` levels may have outdated.
 
     Those are the markets that the levels name, and the markets in which a view shows one of their keys:
-    a delete or an unreadable value names no market. The condition is a plain list, so it reaches the
-    scan of the book. Where the list would be too long, and on a run's first batch, whose settings may
-    differ from the last run's, every market counts as stale.
+    a delete or an unreadable value names no market. On a run's first batch every market counts as stale,
+    because the last run may have had other settings.
     """
     if not all(map(store.has_written, views)):
         return F.lit(True)
     touched = changed.select("product_id")
     for view in views:
         touched = touched.union(store.read(view).join(changed, list(key), "left_semi").select("product_id"))
-    names = [name for (name,) in touched.dropna().distinct().take(_MOST_LISTED_MARKETS + 1)]
-    return F.col("product_id").isin(names) if len(names) <= _MOST_LISTED_MARKETS else F.lit(True)
+    return among_markets_of(touched)
 
 
 def refresh(store: Store, view: str, recomputed: DataFrame, stale: Column) -> DataFrame:

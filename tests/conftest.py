@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -17,12 +18,13 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Tests run many tiny queries, on which the JVM's optimizing compiler costs more than it gains.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": 8,
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
     # Two attempts per task, so that a test can make tasks fail once.
-    session = build_session("local[4,2]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -72,3 +74,19 @@ def odd_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """The larger sample tables and the odd ones in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def ahead(request):
+    """Start `work(case)` for every selected case of a parametrized test, and return the futures by case.
+
+    Tiny Spark jobs leave most cores idle, so running several at once makes the long modules much faster.
+    """
+    pool = ThreadPoolExecutor(5)
+
+    def start(test, parameter, work):
+        cases = [item.callspec.params[parameter] for item in request.session.items if item.function is test]
+        return {case: pool.submit(work, case) for case in cases}
+
+    yield start
+    pool.shutdown(cancel_futures=True)

@@ -93,13 +93,23 @@ STATEMENTS = {
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
+@pytest.fixture(scope="module")
+def sample_results(spark, sample_dir, ahead):
+    return ahead(test_on_sample_tables, "query", lambda query: query(spark, sample_dir).toArrow())
+
+
+@pytest.fixture(scope="module")
+def odd_results(crowded, odd_dir, ahead):
+    return ahead(test_on_odd_tables_with_hot_groups, "query", lambda query: query(crowded, odd_dir).toArrow())
+
+
 @each_query
-def test_on_sample_tables(spark, sample_dir, query):
-    assert_same(query(spark, sample_dir), run_sql(STATEMENTS[query], sample_dir))
+def test_on_sample_tables(sample_results, sample_dir, query):
+    assert_same(sample_results[query].result(), run_sql(STATEMENTS[query], sample_dir))
 
 
 @each_query
-def test_on_odd_tables_with_hot_groups(crowded, odd_dir, query):
+def test_on_odd_tables_with_hot_groups(odd_results, odd_dir, query):
     expected = run_sql(STATEMENTS[query], odd_dir)
     assert expected.num_rows > 0
-    assert_same(query(crowded, odd_dir), expected)
+    assert_same(odd_results[query].result(), expected)

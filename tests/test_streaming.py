@@ -84,13 +84,21 @@ def deliver_quarters(folder: Path, job: Job, data_dir: str, *quarters: int) -> N
             deliver(folder, table, rows.slice(quarter * length, length))
 
 
-@pytest.mark.parametrize("job", JOBS.values(), ids=JOBS)
-def test_batches_out_of_order_and_a_restart(spark, odd_dir, tmp_path, job):
-    deliver_quarters(tmp_path, job, odd_dir, 0)
-    job.run(spark, tmp_path)
-    deliver_quarters(tmp_path, job, odd_dir, 2, 1, 3)
-    job.run(spark, tmp_path)
-    job.check(spark, tmp_path, odd_dir)
+@pytest.fixture(scope="module")
+def restarted_jobs(spark, odd_dir, tmp_path_factory, ahead):
+    def run_twice(name):
+        job, folder = JOBS[name], tmp_path_factory.mktemp(name)
+        for quarters in ([0], [2, 1, 3]):
+            deliver_quarters(folder, job, odd_dir, *quarters)
+            job.run(spark, folder)
+        return folder
+
+    return ahead(test_batches_out_of_order_and_a_restart, "name", run_twice)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_batches_out_of_order_and_a_restart(spark, odd_dir, restarted_jobs, name):
+    JOBS[name].check(spark, restarted_jobs[name].result(), odd_dir)
 
 
 @pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])

@@ -106,6 +106,12 @@ def test_depth_chart_starts_behind_the_best_prices_and_follows_the_bid(book, bps
     assert rows_of(dashboard.depth_chart(book, bps), "side", "price", "cumulative_size") == shown
 
 
+def test_display_tables_start_at_the_best_price(book):
+    bids, asks = dashboard.display_tables(dashboard.depth_chart(book, 300))
+    assert bids.columns == ["Market", "Side", "Price", "Size", "Cumulative Size"]
+    assert [[row.Price for row in table.collect()] for table in (bids, asks)] == [[99.0, 98.5], [101.4, 102.0]]
+
+
 def test_ladders(book, markets):
     ladders = dashboard.ladders(book, markets, 1000, rows=1, product_id="ORE-USD")
     assert rows_of(ladders, "side", "level_no", "price_text") == [("buy", 1, "$99.00"), ("sell", 1, "$101.40")]
