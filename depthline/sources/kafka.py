@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
+from urllib.parse import parse_qsl, urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SCHEME = "kafka://"
+CONNECTOR = "kafka"
 
 
 def is_address(location: str) -> bool:
-    return location.startswith(_SCHEME)
+    return location.startswith("kafka://")
 
 
-def parse_address(address: str) -> tuple[str, str]:
-    """The brokers and the topic of `kafka://host:port[,host:port]/topic`."""
-    brokers, _, topic = address.removeprefix(_SCHEME).partition("/")
-    if not (is_address(address) and brokers and topic):
+def parse_address(address: str) -> tuple[str, dict[str, str]]:
+    """The topic and the connector's options in `kafka://host:port[,host:port]/topic[?option=value&...]`."""
+    parts = urlsplit(address)
+    topic = parts.path.strip("/")
+    if not (is_address(address) and parts.netloc and topic):
         raise ValueError(f"expected kafka://host:port/topic, got {address!r}")
-    return brokers, topic
+    return topic, {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
 
 
 def from_broker_rows(rows: DataFrame) -> DataFrame:
@@ -42,13 +45,13 @@ def to_broker_rows(records: DataFrame) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, address: str) -> DataFrame:
-    brokers, topic = parse_address(address)
-    options = {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": "earliest"}
-    return from_broker_rows(spark.readStream.format("kafka").options(**options).load())
+    """The topic as a stream of records, from its beginning unless the address says otherwise."""
+    topic, options = parse_address(address)
+    reader = spark.readStream.format(CONNECTOR).option("startingOffsets", "earliest")
+    return from_broker_rows(reader.options(**options, subscribe=topic).load())
 
 
 def send_records(records: DataFrame, address: str) -> None:
     """Send one batch. A retry sends it again in the same order, which leaves the same latest values."""
-    brokers, topic = parse_address(address)
-    options = {"kafka.bootstrap.servers": brokers, "topic": topic}
-    to_broker_rows(records).write.format("kafka").options(**options).save()
+    topic, options = parse_address(address)
+    to_broker_rows(records).write.format(CONNECTOR).options(**options, topic=topic).mode("append").save()

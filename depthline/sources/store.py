@@ -12,9 +12,10 @@ Nothing is changed in place, so a job that stops midway leaves the last version
 from __future__ import annotations
 
 import json
+import math
 import posixpath
+import time
 import uuid
-from collections import deque
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
@@ -43,15 +44,16 @@ class Store:
     """The tables under one path, as of the newest version at the time the store is opened.
 
     Writes are visible to this object at once and to everyone else after `commit`. A path has one
-    writer at a time. Readers can keep using a version until `kept_versions` newer ones exist.
+    writer at a time. A reader can keep using a version for `retention_seconds` after it is superseded.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, max_folders: int = 16, kept_versions: int = 100):
+    def __init__(self, spark: SparkSession, path: str, *, max_folders: int = 16, retention_seconds: float = 3600):
         self.spark = spark
         self._root = Location(spark, path)
         self._max_folders = max_folders
-        self._written_here: set[str] = set()
-        self._in_use: deque[set[str]] = deque(maxlen=kept_versions)
+        self._retention_seconds = retention_seconds
+        # What this object has written, and the time from which each may be removed.
+        self._written_here: dict[str, float] = {}
         self._tables: dict[str, _Table] = {}
         self.version = 0
         self.batch_id: int | None = None
@@ -134,7 +136,7 @@ class Store:
     def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by) or None)
-        self._written_here.add(folder)
+        self._written_here[folder] = math.inf
         return folder
 
     def _scan(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
@@ -174,13 +176,15 @@ class Store:
         return [*folders[:start], self._write(name, merged.orderBy(*table.key) if table.key else merged)]
 
     def _discard_superseded(self, version_file: str) -> None:
-        """Remove what this object wrote and no kept version lists. Files of other runs are never touched."""
+        """Remove what this object wrote and readers have had time to leave. Files of other runs are never touched."""
         folders = {folder for table in self._tables.values() for folder in table.folders}
-        self._in_use.append({version_file, *folders, *map(posixpath.dirname, folders)})
-        self._written_here.add(version_file)
-        for superseded in self._written_here.difference(*self._in_use):
-            (self._root / superseded).discard()
-            self._written_here.remove(superseded)
+        now = time.monotonic()
+        for path in self._written_here.keys() - folders - set(map(posixpath.dirname, folders)):
+            self._written_here[path] = min(self._written_here[path], now + self._retention_seconds)
+            if self._written_here[path] <= now:
+                (self._root / path).discard()
+                del self._written_here[path]
+        self._written_here[version_file] = math.inf
 
 
 def publish(rows: DataFrame, target: str, name: str) -> DataFrame:

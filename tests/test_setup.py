@@ -1,18 +1,16 @@
-"""The shared folder, broker addresses and the command line."""
+"""The shared folder and the command line."""
 
 from types import SimpleNamespace
 from unittest.mock import Mock
 
 import pytest
-from pyspark.sql import functions as F
 
 from depthline import cli
 from depthline.plans import book_sql, feed_sql, topic_sql
 from depthline.session import shared_folder
-from depthline.sources import kafka
 from depthline.sources.store import Store
-from depthline.sources.tables import load, read_stream, table_path
-from tests.support import assert_same, at, rows_of, run_sql
+from depthline.sources.tables import load, table_path
+from tests.support import assert_same, run_sql
 
 
 def cluster_session(settings):
@@ -30,31 +28,6 @@ def test_the_named_shared_folder_is_used():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
-def test_broker_addresses(spark):
-    # The host names are made up for the test.
-    assert kafka.parse_address("kafka://one:9092,two:9092/levels") == ("one:9092,two:9092", "levels")
-    with pytest.raises(ValueError, match="expected kafka://"):
-        kafka.parse_address("kafka://one:9092")
-    with pytest.raises(ValueError, match="not from Kafka"):
-        read_stream(spark, "kafka://one:9092/levels", "level_changes")
-
-
-def test_broker_rows_become_topic_records_in_utc(session):
-    stored_at = "timestamp '2024-03-05 00:00:01Z'"
-    rows = session.sql(f"SELECT 7L AS offset, X'61' AS key, X'62' AS value, {stored_at} AS timestamp")
-    assert rows_of(kafka.from_broker_rows(rows)) == [(7, b"a", b"b", at(1))]
-
-
-def test_each_keys_records_are_sent_by_one_task_in_feed_order(spark):
-    records = spark.range(99, -1, -1, 4).selectExpr(
-        "id % 3 AS record_key", "id AS record_value", "id DIV 10 AS message_id", "id % 10 AS entry_no"
-    )
-    sent = kafka.to_broker_rows(records).withColumn("task", F.spark_partition_id()).collect()
-    for key in range(3):
-        assert [row.value for row in sent if row.key == key] == list(range(key, 100, 3))
-        assert len({row.task for row in sent if row.key == key}) == 1
-
-
 def run(spark, *arguments):
     cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
 

@@ -49,22 +49,24 @@ def test_appends_keep_every_row_when_folders_are_merged(spark, tmp_path):
 
 
 def test_only_the_written_partitions_are_replaced(spark, tmp_path):
-    store = Store(spark, tmp_path, kept_versions=1)
+    store = Store(spark, tmp_path, retention_seconds=0)
     for rows in ([], [(1, 1, 10), (2, 1, 20)], [(2, 2, 21), (3, 2, 30)], []):
         store.replace_partitions("t", keyed(spark, *rows), "key")
         store.commit()
     assert rows_of(Store(spark, tmp_path).read("t")) == [(1, 1, 10), (2, 2, 21), (3, 2, 30)]
 
 
-def test_a_run_removes_only_its_own_superseded_files(spark, tmp_path):
+@pytest.mark.parametrize(("seconds", "kept"), [(0, [True, False, False, True]), (600, [True, True, True, True])])
+def test_a_run_removes_only_its_own_files_once_their_retention_is_over(spark, tmp_path, seconds, kept):
     publish(keyed(spark, (0, 0, 0)), tmp_path, "t")
-    store = Store(spark, tmp_path, kept_versions=2)
+    store = Store(spark, tmp_path, retention_seconds=seconds)
     folders = store.folders("t")
     for version in range(1, 4):
         store.replace("t", keyed(spark, (0, version, 0)))
         store.commit()
         folders += store.folders("t")
-    assert [Path(folder).exists() for folder in folders] == [True, False, True, True]
+    assert [Path(folder).exists() for folder in folders] == kept
+    assert rows_of(Store(spark, tmp_path).read("t")) == [(0, 3, 0)]
 
 
 def test_a_second_writer_is_refused(spark, tmp_path):
