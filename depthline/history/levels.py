@@ -54,8 +54,13 @@ def versions(changes: DataFrame) -> DataFrame:
 
 
 def _with_size_before(changes: DataFrame) -> OrderedGroups:
+    """Every change once, with the size that its level had until then."""
     is_update = F.col("message_type").eqNullSafe(UPDATE).alias("is_update")
-    return by_level(replayable(changes), is_update).running(size_before=previous("size"))
+    return (
+        by_level(replayable(changes), is_update)
+        .running(size_before=previous("size"), seq_before=previous("seq"))
+        .where(~F.col("seq").eqNullSafe(F.col("seq_before")))
+    )
 
 
 def _size_before() -> Column:

@@ -45,8 +45,8 @@ def replayable(changes: DataFrame) -> DataFrame:
 
 
 def by_level(rows: DataFrame, *carried: Column | str, order: Sequence[str] = BY_SECOND) -> OrderedGroups:
-    """Each level's changes in replay order; a change that was delivered twice counts once."""
-    return OrderedGroups.of(rows.select(*LEVEL, "size", *order, *carried), LEVEL, order, drop_copies=True)
+    """Each level's changes in replay order; one that was delivered twice may be followed by its copy."""
+    return OrderedGroups.of(rows.select(*LEVEL, "size", *order, *carried), LEVEL, order, has_copies=True)
 
 
 def resting_spans(rows: DataFrame, order: Sequence[str]) -> DataFrame:

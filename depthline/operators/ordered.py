@@ -124,21 +124,21 @@ class OrderedGroups:
         order: Order,
         *,
         sized_by: DataFrame | None = None,
-        drop_copies: bool = False,
+        has_copies: bool = False,
     ) -> OrderedGroups:
         """Group `rows`.
 
         `sized_by` is what to sample if `rows` is costly to compute: a cheaper input that holds each of
-        their keys and places at least once. `drop_copies` keeps one of each set of equal rows.
+        their keys and places at least once. `has_copies` allows equal rows, of which the caller counts
+        only one. They come out as neighbours, except in hot groups: no cut could part them there, so
+        all but one are dropped before the shuffle.
         """
         hot = HotGroups.find(rows if sized_by is None else sized_by, keys, order)
-        if hot and drop_copies:
-            # No cut can part copies, so they are thinned before they are shuffled.
+        if hot is None:
+            return cls(keys, order, rows, None)
+        if has_copies:
             rows = rows.where(~hot.condition).unionByName(rows.where(hot.condition).distinct())
-        if hot:
-            rows = rows.withColumn(_SLICE, hot.slice_of(*order))
-        groups = cls(keys, order, rows, hot)
-        return groups._without_copies() if drop_copies else groups
+        return cls(keys, order, rows.withColumn(_SLICE, hot.slice_of(*order)), hot)
 
     def running(self, **columns: Running) -> OrderedGroups:
         """Add running columns."""
@@ -156,12 +156,6 @@ class OrderedGroups:
     def _window(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, *([_SLICE] if self.hot else [])).orderBy(*self.order)
 
-    def _without_copies(self) -> OrderedGroups:
-        """Copies are neighbours once sorted, so they go without another shuffle."""
-        place = F.struct(*self.order)
-        marked = self.frame.withColumn("_copy", F.lag(place).over(self._window()).eqNullSafe(place))
-        return replace(self, frame=marked.where(~F.col("_copy")).drop("_copy"))
-
     def _across_slices(self, scanned: DataFrame, columns: dict[str, Running]) -> DataFrame:
         slice_keys = [*self.keys, _SLICE]
         carried = {name: f"_inherited_{name}" for name in columns}

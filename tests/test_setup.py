@@ -1,5 +1,6 @@
 """The shared folder and the command line."""
 
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -28,6 +29,12 @@ def test_the_named_shared_folder_is_used():
     session.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
 
 
+def test_the_guides_name_every_job_and_query():
+    root = Path(__file__).parents[1]
+    guides = (root / "README.md").read_text("utf-8") + (root / "docs/queries.md").read_text("utf-8")
+    assert [name for name in (*cli.STREAMS, *cli.JOBS, *cli.QUERIES) if f"`{name}`" not in guides] == []
+
+
 def run(spark, *arguments):
     cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
 

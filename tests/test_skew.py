@@ -89,7 +89,9 @@ def test_running_columns(session):
 def test_later_steps_skip_copies_and_dropped_rows(session):
     copied = ROWS + ROWS[::7] + [ROWS[500]] * 800
     found = (
-        OrderedGroups.of(as_frame(session, copied), ["key"], ["n"], drop_copies=True)
+        OrderedGroups.of(as_frame(session, copied), ["key"], ["n"], has_copies=True)
+        .running(previous=ordered.previous("n"))
+        .where(~F.col("n").eqNullSafe(F.col("previous")))
         .running(position=ordered.position())
         .where(F.col("value") == 9)
         .running(previous=ordered.previous("position"))
@@ -98,7 +100,7 @@ def test_later_steps_skip_copies_and_dropped_rows(session):
     for group in groups([row for row in ROWS if row[2] == 9]):
         positions = [n + 1 for _, n, _ in group]
         expected += [(*row, *places) for row, *places in zip(group, positions, [None, *positions])]
-    assert rows_of(found.rows()) == expected
+    assert rows_of(found.rows(), "key", "n", "value", "position", "previous") == expected
 
 
 def test_exact_median(session):
