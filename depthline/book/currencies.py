@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depthline.book.levels import tradable
-from depthline.book.quotes import best_prices
-from depthline.functions.prices import midpoint
+from depthline.book.levels import MARKET, tradable
+from depthline.book.quotes import best_prices, with_best_prices
+from depthline.functions.prices import in_symmetric_band, is_buy, is_sell, midpoint, notional, total_where
 from depthline.operators.graph import triangles
 from depthline.operators.ranking import first_per_key
 from depthline.operators.skew import Lookup
@@ -82,6 +82,23 @@ def _one_hop_further(links: DataFrame, layers: list[Lookup]) -> DataFrame:
     return first_per_key(rivals, ["currency"], ["hops", "via_product_id"]).where(F.col("hops") == len(layers))
 
 
+def valued_depth(book: DataFrame, markets: DataFrame, unit: str = "USD", bps: int = 100) -> DataFrame:
+    """What each market's bids and asks within `bps` of their best price are worth in `unit`.
+
+    That makes markets with different quote currencies comparable. The worth is null if the market is not
+    listed or its quote currency has no chain to `unit`.
+    """
+    near = with_best_prices(tradable(book)).where(in_symmetric_band(bps))
+    depth = near.groupBy(*MARKET).agg(
+        total_where(is_buy(), notional()).alias("bid_notional"),
+        total_where(is_sell(), notional()).alias("ask_notional"),
+    )
+    values = Lookup.of(valuations(book, markets, unit).select(F.col("currency").alias("quote_currency"), "value"))
+    valued = values.attach_to(depth.join(markets, "product_id", "left"), ["quote_currency"], "left")
+    worth = [(F.col(f"{side}_notional") * F.col("value")).alias(f"{side}_worth") for side in ("bid", "ask")]
+    return valued.select(*MARKET, "quote_currency", "bid_notional", "ask_notional", *worth)
+
+
 def conversion_rates(book: DataFrame, markets: DataFrame, unit: str = "USD", max_trades: int = 8) -> DataFrame:
     """The most of `unit` that one of each other currency fetches directly, and in up to `max_trades` trades.
 

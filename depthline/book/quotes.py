@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.book.levels import BOOK_SIDE, LEVEL, MARKET, quotable
-from depthline.functions.prices import is_buy, is_sell, midpoint, notional, outward, total_where
+from depthline.functions.prices import is_buy, is_sell, midpoint, notional, outward
 from depthline.operators.ranking import first_per_key
 from depthline.operators.skew import Lookup
 from depthline.sources.schemas import TIME
@@ -49,19 +49,3 @@ def best_prices(levels: DataFrame) -> DataFrame:
 def with_best_prices(levels: DataFrame) -> DataFrame:
     """Give every level its market's `bid` and `ask`, without shuffling the levels."""
     return Lookup.of(best_prices(levels)).attach_to(levels, MARKET)
-
-
-def crossed_markets(book: DataFrame) -> DataFrame:
-    """The markets whose bid meets or passes their ask, with the overlapping levels, which are probably stale."""
-    levels = quotable(book)
-    bid, ask, price = F.col("bid"), F.col("ask"), F.col("price")
-    crossed = Lookup.of(best_prices(levels).where(bid >= ask))
-    overlapping = crossed.attach_to(levels, MARKET).where(price.between(ask, bid))
-    state = F.when(bid == ask, "locked").otherwise("crossed")
-    return overlapping.groupBy(*MARKET, state.alias("state"), "bid", "ask").agg(
-        F.count_if(is_buy()).alias("buy_levels"),
-        F.count_if(is_sell()).alias("sell_levels"),
-        total_where(is_buy()).alias("buy_size"),
-        total_where(is_sell()).alias("sell_size"),
-        F.min(TIME).alias("oldest_update"),
-    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthline.book import currencies, dashboard, depth, liquidity, quotes
+from depthline.book import crossing, currencies, dashboard, depth, liquidity, quotes
 from depthline.book.levels import LEVEL
 from depthline.jobs.export import export_snapshots
 from depthline.jobs.merge import merge_changes
@@ -78,7 +78,12 @@ def request_depth_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crossed_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markets that are locked or crossed, and their overlapping levels."""
-    return quotes.crossed_markets(load(spark, data_dir, _BOOK))
+    return crossing.crossed_markets(load(spark, data_dir, _BOOK))
+
+
+def stale_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels to remove from crossed books: those that a newer level of the other side disproves."""
+    return crossing.disproved_levels(load(spark, data_dir, _BOOK))
 
 
 def price_bins(spark: SparkSession, data_dir: str, width: float = 1.0) -> DataFrame:
@@ -137,6 +142,11 @@ def usd_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.withColumnRenamed("value", "usd_value")
 
 
+def usd_depth(spark: SparkSession, data_dir: str, bps: int = 100) -> DataFrame:
+    """Every market's depth within `bps` of its best prices in dollars, whatever its quote currency."""
+    return currencies.valued_depth(load(spark, data_dir, _BOOK), load(spark, data_dir, _MARKETS), "USD", bps)
+
+
 def best_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most dollars that one unit of each currency fetches in up to eight trades."""
     return currencies.conversion_rates(load(spark, data_dir, _BOOK), load(spark, data_dir, _MARKETS), "USD")

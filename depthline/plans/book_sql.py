@@ -106,6 +106,14 @@ SELECT product_id, CASE WHEN bid = ask THEN 'locked' ELSE 'crossed' END AS state
 FROM quoted WHERE (side = 'buy' AND price >= ask) OR (side = 'sell' AND price <= bid) GROUP BY ALL
 """
 
+DISPROVED_LEVELS = f"""{_QUOTABLE}
+SELECT l.message_key, l.product_id, l.side, l.price, l.size, l.message_created_at_utc,
+       max(other.message_created_at_utc) AS disproved_at
+FROM levels l JOIN levels other ON other.product_id = l.product_id AND other.outward <= -l.outward
+WHERE other.side <> l.side AND other.message_created_at_utc > coalesce(l.message_created_at_utc, '-infinity')
+GROUP BY ALL
+"""
+
 PRICE_BINS = f"""{_QUOTABLE}
 SELECT product_id, side, round(price) AS rounded_price, sum(size) AS bin_size FROM levels GROUP BY ALL
 """
@@ -206,6 +214,15 @@ valued(currency, hops, via_product_id, usd_value) USING KEY (currency) AS (
 FROM (SELECT DISTINCT give AS currency FROM links) LEFT JOIN valued USING (currency)
 """
 
+USD_DEPTH = f"""{_TRADABLE}
+SELECT product_id, quote_currency,
+       coalesce(sum(price * size) FILTER (side = 'buy' AND price >= bid * 0.99), 0) AS bid_notional,
+       coalesce(sum(price * size) FILTER (side = 'sell' AND price <= ask * 1.01), 0) AS ask_notional,
+       bid_notional * usd_value AS bid_worth, ask_notional * usd_value AS ask_worth
+FROM quoted LEFT JOIN markets USING (product_id) LEFT JOIN ({USD_VALUES}) ON currency = quote_currency
+GROUP BY product_id, quote_currency, usd_value
+"""
+
 CONVERSION_RATES = f"""{_TRADES},
 routes(currency, legs, rate) AS (
     SELECT give, 1, rate FROM trades WHERE take = 'USD'

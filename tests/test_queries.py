@@ -45,6 +45,7 @@ STATEMENTS = {
     book.depth_by_offset: book_sql.DEPTH_BY_OFFSET,
     book.request_depth_totals: book_sql.REQUEST_DEPTH,
     book.crossed_books: book_sql.CROSSED_MARKETS,
+    book.stale_levels: book_sql.DISPROVED_LEVELS,
     book.price_bins: book_sql.PRICE_BINS,
     book.cumulative_size: book_sql.CUMULATIVE_SIZE,
     book.cumulative_size_by_tick: book_sql.CUMULATIVE_SIZE_BY_TICK,
@@ -56,6 +57,7 @@ STATEMENTS = {
     book.liquidity_rollup: book_sql.LIQUIDITY_ROLLUP,
     book.triangular_arbitrage: book_sql.TRIANGULAR_RETURNS,
     book.usd_valuation: book_sql.USD_VALUES,
+    book.usd_depth: book_sql.USD_DEPTH,
     book.best_conversion_rates: book_sql.CONVERSION_RATES,
     changes.latest_by_time: changes_sql.LATEST_BY_EVENT_TIME,
     changes.append_only_current_book: changes_sql.BOOK_BY_EVENT_TIME,
