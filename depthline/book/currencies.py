@@ -13,7 +13,7 @@ from depthline.functions.prices import in_symmetric_band, is_buy, is_sell, midpo
 from depthline.operators.graph import triangles
 from depthline.operators.ranking import first_per_key
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 
 
 def _directed_markets(book: DataFrame, markets: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def valuations(book: DataFrame, markets: DataFrame, unit: str = "USD") -> DataFr
     A breadth-first search from `unit`, one join per hop and for as many hops as the graph has. Among
     equally short chains the least market id decides. Currencies without a chain keep nulls.
     """
-    links = materialize(_directed_markets(book, markets))
+    links = checkpointed(_directed_markets(book, markets))
     currencies = links.select(F.col("source").alias("currency")).distinct()
     start = currencies.where(F.col("currency") == unit).withColumns(
         {"hops": F.lit(0), "via_product_id": F.lit(None).cast("string"), "value": F.lit(1.0)}
@@ -105,7 +105,7 @@ def conversion_rates(book: DataFrame, markets: DataFrame, unit: str = "USD", max
     Each pass extends the best routes so far by one trade in front (Bellman-Ford), so routes are never
     listed. A route ends on first reaching `unit`; before that it may use profitable loops.
     """
-    offers = materialize(trades(book, markets).where(F.col("source") != unit))
+    offers = checkpointed(trades(book, markets).where(F.col("source") != unit))
     direct = F.when(F.col("target") == unit, F.col("rate"))
 
     def best_of(routes: DataFrame, rate: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from depthline.book.quotes import with_best_prices
 from depthline.functions.prices import in_symmetric_band, notional, outward
 from depthline.operators.ordered import OrderedGroups, following, group_sum, position, previous, sum_through
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 
 
 def price_bins(book: DataFrame, width: float = 1.0, ties_to_even: bool = False) -> DataFrame:
@@ -21,7 +21,7 @@ def price_bins(book: DataFrame, width: float = 1.0, ties_to_even: bool = False)
 
 
 def _accumulate_bins(bins: DataFrame, price: str) -> DataFrame:
-    ordered = OrderedGroups.of(materialize(bins), BOOK_SIDE, [outward(price)])
+    ordered = OrderedGroups.of(checkpointed(bins), BOOK_SIDE, [outward(price)])
     return ordered.running(cumulative_size=sum_through("bin_size")).rows()
 
 

@@ -11,7 +11,7 @@ from depthline.ingest.feed import explode_entries, level_messages, parse_message
 from depthline.operators.ordered import OrderedGroups, min_before, position
 from depthline.operators.ranking import latest_per_key
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 from depthline.sources.schemas import MESSAGE_HEADER, SNAPSHOT, TIME
 
 
@@ -43,7 +43,7 @@ def reconcile(messages: DataFrame) -> DataFrame:
     The counts measure what an outage lost: levels `resized`, `missed` by the replay or `stale` in it.
     """
     parsed = level_messages(parse_messages(messages)).drop("received_at", TIME)
-    feed = materialize(parsed).withColumn("is_snapshot", F.col("message_type") == SNAPSHOT)
+    feed = checkpointed(parsed).withColumn("is_snapshot", F.col("message_type") == SNAPSHOT)
     stated, replayed = F.col("stated"), F.col("replayed")
     outcomes = {
         "matching": (stated != 0) & (stated == replayed),

@@ -11,7 +11,7 @@ from depthline.functions.prices import notional
 from depthline.operators.ordered import OrderedGroups, max_before
 from depthline.operators.ranking import top_rows
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 from depthline.sources.schemas import TIME, UPDATE
 
 # 2**14 registers give a standard error of 0.8 percent.
@@ -26,7 +26,7 @@ def bursts(changes: DataFrame, min_score: float = 5.0) -> DataFrame:
     """
     minute = period_of(epoch_second(TIME), MINUTE).alias("minute")
     rows = changes.where(F.col("message_type") == UPDATE).dropna(subset=[*MARKET, TIME]).select("seq", *MARKET, minute)
-    counts = materialize(rows.distinct().groupBy(*MARKET, "minute").agg(F.count("*").alias("updates")))
+    counts = checkpointed(rows.distinct().groupBy(*MARKET, "minute").agg(F.count("*").alias("updates")))
     excess = F.col("updates") - F.col("median_updates")
     for name, value in (("median_updates", F.col("updates")), ("deviation", F.abs(excess))):
         counts = Lookup.of(counts.groupBy(*MARKET).agg(F.median(value).alias(name))).attach_to(counts, MARKET)
@@ -47,7 +47,7 @@ def late_rows(rows: DataFrame, tolerance: int = 5) -> DataFrame:
 
 def distinct_levels(changes: DataFrame) -> DataFrame:
     """HyperLogLog estimates of the keys a market touches per hour and, by merging its hours, overall."""
-    hours = materialize(
+    hours = checkpointed(
         changes.dropna(subset=[*MARKET, "message_key", TIME])
         .groupBy(*MARKET, period_of(epoch_second(TIME), HOUR).alias("hour"))
         .agg(F.hll_sketch_agg(F.xxhash64("message_key"), _SKETCH_BITS).alias("sketch"))
@@ -76,7 +76,7 @@ def busiest_levels(changes: DataFrame, count: int = 20) -> DataFrame:
     it a frequent-items sketch would save next to nothing.
     """
     rows = changes.select("seq", *MARKET, "message_key").dropna().distinct()
-    keys = materialize(rows.groupBy(*MARKET, "message_key").agg(F.count("*").alias("estimated_changes")))
+    keys = checkpointed(rows.groupBy(*MARKET, "message_key").agg(F.count("*").alias("estimated_changes")))
     busiest = top_rows(keys, MARKET, [-F.col("estimated_changes"), "message_key"], count, "rank").drop("rank")
     totals = keys.groupBy(*MARKET).agg(F.sum("estimated_changes").alias("market_rows"))
     return Lookup.of(totals).attach_to(busiest, MARKET)

@@ -12,7 +12,7 @@ from depthline.functions.prices import midpoint, spread_bps, total_where, uncros
 from depthline.history.replay import BY_ARRIVAL, BY_SECOND, QUOTE, active_ticks, quotes_at, replayable
 from depthline.operators.ordered import OrderedGroups, last_known, previous
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 from depthline.sources.schemas import TIME
 
 _PUBLISHED_QUOTE = dict(zip(QUOTE, ("nbb_price", "nbb_size", "nbo_price", "nbo_size")))
@@ -119,7 +119,7 @@ def crossed_episodes(changes: DataFrame) -> DataFrame:
         F.when(~is_crossed, F.col("second")).alias("ends"),
         F.when(is_crossed, F.col("bid") - F.col("ask")).alias("overlap"),
     )
-    labelled = OrderedGroups.of(materialize(seconds), MARKET, ["second"]).running(start=last_known(F.col("starts")))
+    labelled = OrderedGroups.of(checkpointed(seconds), MARKET, ["second"]).running(start=last_known(F.col("starts")))
     episodes = (
         labelled.rows().groupBy(*MARKET, "start").agg(F.max("ends").alias("end"), F.max("overlap").alias("max_overlap"))
     )
@@ -147,7 +147,7 @@ def top_of_book_flows(quotes: DataFrame) -> DataFrame:
     `bid_flow` and `ask_flow` are the net size that joined the best level (Cont, Kukanov and Stoikov,
     2014): all of the new size if the price improved, and all of the old size lost if it gave way.
     """
-    two_sided = materialize(quotes.select(*MARKET, "second", *QUOTE).dropna())
+    two_sided = checkpointed(quotes.select(*MARKET, "second", *QUOTE).dropna())
     pairs = OrderedGroups.of(two_sided, MARKET, ["second"]).running(last=previous(_quote())).rows()
 
     def flow(side: str, improved: Column) -> Column:

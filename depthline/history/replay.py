@@ -22,7 +22,7 @@ from depthline.history import sweep
 from depthline.operators.intervals import spread_over_periods
 from depthline.operators.ordered import OrderedGroups, following
 from depthline.operators.skew import HotGroups
-from depthline.session import materialize
+from depthline.session import checkpointed
 from depthline.sources.schemas import TIME
 
 BY_ARRIVAL = ("seq",)
@@ -67,7 +67,7 @@ def shared_minutes(rows: DataFrame, lookback: int = 0) -> DataFrame:
 
     With `lookback`, only the minutes for which that is also true `lookback` seconds earlier.
     """
-    active = materialize(active_ticks(rows, "minute"))
+    active = checkpointed(active_ticks(rows, "minute"))
     minutes = active.select(F.col("tick").alias("period")).distinct()
     later = minutes.select((F.col("period") + lookback).alias("period"), F.lit(True).alias("looks_back"))
     clock = minutes.join(later, "period", "left").withColumn("clock", F.lit("shared"))

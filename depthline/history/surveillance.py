@@ -17,12 +17,12 @@ from depthline.history.quotes import prices_before, with_prices_before
 from depthline.operators.ordered import OrderedGroups, position
 from depthline.operators.ranking import exact_median
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 
 
 def fleeting_levels(changes: DataFrame, max_seconds: int = 10, times_median: float = 10.0) -> DataFrame:
     """The levels gone within `max_seconds` that reached `times_median` their market's median opening size."""
-    stays = materialize(spells(changes))
+    stays = checkpointed(spells(changes))
     medians = Lookup.of(exact_median(stays, MARKET, "opening_size", "median_size"))
     brief = with_spell_times(stays).where(F.col("lifetime_seconds") <= max_seconds)
     large = medians.attach_to(brief, MARKET).where(F.col("peak_size") >= times_median * F.col("median_size"))
@@ -51,7 +51,7 @@ def layering_episodes(
     prices = Lookup.of(prices_before(changes))
     brief = spells(changes).where(F.col("opened_by_update") & (F.col("closed") - F.col("opened") <= max_rest))
     near = with_prices_before(brief, "opened", prices).where(in_symmetric_band(near_bps))
-    pulls = materialize(_pulls(near, together))
+    pulls = checkpointed(_pulls(near, together))
 
     usual = Lookup.of(exact_median(pulls, BOOK_SIDE, "stack_size", "usual_size"))
     multiple = (F.col("stack_size") - F.col("largest_size")) / F.col("usual_size")
@@ -66,7 +66,7 @@ def layering_episodes(
 
 def _ranked_for_review(episodes: DataFrame) -> DataFrame:
     scored = episodes.withColumns({"score": F.col("size_multiple") * F.log1p("move_bps"), "queue": F.lit("review")})
-    ranked = OrderedGroups.of(materialize(scored), ["queue"], [-F.col("score"), *BOOK_SIDE, "pulled"])
+    ranked = OrderedGroups.of(checkpointed(scored), ["queue"], [-F.col("score"), *BOOK_SIDE, "pulled"])
     return ranked.running(review_rank=position()).rows().select(
         "review_rank",
         *BOOK_SIDE,

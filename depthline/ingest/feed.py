@@ -101,8 +101,8 @@ def to_records(rows: DataFrame) -> DataFrame:
     """Level rows as keyed topic records: the level's key and its seven fields as JSON, both in UTF-8.
 
     `message_id` and `entry_no` give the order of a key's records. `record_offset` packs the two into
-    one number so that the topic jobs can read these records directly; it is null if they do not fit,
-    from message id 2**43 or entry 2**20 on.
+    one number so that the topic jobs can read these records without a broker. From message id 2**43 or
+    entry 2**20 on they do not fit: it is then null, and those jobs stop rather than guess.
     """
     value = F.struct(*[F.col(name).cast("string").alias(name) for name in LEVEL_FIELDS])
     offset = F.shiftleft("message_id", _ENTRY_BITS).bitwiseOR(F.col("entry_no"))

@@ -16,7 +16,8 @@ RECORD_COLUMNS = ("record_key", "record_offset", "record_value")
 
 def latest_records(topic: DataFrame) -> DataFrame:
     """Each key's last record, deletes included. Records without a key are ignored."""
-    return latest_per_key(topic.where(F.col("record_key").isNotNull()), ["record_key"], ["record_offset"])
+    offset = F.coalesce("record_offset", F.raise_error("records without an offset cannot be put in order"))
+    return latest_per_key(topic.where(F.col("record_key").isNotNull()), ["record_key"], [offset])
 
 
 def current_records(topic: DataFrame) -> DataFrame:

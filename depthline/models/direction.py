@@ -10,7 +10,7 @@ from depthline.functions.clock import MINUTE, epoch_second, instant, to_time
 from depthline.functions.prices import is_buy, is_sell, uncrossed_midpoint
 from depthline.history.replay import BY_MINUTE, quotes_at, replayable
 from depthline.models.fitting import bounded, with_probability
-from depthline.session import materialize
+from depthline.session import checkpointed
 
 
 def _posting_per_minute(rows: DataFrame) -> DataFrame:
@@ -32,11 +32,11 @@ def predict_direction(changes: DataFrame, train_before: str) -> DataFrame:
     was known before `train_before`. `went_up` is the outcome, for measuring the model.
     """
     rows = replayable(changes)
-    minutes = materialize(_posting_per_minute(rows)).withColumn("tick", F.col("minute") + MINUTE)
+    minutes = checkpointed(_posting_per_minute(rows)).withColumn("tick", F.col("minute") + MINUTE)
     # Quotes are asked for a minute ahead, so the prior quote is the one the model may see.
     quotes = quotes_at(rows, BY_MINUTE, minutes.select(*MARKET, "tick"), MINUTE)
     mid, next_mid = uncrossed_midpoint("prior_bid", "prior_ask"), uncrossed_midpoint()
-    samples = materialize(
+    samples = checkpointed(
         quotes.where(mid != next_mid)
         .join(minutes, [*MARKET, "tick"])
         .select(

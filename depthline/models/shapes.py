@@ -9,7 +9,7 @@ from depthline.book.levels import MARKET, tradable
 from depthline.book.quotes import with_best_prices
 from depthline.functions.prices import BASIS_POINTS, is_buy, total_where
 from depthline.models.fitting import with_clusters
-from depthline.session import materialize
+from depthline.session import checkpointed
 
 _DISTANCES_BPS = (10, 100, 300, 1000)
 
@@ -27,5 +27,5 @@ def book_shapes(book: DataFrame, min_levels: int = 20) -> DataFrame:
 
 def cluster_books(book: DataFrame, clusters: int = 4, min_levels: int = 20) -> DataFrame:
     """`book_shapes` with each market's k-means cluster."""
-    shapes = materialize(book_shapes(book, min_levels))
+    shapes = checkpointed(book_shapes(book, min_levels))
     return with_clusters(shapes, [f"share_{bps}" for bps in _DISTANCES_BPS], clusters, starts=3)[0]

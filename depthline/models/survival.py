@@ -12,7 +12,7 @@ from depthline.history.levels import spells
 from depthline.history.quotes import prices_before, with_prices_before
 from depthline.models.fitting import bounded, with_probability
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 
 # Distances behind the best price, in basis points, at which the fitted curve may bend.
 _BENDS_BPS = (0.0, 10.0, 50.0)
@@ -51,7 +51,7 @@ def predict_survival(changes: DataFrame, train_before: str, horizon: int = MINUT
     its size against the market's usual one, and how often the market's levels were short-lived. All is
     learned from levels whose `horizon` had passed by `train_before`. `short_lived` is the outcome.
     """
-    samples = materialize(_samples(changes, horizon))
+    samples = checkpointed(_samples(changes, horizon))
     cutoff = epoch_second(instant(train_before))
     is_known = F.col("opened") + horizon < cutoff
     habits = samples.where(is_known).groupBy(*MARKET).agg(

@@ -16,7 +16,7 @@ from depthline.operators import tiles
 from depthline.operators.graph import connected_components
 from depthline.operators.ranking import top_rows
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 
 _BLOCK_SERIES = 512
 _BLOCK_CELLS = 8_000_000
@@ -42,7 +42,7 @@ def most_correlated(
     points: DataFrame, count: int, min_common: int, decimals: int = 6, block_series: int = _BLOCK_SERIES
 ) -> DataFrame:
     """Each series' `count` most correlated peers. Correlations equal to `decimals` places go by the peer's name."""
-    candidates = _block_pairs(materialize(points), block_series).applyInArrow(
+    candidates = _block_pairs(checkpointed(points), block_series).applyInArrow(
         lambda chunks: tiles.best_peers(chunks, count, min_common, decimals),
         "series string, peer string, correlation double, score double, common long",
     )
@@ -53,7 +53,7 @@ def correlated_groups(
     points: DataFrame, threshold: float, min_common: int, block_series: int = _BLOCK_SERIES
 ) -> DataFrame:
     """Each series' `group` and its `members`, where a correlation from `threshold` up joins two groups."""
-    points = materialize(points)
+    points = checkpointed(points)
     links = _block_pairs(points, block_series).applyInArrow(
         lambda chunks: tiles.spanning_links(chunks, threshold, min_common), "a string, b string"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.operators.skew import Lookup
-from depthline.session import materialize
+from depthline.session import checkpointed
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def triangles(edges: DataFrame) -> DataFrame:
     only from its least linked corner (Suri and Vassilvitskii, 2011). A hub has next to no outgoing
     edges, so the work is at most proportional to edges ** 1.5.
     """
-    links = materialize(_undirected(edges))
+    links = checkpointed(_undirected(edges))
     degrees = Lookup.of(links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").count())
     ranked = links
     for end in ("a", "b"):
@@ -45,9 +45,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Large-star and small-star steps (Kiveris and others, 2014) rewire the graph until each component
     is a star around its least node. Even a long chain needs only a logarithmic number of steps.
     """
-    links = materialize(_undirected(edges))
+    links = checkpointed(_undirected(edges))
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = checkpointed(_small_star(checkpointed(_large_star(links))))
     centres = links.select(F.col("b").alias("a"), "b").distinct()
     return links.unionByName(centres).toDF("node", "component")
 

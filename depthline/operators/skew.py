@@ -15,7 +15,7 @@ from depthline.session import (
     HOT_GROUP_ROWS,
     LARGEST_GROUP_ROWS,
     cached,
-    materialize,
+    checkpointed,
     setting,
     shuffle_partitions,
 )
@@ -113,7 +113,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        stored = materialize(rows)
+        stored = checkpointed(rows)
         as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
         size = stored.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
         return cls(stored, size <= setting(rows.sparkSession, BROADCAST_BYTES), size == 0)
@@ -127,7 +127,7 @@ class Lookup:
         keys = list(keys)
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), keys, how)
-        facts = materialize(facts)
+        facts = checkpointed(facts)
         hot = HotGroups.find(facts, keys)
         if hot is None:
             return facts.join(self.rows.hint("merge"), keys, how)

@@ -78,10 +78,11 @@ class Store:
         return [f"{self._root.path}/{folder}" for folder in self._table(name).folders]
 
     def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
+        """A table's current rows. Columns that begin with an underscore are the writer's own and are left out."""
         table = self._table(name)
         rows = self._combine(name, table, table.folders)
-        return rows.where(table.present_if) if table.present_if else rows
+        present = rows.where(table.present_if) if table.present_if else rows
+        return present.select(*[column for column in rows.columns if not column.startswith("_")])
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL in which every table goes by the last part of its name; `:name` stands for a parameter."""

@@ -19,7 +19,7 @@ from depthline.history.activity import late_rows
 from depthline.history.quotes import price_ticks
 from depthline.history.replay import sets_a_level
 from depthline.operators.ranking import first_per_key, latest_per_key
-from depthline.session import materialize
+from depthline.session import checkpointed
 from depthline.sources.schemas import TIME
 from depthline.sources.store import Store
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
@@ -51,7 +51,7 @@ def _in_sequence(output: str, judge: Judge, key: Sequence[str], newest_by: str)
             store.append(output, judge(fresh, past.where(among_markets_of(fresh))).where(is_due))
         else:
             past = latest_per_key(judged.where(~is_due), key, [newest_by])
-            corrected = judge(store.read("history").where(is_due), materialize(past)).where(is_due)
+            corrected = judge(store.read("history").where(is_due), checkpointed(past)).where(is_due)
             store.replace(output, store.read(output).where(~is_due).unionByName(corrected))
 
     return apply_batch
@@ -64,7 +64,7 @@ def _ticks_after(rows: DataFrame, levels: DataFrame | None) -> DataFrame:
     book = levels.where(F.col("size") > 0)
     touched = book.join(rows, list(LEVEL), "left_semi")
     backstops = first_per_key(book.join(rows, list(LEVEL), "left_anti"), BOOK_SIDE, [outward()])
-    return price_ticks(rows.unionByName(materialize(touched.unionByName(backstops))))
+    return price_ticks(rows.unionByName(checkpointed(touched.unionByName(backstops))))
 
 
 def start_quote_ticks(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -16,7 +16,6 @@ from depthline.functions.clock import epoch_second, period_of, to_time
 from depthline.functions.prices import in_dashboard_band
 from depthline.ingest import topic
 from depthline.operators.skew import Lookup
-from depthline.session import cached
 from depthline.sources.schemas import LEVEL_FIELDS, described
 from depthline.sources.store import Store
 from depthline.streaming import views
@@ -37,9 +36,11 @@ def _records(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
 
 def _update_book(store: Store, records: DataFrame) -> DataFrame:
     """Upsert a batch into `book`, set its faulty records aside, and return the levels it set or removed."""
-    with cached(topic.stage(records)) as staged:
-        store.append("quarantine", topic.staged_faults(staged))
-        return store.upsert("book", described(topic.staged_levels(staged)), _KEY, "record_offset", IS_LIVE)
+    # The faults are written along with the levels and picked up from there, so the batch is parsed once.
+    staged = topic.stage(records).withColumn("_fault", F.struct("record_value", "reason"))
+    changed = store.upsert("book", described(topic.staged_levels(staged)), _KEY, "record_offset", IS_LIVE)
+    store.append("quarantine", topic.staged_faults(changed.select("*", "_fault.*")))
+    return changed
 
 
 def _update_best_quotes(store: Store, records: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 
 from depthline.book import current, dashboard, depth, quotes
 from depthline.ingest import feed
@@ -62,6 +63,13 @@ def test_messages_become_keyed_records_with_asks_first(messages):
     }
 
 
+def test_ids_too_large_for_an_offset_keep_their_records_but_are_never_ordered_by_guess(messages):
+    records = feed.to_records(feed.level_rows(messages.withColumn("message_id", messages.message_id + 2**43)))
+    assert len(set(rows_of(records, "message_id", "entry_no"))) == 14
+    with pytest.raises(PySparkException, match="without an offset"):
+        current.from_topic(records).collect()
+
+
 def test_other_messages_are_set_aside(messages):
     faults = rows_of(feed.faulty_messages(messages), "message_id", "reason")
     assert faults == [(0, "unexpected_type"), (6, "unreadable")]
