@@ -53,6 +53,12 @@ def versions(changes: DataFrame) -> DataFrame:
     return periods.where(size > 0).select(*LEVEL, *valid, "size")
 
 
+def book_from_versions(level_versions: DataFrame, at: str) -> DataFrame:
+    """The book at `at` from a stored table of `versions`: a filtered scan, where `book_as_of` needs a shuffle."""
+    has_begun, has_ended = F.col("valid_from") <= instant(at), F.col("valid_to") <= instant(at)
+    return level_versions.where(has_begun & (F.col("valid_to").isNull() | ~has_ended)).select(*LEVEL, "size")
+
+
 def _with_size_before(changes: DataFrame) -> OrderedGroups:
     """Every change once, with the size that its level had until then."""
     is_update = F.col("message_type").eqNullSafe(UPDATE).alias("is_update")

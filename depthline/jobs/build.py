@@ -11,10 +11,19 @@ from depthline.book.levels import live
 from depthline.book.quotes import best_levels, nbbo
 from depthline.ingest import topic
 from depthline.jobs.checks import BOOK_TESTS, record_check
+from depthline.sources.files import Location
 from depthline.sources.schemas import described
 from depthline.sources.store import Store
 from depthline.sources.tables import read_batch
 
+_TABLES = {
+    "sources/source": "The latest raw value of every topic key.",
+    "models/book": "The live order book: one row per market, side and price.",
+    "models/best_quotes": "The highest bid level and the lowest ask level of each market.",
+    "models/nbbo": "Best bid, best offer, midpoint and spread: one row per market.",
+    **{f"tests/{name}": "The failures of a data test of the book; empty if it passed." for name in BOOK_TESTS},
+}
+
 
 def build_models(spark: SparkSession, source: str, target: str, namespace: str = "depthline") -> DataFrame:
     """Build every table from the one before it, test the book, and report the rows written.
@@ -23,6 +32,7 @@ def build_models(spark: SparkSession, source: str, target: str, namespace: str =
     build that stops midway changes nothing. A failed test stops nothing. In SQL the tables are found
     in the databases `<namespace>_sources`, `<namespace>_models` and `<namespace>_tests`.
     """
+    target = Location(spark, target).absolute()
     store = Store(spark, target)
     records = read_batch(spark, source, "level_topic")
     latest = store.replace("sources/source", described(topic.current_records(records)))
@@ -33,10 +43,9 @@ def build_models(spark: SparkSession, source: str, target: str, namespace: str =
         record_check(store, name, find_failures(book))
     store.commit()
 
-    built = [table for table in store.names() if store.has_written(table)]
-    for table in built:
+    for table in _TABLES:
         _name_in_catalog(store, table, target, namespace)
-    return reduce(DataFrame.unionByName, [_report(store, table) for table in built])
+    return reduce(DataFrame.unionByName, [_report(store, table) for table in _TABLES])
 
 
 def _quoted(identifier: str) -> str:
@@ -48,7 +57,10 @@ def _name_in_catalog(store: Store, table: str, target: str, namespace: str) -> N
     database = _quoted(f"{namespace}_{area}")
     (folder,) = store.folders(table)
     store.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :folder", args={"folder": f"{target}/{area}"})
-    store.spark.sql(f"CREATE OR REPLACE VIEW {database}.{_quoted(name)} AS SELECT * FROM parquet.{_quoted(folder)}")
+    store.spark.sql(
+        f"CREATE OR REPLACE VIEW {database}.{_quoted(name)} COMMENT '{_TABLES[table]}'"
+        f" AS SELECT * FROM parquet.{_quoted(folder)}"
+    )
 
 
 def _report(store: Store, table: str) -> DataFrame:

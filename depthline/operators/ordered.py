@@ -23,7 +23,11 @@ Scan = Callable[[Column | str, WindowSpec], Column]
 
 @dataclass(frozen=True)
 class Running:
-    """How one running column is computed within a slice and handed on between slices."""
+    """How one running column of `value` is computed within a slice and handed on between slices.
+
+    `scan` runs over a slice's rows. `summarize` reduces those rows, given their place, to one value, and
+    `inherit` runs over a group's summaries. `combine` joins a row's scanned and inherited values.
+    """
 
     value: Column | str
     scan: Scan

@@ -12,8 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 HOT_GROUP_ROWS = "spark.depthline.hotGroupRows"
 LARGEST_GROUP_ROWS = "spark.depthline.largestGroupRows"
 BROADCAST_BYTES = "spark.depthline.broadcastBytes"
-
-_DEFAULTS = {HOT_GROUP_ROWS: 100_000, LARGEST_GROUP_ROWS: 2_000_000, BROADCAST_BYTES: 64 * 1024 * 1024}
+TABLE_FOLDERS = "spark.depthline.tableFolders"
+RETENTION_SECONDS = "spark.depthline.retentionSeconds"
+
+_DEFAULTS = {
+    HOT_GROUP_ROWS: 100_000,
+    LARGEST_GROUP_ROWS: 2_000_000,
+    BROADCAST_BYTES: 64 * 1024 * 1024,
+    TABLE_FOLDERS: 16,
+    RETENTION_SECONDS: 3600,
+}
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",

@@ -19,6 +19,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The full address, with its scheme, which means the same in any other application."""
+        return self._system.makeQualified(self._hadoop_path).toString()
+
     def is_file(self) -> bool:
         return self._system.isFile(self._hadoop_path)
 

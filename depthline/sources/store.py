@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depthline.operators.ranking import latest_per_key
+from depthline.session import RETENTION_SECONDS, TABLE_FOLDERS, setting
 from depthline.sources.files import Location
 
 _VERSIONS = "_versions"
@@ -44,14 +45,14 @@ class Store:
     """The tables under one path, as of the newest version at the time the store is opened.
 
     Writes are visible to this object at once and to everyone else after `commit`. A path has one
-    writer at a time. A reader can keep using a version for `retention_seconds` after it is superseded.
+    writer at a time. A reader can keep using a superseded version for `spark.depthline.retentionSeconds`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, *, max_folders: int = 16, retention_seconds: float = 3600):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._root = Location(spark, path)
-        self._max_folders = max_folders
-        self._retention_seconds = retention_seconds
+        self._max_folders = setting(spark, TABLE_FOLDERS)
+        self._retention_seconds = setting(spark, RETENTION_SECONDS)
         # What this object has written, and the time from which each may be removed.
         self._written_here: dict[str, float] = {}
         self._tables: dict[str, _Table] = {}

@@ -51,7 +51,7 @@ def start_feed_quotes(spark: SparkSession, source: str, target: str, pace: Pace
     key = [*BOOK_SIDE, "price_text"]
 
     def apply_batch(store: Store, messages: DataFrame) -> None:
-        store.append("skipped", feed.skipped_messages(feed.parse_messages(messages, MESSAGE_HEADER)))
+        store.append("skipped", feed.skipped_messages(feed.parse_messages(messages)))
         # A message is never split between batches, so its id is enough to order them.
         changed = store.upsert("book", described(_last_entries(messages)), key, "message_id", IS_LIVE)
         stale = views.stale_markets(store, ["best_quotes"], changed, key)

@@ -10,6 +10,7 @@ import pytest
 
 from depthline.session import BROADCAST_BYTES, HOT_GROUP_ROWS, build_session
 from tests import odd_tables
+from tests.support import with_settings
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +37,6 @@ def crowded(spark):
 
     Its time zone is far from UTC as well. Neither may change a result.
     """
-    session = spark.newSession()
     settings = {
         HOT_GROUP_ROWS: 16,
         BROADCAST_BYTES: 0,
@@ -44,9 +44,7 @@ def crowded(spark):
         "spark.sql.shuffle.partitions": 16,
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    for name, value in settings.items():
-        session.conf.set(name, value)
-    return session
+    return with_settings(spark, settings)
 
 
 @pytest.fixture(params=["spark", "crowded"])

@@ -3,10 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from depthline.history.levels import versions
 from depthline.plans import book, feed, replay, topic
+from depthline.sources.store import Store
 from depthline.sources.tables import load
+from depthline.streaming.views import among_markets_of
 
 
 @pytest.fixture
@@ -60,3 +63,11 @@ def test_chained_running_columns_share_one_shuffle_and_one_sort(spark, sample_di
 def test_ordinary_markets_are_replayed_with_one_shuffle(spark, sample_dir, plan_of):
     found = steps(plan_of(replay.quote_history(spark, sample_dir)))
     assert (found.count("Scan"), found.count("Exchange")) == (1, 1)
+
+
+def test_a_list_of_markets_reaches_the_bulk_of_an_upserted_book(spark, sample_dir, tmp_path, plan_of):
+    store, levels = Store(spark, tmp_path), load(spark, sample_dir, "book_levels")
+    for version in (1, 2):
+        store.upsert("book", levels.withColumn("version", F.lit(version)), ["message_key"], "version")
+    touched = among_markets_of(spark.createDataFrame([("ORE-USD",), ("TIN-USD",)], "product_id string"))
+    assert re.search(r"PushedFilters: .*In\(product_id", plan_of(store.read("book").where(touched)))

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark import TaskContext
 
-from depthline.history import replay, sweep
-from tests.support import MIDNIGHT, frame, level, numbered, rows_of
+from depthline.history import levels, replay, sweep
+from tests.support import MIDNIGHT, at, frame, level, numbered, rows_of
 
 EPOCH = MIDNIGHT.replace(year=1970, month=1, day=1)
 
@@ -84,6 +84,19 @@ def test_ladders(session):
     assert rows_of(replay.ladders_at(replayable(session), replay.BY_MINUTE, 3)) == expected
 
 
+def test_versions_and_differences_lead_to_the_same_past_books(spark):
+    changes = frame(spark, "level_changes", CHANGES)
+    old, new = str(at(100)), str(at(400))
+
+    def sizes(book, column="size"):
+        return {row[:3]: row[3] for row in rows_of(book, "product_id", "side", "price", column)}
+
+    expected = sizes(levels.book_as_of(changes, new))
+    patched = sizes(levels.book_as_of(changes, old)) | sizes(levels.book_diff(changes, old, new), "new_size")
+    assert {key: size for key, size in patched.items() if size} == expected
+    assert sizes(levels.book_from_versions(levels.versions(changes), new)) == expected
+
+
 def test_tasks_that_fail_and_run_again_change_nothing(crowded):
     def fail_after_first_attempt(batches):
         yield from batches

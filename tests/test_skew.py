@@ -14,7 +14,7 @@ from depthline.operators.intervals import spread_over_periods
 from depthline.operators.ordered import OrderedGroups
 from depthline.operators.skew import HotGroups, Lookup
 from depthline.session import HOT_GROUP_ROWS, LARGEST_GROUP_ROWS
-from tests.support import rows_of
+from tests.support import rows_of, with_settings
 
 GROUP_SIZES = {"hot": 900, "warm": 300, "single": 1, **{f"cold {n}": 10 for n in range(30)}}
 
@@ -46,9 +46,7 @@ def test_small_tables_have_no_hot_group(spark):
 
 
 def test_a_very_large_group_is_hot_however_few_the_partitions(spark):
-    session = spark.newSession()
-    for name, value in {"spark.sql.shuffle.partitions": 1, HOT_GROUP_ROWS: 16, LARGEST_GROUP_ROWS: 500}.items():
-        session.conf.set(name, value)
+    session = with_settings(spark, {"spark.sql.shuffle.partitions": 1, HOT_GROUP_ROWS: 16, LARGEST_GROUP_ROWS: 500})
     rows = as_frame(session)
     assert rows_of(rows.where(HotGroups.find(rows, ["key"]).condition).select("key").distinct()) == [("hot",)]
 

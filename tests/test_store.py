@@ -6,8 +6,9 @@ from random import Random
 import pyarrow as pa
 import pytest
 
+from depthline.session import RETENTION_SECONDS, TABLE_FOLDERS
 from depthline.sources.store import Store, publish
-from tests.support import rows_of
+from tests.support import rows_of, with_settings
 
 
 def keyed(spark, *rows):
@@ -32,7 +33,7 @@ def test_readers_see_all_tables_of_a_commit_or_none(spark, tmp_path):
 
 def test_upserts_in_any_order_leave_each_keys_newest_row(spark, tmp_path):
     random = Random(0)
-    store, newest = Store(spark, tmp_path, max_folders=3), {}
+    store, newest = Store(with_settings(spark, {TABLE_FOLDERS: 3}), tmp_path), {}
     for version in random.sample(range(10), 10):
         rows = [(key, version, random.choice((None, 1, 2))) for key in random.sample(range(20), random.randrange(12))]
         store.upsert("t", keyed(spark, *rows), ["key"], "version", "value IS NOT NULL")
@@ -42,14 +43,14 @@ def test_upserts_in_any_order_leave_each_keys_newest_row(spark, tmp_path):
 
 
 def test_appends_keep_every_row_when_folders_are_merged(spark, tmp_path):
-    store = Store(spark, tmp_path, max_folders=2)
+    store = Store(with_settings(spark, {TABLE_FOLDERS: 2}), tmp_path)
     for version in range(5):
         assert rows_of(store.append("t", keyed(spark, (1, version // 2, 1)))) == [(1, version // 2, 1)]
     assert rows_of(store.read("t"), "version") == [(0,), (0,), (1,), (1,), (2,)]
 
 
 def test_only_the_written_partitions_are_replaced(spark, tmp_path):
-    store = Store(spark, tmp_path, retention_seconds=0)
+    store = Store(with_settings(spark, {RETENTION_SECONDS: 0}), tmp_path)
     for rows in ([], [(1, 1, 10), (2, 1, 20)], [(2, 2, 21), (3, 2, 30)], []):
         store.replace_partitions("t", keyed(spark, *rows), "key")
         store.commit()
@@ -59,7 +60,7 @@ def test_only_the_written_partitions_are_replaced(spark, tmp_path):
 @pytest.mark.parametrize(("seconds", "kept"), [(0, [True, False, False, True]), (600, [True, True, True, True])])
 def test_a_run_removes_only_its_own_files_once_their_retention_is_over(spark, tmp_path, seconds, kept):
     publish(keyed(spark, (0, 0, 0)), tmp_path, "t")
-    store = Store(spark, tmp_path, retention_seconds=seconds)
+    store = Store(with_settings(spark, {RETENTION_SECONDS: seconds}), tmp_path)
     folders = store.folders("t")
     for version in range(1, 4):
         store.replace("t", keyed(spark, (0, version, 0)))

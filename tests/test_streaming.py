@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import logging
+import os
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from pathlib import Path
@@ -17,11 +18,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from depthline.plans import changes_sql, feed_sql, topic_sql
+from depthline.session import RETENTION_SECONDS, TABLE_FOLDERS
 from depthline.sources.store import Store
 from depthline.sources.tables import table_path
 from depthline.streaming import activity, feed, sequenced, topic, views
 from depthline.streaming.runner import Pace, drain
-from tests.support import arrow_table, assert_same, at, level, numbered, rows_of, run_sql
+from tests.support import arrow_table, assert_same, at, level, numbered, rows_of, run_sql, with_settings
 
 FILE_BY_FILE = Pace(refresh_seconds=1, files_per_batch=1)
 
@@ -67,11 +69,13 @@ JOBS = {
 
 
 def deliver(folder: Path, table: str, rows: pa.Table) -> str:
-    """Let a file of `rows` appear, whole, in the table's source folder, and return that folder."""
-    source = folder / table
+    """Let `rows` appear, whole, as the newest file of the table's source folder, and return that folder."""
+    source, arriving = folder / table, folder / "arriving"
     source.mkdir(exist_ok=True)
-    pq.write_table(rows, folder / "arriving")
-    (folder / "arriving").rename(source / f"{len(list(source.iterdir()))}.parquet")
+    number = len(list(source.iterdir())) + 1
+    pq.write_table(rows, arriving)
+    os.utime(arriving, (number, number))
+    arriving.rename(source / f"{number}.parquet")
     return str(source)
 
 
@@ -86,11 +90,13 @@ def deliver_quarters(folder: Path, job: Job, data_dir: str, *quarters: int) -> N
 
 @pytest.fixture(scope="module")
 def restarted_jobs(spark, odd_dir, tmp_path_factory, ahead):
+    merges_and_clears_early = with_settings(spark, {TABLE_FOLDERS: 2, RETENTION_SECONDS: 0})
+
     def run_twice(name):
         job, folder = JOBS[name], tmp_path_factory.mktemp(name)
         for quarters in ([0], [2, 1, 3]):
             deliver_quarters(folder, job, odd_dir, *quarters)
-            job.run(spark, folder)
+            job.run(merges_and_clears_early, folder)
         return folder
 
     return ahead(test_batches_out_of_order_and_a_restart, "name", run_twice)
@@ -150,6 +156,7 @@ def test_quotes_are_current_after_every_batch(spark, tmp_path):
     try:
         for records, bids in steps:
             deliver(tmp_path, "level_topic", arrow_table("level_topic", records))
+            # The first wait may be ended by a trigger that listed the folder just before the file arrived.
             query.processAllAvailable()
             query.processAllAvailable()
             assert dict(rows_of(Store(spark, target).read("nbbo"), "product_id", "nbb_price")) == bids
