@@ -28,6 +28,7 @@ from depthline.sources.schemas import TIME
 BY_ARRIVAL = ("seq",)
 BY_SECOND = ("second", "seq")
 BY_MINUTE = ("minute", "second", "seq")
+_AS_SPANS = ("since", "until")
 
 QUOTE = ("bid", "bid_size", "ask", "ask_size")
 
@@ -71,7 +72,9 @@ def shared_minutes(rows: DataFrame, lookback: int = 0) -> DataFrame:
     minutes = active.select(F.col("tick").alias("period")).distinct()
     later = minutes.select((F.col("period") + lookback).alias("period"), F.lit(True).alias("looks_back"))
     clock = minutes.join(later, "period", "left").withColumn("clock", F.lit("shared"))
-    markets = active.groupBy(*MARKET).agg(F.min("tick").alias("first_period"))
+    first_minutes = active.groupBy(*MARKET).agg(F.min("tick").alias("first_period"))
+    # Spark would give these few rows to one task, though each is about to become a whole time line.
+    markets = first_minutes.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*MARKET))
     open_ended = markets.withColumns({"clock": F.lit("shared"), "last_period": F.lit(None).cast("long")})
     ticks = spread_over_periods(open_ended, clock, ["clock"]).where("looks_back")
     return ticks.select(*MARKET, F.col("period").alias("tick"))
@@ -89,6 +92,11 @@ def quotes_at(rows: DataFrame, order: Sequence[str], ticks: DataFrame | None = N
     )
 
 
+def quotes_of_spans(spans: DataFrame, ticks: DataFrame) -> DataFrame:
+    """`quotes_at` for a caller that needs the `resting_spans` anyway; they are far fewer than the changes."""
+    return quotes_at(_with_finite_ends(spans), _AS_SPANS, ticks)
+
+
 def ladders_at(rows: DataFrame, order: Sequence[str], depth: int) -> DataFrame:
     """The best `depth` levels of either side, numbered from 1, at the end of each tick in which a market changes."""
     ladders = _group_for_sweep(rows, order, None, depth=depth, lookback=0).applyInArrow(
@@ -133,7 +141,11 @@ def _group_for_sweep(
     )
 
 
+def _with_finite_ends(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("until", F.coalesce("until", F.lit(sweep.FOR_EVER)))
+
+
 def _leading_spans(rows: DataFrame, order: Sequence[str], depth: int) -> DataFrame:
-    until = F.coalesce("until", F.lit(sweep.FOR_EVER)).alias("until")
-    spans = resting_spans(rows, order).select(*_level_columns(), "since", until)
-    return spans.mapInArrow(lambda batches: sweep.keep_leaders(batches, depth), spans.schema.toNullable())
+    spans = rows if order is _AS_SPANS else _with_finite_ends(resting_spans(rows, order))
+    compact = spans.select(*_level_columns(), "since", "until")
+    return compact.mapInArrow(lambda batches: sweep.keep_leaders(batches, depth), compact.schema.toNullable())

@@ -61,9 +61,9 @@ def _ticks_after(rows: DataFrame, levels: DataFrame | None) -> DataFrame:
     if levels is None:
         return price_ticks(rows)
     # Of the levels that the new rows leave alone, only the best on each side can reach the top.
-    book = levels.where(F.col("size") > 0)
-    touched = book.join(rows, list(LEVEL), "left_semi")
-    backstops = first_per_key(book.join(rows, list(LEVEL), "left_anti"), BOOK_SIDE, [outward()])
+    book, changed = levels.where(F.col("size") > 0), rows.select(*LEVEL).distinct()
+    touched = book.join(changed, list(LEVEL), "left_semi")
+    backstops = first_per_key(book.join(changed, list(LEVEL), "left_anti"), BOOK_SIDE, [outward()])
     return price_ticks(rows.unionByName(checkpointed(touched.unionByName(backstops))))
 
 
