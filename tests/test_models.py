@@ -88,12 +88,17 @@ def test_planted_regimes_are_recognized_in_large_and_small_markets(spark):
     assert rows_of(labelled, "product_id", "minute_start", "regime") == planted
 
 
-def test_every_active_minute_of_odd_tables_gets_one_regime(spark, odd_dir):
-    labelled = rows_of(models.liquidity_regimes(spark, odd_dir), "product_id", "minute_start", "regime")
-    minutes = {row[:2] for row in labelled}
+def test_every_active_minute_gets_one_regime_that_deserves_its_name(spark, data_dir):
+    labelled = models.liquidity_regimes(spark, data_dir).toArrow()
+    minutes = set(rows_of(labelled, "product_id", "minute_start"))
     assert len(minutes) == len(labelled)
-    assert minutes >= set(rows_of(run_sql(replay_sql.BAND_HISTORY, odd_dir), "product_id", "minute_start"))
-    assert {row[2] for row in labelled} == {"calm", "thin", "stressed"}
+    assert minutes >= set(rows_of(run_sql(replay_sql.BAND_HISTORY, data_dir), "product_id", "minute_start"))
+
+    means = labelled.to_pandas().groupby("regime", dropna=False).mean(numeric_only=True)
+    assert set(means.index) == {"calm", "thin", "stressed"}
+    assert means.spread_score.idxmin() == "calm"
+    assert means.depth_score.idxmin() == "thin"
+    assert means.rate_score.idxmax() == "stressed"
 
 
 def market_with_stack(market, sizes=(50, 50, 50, 50), top=99.875, ask_after=104, pulled_at=(1010, 1010, 1011, 1011)):
