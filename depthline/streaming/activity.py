@@ -16,7 +16,7 @@ from depthline.session import cached
 from depthline.sources.schemas import SNAPSHOT, TIME
 from depthline.sources.store import Store
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
-from depthline.streaming.state import accumulate, first_deliveries
+from depthline.streaming.state import Reach, accumulate, first_deliveries
 
 
 def _timed_changes(spark: SparkSession, source: str, pace: Pace, **flags: Column) -> DataFrame:
@@ -25,11 +25,6 @@ def _timed_changes(spark: SparkSession, source: str, pace: Pace, **flags: Column
     return changes.select("seq", *MARKET, epoch_second(TIME).alias("second"), *named)
 
 
-def _second_range(rows: DataFrame) -> tuple[Column, Column]:
-    first, last = rows.agg(F.min("second"), F.max("second")).first()
-    return F.lit(first).cast("long"), F.lit(last).cast("long")
-
-
 def start_update_rates(
     spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP, minutes: int = 5
 ) -> StreamingQuery:
@@ -68,9 +63,8 @@ def start_sessions(
         fresh = first_deliveries(store, "seen_changes", batch, "seq")
         pieces = _slots(fresh, gap).withColumn("revision", F.lit(store.version))
         if "sessions" in store:
-            first, last = _second_range(fresh)
-            in_reach = (F.col("ended_at") >= to_time(first - gap)) & (F.col("started_at") <= to_time(last + gap))
-            pieces = pieces.unionByName(store.read("sessions").where(in_reach))
+            reach = Reach.of(fresh, F.col("second")).widened(gap, gap)
+            pieces = pieces.unionByName(store.read("sessions").where(reach.overlaps("started_at", "ended_at")))
         with cached(pieces):
             revised = _revised_sessions(pieces, gap, store.version)
             store.upsert("sessions", revised, ["started_at", *MARKET], "revision", "changes > 0")
@@ -127,26 +121,28 @@ def start_refresh_changes(
         "request_id", *MARKET, epoch_second("requested_at").alias("second"), "refresh_seconds"
     )
     changes = _timed_changes(spark, changes_source, pace, is_removal=F.col("size") == 0)
-    totals = [F.sum("changes").alias("changes"), F.sum("removals").alias("removals")]
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
-        is_change = F.col("seq").isNotNull()
+        is_change, second = F.col("seq").isNotNull(), F.col("second")
         fresh = first_deliveries(store, "seen_changes", batch.where(is_change).select(*changes.columns), "seq")
-        partials = fresh.withColumns({"changes": F.lit(1), "removals": F.col("is_removal").cast("int")})
-        accumulate(store, "counts", partials, ["second", *MARKET], totals, "changes")
+        _count_per_second(store, fresh)
 
         answered = store.read("seen_requests") if "seen_requests" in store else None
         due = first_deliveries(store, "seen_requests", batch.where(~is_change).select(*requests.columns), "request_id")
         if answered is not None:
-            first, last = _second_range(fresh)
-            due = due.unionByName(answered.where(F.col("second").between(first, last + longest)))
-        first, last = _second_range(due)
-        counts = store.read("counts").where(F.col("second").between(first - longest, last))
+            due = due.unionByName(answered.where(Reach.of(fresh, second).widened(0, longest).holds("second")))
+        counts = store.read("counts").where(Reach.of(due, second).widened(longest, 0).overlaps(TIME, TIME))
         store.upsert("refreshes", _changes_per_request(due, counts), ["request_id"], "changes")
 
     return maintain(requests.unionByName(changes, allowMissingColumns=True), target, pace, apply_batch)
 
 
+def _count_per_second(store: Store, changes: DataFrame) -> None:
+    counted = {"changes": F.lit(1), "removals": F.col("is_removal").cast("int")}
+    partials = changes.withColumns({TIME: to_time("second"), **counted})
+    accumulate(store, "counts", partials, [TIME, *MARKET], [F.sum(name).alias(name) for name in counted], "changes")
+
+
 def _changes_per_request(requests: DataFrame, counts: DataFrame) -> DataFrame:
     period = [*MARKET, "second", "refresh_seconds"]
     covered = F.sequence(F.col("second") - F.col("refresh_seconds") + 1, F.col("second"))
@@ -154,12 +150,12 @@ def _changes_per_request(requests: DataFrame, counts: DataFrame) -> DataFrame:
         requests.select(*period)
         .distinct()
         .withColumn("changed_at", F.explode(covered))
-        .join(counts.withColumnRenamed("second", "changed_at"), [*MARKET, "changed_at"])
+        .join(counts.withColumn("changed_at", epoch_second(TIME)), [*MARKET, "changed_at"])
         .groupBy(*period)
         .agg(
             F.sum("changes").alias("changes"),
             F.sum("removals").alias("removals"),
-            to_time(F.max("changed_at")).alias("last_change_at"),
+            F.max(TIME).alias("last_change_at"),
         )
     )
     answered = Lookup.of(per_period).attach_to(requests, period, "left").fillna(0, ["changes", "removals"])

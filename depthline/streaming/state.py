@@ -1,24 +1,57 @@
 """What continuous jobs remember between micro-batches.
 
 Rows can be late or repeated by any amount, so no watermark could ever expire this state. It is kept
-in the job's Parquet tables, where old state costs nothing: a batch reads back only the range of ids
-or times that it touches.
+in the job's Parquet tables, where old state costs nothing: a batch reads back only the stretches of
+ids or times that it touches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depthline.functions.clock import epoch_second, to_time
 from depthline.session import cached
 from depthline.sources.store import Store
 
 
-def within_range_of(batch: DataFrame, column: str) -> Column:
-    """Whether `column` lies between its extremes in `batch`. Parquet skips the row groups that do not."""
-    return F.col(column).between(batch.agg(F.min(column)).scalar(), batch.agg(F.max(column)).scalar())
+@dataclass(frozen=True)
+class Reach:
+    """A few stretches `(first, last)` that cover all ids, seconds or times of a batch.
+
+    Their conditions compare with constants, so Parquet skips whatever lies outside them. A single range
+    would do for most batches, but one very late row would stretch it over the whole history.
+    """
+
+    stretches: Sequence[tuple[int, int]]
+
+    @classmethod
+    def of(cls, batch: DataFrame, number: Column) -> Reach:
+        """One stretch per power of ten of distance from the median, on either side of it: at most 41."""
+        numbers = batch.select(number.alias("number"))
+        offset = F.col("number").cast("double") - numbers.agg(F.percentile_approx("number", 0.5, 100)).scalar()
+        banded = numbers.withColumn("band", F.signum(offset) * F.floor(F.log10(F.abs(offset) + 1)))
+        return cls(banded.groupBy("band").agg(F.min("number"), F.max("number")).drop("band").collect())
+
+    def widened(self, before: int, after: int) -> Reach:
+        return Reach([(first - before, last + after) for first, last in self.stretches])
+
+    def holds(self, number: str) -> Column:
+        """Whether a column of whole numbers lies in a stretch."""
+        return self._any(F.col(number).between)
+
+    def overlaps(self, start: str, end: str) -> Column:
+        """Whether the period between two columns of times meets a stretch of seconds."""
+        return self._any(lambda first, last: (F.col(end) >= to_time(first)) & (F.col(start) <= to_time(last)))
+
+    def _any(self, condition: Callable[[Column, Column], Column]) -> Column:
+        conditions = [condition(F.lit(first), F.lit(last)) for first, last in self.stretches]
+        return reduce(operator.or_, conditions, F.lit(False))
 
 
 def first_deliveries(store: Store, table: str, batch: DataFrame, row_id: str) -> DataFrame:
@@ -26,7 +59,7 @@ def first_deliveries(store: Store, table: str, batch: DataFrame, row_id: str) ->
     if table not in store:
         return store.append(table, batch.distinct())
     with cached(batch.distinct()) as delivered:
-        known = store.read(table).where(within_range_of(delivered, row_id))
+        known = store.read(table).where(Reach.of(delivered, F.col(row_id)).holds(row_id))
         return store.append(table, delivered.join(known, row_id, "left_anti").select(*batch.columns))
 
 
@@ -36,11 +69,13 @@ def accumulate(
     """Fold `partials` into a table of aggregates, and return the rows that changed.
 
     `totals` must give the same result on rows of the table as on the partials they came from. The first
-    column of `key` is a time, and the column `count` grows with every change to a row.
+    column of `key` is a whole-second time, and the column `count` grows with every change to a row.
     """
     fresh = partials.groupBy(*key).agg(*totals)
     if table not in store:
         return store.upsert(table, fresh, key, count)
     with cached(fresh):
-        touched = store.read(table).where(within_range_of(fresh, key[0])).join(fresh, list(key), "left_semi")
+        time = key[0]
+        nearby = store.read(table).where(Reach.of(fresh, epoch_second(time)).overlaps(time, time))
+        touched = nearby.join(fresh, list(key), "left_semi")
         return store.upsert(table, fresh.unionByName(touched).groupBy(*key).agg(*totals), key, count)

@@ -23,6 +23,7 @@ from depthline.sources.store import Store
 from depthline.sources.tables import table_path
 from depthline.streaming import activity, feed, sequenced, topic, views
 from depthline.streaming.runner import Pace, drain
+from depthline.streaming.state import Reach
 from tests.support import arrow_table, assert_same, at, level, numbered, rows_of, run_sql, with_settings
 
 FILE_BY_FILE = Pace(refresh_seconds=1, files_per_batch=1)
@@ -174,6 +175,13 @@ def test_only_touched_markets_are_stale_unless_they_are_too_many(spark, tmp_path
     assert levels.where(views.stale_markets(store, ["view"], levels.where("key > 9"), ["key"])).count() == 1500
 
 
+def test_far_off_rows_do_not_pull_the_history_between_into_a_batch(spark):
+    numbers = [3, *range(9000, 9010), 2**63 - 1, -(2**63)]
+    batch = spark.createDataFrame([(number,) for number in numbers], "id long")
+    reached = spark.range(10_000).where(Reach.of(batch, batch.id).holds("id"))
+    assert rows_of(reached) == [(number,) for number in numbers[:-2]]
+
+
 def test_a_new_offset_applies_to_quiet_markets_after_a_restart(spark, tmp_path):
     target = str(tmp_path / "target")
     runs = [
