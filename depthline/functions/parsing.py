@@ -53,6 +53,7 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     On its own `from_json` is lenient in two ways. It stops after the first value and so accepts
     trailing rubbish: the text is therefore made the first element of a list that must close with a
     mark. And it skips over damage inside a field, which only its corrupt-record column reveals.
+    The mark's field stays in the result, always null, because dropping it makes later steps much slower.
     """
     element = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
     envelope = StructType().add(_ITEMS, ArrayType(element)).add(_DAMAGED, StringType())
