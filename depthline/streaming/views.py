@@ -15,12 +15,17 @@ _MOST_LISTED_MARKETS = 1000
 
 
 def among_markets_of(rows: DataFrame) -> Column:
-    """A condition that holds for the markets of `rows`, or for all markets if those are too many to list.
+    """A condition that holds for the markets of `rows`.
 
-    Unlike a join, a plain list reaches the scan of a stored table, which then skips the other markets.
+    If they are few it is a plain list, which reaches the scan of a stored table and lets it skip the
+    other markets. Otherwise it is a subquery, which Spark runs as a join.
     """
-    names = [name for (name,) in rows.select("product_id").dropna().distinct().take(_MOST_LISTED_MARKETS + 1)]
-    return F.col("product_id").isin(names) if len(names) <= _MOST_LISTED_MARKETS else F.lit(True)
+    markets = rows.select(F.col("product_id").alias("touched")).dropna().distinct()
+    names = [name for (name,) in markets.take(_MOST_LISTED_MARKETS + 1)]
+    if len(names) <= _MOST_LISTED_MARKETS:
+        return F.col("product_id").isin(names)
+    # Without the alias, Spark would look through the select and take `product_id` from `rows` themselves.
+    return markets.alias("markets").where(F.col("touched") == F.col("product_id").outer()).exists()
 
 
 def stale_markets(store: Store, views: Sequence[str], changed: DataFrame, key: Sequence[str]) -> Column:

@@ -166,13 +166,16 @@ def test_quotes_are_current_after_every_batch(spark, tmp_path):
     assert rows_of(Store(spark, target).read("quarantine"), "record_offset", "reason") == [(7, "bad_json")]
 
 
-def test_only_touched_markets_are_stale_unless_they_are_too_many(spark, tmp_path):
+def test_only_touched_markets_are_refreshed_whether_few_or_many(spark, tmp_path):
     levels = spark.range(1500).selectExpr("string(id) AS product_id", "id AS key")
     store = Store(spark, tmp_path)
     store.replace("view", levels)
     few = spark.createDataFrame([("3", -1), (None, 5)], "product_id string, key long")
     assert rows_of(levels.where(views.stale_markets(store, ["view"], few, ["key"])), "key") == [(3,), (5,)]
-    assert levels.where(views.stale_markets(store, ["view"], levels.where("key > 9"), ["key"])).count() == 1500
+
+    stale = views.stale_markets(store, ["view"], levels.where("key > 9"), ["key"])
+    refreshed = views.refresh(store, "view", levels.where(stale).withColumn("key", -levels.key), stale)
+    assert rows_of(refreshed, "key") == [(key,) for key in (*range(-1499, -9), *range(10))]
 
 
 def test_far_off_rows_do_not_pull_the_history_between_into_a_batch(spark):
