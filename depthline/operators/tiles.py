@@ -78,15 +78,20 @@ def best_peers(chunks: pa.Table, count: int, min_common: int, decimals: int) ->
     return pa.concat_tables(found)
 
 
-def spanning_links(chunks: pa.Table, threshold: float, min_common: int) -> pa.Table:
-    """At most one link per series, which together connect what the tile's correlations from `threshold` up connect."""
-    tile = _Tile(chunks, min_common)
-    rows, columns = np.nonzero(tile.correlation >= threshold)
-    ends = np.stack([tile.left[rows], tile.right[columns]])
-    root = np.arange(len(tile.names))
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the numbered `nodes`, the least one that the links in the columns of `ends` connect it with."""
+    root = np.arange(nodes)
     while np.ptp(root[ends], axis=0).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
+    return root
+
+
+def spanning_links(chunks: pa.Table, threshold: float, min_common: int) -> pa.Table:
+    """At most one link per series, which together connect what the tile's correlations from `threshold` up connect."""
+    tile = _Tile(chunks, min_common)
+    rows, columns = np.nonzero(tile.correlation >= threshold)
+    root = least_connected(np.stack([tile.left[rows], tile.right[columns]]), len(tile.names))
     linked = np.flatnonzero(root != np.arange(len(root)))
     return pa.table({"a": tile.names.take(linked), "b": tile.names.take(root[linked])})
