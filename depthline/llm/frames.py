@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from depthline.llm.arrays import in_slices
 from depthline.session import fresh_folder
@@ -67,14 +67,16 @@ def map_column(
     Each task makes one kernel and gives it a few megabytes at a time. Added columns replace any of the same name.
     """
     fields = StructType.fromDDL(added)
-    working = unused_name(source)
-    inputs = rows.withColumn(working, F.col(source)).drop(*fields.names, *([] if keep_source else [source]))
-    schema = StructType(inputs.drop(working).schema.fields + fields.fields)
+    inputs = rows.withColumn(unused_name(source), F.col(source)).drop(*fields.names, *([] if keep_source else [source]))
+    outputs = [*inputs.schema.fields[:-1], *fields]
+    # Columns go by their numbers on the way, because `mapInArrow` cannot take every name.
+    numbered = inputs.toDF(*[f"_{index}" for index in range(len(inputs.columns) - 1)], "source")
+    schema = StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(outputs)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = None
-        for batch in in_slices(batches, working):
+        for batch in in_slices(batches, "source"):
             kernel = kernel or make_kernel()
-            yield pa.record_batch([*batch.columns[:-1], *kernel(batch[working])], names=schema.names)
+            yield pa.record_batch([*batch.columns[:-1], *kernel(batch["source"])], names=schema.names)
 
-    return inputs.mapInArrow(run, schema)
+    return numbered.mapInArrow(run, schema).toDF(*[field.name for field in outputs])

@@ -115,10 +115,9 @@ class MultiIndex:
         About a share `recall` of the true neighbours is found. `score` is the exact distance, and ties go to the
         smaller id. Queries are rows `(vec_id, embedding)` under the same rules as the indexed ones.
         """
-        queries = _one_per_id(_usable(queries), self.dimension)
         partitions = shuffle_partitions(queries.sparkSession)
-        visits = self._visits(queries.repartition(partitions, "id"), self.depth_for(queries, count, recall), shard_rows)
-        visits = stored(visits, "visits")
+        asked = _one_per_id(_usable(queries), self.dimension).repartition(partitions, "id")
+        visits = stored(self._visits(asked, self.depth_for(queries, count, recall), shard_rows), "visits")
         load = Lookup.of(visits.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks")))
         visitors = load.attach_to(visits, ["shard"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
         shards = load.attach_to(self._sharded(shard_rows), ["shard"]).withColumn("block", _below(F.col("blocks")))
@@ -126,8 +125,8 @@ class MultiIndex:
         def rerank(entries: pa.Table, visiting: pa.Table) -> pa.Table:
             if not entries.num_rows or not visiting.num_rows:
                 return _NO_NEIGHBOURS.empty_table()
-            shard, asked = _Entries(entries), zip(np.asarray(visiting["id"]), _matrix(visiting), visiting["cells"])
-            found = [shard.rerank(own, query, count, np.asarray(cells.values)) for own, query, cells in asked]
+            shard, probes = _Entries(entries), zip(np.asarray(visiting["id"]), _matrix(visiting), visiting["cells"])
+            found = [shard.rerank(own, query, count, np.asarray(cells.values)) for own, query, cells in probes]
             return pa.Table.from_batches(found).combine_chunks()
 
         # Explicit, because blocks are light to shuffle and heavy to compute: Spark would merge them into few tasks.
@@ -138,7 +137,7 @@ class MultiIndex:
 
     def depth_for(self, queries: DataFrame, count: int, recall: float) -> int:
         """How many entries a query must rank to reach `recall`, measured against brute force over all entries."""
-        sample = _sample(queries, _CALIBRATION_QUERIES)
+        sample = _sample(_one_per_id(_usable(queries), self.dimension), _CALIBRATION_QUERIES)
         vectors = dict(zip(sample["id"].to_pylist(), _matrix(sample))) if sample.num_rows else {}
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
