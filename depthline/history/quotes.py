@@ -11,7 +11,6 @@ from depthline.functions.clock import HOUR, MINUTE, epoch_second, period_of, to_
 from depthline.functions.prices import midpoint, spread_bps, total_where, uncrossed_midpoint
 from depthline.history.replay import BY_ARRIVAL, BY_SECOND, QUOTE, active_ticks, quotes_at, replayable
 from depthline.operators.ordered import OrderedGroups, last_known, previous
-from depthline.operators.skew import Lookup
 from depthline.session import checkpointed
 from depthline.sources.schemas import TIME
 
@@ -37,9 +36,9 @@ def prices_before(changes: DataFrame) -> DataFrame:
     return second_quotes(changes).select(*MARKET, "second", *prices)
 
 
-def with_prices_before(rows: DataFrame, second: str, prices: Lookup) -> DataFrame:
+def with_prices_before(rows: DataFrame, second: str, prices: DataFrame) -> DataFrame:
     """Give each row the `bid` and `ask` of `prices_before` for the second in its column `second`."""
-    return prices.select(*MARKET, F.col("second").alias(second), "bid", "ask").attach_to(rows, [*MARKET, second])
+    return rows.join(prices.withColumnRenamed("second", second).hint("merge"), [*MARKET, second])
 
 
 def quote_history(changes: DataFrame) -> DataFrame:
@@ -137,7 +136,7 @@ def quotes_at_requests(requests: DataFrame, changes: DataFrame) -> DataFrame:
     columns = ("request_id", "product_id", "requested_at")
     asked = requests.select(*columns, epoch_second("requested_at").alias("tick"))
     quotes = quotes_at(replayable(changes), BY_SECOND, active_ticks(asked, "tick").dropna())
-    answered = Lookup.of(quotes.select(*MARKET, "tick", *QUOTE)).attach_to(asked.distinct(), [*MARKET, "tick"], "left")
+    answered = asked.distinct().join(quotes.select(*MARKET, "tick", *QUOTE).hint("merge"), [*MARKET, "tick"], "left")
     return answered.select(*columns, *_published_quote(), midpoint().alias("nbbo_midpoint"))
 
 

@@ -76,7 +76,7 @@ def shared_minutes(rows: DataFrame, lookback: int = 0) -> DataFrame:
     # Spark would give these few rows to one task, though each is about to become a whole time line.
     markets = first_minutes.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.xxhash64(*MARKET))
     open_ended = markets.withColumns({"clock": F.lit("shared"), "last_period": F.lit(None).cast("long")})
-    ticks = spread_over_periods(open_ended, clock, ["clock"]).where("looks_back")
+    ticks = spread_over_periods(checkpointed(open_ended), clock, ["clock"], MINUTE).where("looks_back")
     return ticks.select(*MARKET, F.col("period").alias("tick"))
 
 
@@ -130,13 +130,14 @@ def _group_for_sweep(
         return events.groupBy(*MARKET)
 
     last_needed = F.least("until", F.lit(sweep.FOR_EVER - lookback)) + (lookback - 1)
-    leaders = _leading_spans(rows.where(hot.condition), order, depth)
-    hot_levels = leaders.withColumn("slice", F.explode(F.sequence(hot.slice_of("since"), hot.slice_of(last_needed))))
-    hot_asks = events.where(hot.condition & F.col("asked")).select(*MARKET, "since", "asked").distinct()
+    leaders = _leading_spans(hot.among(rows), order, depth)
+    reaching = hot.sliced(hot.sliced(leaders, "first_slice", "since"), "last_slice", last_needed)
+    hot_levels = reaching.select(*leaders.columns, F.explode(F.sequence("first_slice", "last_slice")).alias("slice"))
+    hot_asks = hot.sliced(events.where("asked").select(*MARKET, "since", "asked"), "slice", "since").distinct()
     return (
-        events.where(~hot.condition)
+        hot.outside(events)
         .unionByName(hot_levels, allowMissingColumns=True)
-        .unionByName(hot_asks.withColumn("slice", hot.slice_of("since")), allowMissingColumns=True)
+        .unionByName(hot_asks, allowMissingColumns=True)
         .groupBy(*MARKET, "slice")
     )
 
@@ -148,4 +149,5 @@ def _with_finite_ends(spans: DataFrame) -> DataFrame:
 def _leading_spans(rows: DataFrame, order: Sequence[str], depth: int) -> DataFrame:
     spans = rows if order is _AS_SPANS else _with_finite_ends(resting_spans(rows, order))
     compact = spans.select(*_level_columns(), "since", "until")
-    return compact.mapInArrow(lambda batches: sweep.keep_leaders(batches, depth), compact.schema.toNullable())
+    leaders = compact.mapInArrow(lambda batches: sweep.keep_leaders(batches, depth), compact.schema.toNullable())
+    return checkpointed(leaders)

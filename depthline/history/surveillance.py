@@ -48,7 +48,7 @@ def layering_episodes(
     buys, the bid down for one of sells. That leaves out levels that the market traded through. The
     score is the size multiple times the logarithm of the move.
     """
-    prices = Lookup.of(prices_before(changes))
+    prices = checkpointed(prices_before(changes))
     brief = spells(changes).where(F.col("opened_by_update") & (F.col("closed") - F.col("opened") <= max_rest))
     near = with_prices_before(brief, "opened", prices).where(in_symmetric_band(near_bps))
     pulls = checkpointed(_pulls(near, together))

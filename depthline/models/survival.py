@@ -25,7 +25,7 @@ def _bps_behind(for_buy: str, for_sell: str) -> Column:
 
 
 def _samples(changes: DataFrame, horizon: int) -> DataFrame:
-    quoted = with_prices_before(spells(changes).where("opened_by_update"), "opened", Lookup.of(prices_before(changes)))
+    quoted = with_prices_before(spells(changes).where("opened_by_update"), "opened", prices_before(changes))
     return quoted.select(
         F.col("opened_seq").alias("seq"),
         *MARKET,

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depthline.operators.skew import HotGroups, Order
+from depthline.session import checkpointed
 
 _SLICE = "_slice"
 
@@ -112,13 +113,14 @@ def last_known(value: Column) -> Running:
 class OrderedGroups:
     """Rows grouped by non-null `keys` and sorted ascending by `order`, which must not tie.
 
-    Calls of `running` and `where` can be chained; they share one shuffle and one sort.
+    Calls of `running` and `where` can be chained. For the `ordinary` groups they share one shuffle and one
+    sort. The `sliced` rows of hot groups are split off once, and stored before each step that reads them twice.
     """
 
     keys: Sequence[str]
     order: Order
-    frame: DataFrame
-    hot: HotGroups | None
+    ordinary: DataFrame
+    sliced: DataFrame | None
 
     @classmethod
     def of(
@@ -140,42 +142,40 @@ class OrderedGroups:
         hot = HotGroups.find(rows if sized_by is None else sized_by, keys, order)
         if hot is None:
             return cls(keys, order, rows, None)
-        if has_copies:
-            rows = rows.where(~hot.condition).unionByName(rows.where(hot.condition).distinct())
-        return cls(keys, order, rows.withColumn(_SLICE, hot.slice_of(*order)), hot)
+        sliced = hot.sliced(rows, _SLICE, *order)
+        return cls(keys, order, hot.outside(rows), sliced.distinct() if has_copies else sliced)
 
     def running(self, **columns: Running) -> OrderedGroups:
         """Add running columns."""
-        window = self._window()
-        scanned = self.frame.withColumns({name: run.scan(run.value, window) for name, run in columns.items()})
-        return replace(self, frame=self._across_slices(scanned, columns) if self.hot else scanned)
+        sliced = None if self.sliced is None else self._across_slices(checkpointed(self.sliced), columns)
+        return replace(self, ordinary=self._scanned(self.ordinary, self.keys, columns), sliced=sliced)
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later running columns see only those."""
-        return replace(self, frame=self.frame.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def rows(self) -> DataFrame:
-        return self.frame.drop(_SLICE)
+        return self.ordinary if self.sliced is None else self.ordinary.unionByName(self.sliced.drop(_SLICE))
 
-    def _window(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([_SLICE] if self.hot else [])).orderBy(*self.order)
+    def _scanned(self, rows: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+        window = Window.partitionBy(*keys).orderBy(*self.order)
+        return rows.withColumns({name: run.scan(run.value, window) for name, run in columns.items()})
 
-    def _across_slices(self, scanned: DataFrame, columns: dict[str, Running]) -> DataFrame:
+    def _across_slices(self, sliced: DataFrame, columns: dict[str, Running]) -> DataFrame:
         slice_keys = [*self.keys, _SLICE]
+        scanned = self._scanned(sliced, slice_keys, columns)
         carried = {name: f"_inherited_{name}" for name in columns}
         place = F.struct(*self.order)
-        summaries = (
-            self.frame.where(self.hot.condition)
-            .groupBy(*slice_keys)
-            .agg(*[run.summarize(run.value, place).alias(name) for name, run in columns.items()])
+        summaries = sliced.groupBy(*slice_keys).agg(
+            *[run.summarize(run.value, place).alias(name) for name, run in columns.items()]
         )
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         inherited = summaries.select(
             *slice_keys, *[run.inherit(name, across).alias(carried[name]) for name, run in columns.items()]
         )
-        # There is one summary per cut and per hot group: a few for each shuffle partition, whatever the data's size.
         return (
-            scanned.join(F.broadcast(inherited), slice_keys, "left")
+            scanned.join(inherited, slice_keys, "left")
             .withColumns({name: run.combine(F.col(name), F.col(carried[name])) for name, run in columns.items()})
             .select(*scanned.columns)
         )

@@ -1,4 +1,4 @@
-"""Finding hot groups, cutting them into slices, and joins that are not held up by them."""
+"""Joins that are not held up by hot keys, and cutting hot groups into slices."""
 
 from __future__ import annotations
 
@@ -6,9 +6,9 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, DoubleType, StringType, StructField, StructType
 
 from depthline.session import (
     BROADCAST_BYTES,
@@ -23,85 +23,50 @@ from depthline.session import (
 Order = Sequence[Column | str]
 
 _SAMPLES_PER_HOT_GROUP = 200
-_SAMPLES_PER_SLICE = 12
-_SLICES_PER_SHARE = 8
-_MOST_EXTRA_SHARES = 10_000
+_SLICES_PER_SHARE = 16
+_CUTS_PER_NODE = 1024
+_WORD_BYTES = 8
+_SALT = "_lookup_salt"
 
 
-def _place(keys: Sequence[str], order: Order) -> Column:
-    columns = [F.col(column) if isinstance(column, str) else column for column in order]
-    return F.struct(F.xxhash64(*keys).alias("group"), *[column.alias(f"_{n}") for n, column in enumerate(columns)])
+def _sample_fraction(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLES_PER_HOT_GROUP / setting(rows.sparkSession, HOT_GROUP_ROWS))
 
 
-@dataclass(frozen=True)
-class HotGroups:
-    """The groups by `keys` that are too large for one task, and the places at which to cut them.
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        content = sum(_bytes_of(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, ArrayType):
+        content = F.aggregate(value, F.lit(0).cast("long"), lambda size, one: size + _bytes_of(one, kind.elementType))
+    else:
+        content = F.octet_length(value) if isinstance(kind, StringType | BinaryType) else F.lit(0)
+    return F.zeroifnull(content) + _WORD_BYTES
 
-    Both are judged from a sample. That is safe because they decide only how work is spread, never what
-    is computed, and they become constants of the plan, so a task that is run again does the same.
-    """
 
-    keys: Sequence[str]
-    condition: Column
-    cuts: Column
-    cut_count: int
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that would overfill a shuffle partition; there are fewer of them than partitions."""
+    fraction, partitions = _sample_fraction(rows), shuffle_partitions(rows.sparkSession)
+    sizes = rows.sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key")).rollup("key").count()
+    large = sizes.where(F.col("count") > fraction * setting(rows.sparkSession, HOT_GROUP_ROWS))
+    largest = dict(large.orderBy(F.desc("count")).take(partitions + 1))
+    total = largest.pop(None, 0)
+    return [key for key, sampled in largest.items() if sampled > total / partitions]
 
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], order: Order = ()) -> HotGroups | None:
-        """The hot groups of `rows`, with cuts along `order`; None if no group is hot.
-
-        A group is hot if it has more than `spark.depthline.hotGroupRows` rows and more than one of the
-        `_shares` of all rows. So what is collected here follows the number of shares, not the size of the data.
-        """
-        spark = rows.sparkSession
-        smallest = setting(spark, HOT_GROUP_ROWS)
-        fraction = min(1.0, _SAMPLES_PER_HOT_GROUP / smallest)
-        with cached(rows.sample(fraction, seed=0).select(_place(keys, order).alias("place"))) as sample:
-            sizes = sample.select("place.group").rollup("group").agg(F.count("*").alias("sampled"))
-            large = sizes.where(F.col("sampled") > smallest * fraction)
-            largest = dict(large.orderBy(F.desc("sampled")).take(_shares(spark, math.inf) + 1))
-            total = largest.pop(None, 0)
-            shares = _shares(spark, total / fraction)
-            per_share = max(smallest * fraction, total / shares)
-            hot = [group for group, sampled in largest.items() if sampled > per_share]
-            if not hot:
-                return None
-            cuts = _evenly_spaced(sample.where(F.col("place.group").isin(hot)), per_share, shares) if order else []
-        as_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(sample.schema["place"].dataType))
-        return cls(keys, F.xxhash64(*keys).isin(hot), as_array, len(cuts))
 
-    def slice_of(self, *order: Column | str) -> Column:
-        """The number of cuts up to a row's place, by binary search; 0 throughout a group that is not hot."""
-        halvings = F.lit([2**power for power in reversed(range(max(1, self.cut_count).bit_length()))])
+def _row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's values that a task gives again when it is rerun, even if its sums then round differently."""
 
-        def cuts_passed(place: Column) -> Column:
-            def advance(passed: Column, step: Column) -> Column:
-                return F.when(F.get(self.cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+    def steady(field: StructField) -> Column:
+        value = F.col("`" + field.name.replace("`", "``") + "`")
+        return value.cast("float") if isinstance(field.dataType, DoubleType) else value
 
-            return F.aggregate(halvings, F.lit(0), advance)
-
-        return F.when(self.condition, F.transform(F.array(_place(self.keys, order)), cuts_passed)[0]).otherwise(0)
-
-
-def _shares(spark: SparkSession, rows: float) -> int:
-    """One share per shuffle partition, or more if a share would then exceed `spark.depthline.largestGroupRows`."""
-    needed = min(rows / setting(spark, LARGEST_GROUP_ROWS), _MOST_EXTRA_SHARES)
-    return max(shuffle_partitions(spark), math.ceil(needed))
-
-
-def _evenly_spaced(places: DataFrame, per_share: float, shares: int) -> list[str]:
-    """Ascending places, as JSON, that cut every `per_share` of the `places` into a few slices."""
-    per_slice = per_share / _SLICES_PER_SHARE
-    fraction = min(1.0, _SAMPLES_PER_SLICE / per_slice)
-    twice_expected = 2 * _SAMPLES_PER_SLICE * _SLICES_PER_SHARE * shares
-    drawn = places.sample(fraction, seed=1).orderBy("place").select(F.to_json("place")).take(twice_expected)
-    step = max(1, round(per_slice * fraction))
-    return list(dict.fromkeys(text for (text,) in drawn[step::step]))
+    return F.hash(*[steady(field) for field in rows.schema if "map<" not in field.dataType.simpleString()])
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, measured once so that joins to it can be planned safely.
+    """A table with one or a few rows per key, measured once so that joins to it can be planned safely.
 
     It is broadcast if it is within `spark.depthline.broadcastBytes`. A larger one is joined by
     shuffle, with the other side's hot keys salted over all partitions.
@@ -114,8 +79,7 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
         stored = checkpointed(rows)
-        as_text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-        size = stored.agg(F.sum(F.octet_length(as_text))).first()[0] or 0
+        size = stored.agg(F.sum(_bytes_of(F.struct("*"), stored.schema))).first()[0] or 0
         return cls(stored, size <= setting(rows.sparkSession, BROADCAST_BYTES), size == 0)
 
     def select(self, *columns: Column | str) -> Lookup:
@@ -123,16 +87,107 @@ class Lookup:
         return Lookup(self.rows.select(*columns), self.fits_broadcast, self.is_empty)
 
     def attach_to(self, facts: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Give each row of `facts` the columns of its key's row; `how` is `inner` or `left`."""
+        """Give each row of `facts` the columns of its key's rows; `how` is `inner` or `left`."""
         keys = list(keys)
         if self.fits_broadcast:
             return facts.join(F.broadcast(self.rows), keys, how)
-        facts = checkpointed(facts)
-        hot = HotGroups.find(facts, keys)
-        if hot is None:
+        hot = _hot_keys(facts, keys)
+        if not hot:
             return facts.join(self.rows.hint("merge"), keys, how)
-        salts = F.when(hot.condition, shuffle_partitions(facts.sparkSession)).otherwise(1)
-        # The salt follows from the stored row, so a task that is run again sends it the same way.
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+        salts = F.when(F.xxhash64(*keys).isin(hot), shuffle_partitions(facts.sparkSession)).otherwise(1)
+        salted = facts.withColumn(_SALT, F.pmod(_row_hash(facts), salts))
+        copies = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("merge"), [*keys, _SALT], how).drop(_SALT)
+
+
+def _place(order: Order) -> Column:
+    columns = [F.col(column) if isinstance(column, str) else column for column in order]
+    return F.struct(*[column.alias(f"_{n}") for n, column in enumerate(columns)])
+
+
+@dataclass(frozen=True)
+class _Tier:
+    """The `_cuts` of each `_group`, or below the top of each of its `_node`s; none has more than `widest`."""
+
+    nodes: Lookup
+    widest: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Tier:
+        nodes = Lookup.of(rows)
+        return cls(nodes, nodes.rows.agg(F.max(F.size("_cuts"))).first()[0] or 0)
+
+    def descend(self, rows: DataFrame) -> DataFrame:
+        """Move the `_node` of each row, which has that node's `_cuts`, to the child that holds its `_place`."""
+        rows, passed = rows.withColumn("_passed", F.lit(0)), F.col("_passed")
+        # A binary search in plain steps stays in generated code, where the cuts are not copied for every row.
+        for step in (2**power for power in reversed(range(self.widest.bit_length()))):
+            is_behind = F.get("_cuts", passed + step - 1) <= F.col("_place")
+            rows = rows.withColumn("_passed", F.when(is_behind, passed + step).otherwise(passed))
+        return rows.withColumn("_node", F.col("_node") * (self.widest + 1) + passed).drop("_cuts", "_passed")
+
+
+@dataclass(frozen=True)
+class HotGroups:
+    """The groups by `keys` that are too large for one task, and the places at which to cut them.
+
+    Both are judged from a sample. That is safe because they decide only how work is spread, never what is
+    computed, and they are stored, so a task that is run again does the same. They are never collected. A group
+    that needs more than about a thousand cuts gets them in several tiers, each cutting the slices of the one above.
+    """
+
+    keys: Sequence[str]
+    tiers: Sequence[_Tier]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str], order: Order) -> HotGroups | None:
+        """The hot groups of `rows`, with cuts along `order`; None if no group is hot.
+
+        A group is hot if it has more than `spark.depthline.hotGroupRows` rows, and either more than a shuffle
+        partition's even share or more than `spark.depthline.largestGroupRows`. Slices average a 16th of that.
+        """
+        spark, fraction = rows.sparkSession, _sample_fraction(rows)
+        places = F.xxhash64(*keys).alias("_group"), _place(order).alias("_place")
+        with cached(rows.sample(fraction, seed=0).select(*places)) as sample:
+            sizes = sample.groupBy("_group").agg((F.count("*") / fraction).alias("rows"))
+            total, largest = (size or 0 for size in sizes.agg(F.sum("rows"), F.max("rows")).first())
+            even = min(total / shuffle_partitions(spark), setting(spark, LARGEST_GROUP_ROWS))
+            share = max(even, setting(spark, HOT_GROUP_ROWS))
+            if largest <= share:
+                return None
+            slice_rows, found = share / _SLICES_PER_SHARE, cls(keys, [])
+            cuts = F.sort_array(F.collect_set("_place")).alias("_cuts")
+            for height in reversed(range(math.ceil(math.log(largest / slice_rows, _CUTS_PER_NODE)))):
+                chance = min(1.0, 1 / (fraction * slice_rows * _CUTS_PER_NODE**height))
+                # Partition n draws with the seed plus n, so the seeds of two samples must lie far apart.
+                drawn = sample.sample(chance, seed=(height + 1) << 32)
+                if found.tiers:
+                    nodes = found._descend(drawn).dropna(subset="_node").groupBy("_group", "_node").agg(cuts)
+                else:
+                    roots = sizes.where(F.col("rows") > share).join(drawn.groupBy("_group").agg(cuts), "_group", "left")
+                    nodes = roots.select("_group", F.coalesce("_cuts", F.array()).alias("_cuts"))
+                found = cls(keys, [*found.tiers, _Tier.of(nodes)])
+        return found
+
+    def sliced(self, rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+        """The `rows` of hot groups with the column `name`: a number that grows along `order` from slice to slice."""
+        placed = rows.withColumns({"_group": F.xxhash64(*self.keys), "_place": _place(order)})
+        return self._descend(placed).select(*rows.columns, F.col("_node").alias(name))
+
+    def among(self, rows: DataFrame) -> DataFrame:
+        """The `rows` of hot groups."""
+        grouped = rows.withColumn("_group", F.xxhash64(*self.keys))
+        return self.tiers[0].nodes.select("_group").attach_to(grouped, ["_group"]).drop("_group")
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The `rows` of all other groups."""
+        roots = self.tiers[0].nodes.select("_group", F.lit(True).alias("_is_hot"))
+        marked = roots.attach_to(rows.withColumn("_group", F.xxhash64(*self.keys)), ["_group"], "left")
+        return marked.where(F.col("_is_hot").isNull()).drop("_group", "_is_hot")
+
+    def _descend(self, placed: DataFrame) -> DataFrame:
+        root, *lower = self.tiers
+        placed = root.descend(root.nodes.attach_to(placed, ["_group"]).withColumn("_node", F.lit(0).cast("long")))
+        for tier in lower:
+            placed = tier.descend(tier.nodes.attach_to(placed, ["_group", "_node"], "left"))
+        return placed

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -18,6 +20,8 @@ from depthline.sources.tables import table_path
 
 MIDNIGHT = datetime(2024, 3, 5)
 
+_MEASURES = ("inputRecords", "outputRecords", "shuffleWriteBytes")
+
 
 def at(seconds: float) -> datetime:
     """The time so many seconds after the midnight around which all test data lies."""
@@ -32,6 +36,19 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
     return session
 
 
+@contextmanager
+def work_of(spark: SparkSession) -> Iterator[Counter]:
+    """The rows read and written and the bytes shuffled by the stages that run in a block, known once it has ended."""
+    context, tracker, work = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = filter(None, map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs())))
+    for stage_id in filter(tracker.getStageInfo, {stage_id for job in jobs for stage_id in job.stageIds}):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work.update({name: getattr(stage, name)() for name in _MEASURES})
+
+
 def arrow_table(table: str, rows: Iterable[Sequence[object]]) -> pa.Table:
     schema = to_arrow_schema(TABLES[table])
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
@@ -61,9 +78,9 @@ def numbered(levels: Iterable[tuple]) -> list[tuple]:
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            if Path(path := table_path(data_dir, table)).exists():
-                database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{path}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
+                database.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{path}')")
         return database.sql(sql).to_arrow_table()
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from depthline.operators import ordered, ranking
+from depthline.operators import ordered, ranking, skew
 from depthline.operators.intervals import spread_over_periods
 from depthline.operators.ordered import OrderedGroups
 from depthline.operators.skew import HotGroups, Lookup
@@ -42,13 +42,13 @@ def known(rows):
 
 
 def test_small_tables_have_no_hot_group(spark):
-    assert HotGroups.find(as_frame(spark), ["key"]) is None
+    assert HotGroups.find(as_frame(spark), ["key"], ["n"]) is None
 
 
 def test_a_very_large_group_is_hot_however_few_the_partitions(spark):
     session = with_settings(spark, {"spark.sql.shuffle.partitions": 1, HOT_GROUP_ROWS: 16, LARGEST_GROUP_ROWS: 500})
     rows = as_frame(session)
-    assert rows_of(rows.where(HotGroups.find(rows, ["key"]).condition).select("key").distinct()) == [("hot",)]
+    assert rows_of(HotGroups.find(rows, ["key"], ["n"]).among(rows).select("key").distinct()) == [("hot",)]
 
 
 @pytest.mark.parametrize("ties_first", [False, True])
@@ -56,12 +56,30 @@ def test_hot_groups_are_cut_into_small_consecutive_slices(crowded, ties_first):
     rows = as_frame(crowded)
     order = [F.lit(1.5), F.lpad("n", 4, "0").cast("binary")] if ties_first else ["n"]
     hot = HotGroups.find(rows, ["key"], order)
-    sliced = rows_of(rows.where(hot.condition).select("key", "n", hot.slice_of(*order).alias("slice")))
+    sliced = rows_of(hot.sliced(rows, "slice", *order), "key", "n", "slice")
     assert {key for key, *_ in sliced} == {"hot", "warm"}
     assert max(Counter((key, number) for key, _, number in sliced).values()) < len(ROWS) / 16
     assert all(known(group) == sorted(known(group)) for group in groups(sliced))
 
 
+def test_slices_stay_small_however_many_the_input_needs(spark):
+    session = with_settings(spark, {HOT_GROUP_ROWS: 8, LARGEST_GROUP_ROWS: 8})
+    rows = session.range(150_000).selectExpr("if(id < 30000, -1, id div 10) AS key", "id AS n")
+    hot = HotGroups.find(rows, ["key"], ["n"])
+    assert len(hot.tiers) == 2
+    assert hot.outside(rows).isEmpty()
+    sizes = hot.sliced(rows, "slice", "n").groupBy("key", "slice").count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    assert largest <= 8 and total == 150_000
+
+
+def test_running_columns_reach_across_tiers_of_cuts(spark, monkeypatch):
+    monkeypatch.setattr(skew, "_CUTS_PER_NODE", 5)
+    rows = as_frame(with_settings(spark, {HOT_GROUP_ROWS: 16}))
+    numbered = OrderedGroups.of(rows, ["key"], ["n"]).running(position=ordered.position()).rows()
+    assert rows_of(numbered) == [(*row, row[1] + 1) for row in ROWS]
+
+
 def test_running_columns(session):
     found = OrderedGroups.of(as_frame(session), ["key"], ["n"]).running(
         position=ordered.position(),
