@@ -1,14 +1,17 @@
 """Exact correlation search among series with gaps, given as rows `(series, step, value)`.
 
 Every pair is correlated over its own common steps, so no index can rule a pair out. Pairs are
-nevertheless never rows: series are hashed into blocks, a task multiplies two blocks as matrices, and
-only a few rows per series leave it.
+nevertheless never rows: series are hashed into blocks and time is cut into stretches, a task multiplies
+two blocks' stretches as matrices, and the moments of all stretches are merged. The number of blocks does
+not depend on the length of the history, so what is shuffled grows in proportion to it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -16,17 +19,20 @@ from depthline.operators import tiles
 from depthline.operators.graph import connected_components
 from depthline.operators.ranking import top_rows
 from depthline.operators.skew import Lookup
-from depthline.session import checkpointed
+from depthline.session import checkpointed, shuffle_partitions
 
-_BLOCK_SERIES = 512
-_BLOCK_CELLS = 8_000_000
-_CHUNK_STEPS = 2048
+_BLOCK_SERIES = 256
+_FEWEST_BLOCKS = 4
+_CHUNK_STEPS = 8192
 
 
-def _block_pairs(points: DataFrame, block_series: int) -> GroupedData:
-    """Group the series by pair of blocks, with blocks small enough to be held as dense matrices."""
-    series, steps = points.agg(F.approx_count_distinct("series"), F.approx_count_distinct("step")).first()
-    blocks = max(1, math.ceil(series / block_series), min(series, math.ceil(series * steps / _BLOCK_CELLS)))
+def _over_block_pairs(
+    points: DataFrame, block_series: int, report: Callable[[tiles.Tile], pa.Table], schema: str
+) -> DataFrame:
+    """What `report` makes of every pair of blocks, each measured stretch by stretch and then merged over all time."""
+    spark = points.sparkSession
+    (series,) = points.agg(F.approx_count_distinct("series")).first()
+    blocks = max(math.ceil(series / block_series), _FEWEST_BLOCKS)
     chunks = (
         points.groupBy("series", F.floor(F.col("step") / _CHUNK_STEPS).alias("chunk"))
         .agg(F.collect_list(F.struct("step", "value")).alias("points"))
@@ -34,16 +40,31 @@ def _block_pairs(points: DataFrame, block_series: int) -> GroupedData:
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
     )
+
+    def measure(rows: pa.Table) -> pa.Table:
+        return pa.table({"low": rows["low"][:1], "high": rows["high"][:1]} | tiles.Tile.of_points(rows).to_columns())
+
+    def finish(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from report(tiles.Tile.of_parts(parts)).to_batches()
+
     # Explicit, because tiles are light to shuffle and heavy to compute: Spark would merge them into few tasks.
-    return chunks.repartition(blocks * (blocks + 1) // 2, "low", "high").groupBy("low", "high")
+    def grouped(rows: DataFrame, *keys: str) -> GroupedData:
+        return rows.repartition(shuffle_partitions(spark), *keys).groupBy(*keys)
+
+    parts = grouped(chunks, "low", "high", "chunk").applyInArrow(
+        measure, "low int, high int, left array<string>, right array<string>, moments binary"
+    )
+    return grouped(parts, "low", "high").applyInArrow(finish, schema)
 
 
 def most_correlated(
     points: DataFrame, count: int, min_common: int, decimals: int = 6, block_series: int = _BLOCK_SERIES
 ) -> DataFrame:
     """Each series' `count` most correlated peers. Correlations equal to `decimals` places go by the peer's name."""
-    candidates = _block_pairs(checkpointed(points), block_series).applyInArrow(
-        lambda chunks: tiles.best_peers(chunks, count, min_common, decimals),
+    candidates = _over_block_pairs(
+        checkpointed(points),
+        block_series,
+        lambda tile: tiles.best_peers(tile, count, min_common, decimals),
         "series string, peer string, correlation double, score double, common long",
     )
     return top_rows(candidates, ["series"], [-F.col("score"), "peer"], count, "rank").drop("score")
@@ -54,8 +75,8 @@ def correlated_groups(
 ) -> DataFrame:
     """Each series' `group` and its `members`, where a correlation from `threshold` up joins two groups."""
     points = checkpointed(points)
-    links = _block_pairs(points, block_series).applyInArrow(
-        lambda chunks: tiles.spanning_links(chunks, threshold, min_common), "a string, b string"
+    links = _over_block_pairs(
+        points, block_series, lambda tile: tiles.spanning_links(tile, threshold, min_common), "a string, b string"
     )
     grouped = (
         points.select("series")

@@ -1,8 +1,15 @@
-"""Array steps that run inside tasks: Pearson correlations between two blocks of series."""
+"""Array steps that run inside tasks: Pearson correlations between two blocks of series.
+
+A tile is two blocks during one stretch of time. Its moments are, for every pair and over the pair's common steps,
+the count, the two means, and the sums of the squares and products of deviations. Those of any stretches merge.
+"""
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterable
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,66 +20,110 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ILL_CONDITIONED = 1e-6
+_CELLS_AT_ONCE = 1_000_000
+_MOMENTS = 6
+
 
+def _pointwise_moments(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The moments of each row of `x` with the same row of `y`. A constant row gets its exact value and no spread."""
+    is_common = ~np.isnan(x + y)
+    count, first = is_common.sum(axis=1), (np.arange(len(x)), is_common.argmax(axis=1))
+    means = [row[first] + np.where(is_common, row - row[first][:, None], 0).sum(axis=1) / count for row in (x, y)]
+    dx, dy = (np.where(is_common, row - mean[:, None], 0) for row, mean in zip((x, y), means))
+    return np.stack([count, *means, (dx * dx).sum(axis=1), (dy * dy).sum(axis=1), (dx * dy).sum(axis=1)])
 
-def correlate(left: np.ndarray, right: np.ndarray, min_common: int) -> tuple[np.ndarray, np.ndarray]:
-    """Correlation and number of common points for each row of `left` with each row of `right`.
 
-    NaN marks a missing point. A pair's correlation is NaN if it has fewer than `min_common` points in
-    common or either series is constant on them.
-    """
+def pair_moments(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The moments of each row of `left` with each row of `right`. NaN marks a missing point."""
     in_left, in_right = (~np.isnan(left)).astype(float), (~np.isnan(right)).astype(float)
     x, y = np.nan_to_num(left), np.nan_to_num(right)
-    common = in_left @ in_right.T
-    sum_x, sum_y = x @ in_right.T, in_left @ y.T
+    count = in_left @ in_right.T
+    mean_x, mean_y = x @ in_right.T / count.clip(1), in_left @ y.T / count.clip(1)
     squares_x, squares_y = (x * x) @ in_right.T, in_left @ (y * y).T
-    with np.errstate(divide="ignore", invalid="ignore"):
-        spread_x, spread_y = squares_x - sum_x**2 / common, squares_y - sum_y**2 / common
-        correlation = (x @ y.T - sum_x * sum_y / common) / np.sqrt(spread_x * spread_y)
-    eligible = (common >= min_common) & (squares_x > 0) & (squares_y > 0)
-    correlation[~eligible] = np.nan
+    spread_x, spread_y = squares_x - count * mean_x**2, squares_y - count * mean_y**2
+    moments = np.stack([count, mean_x, mean_y, spread_x, spread_y, x @ y.T - count * mean_x * mean_y])
     # Sums cannot tell a constant series from one that barely varies, so such pairs are done point by point.
-    doubtful = (spread_x <= _ILL_CONDITIONED * squares_x) | (spread_y <= _ILL_CONDITIONED * squares_y)
-    for row, column in np.argwhere(eligible & doubtful):
-        pair = np.stack([left[row], right[column]])
-        pair = pair[:, ~np.isnan(pair).any(axis=0)]
-        correlation[row, column] = np.corrcoef(pair)[0, 1] if np.ptp(pair, axis=1).all() else np.nan
-    return np.clip(correlation, -1.0, 1.0), common.astype(np.int64)
+    rows, columns = np.nonzero((spread_x < _ILL_CONDITIONED * squares_x) | (spread_y < _ILL_CONDITIONED * squares_y))
+    for some in np.array_split(np.arange(len(rows)), len(rows) * left.shape[1] // _CELLS_AT_ONCE + 1):
+        moments[:, rows[some], columns[some]] = _pointwise_moments(left[rows[some]], right[columns[some]])
+    return moments
+
 
+@dataclass(frozen=True)
+class Tile:
+    """The `moments` between the series named `left` and those named `right`, each in byte order."""
 
-class _Tile:
-    """The series of one or two blocks, in byte order of their names, and the correlations between the blocks."""
+    left: pa.Array
+    right: pa.Array
+    moments: np.ndarray
 
-    def __init__(self, chunks: pa.Table, min_common: int):
-        self.names = chunks["series"].unique().sort()
-        series_no = pc.index_in(chunks["series"], self.names).to_numpy()
+    @classmethod
+    def of_points(cls, chunks: pa.Table) -> Tile:
+        """The tile of rows `(series, block, points)` that share `low`, `high` and a stretch of time."""
+        chunks = chunks.sort_by("series")
         lists = chunks["points"].combine_chunks()
         points = lists.flatten()
         steps, step_no = np.unique(points.field("step").to_numpy(), return_inverse=True)
-        values = np.full((len(self.names), len(steps)), np.nan)
-        values[series_no[pc.list_parent_indices(lists).to_numpy()], step_no] = points.field("value").to_numpy()
-
-        block = chunks["block"].to_numpy()
-        self.is_diagonal = block.min() == block.max()
-        self.left, self.right = np.unique(series_no[block == block.min()]), np.unique(series_no[block == block.max()])
-        self.correlation, self.common = correlate(values[self.left], values[self.right], min_common)
-        if self.is_diagonal:
-            np.fill_diagonal(self.correlation, np.nan)
-
-
-def best_peers(chunks: pa.Table, count: int, min_common: int, decimals: int) -> pa.Table:
+        values = np.full((len(lists), len(steps)), np.nan)
+        values[pc.list_parent_indices(lists).to_numpy(), step_no] = points.field("value").to_numpy()
+        left, right = (chunks["block"].to_numpy() == chunks[side].to_numpy() for side in ("low", "high"))
+        names = chunks["series"].combine_chunks()
+        return cls(names.filter(left), names.filter(right), pair_moments(values[left], values[right]))
+
+    @classmethod
+    def of_parts(cls, batches: Iterable[pa.RecordBatch]) -> Tile:
+        """The tiles that `to_columns` wrote for two blocks, merged one at a time."""
+
+        def read(row: dict) -> Tile:
+            moments = np.frombuffer(row["moments"]).reshape(_MOMENTS, len(row["left"]), len(row["right"]))
+            return cls(pa.array(row["left"], pa.string()), pa.array(row["right"], pa.string()), moments)
+
+        return reduce(cls.merged, (read(row) for batch in batches for row in batch.to_pylist()))
+
+    def to_columns(self) -> dict[str, pa.Array]:
+        left, right = (pa.array([names.to_pylist()], pa.list_(pa.string())) for names in (self.left, self.right))
+        return {"left": left, "right": right, "moments": pa.array([self.moments.tobytes()])}
+
+    def merged(self, other: Tile) -> Tile:
+        """The tile of both stretches of time, by the update of Chan, Golub and LeVeque (1979)."""
+        left, right = _all_names(self.left, other.left), _all_names(self.right, other.right)
+        a, b = self._laid_out(left, right), other._laid_out(left, right)
+        weight, (dx, dy) = b[0] / (a[0] + b[0]).clip(1), b[1:3] - a[1:3]
+        spreads = a[3:] + b[3:] + np.stack([dx * dx, dy * dy, dx * dy]) * a[0] * weight
+        return Tile(left, right, np.stack([a[0] + b[0], a[1] + dx * weight, a[2] + dy * weight, *spreads]))
+
+    def correlation(self, min_common: int) -> np.ndarray:
+        """NaN for a series with itself, for fewer than `min_common` common points, or if either is constant on them."""
+        count, _, _, spread_x, spread_y, product = self.moments
+        twin = pc.index_in(self.left, self.right).fill_null(-1).to_numpy()
+        is_defined = (count >= min_common) & (spread_x > 0) & (spread_y > 0) & (twin[:, None] != range(len(self.right)))
+        scale = np.sqrt(spread_x) * np.sqrt(spread_y)
+        return np.divide(product, scale, out=np.full(count.shape, np.nan), where=is_defined).clip(-1.0, 1.0)
+
+    def _laid_out(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        rows, columns = pc.index_in(self.left, left).to_numpy(), pc.index_in(self.right, right).to_numpy()
+        moments = np.zeros((_MOMENTS, len(left), len(right)))
+        moments[:, rows[:, None], columns] = self.moments
+        return moments
+
+
+def _all_names(some: pa.Array, others: pa.Array) -> pa.Array:
+    return pa.concat_arrays([some, others]).unique().sort()
+
+
+def best_peers(tile: Tile, count: int, min_common: int, decimals: int) -> pa.Table:
     """Each series' `count` best peers within a tile, by `score`: the correlation to `decimals` places."""
-    tile = _Tile(chunks, min_common)
-    views = [(tile.left, tile.right, tile.correlation, tile.common)]
-    if not tile.is_diagonal:
-        views.append((tile.right, tile.left, tile.correlation.T, tile.common.T))
+    correlation, common = tile.correlation(min_common), tile.moments[0].astype(np.int64)
+    views = [(tile.left, tile.right, correlation, common)]
+    if tile.left != tile.right:
+        views.append((tile.right, tile.left, correlation.T, common.T))
     found = []
     for own, peers, correlation, common in views:
         score = np.round(correlation, decimals)
         best = np.argsort(-score, axis=1, kind="stable")[:, :count]
         rows, places = np.nonzero(~np.isnan(np.take_along_axis(score, best, axis=1)))
         pairs = rows, best[rows, places]
-        names = {"series": tile.names.take(own[rows]), "peer": tile.names.take(peers[pairs[1]])}
+        names = {"series": own.take(rows), "peer": peers.take(pairs[1])}
         measures = {"correlation": correlation[pairs], "score": score[pairs], "common": common[pairs]}
         found.append(pa.table(names | measures))
     return pa.concat_tables(found)
@@ -88,10 +139,10 @@ def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
     return root
 
 
-def spanning_links(chunks: pa.Table, threshold: float, min_common: int) -> pa.Table:
+def spanning_links(tile: Tile, threshold: float, min_common: int) -> pa.Table:
     """At most one link per series, which together connect what the tile's correlations from `threshold` up connect."""
-    tile = _Tile(chunks, min_common)
-    rows, columns = np.nonzero(tile.correlation >= threshold)
-    root = least_connected(np.stack([tile.left[rows], tile.right[columns]]), len(tile.names))
+    names = _all_names(tile.left, tile.right)
+    sides = zip((tile.left, tile.right), np.nonzero(tile.correlation(min_common) >= threshold))
+    root = least_connected(np.stack([pc.index_in(side, names).to_numpy()[ends] for side, ends in sides]), len(names))
     linked = np.flatnonzero(root != np.arange(len(root)))
-    return pa.table({"a": tile.names.take(linked), "b": tile.names.take(root[linked])})
+    return pa.table({"a": names.take(linked), "b": names.take(root[linked])})

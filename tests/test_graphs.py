@@ -8,7 +8,7 @@ import pytest
 
 from depthline.operators.correlation import correlated_groups, most_correlated
 from depthline.operators.graph import connected_components, triangles
-from tests.support import rows_of
+from tests.support import rows_of, work_of
 
 MIN_COMMON = 12
 
@@ -79,3 +79,13 @@ def test_groups_reach_across_blocks(series, points, correlations):
     expected = [(name, group, list(least.values()).count(group)) for name, group in least.items()]
     assert 1 < len(set(least.values())) < len(series)
     assert rows_of(correlated_groups(points, 0.65, MIN_COMMON, block_series=5)) == expected
+
+
+def test_a_longer_history_shuffles_proportionally_more(spark):
+    def shuffled_bytes(steps):
+        rows = spark.range(24 * steps).selectExpr("string(id % 24) AS series", "id div 24 AS step", "rand(0) AS value")
+        with work_of(spark) as work:
+            most_correlated(rows, 3, MIN_COMMON).collect()
+        return work["shuffleWriteBytes"]
+
+    assert shuffled_bytes(4 * 8192) < 4.4 * shuffled_bytes(8192)
