@@ -96,6 +96,7 @@ def test_every_active_minute_gets_one_regime_that_deserves_its_name(spark, data_
 
     means = labelled.to_pandas().groupby("regime", dropna=False).mean(numeric_only=True)
     assert set(means.index) == {"calm", "thin", "stressed"}
+    assert set(labelled.to_pandas().query("spread_bps <= 0").regime) == {"stressed"}
     assert means.spread_score.idxmin() == "calm"
     assert means.depth_score.idxmin() == "thin"
     assert means.rate_score.idxmax() == "stressed"
