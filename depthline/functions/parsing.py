@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # Spark's casts accept more than the feed allows ("1d", "0x1p3", a date without a time), so the
 # shape of a text is matched before it is cast.
@@ -12,7 +14,9 @@ _NUMBER = r"\A\s*[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
 _MESSAGE_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\.\d{1,6}Z\z"
 _RECORD_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
-_ITEMS, _END_MARK, _DAMAGED = "_text_and_mark", "_end_of_text", "_damaged_text"
+# No input can know this value, so none can pose as the end of the list that it is wrapped in, or open it anew.
+_SECRET = secrets.token_hex(8)
+_ITEMS, _END_MARK, _DAMAGED = f"_{_SECRET}", "_end_of_text", "_damaged_text"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGED}
 
 
@@ -53,14 +57,14 @@ def with_json_object(rows: DataFrame, name: str, text: Column, schema: StructTyp
     On its own `from_json` is lenient in two ways. It stops after the first value and so accepts
     trailing rubbish: the text is therefore made the first element of a list that must close with a
     mark. And it skips over damage inside a field, which only its corrupt-record column reveals.
-    The mark's field stays in the result, always null, because dropping it makes later steps much slower.
+    The mark's field stays in the result, without meaning, because dropping it makes later steps much slower.
     """
-    element = StructType([*schema.fields, StructField(_END_MARK, BooleanType())])
+    element = StructType([*schema.fields, StructField(_END_MARK, StringType())])
     envelope = StructType().add(_ITEMS, ArrayType(element)).add(_DAMAGED, StringType())
-    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END_MARK}":true}}]}}'))
+    wrapped = F.concat(F.lit(f'{{"{_ITEMS}":['), text, F.lit(f',{{"{_END_MARK}":"{_SECRET}"}}]}}'))
     parsed = with_parsed(rows, **{name: F.from_json(wrapped, envelope, _STRICT_JSON)})
     items = F.col(name)[_ITEMS]
-    is_sole_object = F.col(name)[_DAMAGED].isNull() & (F.size(items) == 2) & F.get(items, 1)[_END_MARK]
+    is_sole_object = F.col(name)[_DAMAGED].isNull() & (F.size(items) == 2) & (F.get(items, 1)[_END_MARK] == _SECRET)
     return parsed.withColumn(name, F.when(is_sole_object, F.get(items, 0)))
 
 

@@ -65,6 +65,8 @@ def test_json_objects_are_told_from_damaged_texts_as_a_strict_parser_would(spark
     whole = '{"type": "l2update", "more": {"n": [1.5, true]}, "changes": [["buy", "1", "2"], null], "time": null}'
     random = Random(0)
     texts = {whole, f" {whole}\n", f"{whole},{whole}", f"{whole}]", f"[{whole}]", "null", '{"more": NaN}', "{'a': 1}"}
+    texts |= {f'{whole},{{"_end_of_text":{mark}}}]}} junk' for mark in ("true", '"true"', '""')}
+    texts |= {f'{{"_end_of_text": {value}, "_damaged_text": {value}}}' for value in ('"x"', "true", "[1]", "{}")}
     texts |= {whole[:end] for end in range(len(whole))}
     for _ in range(3000):
         start = random.randrange(len(whole) + 1)
