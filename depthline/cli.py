@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from typing import get_args, get_type_hints
 
@@ -15,11 +16,12 @@ from depthline.jobs.backfill import backfill
 from depthline.jobs.build import build_models
 from depthline.jobs.compaction import compact_topic
 from depthline.jobs.export import export_snapshots
+from depthline.jobs.gate import gated_build
 from depthline.jobs.merge import merge_changes
 from depthline.plans import book, changes, feed, models, replay, topic
 from depthline.session import build_session
 from depthline.sources.store import Store, publish
-from depthline.streaming import activity, sequenced
+from depthline.streaming import activity, dashboard, sequenced
 from depthline.streaming import feed as feed_streams
 from depthline.streaming import topic as topic_streams
 from depthline.streaming.runner import Pace, follow
@@ -32,7 +34,7 @@ STREAMS = {
     "live-book": topic_streams.start_live_book,
     "best-quotes": topic_streams.start_best_quotes,
     "nbbo": topic_streams.start_nbbo,
-    "dashboard": topic_streams.start_dashboard,
+    "dashboard": dashboard.start_dashboard,
     "level-history": topic_streams.start_level_history,
     "conflation": topic_streams.start_conflation,
     "update-rates": activity.start_update_rates,
@@ -44,6 +46,7 @@ STREAMS = {
 
 JOBS = {
     "build": build_models,
+    "gate": gated_build,
     "merge": merge_changes,
     "backfill": backfill,
     "compact": compact_topic,
@@ -57,6 +60,29 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# For the commands that run data tests, the condition for a result row that reports a failure.
+_GATES = dict.fromkeys((gated_build, topic.scheduled_build_gate), "NOT build_passed")
+_FAILURES = {
+    **_GATES,
+    **dict.fromkeys((build_models, topic.model_build), "NOT passed"),
+    **{query: "true" for name, query in QUERIES.items() if name.startswith("check_")},
+}
+
+
+def read_panels(spark: SparkSession, target: str, bps: int = 100, product_id: str | None = None) -> DataFrame:
+    """Print the quote tiles and ladders that the dashboard's job has last published under a target folder."""
+    return dashboard.read_page(spark, target, bps, product_id).panels
+
+
+def list_folders(spark: SparkSession, target: str, table: str) -> list[str]:
+    """Print the folders that hold the current version of a table, for other programs to read."""
+    return Store(spark, target).folders(table)
+
+
+def list_expired(spark: SparkSession, target: str) -> list[str]:
+    """Print what earlier runs left under a target folder and no reader needs any more, for you to remove."""
+    return Store(spark, target).expired()
+
 
 def read_table(spark: SparkSession, target: str, table: str) -> DataFrame:
     """Print a table that a job has published under a target folder."""
@@ -86,6 +112,10 @@ def _add_command(commands: argparse._SubParsersAction, name: str, function: Call
             command.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
     if hints["return"] is DataFrame:
         command.add_argument("--show", type=int, default=20, help="result rows to print (default: %(default)s)")
+    if function in _GATES:
+        command.set_defaults(strict=True)
+    elif function in _FAILURES:
+        command.add_argument("--strict", action="store_true", help="exit with status 1 if a data test failed")
     return command
 
 
@@ -104,20 +134,27 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument("--target", dest="publish_in", help="a folder to publish the result in")
     _add_command(kinds, "show", read_table)
     _add_command(kinds, "sql", run_sql)
+    _add_command(kinds, "page", read_panels)
+    _add_command(kinds, "folders", list_folders)
+    _add_command(kinds, "expired", list_expired)
     return parser
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Carry out a parsed command."""
+def run(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Carry out a parsed command, and return its exit status."""
     settings = dict(vars(options))
+    is_strict = settings.pop("strict", False)
     function, shown, target = settings.pop("function"), settings.pop("show", None), settings.pop("publish_in", None)
     if "refresh_seconds" in settings:
         settings["pace"] = Pace(settings.pop("refresh_seconds"), settings.pop("files_per_batch"))
     result = function(spark, **settings)
     if isinstance(result, StreamingQuery):
         follow(result)
+    elif isinstance(result, list):
+        sys.stdout.writelines(f"{line}\n" for line in result)
     else:
         (publish(result, target, function.__name__) if target else result).show(shown, truncate=False)
+    return int(is_strict and not result.where(_FAILURES[function]).isEmpty())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -126,6 +163,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("depthline").setLevel(logging.INFO)
     try:
-        run(build_session(), options)
+        sys.exit(run(build_session(), options))
     except ValueError as refusal:
         parser.error(str(refusal))

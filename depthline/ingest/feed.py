@@ -10,8 +10,6 @@ from depthline.functions.parsing import finite_number, message_second, with_json
 from depthline.functions.prices import BUY, SELL
 from depthline.sources.schemas import LEVEL_FIELDS, MESSAGE, MESSAGE_TYPES, SNAPSHOT
 
-_ENTRY_BITS = 20
-
 
 def parse_messages(messages: DataFrame, schema: StructType = MESSAGE) -> DataFrame:
     """Add `message`: the payload's fields, or null if the payload is not a JSON object."""
@@ -100,15 +98,12 @@ def with_numbers(rows: DataFrame) -> DataFrame:
 def to_records(rows: DataFrame) -> DataFrame:
     """Level rows as keyed topic records: the level's key and its seven fields as JSON, both in UTF-8.
 
-    `message_id` and `entry_no` give the order of a key's records. `record_offset` packs the two into
-    one number so that the topic jobs can read these records without a broker. From message id 2**43 or
-    entry 2**20 on they do not fit: it is then null, and those jobs stop rather than guess.
+    `message_id` and `entry_no` give the order of a key's records, and the topic jobs go by them.
+    `record_offset` is null until a broker assigns one.
     """
     value = F.struct(*[F.col(name).cast("string").alias(name) for name in LEVEL_FIELDS])
-    offset = F.shiftleft("message_id", _ENTRY_BITS).bitwiseOR(F.col("entry_no"))
-    fits = (F.col("entry_no") < 2**_ENTRY_BITS) & (F.shiftright(offset, _ENTRY_BITS) == F.col("message_id"))
     return rows.select(
-        F.when(fits, offset).alias("record_offset"),
+        F.lit(None).cast("long").alias("record_offset"),
         F.col("message_key").cast("binary").alias("record_key"),
         F.to_json(value, {"ignoreNullFields": "false"}).cast("binary").alias("record_value"),
         F.col("received_at").alias("appended_at"),

@@ -1,7 +1,9 @@
-"""Reading the keyed level topic, in which the record with the greatest offset speaks for its key."""
+"""Reading the keyed level topic, in which the last record speaks for its key."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,17 +14,32 @@ from depthline.operators.ranking import latest_per_key
 from depthline.sources.schemas import LEVEL_FIELDS, LEVEL_RECORD
 
 RECORD_COLUMNS = ("record_key", "record_offset", "record_value")
+ORDER = "record_order"
+
+
+def in_order(topic: DataFrame) -> DataFrame:
+    """Add `ORDER`, which is greatest for a key's last record.
+
+    A record's place in the feed, `message_id` and `entry_no`, counts first, since it holds however the record
+    travelled. Then come the broker's clock and the offset. Each counts only where the topic has it.
+    """
+    if ORDER in topic.columns:
+        return topic
+    marks = [name for name in ("message_id", "entry_no", "logged_at", "record_offset") if name in topic.columns]
+    is_placed = F.coalesce(*[name for name in ("message_id", "record_offset") if name in marks]).isNotNull()
+    refusal = F.raise_error("records without an offset or a message id cannot be put in order")
+    return topic.withColumn(ORDER, F.when(is_placed, F.struct(*marks)).otherwise(refusal))
 
 
-def latest_records(topic: DataFrame) -> DataFrame:
-    """Each key's last record, deletes included. Records without a key are ignored."""
-    offset = F.coalesce("record_offset", F.raise_error("records without an offset cannot be put in order"))
-    return latest_per_key(topic.where(F.col("record_key").isNotNull()), ["record_key"], [offset])
+def latest_records(topic: DataFrame, columns: Sequence[str] = RECORD_COLUMNS) -> DataFrame:
+    """The `columns` and `ORDER` of each key's last record, deletes included. Records without a key are ignored."""
+    keyed = in_order(topic.where(F.col("record_key").isNotNull()))
+    return latest_per_key(keyed.select(*columns, ORDER), ["record_key"], [ORDER])
 
 
 def current_records(topic: DataFrame) -> DataFrame:
     """The topic as a table: each key's last raw value, unless that is null and deletes the key."""
-    return latest_records(topic.select(*RECORD_COLUMNS)).where(F.col("record_value").isNotNull())
+    return latest_records(topic).where(F.col("record_value").isNotNull()).drop(ORDER)
 
 
 def _with_level(records: DataFrame) -> DataFrame:
@@ -66,7 +83,8 @@ def stage_latest(latest: DataFrame) -> DataFrame:
     *level, time = LEVEL_FIELDS
     worth, reason = notional().alias("notional_size"), _fault()
     evidence = F.when(reason.isNotNull(), F.col("record_value")).alias("record_value")
-    return decode(latest).select("record_key", "record_offset", *level, worth, time, evidence, reason.alias("reason"))
+    identity = [name for name in latest.columns if name != "record_value"]
+    return decode(latest).select(*identity, *level, worth, time, evidence, reason.alias("reason"))
 
 
 def stage(topic: DataFrame) -> DataFrame:
@@ -75,7 +93,7 @@ def stage(topic: DataFrame) -> DataFrame:
     Nothing is filtered before the last record is chosen, or an older size would stand in for a level
     that has been emptied or spoiled since.
     """
-    return stage_latest(latest_records(topic.select(*RECORD_COLUMNS)))
+    return stage_latest(latest_records(topic))
 
 
 def staged_levels(staged: DataFrame) -> DataFrame:
@@ -99,9 +117,9 @@ def compact(topic: DataFrame, before: str) -> DataFrame:
 
     Everything after that cut is kept, so a reader that starts at the cut still sees every change.
     """
-    offset = F.col("record_offset")
-    cut = topic.where(F.col("appended_at") < instant(before)).agg(F.max(offset)).scalar()
-    is_old = F.coalesce(offset <= cut, F.lit(False))
-    last_old = _with_level(latest_records(topic.where(is_old)).where(F.col("record_value").isNotNull()))
-    survivors = last_old.where(~finite_number(F.col("level.size")).eqNullSafe(0.0)).drop("level")
-    return survivors.unionByName(topic.where(~is_old))
+    records = in_order(topic)
+    cut = records.where(F.col("appended_at") < instant(before)).agg(F.max(ORDER)).scalar()
+    is_old = F.coalesce(F.col(ORDER) <= cut, F.lit(False))
+    last_old = latest_records(records.where(is_old), topic.columns).where(F.col("record_value").isNotNull())
+    survivors = _with_level(last_old).where(~finite_number(F.col("level.size")).eqNullSafe(0.0)).drop("level")
+    return survivors.unionByName(records.where(~is_old)).drop(ORDER)

@@ -34,7 +34,7 @@ def build_models(spark: SparkSession, source: str, target: str, namespace: str =
     """
     target = Location(spark, target).absolute()
     store = Store(spark, target)
-    records = read_batch(spark, source, "level_topic")
+    records = read_batch(spark, source, "topic_records")
     latest = store.replace("sources/source", described(topic.current_records(records)))
     book = store.replace("models/book", described(live(topic.staged_levels(topic.stage_latest(latest)))))
     best = store.replace("models/best_quotes", described(best_levels(book, "record_key")))

@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depthline.ingest.topic import compact
+from depthline.sources.store import publish
 from depthline.sources.tables import read_batch
 
 
 def compact_topic(spark: SparkSession, source: str, target: str, before: str) -> DataFrame:
-    """Copy the topic in `source` to the new folder `target`, less what was overwritten or removed before `before`.
+    """Publish the topic in `source` as the table `topic`, less what was overwritten or removed before `before`.
 
-    The copy is plain Parquet, so every topic job can take it as its source and builds the same book from it.
+    Each run writes a new folder of plain Parquet under `target`. Every topic job can take that folder as its
+    source, and builds the same book from it.
     """
-    compact(read_batch(spark, source, "level_topic"), before).write.parquet(target)
-    return read_batch(spark, target, "level_topic")
+    return publish(compact(read_batch(spark, source, "topic_records"), before), target, "topic")

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from depthline.book.snapshots import to_pages
+from depthline.sources.store import publish
 from depthline.sources.tables import read_batch
 
-PAGE_SCHEMA = "product_id string, side string, page_no int, prices array<double>, sizes array<double>"
-
 
 def export_snapshots(spark: SparkSession, source: str, target: str, page_levels: int = 1000) -> DataFrame:
-    """Write the book in `source` to the new folder `target`, one JSON line per page, and read it back."""
-    to_pages(read_batch(spark, source, "book_levels"), page_levels).write.json(target)
-    return spark.read.schema(PAGE_SCHEMA).json(target, mode="FAILFAST")
+    """Publish the book in `source` as the table `pages`: a new folder under `target` with one JSON line per page."""
+    return publish(to_pages(read_batch(spark, source, "book_levels"), page_levels), target, "pages", "json")

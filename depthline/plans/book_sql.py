@@ -1,6 +1,6 @@
 """The queries over a stored book, stated in DuckDB SQL."""
 
-from depthline.plans.shared_sql import BEST_PRICES, IS_LIVE, OUTWARD
+from depthline.plans.shared_sql import BEST_PRICES, IS_LIVE, OUTWARD, dollars
 
 
 def _levels(condition: str) -> str:
@@ -25,10 +25,6 @@ def _in_band(bps: str) -> str:
              OR (side = 'sell' AND price > ask AND price <= bid * ((10000 + {bps}) / 10000)))"""
 
 
-def _dollars(price: str) -> str:
-    return f"'$' || format('{{:,.' || price_decimals || 'f}}', {price})"
-
-
 _QUOTABLE = _levels("true")
 _TRADABLE = _levels("price > 0 AND size > 0")
 _FROM_BEST = "(PARTITION BY product_id, side ORDER BY outward, message_key)"
@@ -59,8 +55,8 @@ FROM quotes JOIN best_sizes USING (product_id)
 """
 
 QUOTE_TILE_PRICES = f"""{_QUOTABLE}
-SELECT product_id, {_dollars("bid")} AS bid_text, {_dollars("(bid + ask) / 2")} AS mid_text,
-       {_dollars("ask")} AS ask_text, bid_size, ask_size
+SELECT product_id, {dollars("bid")} AS bid_text, {dollars("(bid + ask) / 2")} AS mid_text,
+       {dollars("ask")} AS ask_text, bid_size, ask_size
 FROM quotes JOIN best_sizes USING (product_id) JOIN markets USING (product_id) WHERE price_decimals IS NOT NULL
 """
 
@@ -73,7 +69,7 @@ FROM quoted WHERE {_in_band("300")}
 
 LADDERS = f"""{_QUOTABLE}
 SELECT product_id, side, (row_number() OVER {_FROM_BEST})::INT AS level_no, price, size,
-       {_dollars("price")} AS price_text
+       {dollars("price")} AS price_text
 FROM quoted LEFT JOIN markets USING (product_id) WHERE {_in_band("100")} QUALIFY level_no <= 10
 """
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depthline.history import depth, levels, quotes, returns, surveillance
+from depthline.history import depth, levels, quotes, returns, surveillance, trades
 from depthline.session import fresh_folder
 from depthline.sources.store import publish
 from depthline.sources.tables import load
@@ -113,3 +113,16 @@ def market_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def comoving_market_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of markets tied together by strongly correlated five-minute returns."""
     return returns.comoving_groups(load(spark, data_dir, _CHANGES))
+
+
+def level_fill_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Tell filled levels from cancelled ones by the trades that hit them, and keep the other trades in a table."""
+    executions = load(spark, data_dir, "trades")
+    matched = trades.match_trades(load(spark, data_dir, _CHANGES), executions)
+    publish(trades.unmatched_trades(executions, matched), target or fresh_folder(spark, "fills"), "unmatched_trades")
+    return trades.fill_outcomes(matched)
+
+
+def trade_execution_costs(spark: SparkSession, data_dir: str, horizon: int = 60) -> DataFrame:
+    """What each trade cost its taker against the mid price, and what the resting side kept `horizon` seconds later."""
+    return trades.execution_costs(load(spark, data_dir, "trades"), load(spark, data_dir, _CHANGES), horizon)

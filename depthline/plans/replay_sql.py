@@ -231,3 +231,38 @@ SHORT_LIVED_LEVELS = f"""{_REPLAY}
 SELECT opened_seq AS seq, product_id, coalesce(lifetime_seconds <= 60, false) AS short_lived
 FROM spells WHERE opening_type = 'l2update' AND opened_at >= '2024-03-05'
 """
+
+_FILLS = f"""{_REPLAY},
+fills AS (
+    SELECT t.*, opened_seq, date_trunc('second', traded_at) = closed_at AS hit_at_end
+    FROM (SELECT DISTINCT * FROM trades WHERE isfinite(size) AND size > 0) t JOIN spells s
+      ON s.product_id = t.product_id AND s.price = t.price
+     AND s.side = CASE taker_side WHEN 'buy' THEN 'sell' WHEN 'sell' THEN 'buy' END
+     AND date_trunc('second', traded_at) BETWEEN opened_at AND coalesce(closed_at, 'infinity'::TIMESTAMP)
+    QUALIFY row_number() OVER (PARTITION BY trade_id ORDER BY opened_at DESC, opened_seq DESC) = 1)
+"""
+
+FILL_OUTCOMES = f"""{_FILLS}
+SELECT opened_seq, s.product_id, side, s.price,
+       CASE WHEN closed_at IS NULL THEN 'open' WHEN bool_or(hit_at_end) THEN 'filled' ELSE 'cancelled' END AS outcome,
+       count(trade_id) AS fills, coalesce(sum(size), 0) AS filled_size, min(traded_at) AS first_fill_at
+FROM spells s LEFT JOIN fills USING (opened_seq) GROUP BY opened_seq, s.product_id, side, s.price, closed_at
+"""
+
+UNMATCHED_TRADE_IDS = f"{_FILLS} SELECT trade_id FROM trades EXCEPT SELECT trade_id FROM fills"
+
+_USABLE_TRADES = """
+SELECT DISTINCT *, date_trunc('second', traded_at) - INTERVAL 1 SECOND AS earlier,
+       date_trunc('second', traded_at) + INTERVAL 60 SECOND AS later, if(taker_side = 'buy', 20000, -20000) AS scale
+FROM trades WHERE product_id IS NOT NULL AND traded_at IS NOT NULL AND taker_side IN ('buy', 'sell')
+              AND isfinite(price) AND isfinite(size) AND price > 0 AND size > 0
+"""
+_AROUND_TRADES = _books_at(f"SELECT DISTINCT product_id, unnest([earlier, later]) FROM ({_USABLE_TRADES})")
+
+EXECUTION_COSTS = f"""{_AROUND_TRADES}
+SELECT trade_id, x.product_id, taker_side, price * size AS notional, b.mid AS mid_before, a.mid AS mid_after,
+       scale * (price - b.mid) / b.mid AS effective_spread_bps, scale * (price - a.mid) / b.mid AS realized_spread_bps
+FROM ({_USABLE_TRADES}) x
+JOIN quotes b ON b.product_id = x.product_id AND b.t = earlier
+JOIN quotes a ON a.product_id = x.product_id AND a.t = later
+"""

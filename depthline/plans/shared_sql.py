@@ -13,6 +13,10 @@ def json_object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN CASE WHEN json_type({text}) = 'OBJECT' THEN {text}::JSON END END"
 
 
+def dollars(price: str) -> str:
+    return f"'$' || format('{{:,.' || price_decimals || 'f}}', {price})"
+
+
 OUTWARD = "CASE side WHEN 'buy' THEN -price ELSE price END"
 
 BEST_PRICES = "max(price) FILTER (side = 'buy') AS bid, min(price) FILTER (side = 'sell') AS ask"

@@ -10,15 +10,18 @@ from depthline.ingest import topic
 from depthline.jobs.build import build_models
 from depthline.jobs.checks import BOOK_TESTS, run_check
 from depthline.jobs.compaction import compact_topic
+from depthline.jobs.gate import gated_build
 from depthline.plans.running import run_to_folder, run_to_store
 from depthline.session import fresh_folder
-from depthline.sources.schemas import LEVEL_FIELDS
+from depthline.sources.schemas import LEVEL_FIELDS, TABLES
 from depthline.sources.store import publish
 from depthline.sources.tables import load, table_path
 from depthline.streaming import topic as streams
+from depthline.streaming.dashboard import read_page, start_dashboard
 from depthline.streaming.runner import Pace
 
 _TOPIC = "level_topic"
+_EVERY_SECOND = Pace(refresh_seconds=1)
 
 
 def _live_book(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +35,7 @@ def _book_test(spark: SparkSession, data_dir: str, target: str | None, name: str
 
 def topic_upsert_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table of the latest raw value per key."""
-    return run_to_store(streams.start_upsert_source, spark, data_dir, _TOPIC).read("source")
+    return run_to_store(streams.start_upsert_source, spark, data_dir, _TOPIC).read("source").drop(topic.ORDER)
 
 
 def live_book_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +56,20 @@ def nbbo_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_live_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into every market's quote and depth chart at 100 basis points, refreshed each second."""
-    chart = run_to_store(streams.start_dashboard, spark, data_dir, _TOPIC, pace=Pace(refresh_seconds=1)).read("depth")
+    chart = read_page(spark, run_to_folder(start_dashboard, spark, data_dir, _TOPIC, pace=_EVERY_SECOND)).depth
     return chart.select("record_offset", *LEVEL, "size", "cumulative_size", "nbb_price", "nbo_price")
 
 
+def dashboard_live_page(spark: SparkSession, data_dir: str, bps: int = 100, product_id: str | None = None) -> DataFrame:
+    """Run the dashboard's job over the topic, and read the quote tiles and both ladders from its tables."""
+    settings = {"pace": _EVERY_SECOND, "bps": bps, "markets": table_path(data_dir, "markets")}
+    return read_page(spark, run_to_folder(start_dashboard, spark, data_dir, _TOPIC, **settings), bps, product_id).panels
+
+
 def topic_append_only_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a history that keeps every version of every level."""
-    return streams.read_level_history(spark, run_to_folder(streams.start_level_history, spark, data_dir, _TOPIC))
+    history = streams.read_level_history(spark, run_to_folder(streams.start_level_history, spark, data_dir, _TOPIC))
+    return history.select("record_offset", *LEVEL_FIELDS)
 
 
 def stream_conflated_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +109,11 @@ def model_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_models(spark, table_path(data_dir, _TOPIC), fresh_folder(spark, "build"))
 
 
+def scheduled_build_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole build with its data tests, and report which markets make it fail."""
+    return gated_build(spark, table_path(data_dir, _TOPIC), fresh_folder(spark, "build"), "depthline_gate")
+
+
 def check_accepted_message_types(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Test that every live level came from a snapshot or an update, and keep the failures."""
     return _book_test(spark, data_dir, target, "test_accepted_values")
@@ -123,4 +138,5 @@ def topic_quarantine(spark: SparkSession, data_dir: str, target: str | None = No
 
 def topic_compaction(spark: SparkSession, data_dir: str, before: str = "2024-03-05 00:00:00") -> DataFrame:
     """Write a copy of the topic without the overwritten records and dead keys from before `before`."""
-    return compact_topic(spark, table_path(data_dir, _TOPIC), fresh_folder(spark, "compacted"), before)
+    compacted = compact_topic(spark, table_path(data_dir, _TOPIC), fresh_folder(spark, "compacted"), before)
+    return compacted.select(*TABLES[_TOPIC].names)

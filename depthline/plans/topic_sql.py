@@ -1,6 +1,6 @@
 """The queries over the keyed topic, stated in DuckDB SQL."""
 
-from depthline.plans.shared_sql import BEST_PRICES, IS_LIVE, NBBO_OF_BEST, OUTWARD, json_object, number
+from depthline.plans.shared_sql import BEST_PRICES, IS_LIVE, NBBO_OF_BEST, OUTWARD, dollars, json_object, number
 
 _BOOK = rf"""
 WITH texts AS (SELECT *, try(decode(record_value)) AS value_text FROM level_topic),
@@ -114,3 +114,25 @@ FROM placed WHERE record_key IS NOT NULL
 WINDOW same_period AS (PARTITION BY record_key, period_start)
 QUALIFY record_offset = max(record_offset) OVER same_period
 """
+
+LIVE_PANELS = f"""
+WITH entries AS (
+    SELECT product_id, if(side = 'buy', 'bid', 'ask') AS panel, 0 AS level_no, price, size FROM ({BEST_QUOTES})
+    UNION ALL SELECT product_id, 'mid', 0, nbbo_midpoint, NULL FROM ({NBBO}) WHERE nbbo_midpoint IS NOT NULL
+    UNION ALL SELECT product_id, if(side = 'buy', 'bids', 'asks'),
+                     (row_number() OVER (PARTITION BY product_id, side ORDER BY {OUTWARD}, record_key))::INT AS place,
+                     price, size
+              FROM ({LIVE_DEPTH_CHART}) JOIN level_topic USING (record_offset) QUALIFY place <= 10)
+SELECT entries.*, {dollars("price")} AS price_text FROM entries LEFT JOIN markets USING (product_id)
+"""
+
+BUILD_VERDICTS = f"""{_BOOK},
+judged AS (SELECT *, count(message_key) OVER (PARTITION BY message_key) > 1 AS shares_key FROM book),
+counted AS (
+    SELECT product_id, count(*) AS levels,
+           count(*) FILTER (message_type NOT IN ('snapshot', 'l2update')) AS bad_type_levels,
+           count(*) FILTER (shares_key) AS duplicate_key_levels,
+           bad_type_levels + duplicate_key_levels = 0 AS market_passed
+    FROM judged GROUP BY product_id)
+SELECT *, bool_and(market_passed) OVER () AS build_passed FROM counted
+"""

@@ -23,12 +23,19 @@ class Location:
         """The full address, with its scheme, which means the same in any other application."""
         return self._system.makeQualified(self._hadoop_path).toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._hadoop_path)
+
+    def modified(self) -> float:
+        """When this was last written, in seconds since 1970."""
+        return self._system.getFileStatus(self._hadoop_path).getModificationTime() / 1000
+
     def is_file(self) -> bool:
         return self._system.isFile(self._hadoop_path)
 
     def children(self) -> list[str]:
         """The sorted names in this folder; none if it does not exist."""
-        if not self._system.exists(self._hadoop_path):
+        if not self.exists():
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._hadoop_path))
 
@@ -51,7 +58,7 @@ class Location:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._system.exists(final._hadoop_path) or not self._system.rename(draft._hadoop_path, final._hadoop_path):
+        if final.exists() or not self._system.rename(draft._hadoop_path, final._hadoop_path):
             raise FileExistsError(f"{final.path} was written by another job")
 
     def discard(self) -> None:

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CONNECTOR = "kafka"
 
+_FEED_PLACE = {"message_id": "long", "entry_no": "int"}
+_LOG_APPEND_TIME = 1
+
 
 def is_address(location: str) -> bool:
     return location.startswith("kafka://")
@@ -23,11 +26,17 @@ def parse_address(address: str) -> tuple[str, dict[str, str]]:
     return topic, {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
 
 
+def _header(name: str, kind: str) -> Column:
+    values = F.filter("headers", lambda header: header["key"] == name)["value"]
+    return F.try_element_at(values, F.lit(-1)).cast("string").try_cast(kind).alias(name)
+
+
 def from_broker_rows(rows: DataFrame) -> DataFrame:
-    """The connector's rows as topic records.
+    """The connector's rows as topic records, which `partition` and `record_offset` identify.
 
-    Offsets count per partition. That is enough to order one key's records, as a key stays in its
-    partition as long as the topic is not repartitioned.
+    Offsets count per partition, so they order a key's records only while it stays in one. Two things hold even if
+    partitions are added: the headers that `to_broker_rows` writes, and `logged_at`, the broker's own clock, which
+    is known on a topic that stamps records with their time of appending.
     """
     stored_at = F.convert_timezone(None, F.lit("UTC"), F.col("timestamp").cast("timestamp_ntz"))
     return rows.select(
@@ -35,19 +44,29 @@ def from_broker_rows(rows: DataFrame) -> DataFrame:
         F.col("key").alias("record_key"),
         F.col("value").alias("record_value"),
         stored_at.alias("appended_at"),
+        "partition",
+        *[_header(name, kind) for name, kind in _FEED_PLACE.items()],
+        F.when(F.col("timestampType") == _LOG_APPEND_TIME, stored_at).alias("logged_at"),
     )
 
 
 def to_broker_rows(records: DataFrame) -> DataFrame:
-    """Level records as the connector's rows. One task sends all of a key's records, in feed order."""
-    in_order = records.repartition("record_key").sortWithinPartitions("message_id", "entry_no")
-    return in_order.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
+    """Level records as the connector's rows, with their place in the feed as headers in decimal text.
+
+    For consumers that ignore headers, one task sends all of a key's records in a batch, in feed order.
+    """
+    headers = [
+        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
+        for name in _FEED_PLACE
+    ]
+    in_order = records.repartition("record_key").sortWithinPartitions(*_FEED_PLACE)
+    return in_order.select("record_key", "record_value", F.array(*headers)).toDF("key", "value", "headers")
 
 
 def read_topic(spark: SparkSession, address: str) -> DataFrame:
     """The topic as a stream of records, from its beginning unless the address says otherwise."""
     topic, options = parse_address(address)
-    reader = spark.readStream.format(CONNECTOR).option("startingOffsets", "earliest")
+    reader = spark.readStream.format(CONNECTOR).options(startingOffsets="earliest", includeHeaders=True)
     return from_broker_rows(reader.options(**options, subscribe=topic).load())
 
 

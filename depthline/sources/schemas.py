@@ -50,11 +50,18 @@ _TYPED_LEVEL = {
     "message_created_at_utc": _TIMESTAMP,
 }
 
+_RECORD = {
+    "record_offset": LongType(),
+    "record_key": BinaryType(),
+    "record_value": BinaryType(),
+    "appended_at": _TIMESTAMP,
+}
+
 TABLES = {
     "feed_messages": _struct(message_id=LongType(), connection_id=LongType(), received_at=_TIMESTAMP, payload=_TEXT),
-    "level_topic": _struct(
-        record_offset=LongType(), record_key=BinaryType(), record_value=BinaryType(), appended_at=_TIMESTAMP
-    ),
+    "level_topic": _struct(**_RECORD),
+    # The topic as jobs read it: with a broker's partition and the record's place in the feed, where it has them.
+    "topic_records": _struct(**_RECORD, partition=IntegerType(), message_id=LongType(), entry_no=IntegerType()),
     "level_changes": _struct(seq=LongType(), **_TYPED_LEVEL),
     "book_levels": _struct(**_TYPED_LEVEL),
     "view_requests": _struct(
@@ -66,11 +73,20 @@ TABLES = {
         refresh_seconds=IntegerType(),
     ),
     "markets": _struct(product_id=_TEXT, base_currency=_TEXT, quote_currency=_TEXT, price_decimals=IntegerType()),
+    "trades": _struct(
+        trade_id=LongType(),
+        product_id=_TEXT,
+        traded_at=_TIMESTAMP,
+        price=DoubleType(),
+        size=DoubleType(),
+        taker_side=_TEXT,
+    ),
 }
 
 DESCRIPTIONS = {
     "record_key": "Key of the topic record; the book holds one level per key.",
     "record_offset": "Position in the topic of the record that last set the level.",
+    "record_order": "What decides which record of a key is the latest: its place in the feed, or else in the topic.",
     "record_value": "The record's value, byte for byte.",
     "message_type": "Kind of exchange message that last set the level: snapshot or l2update.",
     "message_key": "Market, side and price text, joined by hyphens.",

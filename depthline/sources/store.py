@@ -18,8 +18,9 @@ import time
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from itertools import takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,17 +29,23 @@ from depthline.session import RETENTION_SECONDS, TABLE_FOLDERS, setting
 from depthline.sources.files import Location
 
 _VERSIONS = "_versions"
+_REVISION, _RETRACTS = "_revision", "_retracts"
+# Parquet skips by the page, so small pages let a reader fetch little more than the sorted rows it asks for.
+_SMALL_PAGES = {"parquet.page.row.count.limit": 1000}
 
 
 @dataclass(frozen=True)
 class _Table:
-    """A table's folders, oldest first, and for a keyed table the rule by which they combine."""
+    """A table's folders, oldest first, how their files are laid out, and the rule by which their rows combine."""
 
     schema: dict
     folders: Sequence[str] = ()
     key: Sequence[str] = ()
     newest_by: str | None = None
     present_if: str | None = None
+    sorted_by: Sequence[str] = ()
+    revisions: int = 0
+    file_format: str = "parquet"
 
 
 class Store:
@@ -58,10 +65,11 @@ class Store:
         self._tables: dict[str, _Table] = {}
         self.version = 0
         self.batch_id: int | None = None
-        published = [name for name in (self._root / _VERSIONS).children() if name.endswith(".json")]
-        if published:
-            state = json.loads((self._root / f"{_VERSIONS}/{published[-1]}").read_text())
-            self.version, self.batch_id = state["version"], state["batch_id"]
+        # What the writer's tables depend on besides its input; published along with them.
+        self.settings: dict | None = None
+        if published := self._version_files():
+            state = json.loads(published[-1].read_text())
+            self.version, self.batch_id, self.settings = state["version"], state["batch_id"], state.get("settings")
             self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
@@ -70,20 +78,22 @@ class Store:
     def names(self) -> list[str]:
         return list(self._tables)
 
-    def has_written(self, name: str) -> bool:
-        """Whether the table has been written through this object, and not only by earlier runs."""
-        return any(posixpath.dirname(folder) == name for folder in self._written_here)
-
     def folders(self, name: str) -> list[str]:
         """The full paths of the folders that make up a table."""
         return [f"{self._root.path}/{folder}" for folder in self._table(name).folders]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows. Columns that begin with an underscore are the writer's own and are left out."""
+    def read(self, name: str, among: Column | None = None) -> DataFrame:
+        """A table's current rows. Columns that begin with an underscore are the writer's own and are left out.
+
+        `among` picks some keys or groups, by their columns alone. It is applied to every folder before they are
+        combined, so Parquet skips all else if the table is sorted by those columns.
+        """
         table = self._table(name)
-        rows = self._combine(name, table, table.folders)
-        present = rows.where(table.present_if) if table.present_if else rows
-        return present.select(*[column for column in rows.columns if not column.startswith("_")])
+        return _visible(table, self._combine(name, table, table.folders, among))
+
+    def read_written(self, name: str) -> DataFrame:
+        """A table's rows as they lie on disk: the current ones, and some that were overwritten or delete a key."""
+        return self._scan(name, self._table(name), self._table(name).folders)
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
         """Run SQL in which every table goes by the last part of its name; `:name` stands for a parameter."""
@@ -91,78 +101,120 @@ class Store:
             self.read(name).createOrReplaceTempView(posixpath.basename(name))
         return self.spark.sql(statement, args=parameters)
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's whole content, and return them as stored."""
-        self._tables[name] = _Table(rows.schema.jsonValue(), [self._write(name, rows)])
+    def replace(self, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
+        """Make `rows` the table's whole content, in a single plain folder, and return them as stored."""
+        self._tables.pop(name, None)
+        self._add(name, rows, _Table(rows.schema.jsonValue(), file_format=file_format))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add `rows` to the table, and return them as stored."""
-        return self._add(name, rows, _Table(rows.schema.jsonValue()))
+    def append(self, name: str, rows: DataFrame, sorted_by: Sequence[str] = ()) -> DataFrame:
+        """Add `rows` to the table, each file `sorted_by` these columns, and return them as stored."""
+        return self._add(name, rows, _Table(rows.schema.jsonValue(), sorted_by=sorted_by))
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], newest_by: str, present_if: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        newest_by: str,
+        present_if: str | None = None,
+        sorted_by: Sequence[str] | None = None,
     ) -> DataFrame:
         """Merge `rows`, one per key, into the table, and return them as stored.
 
         Per key the row with the greatest `newest_by` wins, whenever it was written; only a table's
         first rows may leave it null. If the winner fails the SQL condition `present_if` the key is
         deleted. That row stays on disk, unseen, so that an older one that arrives later cannot bring
-        the key back. Only `rows` are written, not the table.
+        the key back. Only `rows` are written, not the table; each file is sorted, by default by the key.
         """
-        return self._add(name, rows, _Table(rows.schema.jsonValue(), (), list(key), newest_by, present_if))
+        return self._add(name, rows, _Table(rows.schema.jsonValue(), (), key, newest_by, present_if, sorted_by or key))
+
+    def revise(self, name: str, rows: DataFrame, outdated: DataFrame | None, group: str, *since: str) -> DataFrame:
+        """Withdraw the rows of the `outdated` groups, or all if that is None, add `rows`, and return them as stored.
+
+        With a column `since`, a group loses only its rows from that value on. The rows of `outdated` are written
+        beside the new ones as retractions, so other groups are neither read nor rewritten.
+        """
+        marked = rows.withColumn(_RETRACTS, F.lit(False))
+        if outdated is None:
+            before = _Table({}, present_if=f"NOT {_RETRACTS}", sorted_by=[group, *since])
+        else:
+            before = self._table(name)
+            marked = marked.unionByName(outdated.withColumn(_RETRACTS, F.lit(True)), allowMissingColumns=True)
+        marked = marked.withColumn(_REVISION, F.lit(before.revisions).cast("long"))
+        table = self._tables[name] = replace(before, schema=marked.schema.jsonValue(), revisions=before.revisions + 1)
+        return _visible(table, self._add(name, marked, table))
 
     def replace_partitions(self, name: str, rows: DataFrame, column: str, *finer: str) -> None:
         """In a table laid out by `column` and then by `finer`, replace the `column` values that `rows` hold."""
-        folder = self._write(name, rows, column, *finer)
+        table = _Table(rows.schema.jsonValue())
+        folder = self._write(name, table, rows, column, *finer)
         written = [child for child in (self._root / folder).children() if child.startswith(f"{column}=")]
         before = self._tables[name].folders if name in self else ()
         kept = [old for old in before if posixpath.basename(old) not in written]
-        self._tables[name] = _Table(rows.schema.jsonValue(), [*kept, *(f"{folder}/{child}" for child in written)])
+        self._tables[name] = replace(table, folders=[*kept, *(f"{folder}/{child}" for child in written)])
 
     def commit(self, batch_id: int | None = None) -> None:
         """Publish all writes at once. A streaming job names the micro-batch they complete."""
         self.version += 1
         self.batch_id = self.batch_id if batch_id is None else batch_id
         tables = {name: asdict(table) for name, table in self._tables.items()}
-        state = {"version": self.version, "batch_id": self.batch_id, "tables": tables}
+        state = {"version": self.version, "batch_id": self.batch_id, "settings": self.settings, "tables": tables}
         file_name = f"{self.version:012d}.json"
         (self._root / _VERSIONS).publish_text(file_name, json.dumps(state))
         self._discard_superseded(f"{_VERSIONS}/{file_name}")
 
+    def expired(self) -> list[str]:
+        """The folders and version files that no version has needed for `spark.depthline.retentionSeconds`.
+
+        They are what earlier runs left behind, and safe to remove in this order while a job runs. They are only
+        listed, because the library removes nothing that it did not write in the same run.
+        """
+        files, horizon = self._version_files(), time.time() - self._retention_seconds
+        superseded = sum(1 for _ in takewhile(lambda successor: successor.modified() <= horizon, files[1:]))
+        old, needed = _folders_named_in(files[:superseded]), _folders_named_in(files[superseded:])
+        folders = [self._root / folder for folder in sorted(old - needed)]
+        return [location.path for location in (*folders, *files[:superseded]) if location.exists()]
+
+    def _version_files(self) -> list[Location]:
+        folder = self._root / _VERSIONS
+        return [folder / name for name in folder.children() if name.endswith(".json")]
+
     def _table(self, name: str) -> _Table:
         if name not in self:
             raise KeyError(f"{self._root.path} has no table {name!r}, only {self.names()}")
         return self._tables[name]
 
-    def _write(self, name: str, rows: DataFrame, *partition_by: str) -> str:
+    def _write(self, name: str, table: _Table, rows: DataFrame, *partition_by: str) -> str:
         folder = f"{name}/write=v{self.version + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._root.path}/{folder}", partitionBy=list(partition_by) or None)
+        writer = rows.write
+        if table.sorted_by:
+            writer = rows.sortWithinPartitions(*table.sorted_by).write.options(**_SMALL_PAGES)
+        writer.save(f"{self._root.path}/{folder}", table.file_format, partitionBy=list(partition_by) or None)
         self._written_here[folder] = math.inf
         return folder
 
-    def _scan(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, name: str, table: _Table, folders: Sequence[str], among: Column | None = None) -> DataFrame:
         schema = StructType.fromJson(table.schema)
-        reader = self.spark.read.schema(schema)
+        reader = self.spark.read.schema(schema).option("mode", "FAILFAST")
         if folders:
             reader = reader.option("basePath", f"{self._root.path}/{name}")
-        return reader.parquet(*[f"{self._root.path}/{folder}" for folder in folders]).select(*schema.names)
-
-    def _combine(self, name: str, table: _Table, folders: Sequence[str]) -> DataFrame:
-        if not table.key or len(folders) == 1:
-            return self._scan(name, table, folders)
-        # The oldest folder holds most rows, and a reader's filters reach them. Only those that could beat
-        # a row written later are compared; when rows arrive in order, file statistics rule them all out.
-        oldest, newer = self._scan(name, table, folders[:1]), self._scan(name, table, folders[1:])
-        key = list(table.key)
-        could_win = F.col(table.newest_by) >= newer.agg(F.min(table.newest_by)).scalar()
-        contested = oldest.where(could_win).join(newer, key, "left_semi").unionByName(newer)
-        current = oldest.join(newer, key, "left_anti").unionByName(latest_per_key(contested, key, [table.newest_by]))
-        return current.select(*oldest.columns)
+        rows = reader.load([f"{self._root.path}/{folder}" for folder in folders], table.file_format)
+        return (rows if among is None else rows.where(among)).select(*schema.names)
+
+    def _combine(self, name: str, table: _Table, folders: Sequence[str], among: Column | None = None) -> DataFrame:
+        rows = self._scan(name, table, folders, among)
+        if len(folders) == 1 or not (table.key or table.revisions):
+            return rows
+        if table.revisions:
+            return _not_retracted(rows, self._scan(name, table, folders[1:], among), *table.sorted_by)
+        if among is not None:
+            return latest_per_key(rows, table.key, [table.newest_by])
+        return _overlaid(self._scan(name, table, folders[:1]), self._scan(name, table, folders[1:]), table)
 
     def _add(self, name: str, rows: DataFrame, first: _Table) -> DataFrame:
         table = self._tables.get(name, first)
-        folder = self._write(name, rows)
+        folder = self._write(name, table, rows)
         folders = [*table.folders, folder]
         if len(folders) > self._max_folders:
             folders = self._consolidate(name, table, folders)
@@ -170,12 +222,13 @@ class Store:
         return self._scan(name, table, [folder])
 
     def _consolidate(self, name: str, table: _Table, folders: list[str]) -> list[str]:
-        """Rewrite the newest folders as one, in key order. An older one joins only once the newer ones outweigh it."""
+        """Rewrite the newest folders as one, in order. An older one joins only once the newer ones outweigh it."""
         sizes = [(self._root / folder).size() for folder in folders]
         last_pair = len(folders) - 2
         start = next((index for index in range(last_pair) if sizes[index] <= sum(sizes[index + 1 :])), last_pair)
         merged = self._combine(name, table, folders[start:])
-        return [*folders[:start], self._write(name, merged.orderBy(*table.key) if table.key else merged)]
+        merged = merged.repartitionByRange(*table.sorted_by) if table.sorted_by else merged
+        return [*folders[:start], self._write(name, table, merged)]
 
     def _discard_superseded(self, version_file: str) -> None:
         """Remove what this object wrote and readers have had time to leave. Files of other runs are never touched."""
@@ -189,9 +242,37 @@ class Store:
         self._written_here[version_file] = math.inf
 
 
-def publish(rows: DataFrame, target: str, name: str) -> DataFrame:
+def _folders_named_in(version_files: Sequence[Location]) -> set[str]:
+    states = (json.loads(file.read_text()) for file in version_files)
+    return {folder for state in states for table in state["tables"].values() for folder in table["folders"]}
+
+
+def _visible(table: _Table, rows: DataFrame) -> DataFrame:
+    present = rows.where(table.present_if) if table.present_if else rows
+    return present.select(*[column for column in rows.columns if not column.startswith("_")])
+
+
+def _overlaid(oldest: DataFrame, newer: DataFrame, table: _Table) -> DataFrame:
+    """Each key's newest row, without a shuffle of the `oldest` folder, which holds most rows, if the `newer` are few.
+
+    Only old rows that could beat one written later are compared; when rows arrive in order there are none.
+    """
+    same_key = [oldest[column].eqNullSafe(newer[column]) for column in table.key]
+    could_win = F.col(table.newest_by) >= newer.agg(F.min(table.newest_by)).scalar()
+    contested = oldest.where(could_win).join(newer, same_key, "left_semi").unionByName(newer)
+    untouched = oldest.join(newer, same_key, "left_anti")
+    return untouched.unionByName(latest_per_key(contested, table.key, [table.newest_by]))
+
+
+def _not_retracted(rows: DataFrame, newer: DataFrame, group: str, *since: str) -> DataFrame:
+    retractions = newer.where(_RETRACTS)
+    reaches = [rows[group] == retractions[group], *[rows[column] >= retractions[column] for column in since]]
+    return rows.join(retractions, [*reaches, rows[_REVISION] < retractions[_REVISION]], "left_anti")
+
+
+def publish(rows: DataFrame, target: str, name: str, file_format: str = "parquet") -> DataFrame:
     """Make `rows` the table `name` under `target`, in place of an earlier run's, and read it back."""
     store = Store(rows.sparkSession, target)
-    stored = store.replace(name, rows)
+    stored = store.replace(name, rows, file_format)
     store.commit()
     return stored

@@ -40,7 +40,7 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_batch: i
     address of the form `kafka://host:port/topic`.
     """
     if kafka.is_address(source):
-        if table != "level_topic":
+        if table != "topic_records":
             raise ValueError(f"{table} is read from files, not from Kafka")
         return kafka.read_topic(spark, source)
     reader = spark.readStream.schema(TABLES[table]).format(_file_format(source))

@@ -8,15 +8,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from depthline.book.current import BOOK_COLUMNS
 from depthline.book.levels import BOOK_SIDE, IS_LIVE, LEVEL
-from depthline.functions.clock import HOUR, epoch_second, to_time
+from depthline.functions.clock import MINUTE, epoch_second, period_of, to_time
 from depthline.functions.prices import notional
 from depthline.ingest import connections, feed
 from depthline.operators.ranking import latest_per_key
+from depthline.session import cached
 from depthline.sources import kafka
 from depthline.sources.schemas import MESSAGE_HEADER, TABLES, described
 from depthline.sources.store import Store
-from depthline.streaming import views
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
+from depthline.streaming.state import accumulate
+from depthline.streaming.views import Refresh, gathered_by_market
 
 
 def start_level_records(
@@ -39,8 +41,7 @@ def start_level_records(
 
 def read_level_records(spark: SparkSession, target: str) -> DataFrame:
     """The records that `start_level_records` has written to a folder."""
-    schema = f"{TABLES['level_topic'].toDDL()}, message_id long, entry_no int"
-    return spark.read.schema(schema).parquet(target)
+    return spark.read.schema(TABLES["topic_records"]).parquet(target)
 
 
 def start_feed_quotes(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -51,43 +52,37 @@ def start_feed_quotes(spark: SparkSession, source: str, target: str, pace: Pace
     key = [*BOOK_SIDE, "price_text"]
 
     def apply_batch(store: Store, messages: DataFrame) -> None:
-        store.append("skipped", feed.skipped_messages(feed.parse_messages(messages)))
-        # A message is never split between batches, so its id is enough to order them.
-        changed = store.upsert("book", described(_last_entries(messages)), key, "message_id", IS_LIVE)
-        stale = views.stale_markets(store, ["best_quotes"], changed, key)
-        views.refresh_nbbo(store, views.refresh_best_quotes(store, store.read("book"), stale, "price_text"))
+        parsed = feed.parse_messages(messages)
+        with cached(parsed.withColumn("payload", F.when(feed.skip_reason().isNotNull(), F.col("payload")))) as parsed:
+            # A message is never split between batches, so its id is enough to order them.
+            levels = gathered_by_market(described(_last_entries(parsed)))
+            refresh = Refresh.after(store, store.upsert("book", levels, key, "message_id", IS_LIVE))
+            store.append("skipped", feed.skipped_messages(parsed))
+        refresh.nbbo(refresh.book(), "price_text")
 
     return maintain(pace.read(spark, source, "feed_messages"), target, pace, apply_batch)
 
 
-def _last_entries(messages: DataFrame) -> DataFrame:
+def _last_entries(parsed: DataFrame) -> DataFrame:
     """Each level's last entry, typed. Keys are built and numbers read only for the entries that win."""
-    entries = feed.level_rows(messages).drop("received_at", "message_key")
+    entries = feed.explode_entries(feed.level_messages(parsed)).drop("received_at", "message_key")
     last = latest_per_key(entries, LEVEL, ["message_id", "entry_no"]).withColumn("message_key", feed.level_key())
     levels = feed.with_numbers(last).withColumn("notional_size", notional())
     return levels.select(*BOOK_COLUMNS, "price_text", "message_id")
 
 
-def start_feed_health(
-    spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP, clock_slack: int = HOUR
-) -> StreamingQuery:
+def start_feed_health(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `health`: what each connection delivered per minute of the receiver's clock, and how late.
 
-    Unlike exchange times, that clock never steps back far. So the open minutes live in Spark's state
-    store and a watermark closes them; a message stamped over `clock_slack` seconds before the newest
-    one of an earlier batch may go uncounted, and the batch's log line then says so.
+    That clock can jump either way by any amount, so no minute is ever closed: a batch adds to those it touches.
     """
-    messages = pace.read(spark, source, "feed_messages")
-    clocked = messages.withColumn("clock", F.timestamp_seconds(epoch_second("received_at")))
-    minutes = (
-        feed.parse_messages(clocked.withWatermark("clock", f"{clock_slack} seconds"), MESSAGE_HEADER)
-        .groupBy(F.window("clock", "1 minute"), "connection_id")
-        .agg(*connections.health_totals())
-    )
-    minute_start = to_time(F.unix_seconds("window.start")).alias("minute_start")
-    health = minutes.select(minute_start, *minutes.drop("window").columns)
-
-    def apply_batch(store: Store, changed: DataFrame) -> None:
-        store.upsert("health", changed, ["minute_start", "connection_id"], "messages")
-
-    return maintain(health, target, pace, apply_batch)
+    key = ["minute_start", "connection_id"]
+
+    def apply_batch(store: Store, messages: DataFrame) -> None:
+        minutes = feed.parse_messages(messages, MESSAGE_HEADER).groupBy(*key).agg(*connections.health_totals())
+        counts = [F.sum(name).alias(name) for name in minutes.drop(*key, "max_delay_us").columns]
+        accumulate(store, "health", minutes, key, [*counts, F.max("max_delay_us").alias("max_delay_us")], "messages")
+
+    minute_start = to_time(period_of(epoch_second("received_at"), MINUTE))
+    messages = pace.read(spark, source, "feed_messages").withColumn("minute_start", minute_start)
+    return maintain(messages, target, pace, apply_batch)

@@ -57,8 +57,6 @@ def maintain(
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if batch_id == store.batch_id:
-            # Stateful operators upstream still have to see the batch.
-            batch.write.format("noop").mode("append").save()
             return
         expected = 0 if store.batch_id is None else store.batch_id + 1
         if batch_id != expected:
@@ -74,8 +72,6 @@ def _log_batches(query: StreamingQuery, after: int) -> int:
         if progress.batchId > after and progress.numInputRows:
             after = progress.batchId
             remarks = {name: row.asDict() for name, row in progress.observedMetrics.items()}
-            if dropped := sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators):
-                remarks["behind_watermark"] = dropped
             log.info("batch %d read %d rows %s", after, progress.numInputRows, remarks or "")
     return after
 

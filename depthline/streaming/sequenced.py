@@ -1,8 +1,8 @@
 """Continuous jobs whose verdict on a level change depends on the changes with a smaller `seq`.
 
 Batches normally arrive in `seq` order and are judged against a small summary of the past. If a batch
-reaches back behind rows already judged, the job rewinds to that point and corrects its output, so the
-result does not depend on how the input was cut up or ordered.
+reaches back behind rows of a market that are already judged, the job rewinds that market alone to that
+point and corrects its output from there, so the result does not depend on how the input was cut up or ordered.
 """
 
 from __future__ import annotations
@@ -19,12 +19,13 @@ from depthline.history.activity import late_rows
 from depthline.history.quotes import price_ticks
 from depthline.history.replay import sets_a_level
 from depthline.operators.ranking import first_per_key, latest_per_key
+from depthline.operators.skew import Lookup
 from depthline.session import checkpointed
 from depthline.sources.schemas import TIME
 from depthline.sources.store import Store
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
 from depthline.streaming.state import first_deliveries
-from depthline.streaming.views import among_markets_of
+from depthline.streaming.views import Markets, gathered_by_market
 
 Judge = Callable[[DataFrame, DataFrame | None], DataFrame]
 
@@ -37,22 +38,30 @@ def _in_sequence(output: str, judge: Judge, key: Sequence[str], newest_by: str)
 
     def apply_batch(store: Store, batch: DataFrame) -> None:
         judged = store.read("history") if "history" in store else None
-        past = store.read("past") if "past" in store else None
-        fresh = first_deliveries(store, "history", batch, "seq")
-        store.upsert("past", latest_per_key(fresh, key, [newest_by]), key, newest_by)
+        fresh = first_deliveries(store, "history", batch, "seq", by_market=True)
         if judged is None:
-            store.append(output, judge(fresh, None))
-            return
-        start = fresh.agg(F.min("seq")).first()[0]
-        if start is None:
-            return
-        is_due = F.col("seq") >= start
-        if judged.where(is_due).isEmpty():
-            store.append(output, judge(fresh, past.where(among_markets_of(fresh))).where(is_due))
+            store.revise(output, judge(fresh, None), None, "product_id", "seq")
         else:
-            past = latest_per_key(judged.where(~is_due), key, [newest_by])
-            corrected = judge(store.read("history").where(is_due), checkpointed(past)).where(is_due)
-            store.replace(output, store.read(output).where(~is_due).unionByName(corrected))
+            continue_output(store, judged, fresh)
+        store.upsert("past", gathered_by_market(latest_per_key(fresh, key, [newest_by])), key, newest_by)
+
+    def continue_output(store: Store, judged: DataFrame, fresh: DataFrame) -> None:
+        starts = Lookup.of(fresh.groupBy(*MARKET).agg(F.min("seq").alias("start")))
+        if starts.is_empty:
+            return
+
+        def part_of(rows: DataFrame, is_due: bool) -> DataFrame:
+            placed = starts.attach_to(rows, MARKET)
+            return placed.where((F.col("seq") >= F.col("start")) == is_due).select(*rows.columns)
+
+        touched, (earliest,) = Markets.of(starts.rows).condition, starts.rows.agg(F.min("start")).first()
+        overtaken = part_of(judged.where(touched & (F.col("seq") >= earliest)), is_due=True)
+        rewound = Markets.of(overtaken)
+        rebuilt = latest_per_key(part_of(judged.where(rewound.condition), is_due=False), key, [newest_by])
+        past = checkpointed(store.read("past", touched & ~rewound.condition).unionByName(rebuilt))
+        rows = fresh.unionByName(overtaken.where(rewound.condition))
+        withdrawn = starts.rows.where(rewound.condition).withColumnRenamed("start", "seq")
+        store.revise(output, part_of(judge(rows, past), is_due=True), withdrawn, "product_id", "seq")
 
     return apply_batch
 

@@ -18,17 +18,20 @@ from pyspark.sql import functions as F
 from depthline.functions.clock import epoch_second, to_time
 from depthline.session import cached
 from depthline.sources.store import Store
+from depthline.streaming.views import Markets, gathered_by_market
+
+_MOST_KEY_STRETCHES = 64
 
 
 @dataclass(frozen=True)
 class Reach:
-    """A few stretches `(first, last)` that cover all ids, seconds or times of a batch.
+    """A few stretches `(first, last)` that cover all ids, keys, seconds or times of a batch.
 
     Their conditions compare with constants, so Parquet skips whatever lies outside them. A single range
     would do for most batches, but one very late row would stretch it over the whole history.
     """
 
-    stretches: Sequence[tuple[int, int]]
+    stretches: Sequence[tuple]
 
     @classmethod
     def of(cls, batch: DataFrame, number: Column) -> Reach:
@@ -38,12 +41,20 @@ class Reach:
         banded = numbers.withColumn("band", F.signum(offset) * F.floor(F.log10(F.abs(offset) + 1)))
         return cls(banded.groupBy("band").agg(F.min("number"), F.max("number")).drop("band").collect())
 
+    @classmethod
+    def of_keys(cls, batch: DataFrame, key: str) -> Reach:
+        """One stretch for each market that the keys begin with, or a single one if the batch has very many."""
+        ends = F.min(key), F.max(key)
+        markets = batch.groupBy(F.substring_index(F.col(key).cast("string"), "-", 2).alias("market")).agg(*ends)
+        stretches = markets.drop("market").take(_MOST_KEY_STRETCHES + 1)
+        return cls(stretches if len(stretches) <= _MOST_KEY_STRETCHES else batch.agg(*ends).collect())
+
     def widened(self, before: int, after: int) -> Reach:
         return Reach([(first - before, last + after) for first, last in self.stretches])
 
-    def holds(self, number: str) -> Column:
-        """Whether a column of whole numbers lies in a stretch."""
-        return self._any(F.col(number).between)
+    def holds(self, column: str) -> Column:
+        """Whether a column of whole numbers or keys lies in a stretch."""
+        return self._any(F.col(column).between)
 
     def overlaps(self, start: str, end: str) -> Column:
         """Whether the period between two columns of times meets a stretch of seconds."""
@@ -54,13 +65,23 @@ class Reach:
         return reduce(operator.or_, conditions, F.lit(False))
 
 
-def first_deliveries(store: Store, table: str, batch: DataFrame, row_id: str) -> DataFrame:
-    """Append to `table` the rows of `batch` that it lacks, and return them. Rows with equal ids must be copies."""
+def first_deliveries(store: Store, table: str, batch: DataFrame, row_id: str, by_market: bool = False) -> DataFrame:
+    """Append to `table` the rows of `batch` that it lacks, and return them. Rows with equal ids must be copies.
+
+    `by_market` lays the files out so that one market's rows can be read back without the others.
+    """
+
+    def append(rows: DataFrame) -> DataFrame:
+        if by_market:
+            return store.append(table, gathered_by_market(rows), sorted_by=["product_id", row_id])
+        return store.append(table, rows)
+
     if table not in store:
-        return store.append(table, batch.distinct())
+        return append(batch.distinct())
     with cached(batch.distinct()) as delivered:
-        known = store.read(table).where(Reach.of(delivered, F.col(row_id)).holds(row_id))
-        return store.append(table, delivered.join(known, row_id, "left_anti").select(*batch.columns))
+        known = store.read(table, Markets.of(delivered).condition if by_market else None)
+        known = known.where(Reach.of(delivered, F.col(row_id)).holds(row_id))
+        return append(delivered.join(known, row_id, "left_anti").select(*batch.columns))
 
 
 def accumulate(

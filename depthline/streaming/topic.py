@@ -9,57 +9,88 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from depthline.book.dashboard import OFFSETS, REFRESH_PERIODS, require_setting, with_running_size
-from depthline.book.levels import IS_LIVE, LEVEL, MARKET, in_market
-from depthline.book.quotes import best_prices
+from depthline.book.levels import IS_LIVE
 from depthline.functions.clock import epoch_second, period_of, to_time
-from depthline.functions.prices import in_dashboard_band
 from depthline.ingest import topic
-from depthline.operators.skew import Lookup
+from depthline.ingest.topic import ORDER
+from depthline.session import cached
 from depthline.sources.schemas import LEVEL_FIELDS, described
 from depthline.sources.store import Store
-from depthline.streaming import views
 from depthline.streaming.runner import CATCH_UP, Pace, maintain
-from depthline.streaming.state import accumulate
+from depthline.streaming.state import Reach, accumulate
+from depthline.streaming.views import Refresh, gathered_by_market
 
-_KEY = ("record_key",)
+_BOOK_KEY = ("product_id", "record_key")
 
+_IDENTITY = ("partition", "record_offset", "message_id", "entry_no")
 _HISTORY_SCHEMA = (
-    "record_offset long, message_type string, message_key string, product_id string, side string, price double,"
-    " size double, message_created_at_utc timestamp_ntz, record_value binary, outcome string"
+    "partition int, record_offset long, message_id long, entry_no int, message_type string, message_key string,"
+    " product_id string, side string, price double, size double, message_created_at_utc timestamp_ntz,"
+    " record_value binary, outcome string"
 )
 
 
-def _records(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
-    return pace.read(spark, source, "level_topic").select(*topic.RECORD_COLUMNS)
+def read_records(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
+    """The topic in `source` as a stream."""
+    return pace.read(spark, source, "topic_records")
 
 
-def _update_book(store: Store, records: DataFrame) -> DataFrame:
-    """Upsert a batch into `book`, set its faulty records aside, and return the levels it set or removed."""
+def _with_departures(levels: DataFrame, written: DataFrame) -> DataFrame:
+    """A batch's `levels`, fit to be stored by market and key beside those `written` before.
+
+    A delete names no market, and a new value may name another. Either gets a second, empty row in the market where
+    its key last had a level. A level that an earlier batch has already outdated is emptied itself.
+    """
+    earlier = written.where(Reach.of_keys(levels, "record_key").holds("record_key"))
+    last = earlier.join(levels, "record_key", "left_semi").groupBy("record_key").agg(
+        F.max(ORDER).alias("last_order"), F.max_by("product_id", F.when(F.expr(IS_LIVE), F.col(ORDER))).alias("home")
+    )
+    is_current, home = F.col("last_order").isNull() | (F.col(ORDER) >= F.col("last_order")), F.col("home")
+    departs = is_current & home.isNotNull() & ~home.eqNullSafe(F.col("product_id"))
+    rows = levels.join(last, "record_key", "left").withColumn(
+        "is_departure", F.explode(F.when(departs, F.lit([False, True])).otherwise(F.lit([False])))
+    )
+    stays = ~F.col("is_departure")
+    changes = {
+        "product_id": F.when(stays, F.col("product_id")).otherwise(home),
+        "size": F.when(stays & is_current, F.col("size")),
+        "_fault": F.when(stays, F.col("_fault")),
+    }
+    return rows.withColumns(changes).select(*levels.columns)
+
+
+def _upsert_levels(store: Store, levels: DataFrame) -> DataFrame:
+    # Keys normally begin with their market, so one order serves lookups by either. The few others are kept apart.
+    laid_out = levels.withColumn("_is_stray", ~F.startswith("record_key", F.col("product_id").cast("binary")))
+    rows = gathered_by_market(described(laid_out))
+    return store.upsert("book", rows, _BOOK_KEY, ORDER, IS_LIVE, sorted_by=["_is_stray", *_BOOK_KEY])
+
+
+def update_book(store: Store, records: DataFrame) -> DataFrame:
+    """Upsert a batch into `book`, set its faulty records aside, and return a row for each level it set or removed."""
     # The faults are written along with the levels and picked up from there, so the batch is parsed once.
-    staged = topic.stage(records).withColumn("_fault", F.struct("record_value", "reason"))
-    changed = store.upsert("book", described(topic.staged_levels(staged)), _KEY, "record_offset", IS_LIVE)
+    levels = topic.staged_levels(topic.stage(records).withColumn("_fault", F.struct("record_value", "reason")))
+    if "book" in store:
+        with cached(levels):
+            changed = _upsert_levels(store, _with_departures(levels, store.read_written("book")))
+    else:
+        changed = _upsert_levels(store, levels)
     store.append("quarantine", topic.staged_faults(changed.select("*", "_fault.*")))
     return changed
 
 
-def _update_best_quotes(store: Store, records: DataFrame) -> DataFrame:
-    stale = views.stale_markets(store, ["best_quotes"], _update_book(store, records), _KEY)
-    return views.refresh_best_quotes(store, store.read("book"), stale, "record_key")
-
-
 def start_upsert_source(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `source`: the latest raw value of every key. A null value deletes its key."""
 
     def apply_batch(store: Store, records: DataFrame) -> None:
-        store.upsert("source", topic.latest_records(records), _KEY, "record_offset", "record_value IS NOT NULL")
+        store.upsert("source", topic.latest_records(records), ["record_key"], ORDER, "record_value IS NOT NULL")
 
-    return maintain(_records(spark, source, pace), target, pace, apply_batch)
+    return maintain(read_records(spark, source, pace), target, pace, apply_batch)
 
 
 def start_live_book(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `book`: the typed live levels. A key's last record in a batch goes to `quarantine` if it is faulty."""
-    return maintain(_records(spark, source, pace), target, pace, _update_book)
+    return maintain(read_records(spark, source, pace), target, pace, update_book)
 
 
 def start_best_quotes(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
@@ -67,45 +98,25 @@ def start_best_quotes(spark: SparkSession, source: str, target: str, pace: Pace
 
     The whole `book` is kept too, since any level can become the best when those ahead of it go.
     """
-    return maintain(_records(spark, source, pace), target, pace, _update_best_quotes)
-
-
-def start_nbbo(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep `nbbo`: best bid, best offer, midpoint and spread of each market that has a level.
-
-    `book` and `best_quotes`, from which it follows, are published with it.
-    """
 
     def apply_batch(store: Store, records: DataFrame) -> None:
-        views.refresh_nbbo(store, _update_best_quotes(store, records))
+        refresh = Refresh.after(store, update_book(store, records), views="best_quotes")
+        refresh.best_quotes(refresh.book(), "record_key")
 
-    return maintain(_records(spark, source, pace), target, pace, apply_batch)
+    return maintain(read_records(spark, source, pace), target, pace, apply_batch)
 
 
-def start_dashboard(
-    spark: SparkSession, source: str, target: str, pace: Pace, bps: int = 100, product_id: str | None = None
-) -> StreamingQuery:
-    """Keep `nbbo` and `depth`, the depth chart's data, for every market or for one.
+def start_nbbo(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
+    """Keep `nbbo`: best bid, best offer, midpoint and spread of each market that has a level.
 
-    Both come from the same state of `book` and are published together every 1 to 15 seconds.
+    `book` and `best_quotes`, from which it follows, are published with it.
     """
-    require_setting("the refresh period", pace.refresh_seconds, REFRESH_PERIODS)
-    require_setting("the offset", bps, OFFSETS)
 
     def apply_batch(store: Store, records: DataFrame) -> None:
-        stale = views.stale_markets(store, ["best_quotes", "depth"], _update_book(store, records), _KEY)
-        book = in_market(store.read("book"), product_id)
-        best = views.refresh_best_quotes(store, book, stale, "record_key")
-        views.refresh_nbbo(store, best)
-        views.refresh(store, "depth", _depth_chart(book.where(stale), best.where(stale), bps), stale)
-
-    return maintain(_records(spark, source, pace), target, pace, apply_batch)
-
+        refresh = Refresh.after(store, update_book(store, records), views="nbbo")
+        refresh.nbbo(refresh.book(), "record_key")
 
-def _depth_chart(book: DataFrame, best_quotes: DataFrame, bps: int) -> DataFrame:
-    shown = Lookup.of(best_prices(best_quotes)).attach_to(book, MARKET).where(in_dashboard_band(bps))
-    quote = F.col("bid").alias("nbb_price"), F.col("ask").alias("nbo_price")
-    return with_running_size(shown.select("record_key", "record_offset", *LEVEL, "size", *quote), "record_key")
+    return maintain(read_records(spark, source, pace), target, pace, apply_batch)
 
 
 def start_conflation(
@@ -113,8 +124,9 @@ def start_conflation(
 ) -> StreamingQuery:
     """Keep `conflated`: only the last record of each key in every `period` seconds, and how many it stands for."""
     totals = [
-        F.max("record_offset").alias("record_offset"),
-        F.max_by("record_value", "record_offset").alias("record_value"),
+        F.max(ORDER).alias(ORDER),
+        F.max_by("record_offset", ORDER).alias("record_offset"),
+        F.max_by("record_value", ORDER).alias("record_value"),
         F.sum("records").alias("records"),
     ]
 
@@ -122,8 +134,8 @@ def start_conflation(
         accumulate(store, "conflated", records, ["period_start", "record_key"], totals, "records")
 
     period_start = to_time(period_of(epoch_second("appended_at"), period))
-    keyed = pace.read(spark, source, "level_topic").where(F.col("record_key").isNotNull())
-    placed = keyed.select(*topic.RECORD_COLUMNS, period_start.alias("period_start"), F.lit(1).alias("records"))
+    keyed = topic.in_order(read_records(spark, source, pace).where(F.col("record_key").isNotNull()))
+    placed = keyed.select(*topic.RECORD_COLUMNS, ORDER, period_start.alias("period_start"), F.lit(1).alias("records"))
     return maintain(placed, target, pace, apply_batch)
 
 
@@ -131,11 +143,12 @@ def start_level_history(spark: SparkSession, source: str, target: str, pace: Pac
     """Append every version of every level to the Parquet table `target`, as a typed row.
 
     Unreadable values are set aside in the same pass, in partitions of their own. `read_level_history`
-    and `read_unreadable_values` read the two parts.
+    and `read_unreadable_values` read the two parts. A row is identified by `partition` and `record_offset`,
+    or, if no broker has carried it, by `message_id` and `entry_no`.
     """
-    decoded = topic.decode(_records(spark, source, pace).where(F.col("record_value").isNotNull()))
+    decoded = topic.decode(read_records(spark, source, pace).where(F.col("record_value").isNotNull()))
     rows = decoded.select(
-        "record_offset",
+        *_IDENTITY,
         *LEVEL_FIELDS,
         F.when(F.col("level").isNull(), F.col("record_value")).alias("record_value"),
         F.coalesce(topic.unreadable_reason(), F.lit("level")).alias("outcome"),
@@ -146,10 +159,10 @@ def start_level_history(spark: SparkSession, source: str, target: str, pace: Pac
 def read_level_history(spark: SparkSession, target: str) -> DataFrame:
     """The typed rows that `start_level_history` has written."""
     written = spark.read.schema(_HISTORY_SCHEMA).parquet(target)
-    return written.where(F.col("outcome") == "level").select("record_offset", *LEVEL_FIELDS)
+    return written.where(F.col("outcome") == "level").select(*_IDENTITY, *LEVEL_FIELDS)
 
 
 def read_unreadable_values(spark: SparkSession, target: str) -> DataFrame:
     """The values that `start_level_history` has set aside, each with the reason."""
     written = spark.read.schema(_HISTORY_SCHEMA).parquet(target).withColumnRenamed("outcome", "reason")
-    return written.where(F.col("reason") != "level").select("record_offset", "record_value", "reason")
+    return written.where(F.col("reason") != "level").select(*_IDENTITY, "record_value", "reason")

@@ -1,60 +1,74 @@
-"""Keeping tables that are derived from the book market by market, without recomputing the quiet markets."""
+"""Keeping tables that are derived from the book market by market, without reading or writing the quiet markets."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.book.quotes import best_levels, nbbo
+from depthline.session import checkpointed
 from depthline.sources.schemas import described
 from depthline.sources.store import Store
 
 _MOST_LISTED_MARKETS = 1000
 
 
-def among_markets_of(rows: DataFrame) -> Column:
-    """A condition that holds for the markets of `rows`.
+def gathered_by_market(rows: DataFrame) -> DataFrame:
+    """Bring each market's rows into one file, or into several if it is large, before they are stored."""
+    return rows.hint("rebalance", "product_id")
 
-    If they are few it is a plain list, which reaches the scan of a stored table and lets it skip the
-    other markets. Otherwise it is a subquery, which Spark runs as a join.
-    """
-    markets = rows.select(F.col("product_id").alias("touched")).dropna().distinct()
-    names = [name for (name,) in markets.take(_MOST_LISTED_MARKETS + 1)]
-    if len(names) <= _MOST_LISTED_MARKETS:
-        return F.col("product_id").isin(names)
-    # Without the alias, Spark would look through the select and take `product_id` from `rows` themselves.
-    return markets.alias("markets").where(F.col("touched") == F.col("product_id").outer()).exists()
 
+@dataclass(frozen=True)
+class Markets:
+    """Some markets, as `rows` with a `product_id` and as a `condition` on that column."""
 
-def stale_markets(store: Store, views: Sequence[str], changed: DataFrame, key: Sequence[str]) -> Column:
-    """A condition that holds for every market whose rows in `views` the `changed` levels may have outdated.
+    rows: DataFrame
+    condition: Column
 
-    Those are the markets that the levels name, and the markets in which a view shows one of their keys:
-    a delete or an unreadable value names no market. On a run's first batch every market counts as stale,
-    because the last run may have had other settings.
-    """
-    if not all(map(store.has_written, views)):
-        return F.lit(True)
-    touched = changed.select("product_id")
-    for view in views:
-        touched = touched.union(store.read(view).join(changed, list(key), "left_semi").select("product_id"))
-    return among_markets_of(touched)
+    @classmethod
+    def of(cls, rows: DataFrame) -> Markets:
+        """The markets of `rows`.
 
+        If they are few the condition is a plain list, which reaches the scan of a stored table and lets it skip
+        the other markets. Otherwise it is a subquery, which Spark runs as a join.
+        """
+        markets = rows.select("product_id").dropna().distinct()
+        names = [name for (name,) in markets.take(_MOST_LISTED_MARKETS + 1)]
+        if len(names) <= _MOST_LISTED_MARKETS:
+            listed = F.explode(F.lit(names).cast("array<string>")).alias("product_id")
+            return cls(rows.sparkSession.range(1, numPartitions=1).select(listed), F.col("product_id").isin(names))
+        markets = checkpointed(markets)
+        # Without the alias, Spark would look through the renaming and take `product_id` from the markets themselves.
+        touched = markets.toDF("touched").alias("markets").where(F.col("touched") == F.col("product_id").outer())
+        return cls(markets, touched.exists())
 
-def refresh(store: Store, view: str, recomputed: DataFrame, stale: Column) -> DataFrame:
-    """Put `recomputed` in place of the `stale` markets' rows of a view, and return the whole view."""
-    if view in store:
-        recomputed = recomputed.unionByName(store.read(view).where(~stale))
-    return store.replace(view, described(recomputed))
 
+@dataclass(frozen=True)
+class Refresh:
+    """One batch's renewal of the views in `store` for the `stale` markets, or for all if that is None."""
 
-def refresh_best_quotes(store: Store, book: DataFrame, stale: Column, tie_break: str) -> DataFrame:
-    """Bring the view `best_quotes` up to date with `book`."""
-    return refresh(store, "best_quotes", best_levels(book.where(stale), tie_break), stale)
+    store: Store
+    stale: Markets | None
 
+    @classmethod
+    def after(cls, store: Store, changed: DataFrame, **settings: object) -> Refresh:
+        """Renew the markets of the `changed` levels; all markets if the views were last made with other `settings`."""
+        is_current, store.settings = store.settings == settings, settings
+        return cls(store, Markets.of(changed) if is_current else None)
 
-def refresh_nbbo(store: Store, best_quotes: DataFrame) -> DataFrame:
-    """Rewrite the view `nbbo`, which takes only two rows per market."""
-    return store.replace("nbbo", described(nbbo(best_quotes)))
+    def book(self) -> DataFrame:
+        """The live levels of the markets to renew."""
+        return self.store.read("book", self.stale and self.stale.condition)
+
+    def publish(self, view: str, rows: DataFrame) -> DataFrame:
+        """Put `rows` in place of these markets' rows of a view, and return them as stored."""
+        return self.store.revise(view, described(rows), self.stale and self.stale.rows, "product_id")
+
+    def best_quotes(self, book: DataFrame, tie_break: str) -> DataFrame:
+        return self.publish("best_quotes", best_levels(book, tie_break))
+
+    def nbbo(self, book: DataFrame, tie_break: str) -> DataFrame:
+        """Renew `best_quotes`, and `nbbo` from those."""
+        return self.publish("nbbo", nbbo(self.best_quotes(book, tie_break)))

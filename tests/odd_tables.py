@@ -169,9 +169,20 @@ def view_requests(random: Random) -> list[tuple]:
     return _with_copies(random, requests)
 
 
+def trades(random: Random) -> list[tuple]:
+    """Trades at the prices and around the seconds of some changes."""
+    odd_values = ((), _ODD_MARKETS, _ODD_TIMES, _ODD_NUMBERS, _ODD_NUMBERS, _ODD_SIDES)
+    found = []
+    for *_, market, side, price, _, time in random.choices(list(_market_moves(random)), k=1200):
+        traded_at = time + timedelta(seconds=random.choice((-0.000001, 0, 0.5, 0.999999, 1)))
+        trade = 3 * len(found), market, traded_at, price, random.choice(_SIZES), "sell" if side == "buy" else "buy"
+        found.append(_spoil(random, trade, odd_values, 0.03))
+    return _with_copies(random, found)
+
+
 def write_all(data_dir: Path, seed: int) -> str:
-    """Write all six input tables to a data folder, and return its path."""
-    for make in (level_changes, book_levels, level_topic, feed_messages, view_requests):
+    """Write all seven input tables to a data folder, and return its path."""
+    for make in (level_changes, book_levels, level_topic, feed_messages, view_requests, trades):
         write_table(data_dir, make.__name__, make(Random(seed)))
     write_table(data_dir, "markets", MARKETS)
     return str(data_dir)

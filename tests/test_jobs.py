@@ -11,7 +11,7 @@ from depthline.jobs import backfill, build, checks
 from depthline.jobs.compaction import compact_topic
 from depthline.jobs.export import export_snapshots
 from depthline.jobs.merge import merge_changes
-from depthline.plans import book_sql, feed_sql, topic_sql
+from depthline.plans import book_sql, feed_sql, replay, replay_sql, topic_sql
 from depthline.sources.schemas import DESCRIPTIONS
 from depthline.sources.store import Store
 from depthline.sources.tables import table_path
@@ -82,15 +82,24 @@ def test_a_check_reports_its_verdict_and_replaces_its_last_failures(spark, tmp_p
     assert Store(spark, tmp_path).read("tests/example").isEmpty()
 
 
-@pytest.mark.parametrize("before", ["2000-01-01", "2024-03-05", "2030-01-01"])
-def test_a_compacted_topic_gives_the_same_book(spark, odd_dir, tmp_path, before):
-    compacted = compact_topic(spark, table_path(odd_dir, "level_topic"), str(tmp_path / "copy"), before)
-    expected = run_sql(topic_sql.LIVE_BOOK, odd_dir)
-    assert_same(from_topic(compacted).select(*expected.column_names), expected)
+def test_a_topic_compacted_again_and_again_gives_the_same_book(spark, odd_dir, tmp_path):
+    source, expected = table_path(odd_dir, "level_topic"), run_sql(topic_sql.LIVE_BOOK, odd_dir)
+    for before in ("2000-01-01", "2024-03-05", "2030-01-01"):
+        compacted = compact_topic(spark, source, str(tmp_path), before)
+        assert_same(from_topic(compacted).select(*expected.column_names), expected)
+        (source,) = Store(spark, tmp_path).folders("topic")
+
+
+def test_trades_that_fill_no_level_are_set_aside_once(spark, odd_dir, tmp_path):
+    replay.level_fill_outcomes(spark, odd_dir, str(tmp_path))
+    unmatched = Store(spark, tmp_path).read("unmatched_trades")
+    assert_same(unmatched.select("trade_id"), run_sql(replay_sql.UNMATCHED_TRADE_IDS, odd_dir))
+    assert set(rows_of(unmatched, "reason")) == {("unusable",), ("no_level",)}
 
 
 def test_exported_pages_hold_merged_levels_from_the_best_outward(spark, tmp_path):
     respelled = ("ORE-USD-buy-3.00", *level("buy", 3, 0.5)[1:])
     source = write_table(tmp_path, "book_levels", [respelled, *(level("buy", price, 1) for price in (1, 2, 3))])
-    pages = export_snapshots(spark, source, str(tmp_path / "pages"), page_levels=2)
+    for page_levels in (1, 2):
+        pages = export_snapshots(spark, source, str(tmp_path / "pages"), page_levels)
     assert rows_of(pages, "page_no", "prices", "sizes") == [(0, [3.0, 2.0], [1.5, 1.0]), (1, [1.0], [1.0])]

@@ -1,26 +1,39 @@
 """The Kafka source and sink, against a stand-in for the connector. The host names are made up for the tests."""
 
 from datetime import datetime, timezone
+from itertools import count
 from pathlib import Path
+from time import time_ns
 from uuid import uuid4
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, SimpleDataSourceStreamReader, WriterCommitMessage
 
+from depthline.ingest.topic import current_records
 from depthline.plans import feed_sql
 from depthline.sources import kafka
 from depthline.sources.store import Store
-from depthline.sources.tables import read_stream, table_path
+from depthline.sources.tables import read_stream
 from depthline.streaming.feed import start_level_records
 from depthline.streaming.runner import Pace, drain
-from depthline.streaming.topic import start_nbbo
+from depthline.streaming.topic import read_level_history, start_level_history, start_nbbo
 from tests.support import assert_same, at, rows_of, run_sql
+from tests.test_streaming import FILE_BY_FILE, JOBS, deliver_quarters
+
+BROKER_COLUMNS = (
+    "key binary, value binary, partition int, offset long, timestamp timestamp, timestampType int,"
+    " headers array<struct<key: string, value: binary>>"
+)
 
 
 def stand_in_connector():
-    """A data source with the connector's columns, which keeps what each task sends as one partition's file."""
+    """A data source with the connector's columns, which keeps what each task sends as a file.
+
+    Keys are dealt over two partitions at first, and over three from the 1000th record on.
+    """
 
     class Writer(DataSourceArrowWriter):
         def __init__(self, folder):
@@ -29,7 +42,7 @@ def stand_in_connector():
         def write(self, iterator):
             self.folder.mkdir(exist_ok=True)
             if batches := list(iterator):
-                pq.write_table(pa.Table.from_batches(batches), self.folder / uuid4().hex)
+                pq.write_table(pa.Table.from_batches(batches), self.folder / f"{time_ns()}-{uuid4().hex}")
             return WriterCommitMessage()
 
     class Reader(SimpleDataSourceStreamReader):
@@ -37,39 +50,51 @@ def stand_in_connector():
             self.folder = folder
 
         def initialOffset(self):
-            return {"partitions": 0}
+            return {"records": 0}
 
         def read(self, start):
-            partitions = sorted(self.folder.iterdir())
-            rows = [
-                (record["key"], record["value"], offset, datetime.now(timezone.utc))
-                for partition in partitions[start["partitions"] :]
-                for offset, record in enumerate(pq.read_table(partition).to_pylist())
-            ]
-            return iter(rows), {"partitions": len(partitions)}
+            rows, offsets, now = [], [count(), count(), count()], datetime.now(timezone.utc)
+            for sent in (row for file in sorted(self.folder.iterdir()) for row in pq.read_table(file).to_pylist()):
+                partition = crc32(sent["key"]) % (2 if len(rows) < 1000 else 3)
+                headers = [(header["key"], header["value"]) for header in sent["headers"]]
+                rows.append((sent["key"], sent["value"], partition, next(offsets[partition]), now, 0, headers))
+            return iter(rows[start["records"] :]), {"records": len(rows)}
 
     class StandIn(DataSource):
         def schema(self):
-            return "key binary, value binary, offset long, timestamp timestamp"
+            return BROKER_COLUMNS
 
         def writer(self, schema, overwrite):
             return Writer(Path(self.options["folder"], self.options["topic"]))
 
         def simpleStreamReader(self, schema):
+            assert self.options["includeHeaders"] == "true"
             return Reader(Path(self.options["folder"], self.options["subscribe"]))
 
     return StandIn
 
 
-def test_messages_reach_the_quotes_through_a_topic(spark, odd_dir, tmp_path, monkeypatch):
+def test_messages_keep_their_order_and_identity_through_a_topic(spark, odd_dir, tmp_path, monkeypatch):
     connector = stand_in_connector()
     spark.dataSource.register(connector)
     monkeypatch.setattr(kafka, "CONNECTOR", connector.name())
     address = f"kafka://one:9092/levels?folder={tmp_path}"
-    drain(start_level_records(spark, table_path(odd_dir, "feed_messages"), str(tmp_path / "sender"), topic=address))
+    deliver_quarters(tmp_path, JOBS["level_records"], odd_dir, 3, 1, 2, 0)
+    drain(start_level_records(spark, str(tmp_path / "feed_messages"), str(tmp_path / "sender"), FILE_BY_FILE, address))
     drain(start_nbbo(spark, address, str(tmp_path / "quotes"), Pace(refresh_seconds=1)))
     assert_same(Store(spark, tmp_path / "quotes").read("nbbo"), run_sql(feed_sql.NBBO, odd_dir))
 
+    drain(start_level_history(spark, address, str(tmp_path / "history"), Pace(refresh_seconds=1)))
+    keys = rows_of(read_level_history(spark, str(tmp_path / "history")), "partition", "record_offset")
+    assert len(set(keys)) == len(keys) == run_sql(feed_sql.KEYED_RECORDS, odd_dir).num_rows
+
+
+@pytest.mark.parametrize(("timestamp_type", "winner"), [(0, b"old partition"), (1, b"new partition")])
+def test_without_headers_only_the_brokers_own_clock_outranks_offsets(spark, timestamp_type, winner):
+    sent = [(b"old partition", 0, 900, at(1)), (b"new partition", 5, 0, at(2))]
+    rows = spark.createDataFrame([(b"key", *record, timestamp_type, None) for record in sent], BROKER_COLUMNS)
+    assert rows_of(current_records(kafka.from_broker_rows(rows)), "record_value") == [(winner,)]
+
 
 def test_addresses_name_brokers_topic_and_options(spark):
     options = {"kafka.bootstrap.servers": "one:9092,two:9092", "maxOffsetsPerTrigger": "5"}
@@ -81,6 +106,6 @@ def test_addresses_name_brokers_topic_and_options(spark):
 
 
 def test_broker_times_become_utc(session):
-    stored_at = "timestamp '2024-03-05 00:00:01Z'"
-    rows = session.sql(f"SELECT 7L AS offset, X'61' AS key, X'62' AS value, {stored_at} AS timestamp")
-    assert rows_of(kafka.from_broker_rows(rows)) == [(7, b"a", b"b", at(1))]
+    record = b"a", b"b", 2, 7, at(1).replace(tzinfo=timezone.utc), 0, [("message_id", b"9"), ("entry_no", b"x")]
+    rows = kafka.from_broker_rows(session.createDataFrame([record], BROKER_COLUMNS))
+    assert rows_of(rows) == [(7, b"a", b"b", at(1), 2, 9, None, None)]

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from depthline.history.levels import versions
+from depthline.operators import ordered
 from depthline.plans import book, feed, replay, topic
+from depthline.session import checkpointed
 from depthline.sources.store import Store
 from depthline.sources.tables import load
-from depthline.streaming.views import among_markets_of
+from depthline.streaming.views import Markets
 
 
 @pytest.fixture
@@ -60,14 +62,36 @@ def test_chained_running_columns_share_one_shuffle_and_one_sort(spark, sample_di
     assert (found.count("Scan"), found.count("Exchange"), found.count("Sort")) == (1, 1, 1)
 
 
+def test_hot_levels_do_not_multiply_the_scans(crowded, odd_dir, plan_of, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(ordered, "checkpointed", watched)
+    plans.append(plan_of(versions(load(crowded, odd_dir, "level_changes"))))
+    assert len(plans) > 1
+    assert sum(len(re.findall(r"^\(\d+\) Scan parquet", plan, re.MULTILINE)) for plan in plans) == 2
+
+
+def test_a_lookup_too_large_to_broadcast_leaves_the_other_side_in_its_files(crowded, sample_dir, plan_of):
+    plan = plan_of(book.depth_band(crowded, sample_dir).where("size > 7"))
+    assert re.search(r"PushedFilters: .*GreaterThan\(size,7", plan)
+
+
 def test_ordinary_markets_are_replayed_with_one_shuffle(spark, sample_dir, plan_of):
     found = steps(plan_of(replay.quote_history(spark, sample_dir)))
     assert (found.count("Scan"), found.count("Exchange")) == (1, 1)
 
 
+def test_correlations_are_never_left_to_one_task(spark, sample_dir, plan_of):
+    assert "SinglePartition" not in plan_of(replay.market_correlations(spark, sample_dir))
+
+
 def test_a_list_of_markets_reaches_the_bulk_of_an_upserted_book(spark, sample_dir, tmp_path, plan_of):
     store, levels = Store(spark, tmp_path), load(spark, sample_dir, "book_levels")
     for version in (1, 2):
         store.upsert("book", levels.withColumn("version", F.lit(version)), ["message_key"], "version")
-    touched = among_markets_of(spark.createDataFrame([("ORE-USD",), ("TIN-USD",)], "product_id string"))
+    touched = Markets.of(spark.createDataFrame([("ORE-USD",), ("TIN-USD",)], "product_id string")).condition
     assert re.search(r"PushedFilters: .*In\(product_id", plan_of(store.read("book").where(touched)))

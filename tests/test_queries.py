@@ -21,6 +21,8 @@ STATEMENTS = {
     topic.best_quotes_view: topic_sql.BEST_QUOTES,
     topic.nbbo_view: topic_sql.NBBO,
     topic.dashboard_live_refresh: topic_sql.LIVE_DEPTH_CHART,
+    topic.dashboard_live_page: topic_sql.LIVE_PANELS,
+    topic.scheduled_build_gate: topic_sql.BUILD_VERDICTS,
     topic.topic_append_only_ingest: topic_sql.LEVEL_HISTORY,
     topic.stream_conflated_updates: topic_sql.CONFLATED_RECORDS,
     topic.upsert_current: topic_sql.CURRENT_RECORDS,
@@ -90,6 +92,8 @@ STATEMENTS = {
     replay.realized_volatility: replay_sql.REALIZED_VOLATILITY,
     replay.market_correlations: replay_sql.CLOSEST_PEERS,
     replay.comoving_market_groups: replay_sql.COMOVING_GROUPS,
+    replay.level_fill_outcomes: replay_sql.FILL_OUTCOMES,
+    replay.trade_execution_costs: replay_sql.EXECUTION_COSTS,
 }
 
 each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)

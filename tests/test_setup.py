@@ -11,7 +11,7 @@ from depthline.plans import book_sql, feed_sql, topic_sql
 from depthline.session import shared_folder
 from depthline.sources.store import Store
 from depthline.sources.tables import load, table_path
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, write_table
 
 
 def cluster_session(settings):
@@ -36,7 +36,7 @@ def test_the_guides_name_every_job_and_query():
 
 
 def run(spark, *arguments):
-    cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
+    return cli.run(spark, cli.build_parser().parse_args([str(argument) for argument in arguments]))
 
 
 def test_a_query_takes_options_and_publishes_its_result(spark, odd_dir, tmp_path):
@@ -67,3 +67,12 @@ def test_messages_can_arrive_as_json_lines(spark, odd_dir, tmp_path):
 def test_a_job_prints_its_report(spark, odd_dir, tmp_path, capsys):
     run(spark, "job", "backfill", table_path(odd_dir, "feed_messages"), tmp_path)
     assert "removal_rows" in capsys.readouterr().out
+
+
+def test_a_failed_data_test_fails_the_command_on_request_once_all_is_written(spark, odd_dir, tmp_path):
+    faulty, empty = table_path(odd_dir, "level_topic"), write_table(tmp_path, "level_topic", [])
+    assert run(spark, "job", "gate", faulty, tmp_path / "models") == 1
+    assert_same(Store(spark, tmp_path / "models").read("models/nbbo"), run_sql(topic_sql.NBBO, odd_dir))
+    assert run(spark, "job", "gate", empty, tmp_path / "models") == 0
+    assert run(spark, "job", "build", faulty, tmp_path / "models", "--strict") == 1
+    assert [run(spark, "query", "check_unique_message_keys", odd_dir, *flag) for flag in ([], ["--strict"])] == [0, 1]

@@ -70,6 +70,30 @@ def test_a_run_removes_only_its_own_files_once_their_retention_is_over(spark, tm
     assert rows_of(Store(spark, tmp_path).read("t")) == [(0, 3, 0)]
 
 
+def test_what_earlier_runs_left_is_listed_once_its_retention_is_over(spark, tmp_path):
+    publish(keyed(spark, (0, 0, 0)), tmp_path, "unchanged")
+    folders = []
+    for version in range(3):
+        publish(keyed(spark, (0, version, 0)), tmp_path, "t")
+        folders += Store(spark, tmp_path).folders("t")
+    assert Store(spark, tmp_path).expired() == []
+    versions = [str(path) for path in sorted(tmp_path.glob("_versions/[0-9]*"))]
+    assert Store(with_settings(spark, {RETENTION_SECONDS: 0}), tmp_path).expired() == [*folders[:2], *versions[:3]]
+
+
+def test_revisions_replace_a_group_from_a_point_on_also_when_folders_are_merged(spark, tmp_path):
+    random, expected = Random(0), [(key, version, -1) for key in range(3) for version in range(200)]
+    store = Store(with_settings(spark, {TABLE_FOLDERS: 3}), tmp_path)
+    store.revise("t", keyed(spark, *expected), None, "key", "version")
+    for value in range(6):
+        key, since = random.randrange(3), random.randrange(200)
+        rows = [(key, since + n, value) for n in range(value % 3)]
+        store.revise("t", keyed(spark, *rows), keyed(spark, (key, since, 0)).drop("value"), "key", "version")
+        store.commit()
+        expected = sorted(rows + [row for row in expected if row[0] != key or row[1] < since])
+        assert rows_of(store.read("t")) == expected
+
+
 def test_a_second_writer_is_refused(spark, tmp_path):
     first, second = Store(spark, tmp_path), Store(spark, tmp_path)
     first.commit()

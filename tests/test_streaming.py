@@ -21,10 +21,10 @@ from depthline.plans import changes_sql, feed_sql, topic_sql
 from depthline.session import RETENTION_SECONDS, TABLE_FOLDERS
 from depthline.sources.store import Store
 from depthline.sources.tables import table_path
-from depthline.streaming import activity, feed, sequenced, topic, views
+from depthline.streaming import activity, dashboard, feed, sequenced, topic, views
 from depthline.streaming.runner import Pace, drain
 from depthline.streaming.state import Reach
-from tests.support import arrow_table, assert_same, at, level, numbered, rows_of, run_sql, with_settings
+from tests.support import arrow_table, assert_same, at, level, numbered, rows_of, run_sql, with_settings, write_table
 
 FILE_BY_FILE = Pace(refresh_seconds=1, files_per_batch=1)
 
@@ -56,7 +56,7 @@ JOBS = {
     "live_book": Job(topic.start_live_book, TOPIC, "book", topic_sql.LIVE_BOOK),
     "best_quotes": Job(topic.start_best_quotes, TOPIC, "best_quotes", topic_sql.BEST_QUOTES),
     "nbbo": Job(topic.start_nbbo, TOPIC, "nbbo", topic_sql.NBBO),
-    "dashboard": Job(topic.start_dashboard, TOPIC, "depth", topic_sql.LIVE_DEPTH_CHART),
+    "dashboard": Job(dashboard.start_dashboard, TOPIC, "depth", topic_sql.LIVE_DEPTH_CHART),
     "conflation": Job(topic.start_conflation, TOPIC, "conflated", topic_sql.CONFLATED_RECORDS),
     "level_history": Job(topic.start_level_history, TOPIC, topic.read_level_history, topic_sql.LEVEL_HISTORY),
     "update_rates": Job(activity.start_update_rates, CHANGES, "rates", changes_sql.UPDATE_RATES),
@@ -166,16 +166,43 @@ def test_quotes_are_current_after_every_batch(spark, tmp_path):
     assert rows_of(Store(spark, target).read("quarantine"), "record_offset", "reason") == [(7, "bad_json")]
 
 
-def test_only_touched_markets_are_refreshed_whether_few_or_many(spark, tmp_path):
-    levels = spark.range(1500).selectExpr("string(id) AS product_id", "id AS key")
-    store = Store(spark, tmp_path)
-    store.replace("view", levels)
-    few = spark.createDataFrame([("3", -1), (None, 5)], "product_id string, key long")
-    assert rows_of(levels.where(views.stale_markets(store, ["view"], few, ["key"])), "key") == [(3,), (5,)]
+@pytest.mark.parametrize("quiet", [1497, 10], ids=["few", "many"])
+def test_only_touched_markets_are_refreshed(spark, tmp_path, quiet):
+    levels, store = spark.range(1500).selectExpr("string(id) AS product_id", "id AS key"), Store(spark, tmp_path)
+    for version, changed in enumerate((levels, levels.where(levels.key >= quiet))):
+        stored = store.upsert("book", changed.selectExpr("*", f"{version} AS version"), ["product_id"], "version")
+        refresh = views.Refresh.after(store, stored)
+        refresh.publish("view", refresh.book().selectExpr("product_id", "-key AS key" if version else "key"))
+    assert rows_of(store.read("view"), "key") == [(key,) for key in (*range(-1499, 1 - quiet), *range(quiet))]
 
-    stale = views.stale_markets(store, ["view"], levels.where("key > 9"), ["key"])
-    refreshed = views.refresh(store, "view", levels.where(stale).withColumn("key", -levels.key), stale)
-    assert rows_of(refreshed, "key") == [(key,) for key in (*range(-1499, -9), *range(10))]
+
+def test_health_counts_every_message_whatever_its_clock_says(spark, sample_dir, tmp_path):
+    messages = rows_of(pq.read_table(table_path(sample_dir, "feed_messages")))
+    a_day_ahead = (*messages[-1][:2], at(86_400), messages[-1][3])
+    data_dir = Path(write_table(tmp_path / "data", "feed_messages", [*messages[:-1], a_day_ahead])).parent
+    deliver_quarters(tmp_path, JOBS["feed_health"], data_dir, 3, 2, 1, 0)
+    JOBS["feed_health"].run(spark, tmp_path)
+    JOBS["feed_health"].check(spark, tmp_path, data_dir)
+
+
+def test_the_page_changes_with_a_batch_and_can_be_read_at_any_offset(spark, tmp_path):
+    markets, target = write_table(tmp_path, "markets", [("ORE", "ORE", "USD", 1)]), str(tmp_path / "target")
+
+    def run(*records):
+        source = deliver(tmp_path, "level_topic", arrow_table("level_topic", records))
+        drain(dashboard.start_dashboard(spark, source, target, FILE_BY_FILE, markets=markets))
+
+    def shown(*settings):
+        return rows_of(dashboard.read_page(spark, target, *settings).panels, "panel", "level_no", "price_text")
+
+    bids = [record(n, str(n), "ORE", price=price) for n, price in enumerate(("1000", "999", "970"))]
+    run(*bids, record(3, "3", "TIN"))
+    assert shown(100, "ORE") == [("bid", 0, "$1,000.0"), ("bids", 1, "$999.0")]
+    run(record(4, "0"), record(5, "5", "ORE", "sell", "1002"))
+    tiles = [("ask", 0, "$1,002.0"), ("bid", 0, "$999.0"), ("mid", 0, "$1,000.5")]
+    assert shown(100, "ORE") == tiles
+    assert shown(300, "ORE") == sorted([*tiles, ("bids", 1, "$970.0")])
+    assert shown() == [*tiles[:2], ("bid", 0, None), tiles[2]]
 
 
 def test_far_off_rows_do_not_pull_the_history_between_into_a_batch(spark):
@@ -193,7 +220,7 @@ def test_a_new_offset_applies_to_quiet_markets_after_a_restart(spark, tmp_path):
     ]
     for records, bps, shown in runs:
         source = deliver(tmp_path, "level_topic", arrow_table("level_topic", records))
-        drain(topic.start_dashboard(spark, source, target, FILE_BY_FILE, bps))
+        drain(dashboard.start_dashboard(spark, source, target, FILE_BY_FILE, bps))
         assert rows_of(Store(spark, target).read("depth"), "price") == shown
 
 
@@ -206,10 +233,12 @@ def test_a_late_row_unites_two_sessions(spark, tmp_path):
     assert rows_of(sessions, "started_at", "ended_at", "changes") == [(at(0), at(60), 3), (at(91), at(91), 1)]
 
 
-def test_written_records_feed_the_topic_jobs_and_skips_are_logged(spark, odd_dir, tmp_path, caplog):
+def test_written_records_with_huge_ids_feed_the_topic_jobs_and_skips_are_logged(spark, odd_dir, tmp_path, caplog):
     records, quotes = str(tmp_path / "records"), str(tmp_path / "quotes")
+    messages = rows_of(pq.read_table(table_path(odd_dir, "feed_messages")))
+    source = write_table(tmp_path, "feed_messages", [(2**62 + message_id, *rest) for message_id, *rest in messages])
     with caplog.at_level(logging.INFO, "depthline"):
-        drain(feed.start_level_records(spark, table_path(odd_dir, "feed_messages"), records))
+        drain(feed.start_level_records(spark, source, records))
     drain(topic.start_nbbo(spark, records, quotes))
     assert_same(Store(spark, quotes).read("nbbo"), run_sql(feed_sql.NBBO, odd_dir))
     unreadable = run_sql(feed_sql.FAULTY_MESSAGES, odd_dir)["reason"].to_pylist().count("unreadable")
@@ -219,4 +248,4 @@ def test_written_records_feed_the_topic_jobs_and_skips_are_logged(spark, odd_dir
 @pytest.mark.parametrize(("seconds", "bps"), [(None, 100), (0, 100), (16, 100), (5, 105)])
 def test_the_dashboard_refuses_settings_it_does_not_offer(spark, tmp_path, seconds, bps):
     with pytest.raises(ValueError, match="must be"):
-        topic.start_dashboard(spark, str(tmp_path), str(tmp_path / "target"), Pace(seconds), bps)
+        dashboard.start_dashboard(spark, str(tmp_path), str(tmp_path / "target"), Pace(seconds), bps)

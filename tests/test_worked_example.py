@@ -48,8 +48,9 @@ def markets(spark):
 
 
 def test_messages_become_keyed_records_with_asks_first(messages):
-    records = rows_of(feed.to_records(feed.level_rows(messages)), "record_offset", "record_key", "record_value")
-    _, key, value = records[0]
+    columns = "message_id", "entry_no", "record_key", "record_value"
+    records = rows_of(feed.to_records(feed.level_rows(messages)), *columns)
+    *_, key, value = records[0]
     assert len(records) == 14
     assert key == b"ORE-USD-sell-101.00"
     assert json.loads(value) == {
@@ -63,11 +64,14 @@ def test_messages_become_keyed_records_with_asks_first(messages):
     }
 
 
-def test_ids_too_large_for_an_offset_keep_their_records_but_are_never_ordered_by_guess(messages):
-    records = feed.to_records(feed.level_rows(messages.withColumn("message_id", messages.message_id + 2**43)))
-    assert len(set(rows_of(records, "message_id", "entry_no"))) == 14
+def test_ids_of_any_size_give_the_same_book(messages, book):
+    records = feed.to_records(feed.level_rows(messages.withColumn("message_id", messages.message_id + 2**62)))
+    assert rows_of(current.from_topic(records), "message_key", "size") == rows_of(book, "message_key", "size")
+
+
+def test_records_with_no_place_at_all_are_never_ordered_by_guess(messages):
     with pytest.raises(PySparkException, match="without an offset"):
-        current.from_topic(records).collect()
+        current.from_topic(feed.to_records(feed.level_rows(messages)).drop("message_id")).collect()
 
 
 def test_other_messages_are_set_aside(messages):
