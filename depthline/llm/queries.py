@@ -34,15 +34,15 @@ def _token_count() -> Column:
     return (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens")
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of `docs` lies in sequences of 1024 tokens, with the checksum of its ids."""
+def checksummed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids of `docs` in pieces that fit a sequence, each with the checksum of its ids."""
     pieces = packing.cut_pieces(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir), END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into as few sequences of 1024 tokens as can be found, and list the place of each piece."""
-    return packing_layout(load(spark, data_dir), tokenizer_dir)
+    return packing.pack(checksummed_pieces(load(spark, data_dir), tokenizer_dir).drop("ids"), SEQUENCE_TOKENS)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ def test_rows_that_cannot_fit_are_returned_without_a_place(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert listed(queries.packing_layout(documents(spark, []))) == []
+    assert listed(packing.pack(queries.checksummed_pieces(documents(spark, [])), 1024)) == []
 
 
 def test_the_sample_is_packed_within_a_hundredth_of_the_lower_bound(spark, sample_dir):
