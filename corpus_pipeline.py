@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: `spark-submit corpus_pipeline.py DATA_DIR TARGET`.
 
 Each of the `STAGES` takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the last
 return documents with the columns they were given. Between stages the documents are written to Parquet under
@@ -7,12 +7,15 @@ return documents with the columns they were given. Between stages the documents
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depthline.llm import exact_dedup, language, secret_scan, simhash
+from depthline.llm import exact_dedup, language, packing, secret_scan, simhash
 from depthline.llm.frames import stored, unused_name
-from depthline.llm.queries import load, packing_layout
+from depthline.llm.queries import SEQUENCE_TOKENS, checksummed_pieces, load
+from depthline.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,8 +44,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence of 1024 tokens."""
-    return packing_layout(docs)
+    """Give every piece of every document, with its token `ids`, a place in a sequence of 1024 tokens."""
+    packed = packing.pack(checksummed_pieces(docs), SEQUENCE_TOKENS)
+    return packed.select(*packed.drop("ids").columns, "ids")
 
 
 STAGES = [
@@ -60,3 +64,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean, deduplicate, tokenize and pack a table of documents.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("target", help="a new folder for the Parquet table of sequences")
+    options = parser.parse_args()
+    packing.assemble(run(build_session(), options.data_dir)).write.parquet(options.target)
+
+
+if __name__ == "__main__":
+    main()
