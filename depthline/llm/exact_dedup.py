@@ -19,8 +19,7 @@ from depthline.session import shuffle_partitions
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _FEWEST_COUNTERS = 1024
-_COUNTERS_PER_PARTITION = 4
-_ROWS_PER_COUNTER = 64
+_COUNTERS_PER_PARTITION = 8
 
 
 def _digest() -> Column:
@@ -35,30 +34,31 @@ def _preference() -> Column:
 
 def _digests(docs: DataFrame) -> DataFrame:
     """A narrow row for each document. It is stored, so its `row` number stays the same if a task is run again."""
-    row = F.monotonically_increasing_id()
-    return stored(docs.select(_digest().alias("digest"), _preference().alias("rank"), row.alias("row")), "digests")
-
-
-def _decremented(counts: DataFrame, counters: int) -> DataFrame:
-    """Lower all counts of a stretch by the first count that finds no counter, and drop those that reach zero."""
-    stretch = Window.partitionBy("stretch").orderBy(F.desc("count"))
-    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    first_without = F.max(F.when(F.col("place") > counters, F.col("count")).otherwise(0)).over(whole)
-    lowered = counts.withColumn("place", F.row_number().over(stretch))
-    return lowered.select("digest", (F.col("count") - first_without).alias("count")).where(F.col("count") > 0)
+    stretch = F.spark_partition_id() % shuffle_partitions(docs.sparkSession)
+    rows = docs.select(_digest(), _preference(), F.monotonically_increasing_id(), stretch)
+    return stored(rows.toDF("digest", "rank", "row", "stretch"), "digests")
 
 
 def misra_gries(digests: DataFrame, counters: int) -> DataFrame:
-    """At most `counters` rows `(digest, count)`, among them every digest in over 1 / (counters + 1) of the rows.
+    """At most `counters` rows `(digest, count)`, among them every digest in over 2 / (counters + 1) of the rows.
 
-    Bounded stretches of `row` numbers are summarized on their own, and the summaries are added up and decremented
-    once more (Agarwal and others, 2012). A count is too low by at most that same share of the rows.
+    Each `stretch` of the rows is summarized on its own: all its counts are decremented by the first one that finds
+    no counter, and those that reach zero go. Added up (Agarwal and others, 2012), the summaries are too low by at
+    most 1 / (counters + 1) of the rows, and only `counters` digests can still be above that share.
     """
-    stretch = F.floor(F.col("row") / (counters * _ROWS_PER_COUNTER)).alias("stretch")
-    summaries = _decremented(digests.groupBy(stretch, "digest").count(), counters)
-    merged = summaries.groupBy("digest").agg(F.sum("count").alias("count"))
-    leading = merged.orderBy(F.desc("count"), "digest").limit(counters + 1)
-    return _decremented(leading.withColumn("stretch", F.col("count") > 0), counters)
+    stretch = Window.partitionBy("stretch").orderBy(F.desc("count"))
+    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    decrement = F.max(F.when(F.col("place") > counters, F.col("count")).otherwise(0)).over(whole)
+    return (
+        digests.groupBy("stretch", "digest")
+        .count()
+        .withColumn("place", F.row_number().over(stretch))
+        .withColumn("count", F.col("count") - decrement)
+        .where(F.col("count") > 0)
+        .groupBy("digest")
+        .agg(F.sum("count").alias("count"))
+        .where(F.col("count") > digests.count() / (counters + 1))
+    )
 
 
 def _frequent_groups(digests: DataFrame, counters: int | None) -> DataFrame:

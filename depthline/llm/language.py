@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,8 @@ UNDETERMINED = "und"
 
 _WORD = 0
 _PENALTY = 7 * np.log(10)
+_LONGEST_WORD = 64
+_BINS_PER_DOUBLING = 16
 _COUNTS_HELD = 1_000_000
 _WORDS_AT_ONCE = 50_000
 
@@ -92,6 +95,15 @@ def _feature_counts(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Iter
             yield pa.table({"lang": lang, "size": np.full(len(owner), size), "feature": features, "count": count})
 
 
+def _most_frequent(frequencies: DataFrame, count: int) -> pa.Table:
+    """At most `count` rows. The cut comes from a histogram, so the others never meet in one task to be sorted."""
+    binned = frequencies.withColumn("rarity", F.floor(-_BINS_PER_DOUBLING * F.log2("frequency")))
+    sizes = sorted(binned.groupBy("rarity").count().collect())
+    fitting = [rarity for (rarity, _), total in zip(sizes, accumulate(size for _, size in sizes)) if total <= count]
+    kept = binned.where(F.col("rarity") <= max(fitting, default=-1))
+    return kept.select("lang", "size", "feature", "frequency").toArrow()
+
+
 @dataclass(frozen=True)
 class _Level:
     """The known words, or n-grams of one size: for each, the languages that have it and their gain over the penalty."""
@@ -134,8 +146,9 @@ class LanguageModel:
     def fit(cls, labelled: DataFrame, longest_ngram: int = 5, max_entries: int = 500_000) -> LanguageModel:
         """Count the words and n-grams in the whole `text` of every row with a `lang`. No other column is read.
 
-        The `max_entries` pairs of language and feature with the highest relative frequency are kept, which bounds
-        what is broadcast; rarer words are scored by their n-grams. A language without any word is not learned.
+        At most `max_entries` pairs of language and feature are kept, those with the highest relative frequency, and
+        no word of over 64 characters. That bounds what is broadcast; the other words are scored by their n-grams.
+        A language without any word is not learned.
         """
         sizes = [_WORD, *range(longest_ngram, 0, -1)]
         rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
@@ -150,13 +163,8 @@ class LanguageModel:
         )
         counts = stored(features.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count")), "features")
         totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
-        entries = (
-            counts.join(totals, ["lang", "size"])
-            .select("lang", "size", "feature", (F.col("count") / F.col("total")).alias("frequency"))
-            .orderBy(F.desc("frequency"), "size", "feature", "lang")
-            .limit(max_entries)
-            .toArrow()
-        )
+        frequencies = counts.join(totals, ["lang", "size"]).withColumn("frequency", F.col("count") / F.col("total"))
+        entries = _most_frequent(frequencies.where(F.length("feature") <= _LONGEST_WORD), max_entries)
         languages = entries["lang"].unique().sort().cast(pa.string())
         return cls(languages, [_Level.of(size, entries, languages) for size in sizes])
 

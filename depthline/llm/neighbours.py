@@ -45,7 +45,9 @@ def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
 
 
 def _sample(rows: DataFrame, count: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("id"), "id").limit(count).toArrow()
+    """At most `count` rows, picked by their ids. They are thinned first, so that few more ever meet in one task."""
+    thinned = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(1, rows.count()))) < 2 * count + 100)
+    return thinned.orderBy(F.hash("id"), "id").limit(count).toArrow()
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -96,15 +98,15 @@ class MultiIndex:
         if commonest is None:
             return None
         dimension, rows = commonest
-        sample = _matrix(_sample(usable.where(F.size("vector") == dimension), sample_rows))
+        distinct = _one_per_id(usable, dimension)
+        sample = _matrix(_sample(distinct, sample_rows))
         codebooks = Codebooks.fit(sample, min(_MOST_CENTROIDS, math.ceil(math.sqrt(rows / _ENTRIES_PER_CELL))))
 
         def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield batch.append_column("cell", pa.array(codebooks.cells(_matrix(batch))))
 
-        entries = _one_per_id(usable, dimension).mapInArrow(quantise, "id long, vector array<double>, cell int")
-        entries = stored(entries, "multi-index")
+        entries = stored(distinct.mapInArrow(quantise, "id long, vector array<double>, cell int"), "multi-index")
         counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(codebooks.cell_count, np.int64)
         sizes[np.asarray(counts["cell"])] = counts["count"]
         return cls(entries, dimension, codebooks, sizes)

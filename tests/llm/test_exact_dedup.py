@@ -49,10 +49,11 @@ def test_one_whole_row_of_each_group_stays(session):
 def test_the_summary_is_bounded_and_misses_no_frequent_digest(spark):
     random = Random(0)
     digests = [str(int(random.paretovariate(0.6))) for _ in range(5000)]
-    rows = spark.createDataFrame(list(enumerate(digests)), "row long, digest string")
-    summary = dict(listed(exact_dedup.misra_gries(rows, 9)))
-    assert len(summary) <= 9
-    assert all(0 <= count - summary.get(digest, 0) <= 500 for digest, count in Counter(digests).items())
+    rows = spark.createDataFrame([(n // 700, one) for n, one in enumerate(digests)], "stretch int, digest string")
+    summary, counts = dict(listed(exact_dedup.misra_gries(rows, 19))), Counter(digests)
+    assert len(summary) <= 19
+    assert summary.keys() >= {digest for digest, count in counts.items() if count > 500} != set()
+    assert all(0 < counts[digest] - count <= 250 for digest, count in summary.items())
 
 
 @pytest.mark.parametrize("operator", [exact_dedup.mark_duplicates, exact_dedup.drop_duplicates])

@@ -70,7 +70,7 @@ def test_unknown_scripts_and_texts_without_letters_are_rejected(spark, model):
 
 def test_a_bounded_model_still_knows_every_language(spark):
     small = LanguageModel.fit(documents(spark, LABELLED), max_entries=40)
-    assert sum(len(level.gains) for level in small.levels) == 40
+    assert 30 < sum(len(level.gains) for level in small.levels) <= 40
     assert all(a == b for a, b in listed(language.identify(documents(spark, LABELLED), small), "lang", "lang_pred"))
 
 
