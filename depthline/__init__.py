@@ -1,3 +1,3 @@
 """Level-2 order-book analytics on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,6 +119,15 @@ def _add_command(commands: argparse._SubParsersAction, name: str, function: Call
     return command
 
 
+def add_commands(parser: argparse.ArgumentParser, functions: Mapping[str, Callable]) -> None:
+    """Offer each of `functions` as a command of `parser`, with a way to publish its result."""
+    commands = parser.add_subparsers(required=True, metavar="NAME")
+    for name, function in functions.items():
+        command = _add_command(commands, name, function)
+        if "target" not in inspect.signature(function).parameters:
+            command.add_argument("--target", dest="publish_in", help="a folder to publish the result in")
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="depthline", description="Level-2 order-book analytics on Apache Spark.")
     kinds = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -127,11 +136,7 @@ def build_parser() -> argparse.ArgumentParser:
         ("job", "Run a batch job that writes tables.", JOBS),
         ("query", "Run a ready-made query over a data folder.", QUERIES),
     ):
-        commands = kinds.add_parser(kind, help=summary).add_subparsers(required=True, metavar="NAME")
-        for name, function in functions.items():
-            command = _add_command(commands, name, function)
-            if "target" not in inspect.signature(function).parameters:
-                command.add_argument("--target", dest="publish_in", help="a folder to publish the result in")
+        add_commands(kinds.add_parser(kind, help=summary), functions)
     _add_command(kinds, "show", read_table)
     _add_command(kinds, "sql", run_sql)
     _add_command(kinds, "page", read_panels)
@@ -157,8 +162,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
     return int(is_strict and not result.where(_FAILURES[function]).isEmpty())
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    parser = build_parser()
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    parser = parser or build_parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("depthline").setLevel(logging.INFO)
