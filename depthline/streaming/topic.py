@@ -90,7 +90,13 @@ def start_upsert_source(spark: SparkSession, source: str, target: str, pace: Pac
 
 def start_live_book(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep `book`: the typed live levels. A key's last record in a batch goes to `quarantine` if it is faulty."""
-    return maintain(read_records(spark, source, pace), target, pace, update_book)
+
+    def apply_batch(store: Store, records: DataFrame) -> None:
+        update_book(store, records)
+        # Views that another job has left under this target fall behind from here on.
+        store.settings = None
+
+    return maintain(read_records(spark, source, pace), target, pace, apply_batch)
 
 
 def start_best_quotes(spark: SparkSession, source: str, target: str, pace: Pace = CATCH_UP) -> StreamingQuery:

@@ -21,7 +21,7 @@ from depthline.plans import changes_sql, feed_sql, topic_sql
 from depthline.session import RETENTION_SECONDS, TABLE_FOLDERS
 from depthline.sources.store import Store
 from depthline.sources.tables import table_path
-from depthline.streaming import activity, dashboard, feed, sequenced, topic, views
+from depthline.streaming import activity, dashboard, feed, sequenced, state, topic, views
 from depthline.streaming.runner import Pace, drain
 from depthline.streaming.state import Reach
 from tests.support import arrow_table, assert_same, at, level, numbered, rows_of, run_sql, with_settings, write_table
@@ -176,6 +176,16 @@ def test_only_touched_markets_are_refreshed(spark, tmp_path, quiet):
     assert rows_of(store.read("view"), "key") == [(key,) for key in (*range(-1499, 1 - quiet), *range(quiet))]
 
 
+@pytest.mark.parametrize("name", ["best_quotes", "late_rows"])
+def test_batches_that_touch_too_many_markets_to_list(spark, odd_dir, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(views, "_MOST_LISTED_MARKETS", 1)
+    monkeypatch.setattr(state, "_MOST_KEY_STRETCHES", 1)
+    deliver_quarters(tmp_path, JOBS[name], odd_dir, 1)
+    deliver(tmp_path, *JOBS[name].inputs, pq.read_table(table_path(odd_dir, *JOBS[name].inputs)))
+    JOBS[name].run(spark, tmp_path)
+    JOBS[name].check(spark, tmp_path, odd_dir)
+
+
 def test_health_counts_every_message_whatever_its_clock_says(spark, sample_dir, tmp_path):
     messages = rows_of(pq.read_table(table_path(sample_dir, "feed_messages")))
     a_day_ahead = (*messages[-1][:2], at(86_400), messages[-1][3])
