@@ -3,8 +3,8 @@
 import pytest
 
 from depthline.sources.store import Store
+from tests.streams import JOBS, deliver, record
 from tests.support import arrow_table, level, numbered, rows_of, work_of
-from tests.test_streaming import JOBS, deliver, record
 
 LEVELS = 500
 

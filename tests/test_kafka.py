@@ -20,8 +20,8 @@ from depthline.sources.tables import read_stream
 from depthline.streaming.feed import start_level_records
 from depthline.streaming.runner import Pace, drain
 from depthline.streaming.topic import read_level_history, start_level_history, start_nbbo
+from tests.streams import FILE_BY_FILE, JOBS, deliver_quarters
 from tests.support import assert_same, at, rows_of, run_sql
-from tests.test_streaming import FILE_BY_FILE, JOBS, deliver_quarters
 
 BROKER_COLUMNS = (
     "key binary, value binary, partition int, offset long, timestamp timestamp, timestampType int,"

@@ -5,89 +5,23 @@ The messages and damaged records in here are made up for the tests.
 
 from __future__ import annotations
 
-import json
 import logging
-import os
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from depthline.plans import changes_sql, feed_sql, topic_sql
+from depthline.plans import feed_sql
 from depthline.session import RETENTION_SECONDS, TABLE_FOLDERS
 from depthline.sources.store import Store
 from depthline.sources.tables import table_path
-from depthline.streaming import activity, dashboard, feed, sequenced, state, topic, views
+from depthline.streaming import dashboard, feed, state, topic, views
 from depthline.streaming.runner import Pace, drain
 from depthline.streaming.state import Reach
+from tests.streams import FILE_BY_FILE, JOBS, deliver, deliver_quarters, record
 from tests.support import arrow_table, assert_same, at, level, numbered, rows_of, run_sql, with_settings, write_table
 
-FILE_BY_FILE = Pace(refresh_seconds=1, files_per_batch=1)
-
-FEED, TOPIC, CHANGES = ["feed_messages"], ["level_topic"], ["level_changes"]
-
-
-@dataclass(frozen=True)
-class Job:
-    start: Callable
-    inputs: Sequence[str]
-    output: str | Callable
-    sql: str
-
-    def run(self, spark, folder: Path) -> None:
-        sources = [str(folder / table) for table in self.inputs]
-        drain(self.start(spark, *sources, str(folder / "target"), FILE_BY_FILE))
-
-    def check(self, spark, folder: Path, data_dir: str) -> None:
-        target, expected = str(folder / "target"), run_sql(self.sql, data_dir)
-        found = self.output(spark, target) if callable(self.output) else Store(spark, target).read(self.output)
-        assert_same(found.select(*expected.column_names), expected)
-
-
-JOBS = {
-    "level_records": Job(feed.start_level_records, FEED, feed.read_level_records, feed_sql.KEYED_RECORDS),
-    "feed_quotes": Job(feed.start_feed_quotes, FEED, "nbbo", feed_sql.NBBO),
-    "feed_health": Job(feed.start_feed_health, FEED, "health", feed_sql.HEALTH_PER_MINUTE),
-    "upsert_source": Job(topic.start_upsert_source, TOPIC, "source", topic_sql.CURRENT_RECORDS),
-    "live_book": Job(topic.start_live_book, TOPIC, "book", topic_sql.LIVE_BOOK),
-    "best_quotes": Job(topic.start_best_quotes, TOPIC, "best_quotes", topic_sql.BEST_QUOTES),
-    "nbbo": Job(topic.start_nbbo, TOPIC, "nbbo", topic_sql.NBBO),
-    "dashboard": Job(dashboard.start_dashboard, TOPIC, "depth", topic_sql.LIVE_DEPTH_CHART),
-    "conflation": Job(topic.start_conflation, TOPIC, "conflated", topic_sql.CONFLATED_RECORDS),
-    "level_history": Job(topic.start_level_history, TOPIC, topic.read_level_history, topic_sql.LEVEL_HISTORY),
-    "update_rates": Job(activity.start_update_rates, CHANGES, "rates", changes_sql.UPDATE_RATES),
-    "sessions": Job(activity.start_sessions, CHANGES, "sessions", changes_sql.SESSIONS),
-    "refresh_changes": Job(
-        activity.start_refresh_changes, ["view_requests", *CHANGES], "refreshes", changes_sql.CHANGES_PER_REFRESH
-    ),
-    "quote_ticks": Job(sequenced.start_quote_ticks, CHANGES, "ticks", changes_sql.PRICE_TICKS),
-    "late_rows": Job(sequenced.start_late_rows, CHANGES, "late_rows", changes_sql.LATE_ROWS),
-}
-
-
-def deliver(folder: Path, table: str, rows: pa.Table) -> str:
-    """Let `rows` appear, whole, as the newest file of the table's source folder, and return that folder."""
-    source, arriving = folder / table, folder / "arriving"
-    source.mkdir(exist_ok=True)
-    number = len(list(source.iterdir())) + 1
-    pq.write_table(rows, arriving)
-    os.utime(arriving, (number, number))
-    arriving.rename(source / f"{number}.parquet")
-    return str(source)
-
-
-def deliver_quarters(folder: Path, job: Job, data_dir: str, *quarters: int) -> None:
-    """Deliver quarters of a job's tables, cut along their ids. A second table is delivered from its end."""
-    for table, direction in zip(job.inputs, ("ascending", "descending")):
-        rows = pq.read_table(table_path(data_dir, table))
-        rows, length = rows.sort_by([(rows.column_names[0], direction)]), len(rows) // 4 + 1
-        for quarter in quarters:
-            deliver(folder, table, rows.slice(quarter * length, length))
-
 
 @pytest.fixture(scope="module")
 def restarted_jobs(spark, odd_dir, tmp_path_factory, ahead):
@@ -137,11 +71,6 @@ def test_rows_delivered_again_long_after_change_nothing(spark, odd_dir, tmp_path
     job.check(spark, tmp_path, odd_dir)
 
 
-def record(offset, key, market=None, side="buy", price="10", size="1"):
-    fields = {"product_id": market, "side": side, "price": price, "size": size}
-    return offset, key.encode(), json.dumps(fields).encode() if market else None, at(0)
-
-
 def test_quotes_are_current_after_every_batch(spark, tmp_path):
     steps = [
         ([record(1, "a", "ORE"), record(2, "b", "ORE", price="9"), record(3, "c", "TIN")], {"ORE": 10, "TIN": 10}),
