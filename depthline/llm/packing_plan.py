@@ -19,6 +19,7 @@ import numpy as np
 
 _TOLERANCE = 1e-7
 _OPTIMALITY_GAP = 1e-4
+_MOST_STEPS_PER_SIZE = 100
 
 
 class Placement(NamedTuple):
@@ -72,19 +73,23 @@ def best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) ->
     inverse = np.diag(1 / basis.diagonal())
     # Equal demands would make steps tie and the method stall, so they are slightly perturbed.
     uses = inverse @ (demand / demand.max() * (1 + 1e-6 * np.random.default_rng(0).random(len(sizes))))
-    while True:
-        offered = _valuable_configurations(sizes, inverse.sum(axis=0), capacity)
-        if (offered @ inverse.sum(axis=0)).max() <= 1 + _OPTIMALITY_GAP:
-            return basis.astype(np.int64), (inverse @ demand).clip(0)
-        while (worth := offered @ inverse.sum(axis=0)).max() > 1 + _OPTIMALITY_GAP:
-            entering = offered[worth.argmax()]
-            direction = inverse @ entering
-            limits = np.divide(uses, direction, out=np.full(len(sizes), np.inf), where=direction > _TOLERANCE)
-            leaving = limits.argmin()
-            pivot = inverse[leaving] / direction[leaving]
-            inverse -= np.outer(direction, pivot)
-            uses = (uses - limits[leaving] * direction).clip(0)
-            basis[leaving], inverse[leaving], uses[leaving] = entering, pivot, limits[leaving]
+    offered = basis.copy()
+    # Every basis meets the demand, so the limit on steps can only cost a little room, never a piece.
+    for _ in range(_MOST_STEPS_PER_SIZE * len(sizes)):
+        prices = inverse.sum(axis=0)
+        if (offered @ prices).max() <= 1 + _OPTIMALITY_GAP:
+            offered = _valuable_configurations(sizes, prices, capacity)
+        entering = offered[(offered @ prices).argmax()]
+        if entering @ prices <= 1 + _OPTIMALITY_GAP:
+            break
+        direction = inverse @ entering
+        limits = np.divide(uses, direction, out=np.full(len(sizes), np.inf), where=direction > _TOLERANCE)
+        leaving = limits.argmin()
+        pivot = inverse[leaving] / direction[leaving]
+        inverse -= np.outer(direction, pivot)
+        uses = (uses - limits[leaving] * direction).clip(0)
+        basis[leaving], inverse[leaving], uses[leaving] = entering, pivot, limits[leaving]
+    return basis.astype(np.int64), (inverse @ demand).clip(0)
 
 
 class _Run(NamedTuple):
