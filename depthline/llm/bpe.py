@@ -12,16 +12,18 @@ from __future__ import annotations
 
 import json
 import re
+from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import starmap
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from depthline.llm import arrays
@@ -118,7 +120,8 @@ class BacktrackingEncoder:
         if len(known) > _REMEMBERED_PAIRS:
             known.clear()
         backwards = chr(ord(word[-1]) + merges.end_shift) + word[-2::-1]
-        longest = dict(reversed([*self._automaton.iter(backwards)]))
+        longest: dict[int, int] = {}
+        deque(starmap(longest.setdefault, self._automaton.iter(backwards)), maxlen=0)
         chosen, place, size = [], len(word) - 1, merges.size
         token = longest[place]
         while True:
@@ -189,12 +192,14 @@ def _text_encoder(rules: _TextRules, encoder: BacktrackingEncoder) -> ChunkedEnc
     def word_ids(word: str) -> bytes:
         return packed_ids(encoder.encode(word))
 
+    def plain_ids(text: str) -> bytes:
+        return b"".join(map(word_ids, words_of(text)))
+
     def chunk_ids(chunk: str) -> bytes:
         if not added.search(chunk):
-            return b"".join(map(word_ids, words_of(chunk)))
-        if chunk in rules.added:
-            return packed_ids([rules.added[chunk]])
-        return b"".join(map(chunk_ids, added.split(chunk)))
+            return plain_ids(chunk)
+        parts = added.split(chunk)
+        return b"".join(packed_ids([rules.added[part]]) if part in rules.added else plain_ids(part) for part in parts)
 
     return ChunkedEncoder(chunk_ids)
 
@@ -227,18 +232,22 @@ class _OffsetTable:
         return [pc.binary_replace_slice(joined, 0, 1, b"").cast(pa.string())]
 
 
+def _shared_encoder(spark: SparkSession, config: dict) -> Callable[[], ChunkedEncoder]:
+    rules = _TextRules.of(config)
+    encoder = shared(spark, BacktrackingEncoder(MergeTable(config["model"])))
+    return lambda: _text_encoder(rules, encoder())
+
+
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """`(doc_id, ids)` for every row: the ids that the `tokenizers` library gives the whole text, with none added.
 
     A null text counts as empty and has no ids. Rows with null or repeated ids are encoded like any other, further
     columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
-    config = json.loads(read_tokenizer(docs.sparkSession, tokenizer_file))
-    rules = _TextRules.of(config)
-    encoder = shared(docs.sparkSession, BacktrackingEncoder(MergeTable(config["model"])))
+    make_encoder = _shared_encoder(docs.sparkSession, json.loads(read_tokenizer(docs.sparkSession, tokenizer_file)))
 
     def make_kernel() -> Kernel:
-        encode_texts = _text_encoder(rules, encoder())
+        encode_texts = make_encoder()
         return lambda whole_texts: [encode_texts(whole_texts)]
 
     return map_column(texts(docs), "text", "ids binary", make_kernel)
@@ -250,6 +259,18 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     A tokenizer without a decoder joins the names of the tokens with spaces. Null and empty `ids` give the empty
     text, and ids outside the vocabulary are passed over.
     """
-    config = json.loads(read_tokenizer(encoded.sparkSession, tokenizer_file))
-    table = shared(encoded.sparkSession, _OffsetTable(config))
+    table = shared(encoded.sparkSession, _OffsetTable(json.loads(read_tokenizer(encoded.sparkSession, tokenizer_file))))
     return map_column(encoded, "ids", "text string", lambda: table().decode, keep_source=True)
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """`decode(encode(docs))`, which shows what a model sees of each text, with one Python worker per task, not two."""
+    spark = docs.sparkSession
+    config = json.loads(read_tokenizer(spark, tokenizer_file))
+    make_encoder, make_table = _shared_encoder(spark, config), shared(spark, _OffsetTable(config))
+
+    def make_kernel() -> Kernel:
+        encode_texts, table = make_encoder(), make_table()
+        return lambda whole_texts: [ids := encode_texts(whole_texts), *table.decode(ids)]
+
+    return map_column(texts(docs), "text", "ids binary, text string", make_kernel)

@@ -47,8 +47,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document by backtracking and decode it again; give the digests of the ids and the decoded text."""
-    vocabulary = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
-    decoded = bpe.decode(bpe.encode(load(spark, data_dir), vocabulary), vocabulary)
+    decoded = bpe.round_trip(load(spark, data_dir), tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256")
     return decoded.select("doc_id", _token_count(), *digests)
 
