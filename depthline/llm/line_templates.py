@@ -27,6 +27,7 @@ from depthline.llm.frames import document_key, stored, unused_name, whole_text
 from depthline.operators.skew import Lookup
 
 _KEY = "struct<doc_id: long, text_hash: long>"
+_TEMPLATES = f"key {_KEY}, line_no int, template long"
 _LINE_OVERHEAD_TOKENS = 50
 _TOKENS_AT_ONCE = 2_000_000
 
@@ -80,14 +81,15 @@ class TemplateTree:
         return pa.record_batch(columns)
 
     def generalise(self, lines: pa.RecordBatch, support: np.ndarray) -> pa.RecordBatch:
-        """Add the hash of each line's `template`, and leave out lines with too little support to recur."""
+        """`(key, line_no, template)`, the template as a hash, for the lines with enough support to recur."""
         tokens, bounds = arrays.flat_lists(lines["tokens"])
         line, span = arrays.owners_of(bounds), support.max() + 1
         needed = np.ceil(np.diff(bounds) * self.similarity - 1e-9).astype(np.int64).clip(1)
         weakest = np.sort(line * span + support)[bounds[1:] - needed] % span
         constants = np.where(2 * support > weakest[line], _placed(tokens, bounds), 0)
         template = _mixed(np.add.reduceat(constants, bounds[:-1]) + np.asarray(lines["leaf"]))
-        return lines.append_column("template", pa.array(template)).filter(weakest >= self.min_documents)
+        templates = lines.select(["key", "line_no"]).append_column("template", pa.array(template))
+        return templates.filter(weakest >= self.min_documents)
 
 
 def _whole_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,35 +104,43 @@ def _whole_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield from held
 
 
+def _cells(lines: pa.RecordBatch) -> tuple[pa.Array, np.ndarray]:
+    """The distinct cells, each a hash of a leaf, a position and a token, and the index of every token's cell."""
+    tokens, bounds = arrays.flat_lists(lines["tokens"])
+    hashes = _placed(tokens, bounds) + np.repeat(np.asarray(lines["leaf"]), np.diff(bounds))
+    cells = pa.array(hashes).dictionary_encode()
+    return cells.dictionary, np.asarray(cells.indices)
+
+
 def _templates_within_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for leaves in _whole_leaves(batches):
-            tokens, bounds = arrays.flat_lists(leaves["tokens"])
-            cells = _placed(tokens, bounds) + np.repeat(np.asarray(leaves["leaf"]), np.diff(bounds))
-            cell = np.asarray(pa.array(cells).dictionary_encode().indices)
-            yield tree.generalise(leaves, np.bincount(cell)[cell]).select(["key", "line_no", "template"])
+            _, cell = _cells(leaves)
+            yield tree.generalise(leaves, np.bincount(cell)[cell])
 
-    by_leaf = lines.repartition("leaf").sortWithinPartitions("leaf")
-    return by_leaf.mapInArrow(run, f"key {_KEY}, line_no int, template long")
+    return lines.drop("load").repartition("leaf").sortWithinPartitions("leaf").mapInArrow(run, _TEMPLATES)
 
 
 def _templates_across_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The same by aggregates and joins. Equal lines are counted first, so a very common line is parsed once."""
-    lines = stored(lines.withColumn("line", F.xxhash64("leaf", "tokens")), "crowded-leaves")
-    distinct = lines.groupBy("line", "leaf", "tokens").count()
-    cells = distinct.select("line", "leaf", "count", F.posexplode("tokens").alias("at", "token"))
-    cell = ["leaf", "at", "token"]
-    shared = Lookup.of(cells.groupBy(*cell).agg(F.sum("count").alias("support")).where(F.col("support") > 1))
-    in_order = F.sort_array(F.collect_list(F.struct("at", "token", F.coalesce("support", F.lit(1)).alias("support"))))
-    regrouped = shared.attach_to(cells, cell, "left").groupBy("line", "leaf").agg(in_order.alias("cells"))
+    """The same for crowded leaves, in blocks. Each counts its own cells, and learns the totals of those it shares."""
+    part = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.ceil(F.col("load") / tree.leaf_tokens))
+    blocks = stored(lines.withColumn("block", F.xxhash64("leaf", part)).drop("load"), "crowded-leaves")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield tree.generalise(batch, arrays.flat_lists(batch["support"])[0]).select(["line", "template"])
+    def count(block: pa.Table) -> pa.Table:
+        cells, cell = _cells(pa.concat_batches(block.to_batches()))
+        return pa.table({"block": pa.repeat(block["block"][0], len(cells)), "cell": cells, "count": np.bincount(cell)})
+
+    def generalise(block: pa.Table, totals: pa.Table) -> pa.Table:
+        some = pa.concat_batches(block.to_batches())
+        cells, cell = _cells(some)
+        support = np.bincount(cell)
+        support[np.asarray(pc.index_in(totals["cell"], cells))] = totals["total"]
+        return pa.table(tree.generalise(some, support[cell]))
 
-    templates = regrouped.select("line", "leaf", F.col("cells.token").alias("tokens"), "cells.support")
-    templates = Lookup.of(templates.mapInArrow(run, "line long, template long"))
-    return templates.attach_to(lines.select("key", "line_no", "line"), ["line"]).drop("line")
+    counts = stored(blocks.groupBy("block").applyInArrow(count, "block long, cell long, count long"), "cells")
+    sums = counts.groupBy("cell").agg(F.sum("count").alias("total"), F.count("*").alias("blocks"))
+    totals = Lookup.of(sums.where(F.col("blocks") > 1).drop("blocks")).attach_to(counts.drop("count"), ["cell"])
+    return blocks.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(generalise, _TEMPLATES)
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
@@ -147,9 +157,9 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     loads = lines.groupBy("leaf").agg(F.sum(F.size("tokens") + _LINE_OVERHEAD_TOKENS).alias("load"))
     crowded = Lookup.of(loads.where(F.col("load") > tree.leaf_tokens))
     routed = crowded.attach_to(lines, ["leaf"], "left")
-    found = _templates_within_tasks(routed.where(F.col("load").isNull()).drop("load"), tree)
+    found = _templates_within_tasks(routed.where(F.col("load").isNull()), tree)
     if not crowded.is_empty:
-        found = found.unionByName(_templates_across_tasks(routed.where(F.col("load").isNotNull()).drop("load"), tree))
+        found = found.unionByName(_templates_across_tasks(routed.where(F.col("load").isNotNull()), tree))
     found = stored(found, "line-templates")
     spread = found.groupBy("template").agg(F.count_distinct(F.xxhash64("key")).alias("documents"))
     recurring = Lookup.of(spread.where(F.col("documents") >= tree.min_documents))
