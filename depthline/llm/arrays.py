@@ -8,8 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 TOKEN_ID = np.dtype("<u4")
-
-_SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 4 * 1024 * 1024
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -75,5 +74,5 @@ def as_list(values: pa.Array) -> list:
 def in_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with a few megabytes of `column` each, which bounds a task's working memory."""
     for batch in batches:
-        for first, last in stretches(flat_bytes(batch[column])[1], _SLICE_BYTES):
+        for first, last in stretches(flat_bytes(batch[column])[1], SLICE_BYTES):
             yield batch.slice(first, last - first)

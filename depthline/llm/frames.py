@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from depthline.llm.arrays import in_slices
+from depthline.llm.arrays import SLICE_BYTES, in_slices
 from depthline.session import fresh_folder
 
+Batches = Iterator[pa.RecordBatch]
 Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 Model = TypeVar("Model")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The text, with null as empty."""
@@ -59,6 +62,23 @@ def shared(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: cloudpickle.loads(pickled.value)
 
 
+def map_slices(rows: DataFrame, column: str, run: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """`mapInArrow` over batches with a few megabytes each of the string or binary `column`.
+
+    Spark's own batches of documents are tens of megabytes, held several times over outside the executor's heap.
+    Unless the session names a limit for them, it is given this one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+    def run_on_slices(batches: Batches) -> Batches:
+        yield from run(in_slices(batches, column))
+        # The worker lives on to serve other tasks.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run_on_slices, schema)
+
+
 def map_column(
     rows: DataFrame, source: str, added: str, make_kernel: Callable[[], Kernel], keep_source: bool = False
 ) -> DataFrame:
@@ -73,10 +93,10 @@ def map_column(
     numbered = inputs.toDF(*[f"_{index}" for index in range(len(inputs.columns) - 1)], "source")
     schema = StructType([StructField(f"_{index}", field.dataType) for index, field in enumerate(outputs)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         kernel = None
-        for batch in in_slices(batches, "source"):
+        for batch in batches:
             kernel = kernel or make_kernel()
             yield pa.record_batch([*batch.columns[:-1], *kernel(batch["source"])], names=schema.names)
 
-    return numbered.mapInArrow(run, schema).toDF(*[field.name for field in outputs])
+    return map_slices(numbered, "source", run, schema).toDF(*[field.name for field in outputs])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depthline.llm import arrays
-from depthline.llm.frames import stored, whole_text
+from depthline.llm.frames import map_slices, stored, whole_text
 
 START, END = b"\xff", b"\xfe"
 SYMBOLS = 256
@@ -80,9 +80,9 @@ class KneserNey:
             raise ValueError("the order must be from 1 to 7")
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return count_ngrams((batch["text"] for batch in arrays.in_slices(batches, "text")), order)
+            return count_ngrams((batch["text"] for batch in batches), order)
 
-        partial = trusted.select(whole_text().alias("text")).mapInArrow(count, "gram long, count long")
+        partial = map_slices(trusted.select(whole_text().alias("text")), "text", count, "gram long, count long")
         levels = {order: stored(partial.groupBy("gram").agg(F.sum("count").alias("count")), "ngrams")}
         # Below the top, an n-gram counts the different bytes that come before it.
         for n in range(order - 1, 0, -1):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depthline.llm import arrays
-from depthline.llm.frames import map_column, shared, stored, unused_name, whole_text
+from depthline.llm.frames import map_column, map_slices, shared, stored, unused_name, whole_text
 
 UNDETERMINED = "und"
 
@@ -28,6 +28,8 @@ _LONGEST_WORD = 64
 _BINS_PER_DOUBLING = 16
 _COUNTS_HELD = 1_000_000
 _WORDS_AT_ONCE = 50_000
+_WORD_COUNTS = "lang string, word string, count long"
+_FEATURE_COUNTS = "lang string, size long, feature string, count long"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -79,7 +81,7 @@ def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    for batch in arrays.in_slices(batches, "text"):
+    for batch in batches:
         (words, word, text), labels = _words(batch["text"]), batch["lang"].dictionary_encode()
         pairs = pc.value_counts(np.asarray(labels.indices, np.int64)[text] * len(words) + word)
         label, word = np.divmod(np.asarray(pairs.field("values")), max(1, len(words)))
@@ -88,7 +90,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _feature_counts(batches: Iterator[pa.RecordBatch], sizes: list[int]) -> Iterator[pa.Table]:
-    for batch in arrays.in_slices(batches, "word"):
+    for batch in batches:
         for size in sizes:
             features, owner = _features(batch["word"].cast(pa.string()), size)
             lang, count = batch["lang"].take(owner), batch["count"].take(owner)
@@ -152,15 +154,9 @@ class LanguageModel:
         """
         sizes = [_WORD, *range(longest_ngram, 0, -1)]
         rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
-        words = rows.mapInArrow(lambda batches: _summed(_word_counts(batches)), "lang string, word string, count long")
-        features = (
-            words.groupBy("lang", "word")
-            .agg(F.sum("count").alias("count"))
-            .mapInArrow(
-                lambda batches: _summed(_feature_counts(batches, sizes)),
-                "lang string, size long, feature string, count long",
-            )
-        )
+        words = map_slices(rows, "text", lambda batches: _summed(_word_counts(batches)), _WORD_COUNTS)
+        words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
+        features = map_slices(words, "word", lambda batches: _summed(_feature_counts(batches, sizes)), _FEATURE_COUNTS)
         counts = stored(features.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count")), "features")
         totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
         frequencies = counts.join(totals, ["lang", "size"]).withColumn("frequency", F.col("count") / F.col("total"))

@@ -23,10 +23,11 @@ from pyspark.sql import functions as F
 
 from depthline.llm import arrays
 from depthline.llm.expressions import let
-from depthline.llm.frames import document_key, stored, unused_name, whole_text
+from depthline.llm.frames import document_key, map_slices, stored, unused_name, whole_text
 from depthline.operators.skew import Lookup
 
 _KEY = "struct<doc_id: long, text_hash: long>"
+_LINES = f"key {_KEY}, line_no int, leaf long, tokens array<int>"
 _TEMPLATES = f"key {_KEY}, line_no int, template long"
 _LINE_OVERHEAD_TOKENS = 50
 _TOKENS_AT_ONCE = 2_000_000
@@ -149,11 +150,7 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     `key` is the `document_key`, so rows that repeat both id and text are one document. Lines count from 0.
     """
     keyed = docs.select(document_key().alias("key"), whole_text().alias("text"))
-
-    def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(tree.parse, arrays.in_slices(batches, "text"))
-
-    lines = keyed.mapInArrow(parsed, f"key {_KEY}, line_no int, leaf long, tokens array<int>")
+    lines = map_slices(keyed, "text", lambda batches: map(tree.parse, batches), _LINES)
     loads = lines.groupBy("leaf").agg(F.sum(F.size("tokens") + _LINE_OVERHEAD_TOKENS).alias("load"))
     crowded = Lookup.of(loads.where(F.col("load") > tree.leaf_tokens))
     routed = crowded.attach_to(lines, ["leaf"], "left")

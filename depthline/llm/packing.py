@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depthline.llm import arrays
-from depthline.llm.frames import stored, texts
+from depthline.llm.frames import map_slices, stored, texts
 from depthline.llm.packing_plan import Placement, plan_packing
 from depthline.llm.tokens import document_encoder
 from depthline.session import shuffle_partitions
@@ -44,11 +44,11 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for batch in arrays.in_slices(batches, "text"):
+        for batch in batches:
             encode = encode or make_encoder()
             yield _cut(batch["doc_id"], *encode(batch["text"]), capacity)
 
-    return texts(docs).mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
+    return map_slices(texts(docs), "text", run, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def _ranked(items: DataFrame) -> DataFrame:

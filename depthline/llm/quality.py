@@ -17,20 +17,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.llm import arrays
-from depthline.llm.frames import stored, texts
+from depthline.llm.frames import map_slices, stored, texts
 from depthline.llm.kneser_ney import KneserNey, count_ngrams, ngrams
 from depthline.operators.skew import Lookup
 from depthline.session import shuffle_partitions
 
-_BYTES_AT_ONCE = 4 * 1024 * 1024
 _BINS_PER_DOUBLING = 1000
+_COMPRESSED = "doc_id long, lang string, n_bytes long, block int, packed binary, copies long"
 _SCORED = "doc_id long, lang string, n_bytes long, copies long, perplexity double"
 
 
 def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents as they are shuffled: compressed far better than Spark would, and repeated rows only counted."""
     compress = zstandard.ZstdCompressor(level=1).compress
-    for batch in arrays.in_slices(batches, "text"):
+    for batch in batches:
         packed = pa.array(map(compress, arrays.as_list(batch["text"].cast(pa.binary()))), pa.binary())
         rows = pa.table(batch.drop_columns("text").append_column("packed", packed))
         counted = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
@@ -39,7 +39,7 @@ def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _texts_of(block: pa.Table) -> Iterator[pa.Array]:
     decompress = zstandard.ZstdDecompressor().decompress
-    for first, last in arrays.stretches(arrays.offsets_of(np.asarray(block["n_bytes"])), _BYTES_AT_ONCE):
+    for first, last in arrays.stretches(arrays.offsets_of(np.asarray(block["n_bytes"])), arrays.SLICE_BYTES):
         yield pa.array(map(decompress, arrays.as_list(block["packed"][first:last])), pa.binary())
 
 
@@ -53,11 +53,9 @@ def perplexities(docs: DataFrame, model: KneserNey, block_bytes: int = 64 * 1024
     rows = rows.withColumn("n_bytes", F.octet_length("text").cast("long"))
     size = rows.agg(F.sum("n_bytes")).first()[0] or 0
     count = max(spark.sparkContext.defaultParallelism, math.ceil(size / block_bytes))
-    packed = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(count))).mapInArrow(
-        _compressed, "doc_id long, lang string, n_bytes long, block int, packed binary, copies long"
-    )
+    dealt = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), F.lit(count)))
     partitions = max(count, shuffle_partitions(spark))
-    blocks = packed.repartition(partitions, "block")
+    blocks = map_slices(dealt, "text", _compressed, _COMPRESSED).repartition(partitions, "block")
 
     def ask(block: pa.Table) -> pa.Table:
         grams = pa.Table.from_batches(count_ngrams(_texts_of(block), order))["gram"].unique().sort()

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depthline.llm import arrays, simple8b
-from depthline.llm.frames import stored, texts
+from depthline.llm.frames import map_slices, stored, texts
 from depthline.llm.tokens import document_encoder
 from depthline.session import shuffle_partitions
 from depthline.sources.files import Location
@@ -132,7 +132,7 @@ def write_token_files(
 
     def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = None
-        for batch in arrays.in_slices(batches, "text"):
+        for batch in batches:
             encode = encode or make_encoder()
             yield pa.record_batch([batch["doc_id"], *encode(batch["text"])], names=["doc_id", "ids"])
 
@@ -150,7 +150,7 @@ def write_token_files(
     order = ["doc_id", "text_hash", "row"]
     keyed = texts(docs).withColumns({"text_hash": F.xxhash64("text"), "row": F.monotonically_increasing_id()})
     ordered = keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    shards = ordered.mapInArrow(write, "task long, number long, file string, documents long, tokens long")
+    shards = map_slices(ordered, "text", write, "task long, number long, file string, documents long, tokens long")
     _manifest(stored(shards, "shards")).write.parquet(f"{address}/manifest")
 
 
