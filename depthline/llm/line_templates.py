@@ -145,7 +145,7 @@ def _templates_across_tasks(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
-    """`(key, line_no, template, documents)` for every line whose template is in `tree.min_documents` or more.
+    """`(key, line_no, template, documents, first_doc_id)` for every line whose template is in enough documents.
 
     `key` is the `document_key`, so rows that repeat both id and text are one document. Lines count from 0.
     """
@@ -158,19 +158,25 @@ def recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> Dat
     if not crowded.is_empty:
         found = found.unionByName(_templates_across_tasks(routed.where(F.col("load").isNotNull()), tree))
     found = stored(found, "line-templates")
-    spread = found.groupBy("template").agg(F.count_distinct(F.xxhash64("key")).alias("documents"))
+    spread = found.groupBy("template").agg(
+        F.count_distinct(F.xxhash64("key")).alias("documents"), F.min("key.doc_id").alias("first_doc_id")
+    )
     recurring = Lookup.of(spread.where(F.col("documents") >= tree.min_documents))
-    return recurring.attach_to(found, ["template"]).select("key", "line_no", "template", "documents")
+    return recurring.attach_to(found, ["template"]).select("key", "line_no", "template", "documents", "first_doc_id")
 
 
-def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = False) -> DataFrame:
     """Take the `recurring_lines` out of every `text`, and add or replace `dropped_lines`, their numbers.
 
-    Lines end at line feeds. Every occurrence goes, so remove copies of whole documents first. Blank lines stay, a
-    null text stays null, and a text that loses all lines is empty. All rows and other columns are kept.
+    Every occurrence goes, so remove copies of whole documents first, or `keep_first` to leave each template in the
+    document with the smallest id. Lines end at line feeds. Blank lines stay, a null text stays null, and a text
+    that loses all lines is empty. All rows and other columns are kept.
     """
     key, numbers = unused_name("key"), unused_name("numbers")
-    per_document = recurring_lines(docs, tree).groupBy("key").agg(F.sort_array(F.collect_set("line_no")))
+    recurring = recurring_lines(docs, tree)
+    if keep_first:
+        recurring = recurring.where(~F.col("key.doc_id").eqNullSafe(F.col("first_doc_id")))
+    per_document = recurring.groupBy("key").agg(F.sort_array(F.collect_set("line_no")))
     marked = Lookup.of(per_document.toDF(key, numbers)).attach_to(docs.withColumn(key, document_key()), [key], "left")
 
     def others(lines: Column) -> Column:

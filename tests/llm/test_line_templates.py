@@ -45,6 +45,12 @@ def test_variable_fields_are_generalised_and_prose_stays(spark):
     assert counted(cleaned, "doc_id", "text") == Counter([*enumerate(bodies), *repeats])
 
 
+def test_the_first_document_can_keep_a_template(spark):
+    rows = [(doc_id, f"Visitor number {n}") for n, doc_id in enumerate((7, None, 5, 6))]
+    cleaned = drop_recurring_lines(documents(spark, rows), keep_first=True)
+    assert dict(listed(cleaned, "doc_id", "text")) == {5: "Visitor number 2", 6: "", 7: "", None: ""}
+
+
 @pytest.mark.parametrize("leaf_tokens", [1000, 200_000], ids=["across_tasks", "within_tasks"])
 def test_odd_documents_and_crowded_leaves(session, leaf_tokens):
     random = Random(0)
