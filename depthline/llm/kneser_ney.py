@@ -50,6 +50,16 @@ def count_ngrams(slices: Iterable[pa.Array], order: int) -> Iterator[pa.RecordBa
     yield from held.to_batches()
 
 
+def corpus_ngrams(docs: DataFrame, order: int) -> DataFrame:
+    """A stored table `(gram, count)` of all n-grams in every whole `text`, null as empty."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return count_ngrams((batch["text"] for batch in batches), order)
+
+    partial = map_slices(docs.select(whole_text().alias("text")), "text", count, "gram long, count long")
+    return stored(partial.groupBy("gram").agg(F.sum("count").alias("count")), "ngrams")
+
+
 def discounts(grams_by_count: Mapping[int, int]) -> tuple[float, ...]:
     """What is taken from counts of 1, 2 and more, given how many n-grams have the counts 1 to 4.
 
@@ -78,12 +88,7 @@ class KneserNey:
         """Count every whole `text` of `trusted`, null as empty. Without any, all bytes are equally likely."""
         if not 1 <= order <= 7:
             raise ValueError("the order must be from 1 to 7")
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return count_ngrams((batch["text"] for batch in batches), order)
-
-        partial = map_slices(trusted.select(whole_text().alias("text")), "text", count, "gram long, count long")
-        levels = {order: stored(partial.groupBy("gram").agg(F.sum("count").alias("count")), "ngrams")}
+        levels = {order: corpus_ngrams(trusted, order)}
         # Below the top, an n-gram counts the different bytes that come before it.
         for n in range(order - 1, 0, -1):
             levels[n] = levels[n + 1].groupBy(_suffix(n).alias("gram")).count()
@@ -102,7 +107,10 @@ class KneserNey:
         return cls(order, stored(contexts.select("n", "context", backoff, shares), "kneser-ney"))
 
     def probabilities(self, grams: DataFrame, n: int | None = None) -> DataFrame:
-        """`(gram, probability)` of the last byte after the others, for each distinct `gram` of `n` bytes."""
+        """`(gram, probability)` of the last byte after the others, for each distinct `gram` of `n` bytes.
+
+        `grams` is read once for every order, so it should be a stored table.
+        """
         n = self.order if n is None else n
         wanted = grams.select("gram").distinct()
         contexts = self.contexts.where(F.col("n") == n)

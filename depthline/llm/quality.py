@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from depthline.llm import arrays
 from depthline.llm.frames import map_slices, stored, texts
-from depthline.llm.kneser_ney import KneserNey, count_ngrams, ngrams
+from depthline.llm.kneser_ney import KneserNey, corpus_ngrams, count_ngrams, ngrams
 from depthline.operators.skew import Lookup
 from depthline.session import shuffle_partitions
 
@@ -69,7 +69,8 @@ def perplexities(docs: DataFrame, model: KneserNey, block_bytes: int = 64 * 1024
         return block.drop_columns(["block", "packed"]).append_column("perplexity", [np.exp(np.concatenate(means))])
 
     questions = blocks.groupBy("block").applyInArrow(ask, "asker int not null, gram long not null")
-    answers = questions.join(model.probabilities(questions), "gram", "left").repartition(partitions, "asker")
+    probabilities = stored(model.probabilities(corpus_ngrams(docs, order)), "probabilities")
+    answers = questions.join(probabilities.hint("merge"), "gram", "left").repartition(partitions, "asker")
     scored = blocks.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(score, _SCORED)
     return scored.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
