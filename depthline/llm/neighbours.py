@@ -4,7 +4,7 @@ The codebooks are fitted on a bounded sample, and every vector is indexed. Cells
 shards of equal size, so a crowded cell spreads over several. A query walks its nearest cells until they hold enough
 entries, visits the shards of those cells, and ranks their entries by exact distance.
 
-How many entries are enough is measured: a few of the queries are first answered by brute force.
+How many entries are enough is measured: the true neighbours of a few vectors are found by brute force.
 """
 
 from __future__ import annotations
@@ -111,15 +111,15 @@ class MultiIndex:
         sizes[np.asarray(counts["cell"])] = counts["count"]
         return cls(entries, dimension, codebooks, sizes)
 
-    def search(self, queries: DataFrame, count: int, recall: float = 0.97, shard_rows: int = 4096) -> DataFrame:
+    def search(self, queries: DataFrame, count: int, depth: int, shard_rows: int = 4096) -> DataFrame:
         """`(query_id, rank, vec_id, score)`: each query's `count` nearest entries found, other than its own id.
 
-        About a share `recall` of the true neighbours is found. `score` is the exact distance, and ties go to the
+        A query ranks at least `depth` entries, or all. `score` is the exact distance, and ties go to the
         smaller id. Queries are rows `(vec_id, embedding)` under the same rules as the indexed ones.
         """
         partitions = shuffle_partitions(queries.sparkSession)
-        asked = _one_per_id(_usable(queries), self.dimension).repartition(partitions, "id")
-        visits = stored(self._visits(asked, self.depth_for(queries, count, recall), shard_rows), "visits")
+        asked = _one_per_id(_usable(queries), self.dimension).repartition(partitions, F.xxhash64("id"))
+        visits = stored(self._visits(asked, depth, shard_rows), "visits")
         load = Lookup.of(visits.groupBy("shard").agg(F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks")))
         visitors = load.attach_to(visits, ["shard"]).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
         shards = load.attach_to(self._sharded(shard_rows), ["shard"]).withColumn("block", _below(F.col("blocks")))
@@ -138,7 +138,7 @@ class MultiIndex:
         return ranked.select("query_id", "rank", "vec_id", "score")
 
     def depth_for(self, queries: DataFrame, count: int, recall: float) -> int:
-        """How many entries a query must rank to reach `recall`, measured against brute force over all entries."""
+        """The depth at which such `queries` find a share `recall` of their true neighbours, by brute force on 128."""
         sample = _sample(_one_per_id(_usable(queries), self.dimension), _CALIBRATION_QUERIES)
         vectors = dict(zip(sample["id"].to_pylist(), _matrix(sample))) if sample.num_rows else {}
 
@@ -186,13 +186,13 @@ def _below(count: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), count - 1))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10, recall: float = 0.97) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10, recall: float = 0.98) -> DataFrame:
     """Index `vectors` and search them for `queries`, as `MultiIndex` describes.
 
-    A query gets all candidates if there are fewer than `count`. Other columns are ignored; no usable rows on either
-    side give no rows.
+    Queries that resemble the vectors find about a share `recall` of their true neighbours, and all candidates if
+    there are fewer than `count`. Other columns are ignored; no usable rows on either side give no rows.
     """
     index = MultiIndex.build(vectors)
     if index is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    return index.search(queries, count, recall)
+    return index.search(queries, count, index.depth_for(vectors, count, recall))

@@ -41,16 +41,17 @@ def test_clustered_vectors_need_only_a_small_part_of_the_index(session):
     vectors = vectors_of(session, list(enumerate(points.tolist())))
     index, asked = MultiIndex.build(vectors, sample_rows=1000), vectors.where("vec_id % 5 = 0")
     assert index.sizes.sum() == 3000
-    assert index.depth_for(asked, 10, 0.97) < 300
+    depth = index.depth_for(asked, 10, 0.97)
+    assert depth < 300
     expected = brute_force(dict(enumerate(points.tolist())), range(0, 3000, 5))
-    assert recall(listed(index.search(asked, 10, shard_rows=1500)), expected) >= 0.93
+    assert recall(listed(index.search(asked, 10, depth, shard_rows=1500)), expected) >= 0.93
 
 
 def test_a_third_of_the_rows_may_be_one_vector_and_ties_go_to_the_smaller_id(spark):
     points = np.random.default_rng(0).normal(size=(600, 4))
     points[::3] = points[0]
     vectors = vectors_of(spark, list(enumerate(points.tolist())))
-    found = MultiIndex.build(vectors).search(vectors.where("vec_id IN (0, 300)"), 10, shard_rows=16)
+    found = MultiIndex.build(vectors).search(vectors.where("vec_id IN (0, 300)"), 10, depth=11, shard_rows=16)
     assert sorted(listed(found)) == brute_force(dict(enumerate(points.tolist())), [0, 300])
 
 
