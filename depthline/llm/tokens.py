@@ -6,6 +6,7 @@ a distinct chunk once, and the ids of whole texts are gathered from those of the
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import re
@@ -25,11 +26,11 @@ from depthline.sources.files import Location
 # Byte-level vocabularies write the visible Latin-1 bytes as themselves, and the others from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _VISIBLE_BYTES]
-BYTE_SYMBOLS = [chr(byte if byte in _VISIBLE_BYTES else 0x100 + _OTHER_BYTES.index(byte)) for byte in range(256)]
+BYTE_SYMBOLS = "".join(chr(byte if byte in _VISIBLE_BYTES else 0x100 + _OTHER_BYTES.index(byte)) for byte in range(256))
 
 _CHUNK_OPENERS = " ,.\n"
 _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_REMEMBERED_CHUNKS = 500_000
+_REMEMBERED_CHUNKS = 400_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -49,11 +50,11 @@ def packed_ids(ids: Sequence[int]) -> bytes:
 
 def in_byte_symbols(text: str) -> str:
     """`text` as a byte-level vocabulary spells it."""
-    return text.encode().decode("latin-1").translate(BYTE_SYMBOLS)
+    return codecs.charmap_decode(text.encode(), "strict", BYTE_SYMBOLS)[0]
 
 
 class ChunkedEncoder:
-    """Encodes texts chunk by chunk, and asks `encode_chunk` only for chunks it has not met lately.
+    """Encodes texts chunk by chunk, and asks `encode_chunk` only for chunks it does not remember.
 
     A chunk ends between a visible character and a space, and between `a` to `z` and a comma, stop or line break.
     """
@@ -83,8 +84,9 @@ class ChunkedEncoder:
 
     def _ids_of(self, chunks: list[str]) -> pa.Array:
         known, encode = self._known, self._encode_chunk
-        if len(known) > _REMEMBERED_CHUNKS:
-            known.clear()
+        # Frequent chunks are met early, so the latest are the first to be forgotten.
+        for _ in range(len(known) - _REMEMBERED_CHUNKS):
+            known.popitem()
         return pa.array([known.get(chunk) or known.setdefault(chunk, encode(chunk)) for chunk in chunks], pa.binary())
 
 
@@ -104,8 +106,8 @@ def is_plain_byte_level(config: dict) -> bool:
     return is_standard and not splitter["add_prefix_space"] and config["normalizer"] is None
 
 
-def _library_encoder(description: str) -> Callable[[pa.Array], pa.Array]:
-    tokenizer, config = Tokenizer.from_str(description), json.loads(description)
+def _library_encoder(description: str, can_be_cut: bool) -> Callable[[pa.Array], pa.Array]:
+    tokenizer = Tokenizer.from_str(description)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokens_of_word = tokenizer.model.tokenize
@@ -119,7 +121,7 @@ def _library_encoder(description: str) -> Callable[[pa.Array], pa.Array]:
             return packed_ids([token.id for token in tokens_of_word(in_byte_symbols(chunk))])
         return text_ids(chunk)
 
-    if is_plain_byte_level(config) and has_plain_added_tokens(config):
+    if can_be_cut:
         return ChunkedEncoder(chunk_ids)
     return lambda whole_texts: pa.array(map(text_ids, arrays.as_list(whole_texts)), pa.binary())
 
@@ -127,10 +129,11 @@ def _library_encoder(description: str) -> Callable[[pa.Array], pa.Array]:
 def document_encoder(spark: SparkSession, tokenizer_file: str, end_id: int) -> Callable[[], Kernel]:
     """What makes, in a task, the kernel from texts to their ids followed by `end_id`."""
     description = spark.sparkContext.broadcast(read_tokenizer(spark, tokenizer_file))
-    end = np.array([end_id], arrays.TOKEN_ID).tobytes()
+    config, end = json.loads(description.value), packed_ids([end_id])
+    can_be_cut = is_plain_byte_level(config) and has_plain_added_tokens(config)
 
     def make_kernel() -> Kernel:
-        encode = _library_encoder(description.value)
+        encode = _library_encoder(description.value, can_be_cut)
         return lambda whole_texts: [pc.binary_join_element_wise(encode(whole_texts), end, b"")]
 
     return make_kernel
