@@ -34,7 +34,8 @@ def texts(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 def document_key() -> Column:
     """A join key that tells documents apart even where their ids are null or repeated."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # It gets the type that it has once stored. A cast in a later join would cost another shuffle of the texts.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: long, text_hash: long>")
 
 
 def unused_name(label: str) -> str:
