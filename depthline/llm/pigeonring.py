@@ -17,13 +17,17 @@ _EQUAL_SEGMENTS = 3
 
 
 class Ring:
-    """The segments for one distance, with the bucket `masks` and, for each, the `starts` of the chains it serves."""
+    """The segments for one distance, with the bucket `masks` and, for each, the `starts` of the chains it serves.
 
-    def __init__(self, max_distance: int):
+    The ring leaves out the bits of the mask `known_equal`.
+    """
+
+    def __init__(self, max_distance: int, known_equal: int = 0):
         size = max_distance + _EQUAL_SEGMENTS
-        edges = [64 * index // size for index in range(size + 1)]
+        bits = [1 << place for place in range(64) if not known_equal >> place & 1]
+        edges = [len(bits) * index // size for index in range(size + 1)]
         self.max_distance = max_distance
-        self.segments = [2**high - 2**low for low, high in zip(edges, edges[1:])]
+        self.segments = [sum(bits[low:high]) for low, high in zip(edges, edges[1:])]
         self.budgets = [length * max_distance // size for length in range(1, size + 1)]
         starts_by_mask = defaultdict(list)
         for equal in filter(self._can_open_a_chain, combinations(range(size), _EQUAL_SEGMENTS)):
@@ -36,6 +40,10 @@ class Ring:
         least = np.cumsum([step not in equal for step in range(equal[-1] + 1)])
         return bool((least <= self.budgets[: len(least)]).all())
 
+    def finer_masks(self, probe: int) -> list[int]:
+        """Masks that split a bucket of `masks[probe]`, such that any close pair in it stays together under one."""
+        return [self.masks[probe] | more for more in Ring(self.max_distance, self.masks[probe]).masks]
+
     def chain_holds(self, differences: np.ndarray, start: int) -> np.ndarray:
         """The indices of the pairs, given by their differing bits, whose chain from `start` keeps its budgets."""
         alive, spent = np.arange(len(differences)), np.zeros(len(differences), np.uint8)

@@ -1,8 +1,9 @@
 """Near-duplicate detection by SimHash (Charikar, 2002), exact for the chosen number of differing bits.
 
 Copies share a fingerprint, so only distinct fingerprints are searched. They meet in the buckets of `pigeonring`.
-A bucket too large for one step is cut into blocks that meet two at a time, so none is capped. Tasks emit a
-spanning forest of the links they find, never the pairs, and connected components make the groups.
+An overfull bucket is split by a second ring over its other bits, and one that is still too large for one step is
+cut into blocks that meet two at a time, so none is capped. Tasks emit a spanning forest of the links they find,
+never the pairs, and connected components make the groups.
 """
 
 from __future__ import annotations
@@ -52,17 +53,49 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
     return stored(map_column(keyed, "text", "fingerprint long", lambda: kernel), "fingerprints")
 
 
-def _tiles(distinct: DataFrame, ring: Ring, block_rows: int) -> DataFrame:
-    """`(probe, left, right)`: two blocks of one bucket to compare, or one block to compare with itself."""
-    masks = np.array(ring.masks, np.uint64).view(np.int64).tolist()
-    keys = F.array(*[F.col("fingerprint").bitwiseAND(F.lit(mask).cast("long")) for mask in masks])
-    entries = distinct.select("fingerprint", F.posexplode(keys).alias("probe", "bucket"))
+def _signed(masks: list[int]) -> list[int]:
+    return np.array(masks, np.uint64).view(np.int64).tolist()
+
+
+def _with_blocks(entries: DataFrame, block_rows: int) -> tuple[DataFrame, Lookup]:
+    """`entries` with the number of `blocks` of their bucket, and the buckets that have more than one."""
     sizes = entries.groupBy("probe", "bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     crowded = Lookup.of(sizes.where(F.col("blocks") > 1))
-    blocks, block, partner = F.coalesce("blocks", F.lit(1)), F.col("block"), F.col("partner")
+    return crowded.attach_to(entries, ["probe", "bucket"], "left").fillna({"blocks": 1}), crowded
+
+
+def buckets(distinct: DataFrame, ring: Ring, block_rows: int) -> DataFrame:
+    """`(probe, bucket, fingerprint, blocks)`: every close pair of the `distinct` fingerprints shares some bucket.
+
+    A bucket is split if that copies its members less often than its blocks would. At distance 3 a part leaves at
+    most 18 bits open, which bounds its size in any corpus. Its `probe` is the bucket's, modulo the number of masks.
+    """
+    bits, probes = F.col("fingerprint"), len(ring.masks)
+    keys = F.array(*[bits.bitwiseAND(F.lit(mask).cast("long")) for mask in _signed(ring.masks)])
+    entries = distinct.select(bits, F.posexplode(keys).alias("probe", "bucket"))
+    sized, crowded = _with_blocks(entries, block_rows)
+    is_overfull = F.col("blocks") > probes
+    if crowded.is_empty or crowded.rows.where(is_overfull).isEmpty():
+        return sized
+    finer = [
+        (probe, probe + probes * number, mask)
+        for probe in range(probes)
+        for number, mask in enumerate(_signed(ring.finer_masks(probe)), 1)
+    ]
+    masks = distinct.sparkSession.createDataFrame(finer, "probe int, part int, mask long")
+    parts = (
+        sized.where(is_overfull)
+        .join(F.broadcast(masks), "probe")
+        .select(bits, F.col("part").alias("probe"), bits.bitwiseAND(F.col("mask")).alias("bucket"))
+    )
+    return sized.where(~is_overfull).unionByName(_with_blocks(parts, block_rows)[0])
+
+
+def _tiles(entries: DataFrame) -> DataFrame:
+    """`(probe, left, right)`: two blocks of one bucket to compare, or one block to compare with itself."""
+    blocks, block, partner = F.col("blocks"), F.col("block"), F.col("partner")
     return (
-        crowded.attach_to(entries, ["probe", "bucket"], "left")
-        .withColumn("block", F.pmod(F.hash("fingerprint"), blocks))
+        entries.withColumn("block", F.pmod(F.hash("fingerprint"), blocks))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
         .repartition("probe", "bucket", "low", "high")
@@ -100,14 +133,14 @@ def fingerprint_components(fingerprints: DataFrame, max_distance: int, block_row
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in batches:
-            links, probes = [np.empty((2, 0), np.int64)], tiles["probe"].to_numpy()
+            links, probes = [np.empty((2, 0), np.int64)], tiles["probe"].to_numpy() % len(ring.masks)
             for probe in np.unique(probes):
                 for a, b in _pairs(tiles.filter(probes == probe)):
                     close = ring.linked((a ^ b).view(np.uint64), probe)
                     links.append(_forest([np.stack([a[close], b[close]])]))
             yield pa.record_batch(list(_forest(links)), names=["a", "b"])
 
-    tiles = _tiles(fingerprints.select("fingerprint").distinct(), ring, block_rows)
+    tiles = _tiles(buckets(fingerprints.select("fingerprint").distinct(), ring, block_rows))
     return connected_components(tiles.mapInArrow(link, "a long, b long")).toDF("fingerprint", "component")
 
 

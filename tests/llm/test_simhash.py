@@ -6,6 +6,7 @@ from itertools import combinations
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -56,7 +57,24 @@ def test_chains_prune_nearly_all_chance_meetings():
     assert len(ring.chain_holds(differences, ring.starts[0][0])) < 10
 
 
-def test_crowded_buckets_and_long_chains_lose_no_link(spark):
+@pytest.mark.parametrize("max_distance", [0, 1, 2, 3])
+def test_splitting_a_bucket_parts_no_close_pair(max_distance):
+    ring, bits = Ring(max_distance), [1 << bit for bit in range(64)]
+    differences = np.array([sum(some) for some in combinations(bits, max_distance)], np.uint64)
+    for probe, mask in enumerate(ring.masks):
+        in_bucket = differences[differences & np.uint64(mask) == 0]
+        assert (in_bucket[:, None] & np.array(ring.finer_masks(probe), np.uint64) == 0).any(axis=1).all()
+
+
+def test_a_bucket_of_all_fingerprints_is_not_compared_pair_by_pair(spark):
+    values = np.unique(np.random.default_rng(0).integers(0, 2**32, 5000))
+    entries = simhash.buckets(spark.createDataFrame(pa.table({"fingerprint": values})), Ring(3), block_rows=100)
+    sizes = np.array(listed(entries.groupBy("probe", "bucket").count(), "count"))
+    assert (sizes * (sizes - 1)).sum() < 0.01 * len(values) ** 2
+
+
+@pytest.mark.parametrize("block_rows", [10, 50], ids=["split", "in_blocks"])
+def test_crowded_buckets_and_long_chains_lose_no_link(spark, block_rows):
     random = Random(0)
     values = [random.getrandbits(64) for _ in range(100)]
     values += [values[0] ^ random.getrandbits(22) for _ in range(700)]
@@ -64,7 +82,7 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark):
         values.append(values[-1] ^ sum(1 << bit for bit in random.sample(range(64), 3)))
     signed = spark.createDataFrame([((value + 2**63) % 2**64 - 2**63,) for value in values], "fingerprint long")
     found = {}
-    for value, component in listed(simhash.fingerprint_components(signed, 3, block_rows=50)):
+    for value, component in listed(simhash.fingerprint_components(signed, 3, block_rows)):
         found.setdefault(component, set()).add(value % 2**64)
     expected = {frozenset(group) for group in plain_groups(values).values() if len(group) > 1}
     assert len(expected) > 20
