@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ from depthline.session import shuffle_partitions
 
 _ENTRIES_PER_CELL = 4
 _MOST_CENTROIDS = 1024
+_CROWDED_CELL_ROWS = 256
 _QUERIES_PER_BLOCK = 256
 _CALIBRATION_QUERIES = 128
 _FOUND = "query_id long, vec_id long, score double, cell int"
@@ -77,6 +78,12 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
     return top_rows(found, ["query_id"], ["score", "vec_id"], count, "rank")
 
 
+def _cell_sizes(entries: DataFrame, codebooks: Codebooks) -> np.ndarray:
+    counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(codebooks.cell_count, np.int64)
+    sizes[np.asarray(counts["cell"])] = counts["count"]
+    return sizes
+
+
 @dataclass(frozen=True)
 class MultiIndex:
     """Stored `entries` `(id, vector, cell)`, with the codebooks and the `sizes` of at most 1024 * 1024 cells."""
@@ -107,9 +114,20 @@ class MultiIndex:
                 yield batch.append_column("cell", pa.array(codebooks.cells(_matrix(batch))))
 
         entries = stored(distinct.mapInArrow(quantise, "id long, vector array<double>, cell int"), "multi-index")
-        counts, sizes = entries.groupBy("cell").count().toArrow(), np.zeros(codebooks.cell_count, np.int64)
-        sizes[np.asarray(counts["cell"])] = counts["count"]
-        return cls(entries, dimension, codebooks, sizes)
+        return cls(entries, dimension, codebooks, _cell_sizes(entries, codebooks))
+
+    def for_nearest(self, count: int) -> MultiIndex:
+        """A view for finding up to `count` neighbours, in which a much repeated vector costs no more than a rare one.
+
+        Ties go to the smaller id and a query passes over only its own, so no result can hold a copy of a vector
+        beyond its `count + 1` smallest ids. The view leaves those copies out of crowded cells.
+        """
+        if self.sizes.max() <= _CROWDED_CELL_ROWS:
+            return self
+        placed, is_crowded, columns = self._with_stretches(), F.col("size") > _CROWDED_CELL_ROWS, self.entries.columns
+        first = top_rows(placed.where(is_crowded), ["vector"], ["id"], count + 1, "copy").select(columns)
+        entries = placed.where(~is_crowded).select(columns).unionByName(stored(first, "first-copies"))
+        return replace(self, entries=entries, sizes=_cell_sizes(entries, self.codebooks))
 
     def search(self, queries: DataFrame, count: int, depth: int, shard_rows: int = 4096) -> DataFrame:
         """`(query_id, rank, vec_id, score)`: each query's `count` nearest entries found, other than its own id.
@@ -154,12 +172,15 @@ class MultiIndex:
         ]
         return max(count + 1, int(np.quantile(depths or [0], recall, method="higher")))
 
-    def _sharded(self, shard_rows: int) -> DataFrame:
-        """The entries with their `shard`, which follows from a place drawn within their cell's stretch."""
+    def _with_stretches(self) -> DataFrame:
+        """The entries with the `start` and `size` of their cell, when all cells are laid end to end."""
         cells = np.flatnonzero(self.sizes).astype(np.int32)
         layout = {"cell": cells, "start": arrays.offsets_of(self.sizes)[cells], "size": self.sizes[cells]}
-        placed = self.entries.join(F.broadcast(self.entries.sparkSession.createDataFrame(pa.table(layout))), "cell")
-        place = F.col("start") + F.pmod(F.xxhash64("id"), F.col("size"))
+        return self.entries.join(F.broadcast(self.entries.sparkSession.createDataFrame(pa.table(layout))), "cell")
+
+    def _sharded(self, shard_rows: int) -> DataFrame:
+        """The entries with their `shard`, which follows from a place drawn within their cell's stretch."""
+        placed, place = self._with_stretches(), F.col("start") + F.pmod(F.xxhash64("id"), F.col("size"))
         return placed.select("id", "vector", "cell", F.call_function("div", place, F.lit(shard_rows)).alias("shard"))
 
     def _visits(self, queries: DataFrame, depth: int, shard_rows: int) -> DataFrame:
@@ -195,4 +216,5 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     index = MultiIndex.build(vectors)
     if index is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    return index.search(queries, count, index.depth_for(vectors, count, recall))
+    view = index.for_nearest(count)
+    return view.search(queries, count, view.depth_for(vectors, count, recall))

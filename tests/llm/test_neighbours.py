@@ -55,6 +55,16 @@ def test_a_third_of_the_rows_may_be_one_vector_and_ties_go_to_the_smaller_id(spa
     assert sorted(listed(found)) == brute_force(dict(enumerate(points.tolist())), [0, 300])
 
 
+def test_copies_that_no_query_can_return_are_not_searched(spark):
+    points = np.random.default_rng(0).normal(size=(1200, 4))
+    points[::3], points[1] = points[0], points[0] + 1e-3
+    vectors = vectors_of(spark, list(enumerate(points.tolist())))
+    view = MultiIndex.build(vectors).for_nearest(10)
+    assert view.sizes.sum() == 800 + 11
+    found = view.search(vectors.where("vec_id IN (0, 1, 2, 30, 900)"), 10, depth=811, shard_rows=200)
+    assert sorted(listed(found)) == brute_force(dict(enumerate(points.tolist())), [0, 1, 2, 30, 900])
+
+
 @pytest.mark.parametrize("padding", [[], [0.0, 0.0]], ids=["one_dimension", "three_dimensions"])
 def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark, padding):
     usable = {vec_id: [value, *padding] for vec_id, value in {1: 1.0, 2: 2.0, 3: 3.0, -4: -50.0}.items()}
