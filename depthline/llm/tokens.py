@@ -30,7 +30,7 @@ BYTE_SYMBOLS = "".join(chr(byte if byte in _VISIBLE_BYTES else 0x100 + _OTHER_BY
 
 _CHUNK_OPENERS = " ,.\n"
 _ONE_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_REMEMBERED_CHUNKS = 400_000
+_REMEMBERED_CHUNKS = 1_000_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -59,15 +59,15 @@ class ChunkedEncoder:
     A chunk ends between a visible character and a space, and between `a` to `z` and a comma, stop or line break.
     """
 
-    def __init__(self, encode_chunk: Callable[[str], bytes]):
-        self._encode_chunk = encode_chunk
-        self._known: dict[str, bytes] = {}
+    def __init__(self, encode_chunk: Callable[[str], bytes], remembered: int = _REMEMBERED_CHUNKS):
+        self._encode_chunk, self._remembered = encode_chunk, remembered
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def __call__(self, whole_texts: pa.Array) -> pa.Array:
         data, bounds = arrays.flat_bytes(whole_texts)
         cuts = self._cuts(data, bounds)
         chunks = arrays.from_flat_bytes(data, cuts, pa.string()).dictionary_encode()
-        ids, offsets = arrays.flat_ids(self._ids_of(arrays.as_list(chunks.dictionary)).take(chunks.indices))
+        ids, offsets = arrays.flat_ids(self._ids_of(chunks.dictionary).take(chunks.indices))
         return arrays.from_flat_ids(ids, offsets[np.searchsorted(cuts, bounds)])
 
     @staticmethod
@@ -82,12 +82,18 @@ class ChunkedEncoder:
         is_cut[bounds] = True
         return np.flatnonzero(is_cut)
 
-    def _ids_of(self, chunks: list[str]) -> pa.Array:
-        known, encode = self._known, self._encode_chunk
-        # Frequent chunks are met early, so the latest are the first to be forgotten.
-        for _ in range(len(known) - _REMEMBERED_CHUNKS):
-            known.popitem()
-        return pa.array([known.get(chunk) or known.setdefault(chunk, encode(chunk)) for chunk in chunks], pa.binary())
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The ids of distinct `chunks`. The known ones are looked up among them, which needs the smaller hash table."""
+        wanted, places = pc.index_in(self._known, chunks), np.full(len(chunks), -1)
+        places[np.asarray(wanted.drop_null())] = pc.indices_nonzero(wanted.is_valid())
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, pa.array(map(self._encode_chunk, arrays.as_list(new)), pa.binary())])
+        # Frequent chunks are met early, so the latest are the ones to forget.
+        if len(self._known) < self._remembered:
+            self._known = pa.concat_arrays([self._known, new])[: self._remembered]
+            self._known_ids = ids[: self._remembered]
+        return ids.take(places)
 
 
 def has_plain_added_tokens(config: dict) -> bool:

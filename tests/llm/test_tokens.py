@@ -5,6 +5,7 @@ import json
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +13,7 @@ from tokenizers import Tokenizer
 
 from depthline.llm import bpe, queries
 from depthline.llm.queries import BYTE_TOKENIZER, END_ID, WORD_TOKENIZER
-from depthline.llm.tokens import BYTE_SYMBOLS, packed_ids, tokenize, tokenizer_path
+from depthline.llm.tokens import BYTE_SYMBOLS, ChunkedEncoder, packed_ids, tokenize, tokenizer_path
 from tests.llm.corpus import ODD_ROWS, counted, documents, library_ids, listed, sample_rows
 
 each_tokenizer = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -36,6 +37,19 @@ def test_tokenizing_in_chunks_changes_no_id(spark, rows, name):
     )
 
 
+def test_only_chunks_beyond_the_memory_are_encoded_again():
+    asked = []
+
+    def code_points(chunk):
+        asked.append(chunk)
+        return chunk.encode("utf-32-le")
+
+    encode = ChunkedEncoder(code_points, remembered=3)
+    for batch in (["a b b"], [""], ["a c d", ""], ["a d c b"]):
+        assert encode(pa.array(batch)).to_pylist() == [text.encode("utf-32-le") for text in batch]
+    assert asked == ["a", " b", " c", " d", " d"]
+
+
 @each_tokenizer
 def test_backtracking_and_decoding_agree_with_the_library(spark, rows, name):
     path = tokenizer_path(name)
