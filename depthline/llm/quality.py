@@ -87,17 +87,23 @@ def language_quantiles(scored: DataFrame, share: float) -> DataFrame:
     return upper.agg(F.pow(F.lit(2.0), F.min("bin") / _BINS_PER_DOUBLING).alias("quantile"))
 
 
-def classify(docs: DataFrame, model: KneserNey, share: float = 0.75, tolerance: float = 1.5) -> DataFrame:
+def classify(
+    docs: DataFrame, model: KneserNey, share: float = 0.75, tolerance: float = 1.15, noise: float = 4.0
+) -> DataFrame:
     """`perplexities` with `threshold` and `keep`: true up to `tolerance` times the language's quantile at `share`.
 
-    A tolerance of 1 keeps just that share of every language. A greater one keeps all of a corpus without junk.
+    The log perplexity of n bytes is a mean, which strays further by chance the fewer they are, so it may exceed
+    that limit by `noise / sqrt(n)`. A tolerance of 1 without noise keeps just that share of every language. Raise
+    the tolerance for a corpus whose good documents differ widely.
+
     Documents with a null `lang` are a language of their own. Equal perplexities get equal decisions, and repeated
     rows are all returned. Columns other than `doc_id`, `text` and `lang` are ignored; no rows give no rows.
     """
     scored = stored(perplexities(docs, model), "perplexities")
     # Inside a struct, a null language equals itself.
     language = F.struct("lang").alias("language")
-    threshold = (F.col("quantile") * tolerance).alias("threshold")
-    thresholds = Lookup.of(language_quantiles(scored, share).select(language, threshold))
-    judged = thresholds.attach_to(scored.select("*", language), ["language"]).drop("language")
-    return judged.withColumn("keep", F.col("perplexity") <= F.col("threshold"))
+    quantiles = Lookup.of(language_quantiles(scored, share).select(language, "quantile"))
+    threshold = F.col("quantile") * tolerance * F.exp(noise / F.sqrt(F.col("n_bytes") + 1))
+    judged = quantiles.attach_to(scored.select("*", language), ["language"])
+    keep = F.col("perplexity") <= threshold
+    return judged.select(*scored.columns, threshold.alias("threshold"), keep.alias("keep"))

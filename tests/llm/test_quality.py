@@ -77,6 +77,15 @@ def test_each_language_is_judged_against_its_own_quantile(spark, model):
     assert dict(listed(judged, "doc_id", "keep")) == {n: n != 16 for n in range(18)}
 
 
+def test_a_flaw_is_forgiven_in_a_short_text_but_not_throughout_a_long_one(spark, model):
+    flawed = f"x q z w j {prose(30, 20)}"
+    rows = [(n, prose(n, 300)) for n in range(12)] + [(12, flawed), (13, " ".join([flawed] * 100))]
+    judged = quality.classify(documents(spark, rows), model)
+    assert dict(listed(judged, "doc_id", "keep")) == {n: n != 13 for n in range(14)}
+    perplexity = dict(listed(judged, "doc_id", "perplexity"))
+    assert perplexity[12] > perplexity[13]
+
+
 def test_without_trusted_text_all_bytes_are_alike_and_no_rows_give_no_rows(spark):
     blank = KneserNey.fit(documents(spark, []), order=2)
     judged = quality.classify(documents(spark, [(1, "any")]), blank)
@@ -90,4 +99,4 @@ def test_held_out_labels_of_the_sample(spark, sample_dir, tmp_path):
     keep = dict(listed(queries.document_quality(spark, str(tmp_path)), "doc_id", "keep"))
     labels = sample_rows(sample_dir, "doc_id", "quality", table="labels")
     junk, good = ([keep[n] for n, label in labels if n % 2 and label == wanted] for wanted in (0, 1))
-    assert sum(good) / len(good) > 0.97 and sum(junk) / len(junk) < 0.3
+    assert sum(good) / len(good) > 0.98 and sum(junk) / len(junk) < 0.2
