@@ -20,6 +20,9 @@ from depthline.session import shuffle_partitions
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _FEWEST_COUNTERS = 1024
 _COUNTERS_PER_PARTITION = 8
+# Spark's summary decrements by its median counter, so it needs more of them for the same error. It allows a million.
+_TRACKED_PER_COUNTER = 6
+_MOST_COUNTERS = 1_000_000 // _TRACKED_PER_COUNTER - 1
 
 
 def _digest() -> Column:
@@ -42,29 +45,30 @@ def _digests(docs: DataFrame) -> DataFrame:
 def misra_gries(digests: DataFrame, counters: int) -> DataFrame:
     """At most `counters` rows `(digest, count)`, among them every digest in over 2 / (counters + 1) of the rows.
 
-    Each `stretch` of the rows is summarized on its own: all its counts are decremented by the first one that finds
-    no counter, and those that reach zero go. Added up (Agarwal and others, 2012), the summaries are too low by at
-    most 1 / (counters + 1) of the rows, and only `counters` digests can still be above that share.
+    A task passes once over its rows with a fixed number of counters, decrements them all whenever they run out, and
+    shuffles only those that are left: that is Spark's `approx_top_k` (Anderson and others, 2017). The summaries of
+    a `stretch` of the rows are merged and decremented once more, by the first count that finds no counter or else
+    by their error. Added up (Agarwal and others, 2012), they are too low by at most 1 / (counters + 1) of the rows,
+    and only `counters` digests can still be above that share.
     """
-    stretch = Window.partitionBy("stretch").orderBy(F.desc("count"))
-    whole = stretch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    decrement = F.max(F.when(F.col("place") > counters, F.col("count")).otherwise(0)).over(whole)
+    reported, tracked = counters + 1, _TRACKED_PER_COUNTER * (counters + 1)
+    summary = F.call_function("approx_top_k", F.col("digest"), F.lit(reported), F.lit(tracked))
+    decrement = F.greatest(F.get("summary.count", counters), F.floor(F.col("rows") / (2 * reported)))
     return (
-        digests.groupBy("stretch", "digest")
-        .count()
-        .withColumn("place", F.row_number().over(stretch))
-        .withColumn("count", F.col("count") - decrement)
-        .where(F.col("count") > 0)
-        .groupBy("digest")
-        .agg(F.sum("count").alias("count"))
-        .where(F.col("count") > digests.count() / (counters + 1))
+        digests.groupBy("stretch")
+        .agg(summary.alias("summary"), F.count("*").alias("rows"))
+        .select(decrement.alias("decrement"), F.inline("summary"))
+        .where(F.col("count") > F.col("decrement"))
+        .groupBy(F.col("item").alias("digest"))
+        .agg(F.sum(F.col("count") - F.col("decrement")).alias("count"))
+        .where(F.col("count") > digests.count() / reported)
     )
 
 
 def _frequent_groups(digests: DataFrame, counters: int | None) -> DataFrame:
     """`(digest, size, winner)`, exactly, for the summary's digests that do have copies: at most `counters` rows."""
     counters = counters or max(_FEWEST_COUNTERS, _COUNTERS_PER_PARTITION * shuffle_partitions(digests.sparkSession))
-    candidates = digests.join(F.broadcast(misra_gries(digests, counters)), "digest", "left_semi")
+    candidates = digests.join(F.broadcast(misra_gries(digests, min(counters, _MOST_COUNTERS))), "digest", "left_semi")
     groups = candidates.groupBy("digest").agg(
         F.count("*").alias("size"), F.min(F.struct("rank", "row")).alias("winner")
     )
@@ -74,8 +78,8 @@ def _frequent_groups(digests: DataFrame, counters: int | None) -> DataFrame:
 def mark_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """`(doc_id, keep_id, group_size, kept, text_sha256)` for every row, dropped ones too.
 
-    No group that is shuffled holds more than 1 / `counters` of the rows; by default that is at most a quarter of
-    an even partition. `counters` never changes the result.
+    No group that is shuffled holds more than 2 / `counters` of the rows; by default, and up to 20,000 partitions,
+    that is at most a quarter of an even partition. `counters` never changes the result.
 
     A null text counts as empty, so all blank texts are one group. A null id loses a tie to any other. Of rows that
     repeat both id and length, exactly one is `kept`. Other columns are ignored; no rows give no rows.
