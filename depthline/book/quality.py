check_history_key: shuffle the history once instead of three times

Symptom: Testing 35 MB of level changes wrote and read 198 MB of shuffle.
Evidence: Dropping copies, counting distinct sizes and grouping by key and second each shuffled nearly all 1.9 M rows (56, 74 and 68 MB), as most groups are a single row.
Fix: Deal the rows once by key and second and take all four figures from one sort. A second too large for one task is found first and keeps the stepwise aggregation.
Effect: at 1 GB of input CPU 386 -> 261 s, shuffle 2.15 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 1365 -> 639 s, shuffle 13.32 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 2.65 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 470 -> 201 MB; with hot keys, at 1 GB of input CPU 352 -> 333 s, shuffle 1.95 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.67 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 436 -> 201 MB.

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depthline.ingest.feed import level_key
 from depthline.ingest.topic import level_texts
+from depthline.operators.skew import HotGroups
 from depthline.sources.schemas import TIME
 
+_KEY_SECOND = ("message_key", TIME)
+
 
 def _count_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("n_records"))
@@ -26,16 +29,49 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return _count_values(rows, column).where(F.col("n_records") > 1)
 
 
-def ambiguous_history(changes: DataFrame) -> DataFrame:
-    """The keys changed several times in one second. Where sizes differ, time alone cannot tell the last."""
-    key = ["message_key", TIME]
-    rows = changes.select(*key, "seq", "size").dropna(subset=key).distinct()
-    seconds = rows.groupBy(*key).agg(
+def _shared_seconds(rows: DataFrame) -> DataFrame:
+    """The figures of each key and second that several rows hold, from one shuffle that brings them into one task."""
+    # Keys share long prefixes, so a leading hash settles comparisons sooner. It is not worth shuffling.
+    dealt = rows.repartition(*_KEY_SECOND).withColumn("_hash", F.xxhash64(*_KEY_SECOND))
+    in_order = Window.partitionBy("_hash", *_KEY_SECOND).orderBy("size", "seq")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = dealt.select(
+        "*",
+        F.count("*").over(whole).alias("_rows"),
+        F.row_number().over(in_order).alias("_row"),
+        F.rank().over(in_order).alias("_first_copy"),
+        F.lag("size").over(in_order).alias("_size_before"),
+    )
+    seconds = marked.where((F.col("_rows") > 1) & (F.col("_row") == F.col("_first_copy"))).select(
+        *_KEY_SECOND,
+        "_row",
+        F.count("*").over(whole).alias("n_records"),
+        F.count(F.nullif("size", "_size_before")).over(whole).alias("distinct_sizes"),
+        F.min("seq").over(whole).alias("first_seq"),
+        F.max("seq").over(whole).alias("last_seq"),
+    )
+    return seconds.where(F.col("_row") == 1).drop("_row")
+
+
+def _hot_seconds(rows: DataFrame) -> DataFrame:
+    """The same figures from three shuffles, which spread the rows of one key and second over all tasks."""
+    seconds = rows.distinct().groupBy(*_KEY_SECOND)
+    return seconds.agg(
         F.count("*").alias("n_records"),
         F.count_distinct("size").alias("distinct_sizes"),
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
     )
+
+
+def ambiguous_history(changes: DataFrame) -> DataFrame:
+    """The keys changed several times in one second. Where sizes differ, time alone cannot tell the last."""
+    rows = changes.select(*_KEY_SECOND, "seq", "size").dropna(subset=_KEY_SECOND)
+    hot = HotGroups.find(rows, _KEY_SECOND, ["seq"])
+    if hot is None:
+        seconds = _shared_seconds(rows)
+    else:
+        seconds = _shared_seconds(hot.outside(rows)).unionByName(_hot_seconds(hot.among(rows)))
     return seconds.where(F.col("n_records") > 1)
 
 

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from depthline.book.quality import ambiguous_history
 from depthline.history.levels import versions
 from depthline.operators import ordered
 from depthline.plans import book, feed, replay, topic
@@ -62,6 +63,11 @@ def test_chained_running_columns_share_one_shuffle_and_one_sort(spark, sample_di
     assert (found.count("Scan"), found.count("Exchange"), found.count("Sort")) == (1, 1, 1)
 
 
+def test_the_history_key_is_tested_with_one_shuffle_and_one_sort(spark, sample_dir, plan_of):
+    found = steps(plan_of(ambiguous_history(load(spark, sample_dir, "level_changes"))))
+    assert (found.count("Exchange"), found.count("Sort"), found.count("HashAggregate")) == (1, 1, 0)
+
+
 def test_hot_levels_do_not_multiply_the_scans(crowded, odd_dir, plan_of, monkeypatch):
     plans = []
 
