document_languages: attach the totals without shuffling the counts

Symptom: Learning languages from 0.10 GB of text wrote and read 97 MB of shuffle.
Evidence: The join of all word and n-gram counts to their six totals per language was planned as a shuffle join, so the counts were shuffled for the histogram and again for the model.
Fix: Compute the totals once and measure them. They are broadcast if they fit the library's limit, and joined by salted shuffle otherwise.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 539 -> 526 s, shuffle 0.25 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.26 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 84 -> 68 MB; at 6 GB of input CPU 2814 -> 2698 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 12.27 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 201 -> 101 MB; with hot keys, at 0.6 GB of input CPU 349 -> 272 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 80 -> 69 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from depthline.llm import arrays
 from depthline.llm.frames import map_column, map_slices, shared, stored, unused_name, whole_text
+from depthline.operators.skew import Lookup
 
 UNDETERMINED = "und"
 
@@ -158,8 +159,9 @@ class LanguageModel:
         words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
         features = map_slices(words, "word", lambda batches: _summed(_feature_counts(batches, sizes)), _FEATURE_COUNTS)
         counts = stored(features.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count")), "features")
-        totals = counts.groupBy("lang", "size").agg(F.sum("count").alias("total"))
-        frequencies = counts.join(totals, ["lang", "size"]).withColumn("frequency", F.col("count") / F.col("total"))
+        totals = Lookup.of(counts.groupBy("lang", "size").agg(F.sum("count").alias("total")))
+        with_totals = totals.attach_to(counts, ["lang", "size"])
+        frequencies = with_totals.withColumn("frequency", F.col("count") / F.col("total"))
         entries = _most_frequent(frequencies.where(F.length("feature") <= _LONGEST_WORD), max_entries)
         languages = entries["lang"].unique().sort().cast(pa.string())
         return cls(languages, [_Level.of(size, entries, languages) for size in sizes])

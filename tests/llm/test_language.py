@@ -9,6 +9,7 @@ import regex
 from depthline.llm import language, queries
 from depthline.llm.language import LanguageModel
 from tests.llm.corpus import ODD_ROWS, counted, documents, listed, prose, sample_rows
+from tests.support import with_settings
 
 # Three languages that are made up for the test.
 SYLLABLES = {"aa": ("ta", "ren", "mo", "ké"), "bb": ("ta", "zu", "ßol", "mo"), "cc": ("да", "ни", "ко")}
@@ -53,6 +54,42 @@ def test_unseen_words_fall_back_on_ever_shorter_ngrams(spark, model):
     assert {text: rest for text, *rest in found} == {text: list(plain_prediction(text, counts)) for text in texts}
 
 
+def test_the_model_has_the_frequency_of_every_word_and_ngram(session):
+    odd = [(1, "", "aa"), (1, "ta " + "z" * 70, "aa"), (None, "Zu zu", "bb"), (2, "é", "")]
+    rows, counts = LABELLED + LABELLED[:2] + UNUSABLE + odd, defaultdict(Counter)
+    for _, text, name in rows:
+        for size in range(6):
+            counts[name, size].update(one for word in words_of(text) for one in features_of(word, size))
+    expected = {
+        (name, size, one): pytest.approx(math.log(1e7 * count / level.total()))
+        for (name, size), level in counts.items()
+        for one, count in level.items()
+        if name is not None and len(one) <= 64
+    }
+    fitted = LanguageModel.fit(documents(session, rows))
+    assert expected == {
+        (fitted.languages[level.languages[entry]].as_py(), level.size, one): level.gains[entry]
+        for level in fitted.levels
+        for one, first, last in zip(level.features.to_pylist(), level.bounds, level.bounds[1:])
+        for entry in range(first, last)
+    }
+
+
+def test_totals_are_broadcast_to_the_counts_only_if_they_fit(spark, crowded, monkeypatch, capsys):
+    plans, most_frequent = [], language._most_frequent
+
+    def watched(frequencies, count):
+        frequencies.explain()
+        plans.append(capsys.readouterr().out)
+        return most_frequent(frequencies, count)
+
+    monkeypatch.setattr(language, "_most_frequent", watched)
+    for session in (with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), crowded):
+        LanguageModel.fit(documents(session, LABELLED))
+    assert "Exchange hashpartitioning" not in plans[0]
+    assert "BroadcastExchange" not in plans[1]
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = listed(language.identify(documents(spark, ODD_ROWS), model), "doc_id", "text", "lang_pred", "score")
     assert Counter(row[:2] for row in found) == Counter(ODD_ROWS)
