document_languages: store the word counts instead of shuffling them twice

Symptom: Learning languages sent 6.4 M rows (121 MB) through the n-gram shuffle for 0.51 GB of text.
Evidence: 2.1 M of them were word counts that were already final. The rest were much the same n-grams from each of 26 tasks, which were sized by the word shuffle and not by the vocabulary.
Fix: Store the final word counts and derive the n-grams from that table. Tasks add them up within the existing bound of a million rows, so no hash map grows with a task's words.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 539 -> 526 s, shuffle 0.25 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.26 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 84 -> 68 MB; at 6 GB of input CPU 2814 -> 2698 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 12.27 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 201 -> 101 MB; with hot keys, at 0.6 GB of input CPU 349 -> 272 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 80 -> 69 MB.

@@ -29,6 +29,7 @@ _LONGEST_WORD = 64
 _BINS_PER_DOUBLING = 16
 _COUNTS_HELD = 1_000_000
 _WORDS_AT_ONCE = 50_000
+_FEATURE = ("lang", "size", "feature")
 _WORD_COUNTS = "lang string, word string, count long"
 _FEATURE_COUNTS = "lang string, size long, feature string, count long"
 
@@ -64,21 +65,22 @@ def _features(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
 
 
 def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
-    """Add up the `count` of equal rows, holding a bounded number of them."""
+    """Add up the `count` of equal rows, holding a bounded number of them. Sums stay until they fill half of that."""
 
-    def added(some: list[pa.Table]) -> list[pa.RecordBatch]:
+    def added(some: list[pa.Table]) -> pa.Table:
         keys = some[0].column_names[:-1]
         sums = pa.concat_tables(some).group_by(keys, use_threads=False).aggregate([("count", "sum")])
-        return sums.rename_columns([*keys, "count"]).to_batches()
+        return sums.rename_columns([*keys, "count"])
 
     held = []
     for table in tables:
         held.append(table)
         if sum(map(len, held)) > _COUNTS_HELD:
-            yield from added(held)
-            held = []
+            held = [added(held)]
+            if len(held[0]) > _COUNTS_HELD // 2:
+                yield from held.pop().to_batches()
     if held:
-        yield from added(held)
+        yield from added(held).to_batches()
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -153,18 +155,21 @@ class LanguageModel:
         no word of over 64 characters. That bounds what is broadcast; the other words are scored by their n-grams.
         A language without any word is not learned.
         """
-        sizes = [_WORD, *range(longest_ngram, 0, -1)]
+        sizes = list(range(longest_ngram, 0, -1))
         rows = labelled.select(F.col("lang").cast("string").alias("lang"), whole_text().alias("text")).dropna()
         words = map_slices(rows, "text", lambda batches: _summed(_word_counts(batches)), _WORD_COUNTS)
-        words = words.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-        features = map_slices(words, "word", lambda batches: _summed(_feature_counts(batches, sizes)), _FEATURE_COUNTS)
-        counts = stored(features.groupBy("lang", "size", "feature").agg(F.sum("count").alias("count")), "features")
+        words = stored(words.groupBy("lang", "word").agg(F.sum("count").alias("count")), "words")
+        ngrams = map_slices(words, "word", lambda batches: _summed(_feature_counts(batches, sizes)), _FEATURE_COUNTS)
+        # Tasks have added up in bounded memory. Shuffling first keeps Spark from holding all their n-grams again.
+        ngrams = ngrams.repartition(*_FEATURE).groupBy(*_FEATURE).agg(F.sum("count").alias("count"))
+        whole_words = words.select("lang", F.lit(_WORD).alias("size"), F.col("word").alias("feature"), "count")
+        counts = stored(ngrams, "ngrams").unionByName(whole_words)
         totals = Lookup.of(counts.groupBy("lang", "size").agg(F.sum("count").alias("total")))
         with_totals = totals.attach_to(counts, ["lang", "size"])
         frequencies = with_totals.withColumn("frequency", F.col("count") / F.col("total"))
         entries = _most_frequent(frequencies.where(F.length("feature") <= _LONGEST_WORD), max_entries)
         languages = entries["lang"].unique().sort().cast(pa.string())
-        return cls(languages, [_Level.of(size, entries, languages) for size in sizes])
+        return cls(languages, [_Level.of(size, entries, languages) for size in [_WORD, *sizes]])
 
     def _word_gains(self, words: pa.Array) -> np.ndarray:
         gains, unseen = np.zeros((len(words), len(self.languages)), np.float32), np.arange(len(words))

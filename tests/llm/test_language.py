@@ -2,14 +2,16 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import product
 
+import pyarrow as pa
 import pytest
 import regex
 
 from depthline.llm import language, queries
 from depthline.llm.language import LanguageModel
 from tests.llm.corpus import ODD_ROWS, counted, documents, listed, prose, sample_rows
-from tests.support import with_settings
+from tests.support import with_settings, work_of
 
 # Three languages that are made up for the test.
 SYLLABLES = {"aa": ("ta", "ren", "mo", "ké"), "bb": ("ta", "zu", "ßol", "mo"), "cc": ("да", "ни", "ко")}
@@ -90,6 +92,24 @@ def test_totals_are_broadcast_to_the_counts_only_if_they_fit(spark, crowded, mon
     assert "BroadcastExchange" not in plans[1]
 
 
+def test_each_word_is_shuffled_once(spark):
+    words = ["".join(letters) for letters in product("ab", repeat=12)]
+    docs = documents(spark, [(1, " ".join(words), "aa")])
+    with work_of(spark) as work:
+        LanguageModel.fit(docs)
+    assert len(words) <= work["shuffleWriteRecords"] < 1.1 * len(words)
+
+
+@pytest.mark.parametrize("distinct", [5, 100])
+def test_a_task_keeps_its_sums_only_while_they_are_few(monkeypatch, distinct):
+    monkeypatch.setattr(language, "_COUNTS_HELD", 10)
+    words = [f"w{n % distinct}" for n in range(100)]
+    batches = list(language._summed(pa.table({"lang": ["aa"], "word": [word], "count": [1]}) for word in words))
+    sums = pa.Table.from_batches(batches).to_pydict()
+    assert dict(zip(sums["word"], sums["count"])) == Counter(words)
+    assert len(sums["word"]) == distinct and max(map(len, batches)) <= 11
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = listed(language.identify(documents(spark, ODD_ROWS), model), "doc_id", "text", "lang_pred", "score")
     assert Counter(row[:2] for row in found) == Counter(ODD_ROWS)

@@ -20,7 +20,7 @@ from depthline.sources.tables import table_path
 
 MIDNIGHT = datetime(2024, 3, 5)
 
-_MEASURES = ("inputRecords", "outputRecords", "shuffleWriteBytes")
+_MEASURES = ("inputRecords", "outputRecords", "shuffleWriteBytes", "shuffleWriteRecords")
 
 
 def at(seconds: float) -> datetime:
@@ -38,7 +38,7 @@ def with_settings(spark: SparkSession, settings: Mapping[str, object]) -> SparkS
 
 @contextmanager
 def work_of(spark: SparkSession) -> Iterator[Counter]:
-    """The rows read and written and the bytes shuffled by the stages that run in a block, known once it has ended."""
+    """The rows read, written and shuffled, and the bytes shuffled, by a block's stages, known once it has ended."""
     context, tracker, work = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
