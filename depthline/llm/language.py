document_languages: sort each task's counts so that the shuffles compress

Symptom: The word and n-gram counts of 0.51 GB of text still took 197 MB of shuffle.
Evidence: 8.6 M word rows took 163 MB, 19 bytes each. They left a task in order of first sight, so language, count and length changed from row to row.
Fix: Sort a task's sums by language, count, length and text before handing them to Spark. The sort covers only the bounded set of rows that the task already holds.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 539 -> 526 s, shuffle 0.25 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.26 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 84 -> 68 MB; at 6 GB of input CPU 2814 -> 2698 s, shuffle 1.25 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 12.24 -> 12.27 GB, longest task 59 -> 46 s, peak JVM execution memory of a task 201 -> 101 MB; with hot keys, at 0.6 GB of input CPU 349 -> 272 s, shuffle 0.12 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 80 -> 69 MB.

@@ -28,6 +28,7 @@ _PENALTY = 7 * np.log(10)
 _LONGEST_WORD = 64
 _BINS_PER_DOUBLING = 16
 _COUNTS_HELD = 1_000_000
+_COUNTS_AT_ONCE = 32_768
 _WORDS_AT_ONCE = 50_000
 _FEATURE = ("lang", "size", "feature")
 _WORD_COUNTS = "lang string, word string, count long"
@@ -64,6 +65,14 @@ def _features(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
     return grams, owner[inside]
 
 
+def _alike_together(sums: pa.Table) -> list[pa.RecordBatch]:
+    """The rows so ordered that neighbours differ only in the end of their text, which a shuffle compresses well."""
+    *labels, text, count = sums.column_names
+    sums = sums.append_column("length", pc.binary_length(sums[text])).combine_chunks()
+    sums = sums.sort_by([(name, "ascending") for name in (*labels, count, "length", text)])
+    return sums.drop_columns("length").to_batches(_COUNTS_AT_ONCE)
+
+
 def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Add up the `count` of equal rows, holding a bounded number of them. Sums stay until they fill half of that."""
 
@@ -78,9 +87,9 @@ def _summed(tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
         if sum(map(len, held)) > _COUNTS_HELD:
             held = [added(held)]
             if len(held[0]) > _COUNTS_HELD // 2:
-                yield from held.pop().to_batches()
+                yield from _alike_together(held.pop())
     if held:
-        yield from added(held).to_batches()
+        yield from _alike_together(added(held))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -110,6 +110,19 @@ def test_a_task_keeps_its_sums_only_while_they_are_few(monkeypatch, distinct):
     assert len(sums["word"]) == distinct and max(map(len, batches)) <= 11
 
 
+def test_ordered_counts_make_a_smaller_shuffle(spark, monkeypatch):
+    docs = spark.createDataFrame([(prose(1, 20_000), name) for name in SYLLABLES], "text string, lang string")
+
+    def shuffled_bytes():
+        with work_of(spark) as work:
+            LanguageModel.fit(docs)
+        return work["shuffleWriteBytes"]
+
+    ordered = shuffled_bytes()
+    monkeypatch.setattr(language, "_alike_together", lambda sums: sums.to_batches())
+    assert ordered < 0.85 * shuffled_bytes()
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     found = listed(language.identify(documents(spark, ODD_ROWS), model), "doc_id", "text", "lang_pred", "score")
     assert Counter(row[:2] for row in found) == Counter(ODD_ROWS)
