@@ -90,6 +90,24 @@ class Codebooks:
         return [int(sizes[summed <= summed[cell]].sum() - sizes[cell]) + 1 for cell in cells]
 
 
+def shortlisted(queries: np.ndarray, vectors: np.ndarray, wanted: np.ndarray, count: int) -> np.ndarray:
+    """Of the `wanted` pairs of a query and a vector, those that may be among the query's `count` nearest.
+
+    One matrix product estimates all distances. A vector goes only if `count` others are nearer by more than rounding
+    can explain, in the estimates and in the exact distances together. Where that margin overflows, all stay.
+    """
+    if len(vectors) <= count:
+        return wanted
+    with np.errstate(over="ignore", invalid="ignore"):
+        squared_lengths = np.einsum("ij,ij->i", vectors, vectors)
+        estimates = np.where(wanted, squared_lengths, np.inf)
+        estimates -= 2 * queries @ vectors.T
+        scale = 8 * ((queries**2).sum(axis=1) + squared_lengths.max())
+        margin = scale * (queries.shape[1] + 4) * np.finfo(float).eps + np.finfo(float).tiny
+        limit = np.partition(estimates, count - 1, axis=1)[:, count - 1] + margin
+    return wanted & ~(estimates > limit[:, None])
+
+
 def nearest_entries(query: np.ndarray, vectors: np.ndarray, ids: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
     """The indices and exact Euclidean distances of the `count` nearest `vectors`; ties go to the smaller id."""
     differences = vectors - query

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from depthline.llm import arrays
 from depthline.llm.frames import shared, stored
-from depthline.llm.multi_index import Codebooks, nearest_entries
+from depthline.llm.multi_index import Codebooks, nearest_entries, shortlisted
 from depthline.operators.ranking import top_rows
 from depthline.operators.skew import Lookup
 from depthline.session import shuffle_partitions
@@ -30,6 +30,7 @@ _ENTRIES_PER_CELL = 4
 _MOST_CENTROIDS = 1024
 _CROWDED_CELL_ROWS = 256
 _QUERIES_PER_BLOCK = 256
+_QUERIES_AT_ONCE = 32
 _CALIBRATION_QUERIES = 128
 _FOUND = "query_id long, vec_id long, score double, cell int"
 _NO_NEIGHBOURS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64(), "cell": pa.int32()})
@@ -56,22 +57,39 @@ def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
 
 
 class _Entries:
-    """Indexed vectors in a task, sorted by cell."""
+    """Indexed vectors in a task."""
 
     def __init__(self, rows: pa.Table | pa.RecordBatch):
-        rows = rows.sort_by("cell")
         self._ids, self._cells, self._vectors = np.asarray(rows["id"]), np.asarray(rows["cell"]), _matrix(rows)
-
-    def rerank(self, query_id: int, query: np.ndarray, count: int, cells: np.ndarray | None = None) -> pa.RecordBatch:
-        """The query's nearest entries in `cells`, or in all, leaving out its own."""
-        chosen = np.arange(len(self._ids))
-        if cells is not None:
-            starts = np.searchsorted(self._cells, cells)
-            chosen = arrays.ranges(starts, np.searchsorted(self._cells, cells, "right") - starts)
-        chosen = chosen[self._ids[chosen] != query_id]
-        best, distances = nearest_entries(query, self._vectors[chosen], self._ids[chosen], count)
-        found = np.full(len(best), query_id), self._ids[chosen[best]], distances, self._cells[chosen[best]]
-        return pa.record_batch(list(found), _NO_NEIGHBOURS)
+        self._occupied, self._cell_numbers = np.unique(self._cells, return_inverse=True)
+
+    def rerank(self, queries: pa.Table, count: int) -> Iterator[pa.RecordBatch]:
+        """Each query's nearest entries in its `cells`, or in all without that column, leaving out its own."""
+        for first in range(0, queries.num_rows, _QUERIES_AT_ONCE):
+            some = queries.slice(first, _QUERIES_AT_ONCE)
+            points, wanted = _matrix(some), self._wanted(some)
+            used = np.flatnonzero(wanted.any(axis=0))
+            nearest, scores = [], []
+            for query, is_close in zip(points, shortlisted(points, self._vectors[used], wanted[:, used], count)):
+                chosen = used[is_close]
+                best, distances = nearest_entries(query, self._vectors[chosen], self._ids[chosen], count)
+                nearest.append(chosen[best])
+                scores.append(distances)
+            owners, found = np.repeat(np.asarray(some["id"]), list(map(len, nearest))), np.concatenate(nearest)
+            columns = [owners, self._ids[found], np.concatenate(scores), self._cells[found]]
+            yield pa.record_batch(columns, _NO_NEIGHBOURS)
+
+    def _wanted(self, queries: pa.Table) -> np.ndarray:
+        """For every query and every entry, whether the query ranks it."""
+        is_other = np.asarray(queries["id"])[:, None] != self._ids
+        if "cells" not in queries.column_names:
+            return is_other
+        cells, bounds = arrays.flat_lists(queries["cells"].combine_chunks())
+        # The last column takes the cells that have no entry here.
+        columns = np.asarray(pc.index_in(cells, pa.array(self._occupied)).fill_null(-1))
+        is_probed = np.zeros((queries.num_rows, len(self._occupied) + 1), bool)
+        is_probed[arrays.owners_of(bounds), columns] = True
+        return is_other & is_probed.take(self._cell_numbers, axis=1)
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:
@@ -145,9 +163,7 @@ class MultiIndex:
         def rerank(entries: pa.Table, visiting: pa.Table) -> pa.Table:
             if not entries.num_rows or not visiting.num_rows:
                 return _NO_NEIGHBOURS.empty_table()
-            shard, probes = _Entries(entries), zip(np.asarray(visiting["id"]), _matrix(visiting), visiting["cells"])
-            found = [shard.rerank(own, query, count, np.asarray(cells.values)) for own, query, cells in probes]
-            return pa.Table.from_batches(found).combine_chunks()
+            return pa.Table.from_batches(_Entries(entries).rerank(visiting, count)).combine_chunks()
 
         # Explicit, because blocks are light to shuffle and heavy to compute: Spark would merge them into few tasks.
         block = ["shard", "block"]
@@ -162,7 +178,7 @@ class MultiIndex:
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for entries in map(_Entries, batches):
-                yield from (entries.rerank(query_id, query, count) for query_id, query in vectors.items())
+                yield from entries.rerank(sample, count)
 
         truth = _ranked(self.entries.mapInArrow(brute_force, _FOUND), count)
         depths = [

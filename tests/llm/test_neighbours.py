@@ -3,11 +3,12 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from depthline.llm import queries
-from depthline.llm.multi_index import Codebooks
+from depthline.llm import neighbours, queries
+from depthline.llm.multi_index import Codebooks, nearest_entries
 from depthline.llm.neighbours import MultiIndex, nearest_neighbours
 from tests.llm.corpus import listed, sample_rows
 
@@ -35,6 +36,41 @@ def test_the_heap_yields_every_cell_in_order_of_summed_distance():
     assert list(codebooks.nearest_cells(query)) == np.add.outer(*codebooks.half_distances(query)).argsort(None).tolist()
 
 
+def entries_of(points):
+    ids = np.random.default_rng(0).permutation(len(points))
+    return pa.table({"id": ids, "vector": list(points), "cell": (ids % 7 * 2).astype(np.int32)})
+
+
+@pytest.mark.parametrize("by_cell", [False, True])
+@pytest.mark.parametrize(("centre", "step"), [(0, 1), (0.3, 0.1), (1e6, 0.1), (1e9, 1e-3), (0, 1e-162), (0, 1e154)])
+def test_reranking_equals_exact_distances_to_every_candidate(centre, step, by_cell):
+    random = np.random.default_rng(0)
+    points = centre + step * random.integers(-2, 3, size=(400, 5)).astype(float)
+    entries = entries_of(points)
+    ids, cells, asked = np.asarray(entries["id"]), np.asarray(entries["cell"]), entries[:70].drop_columns("cell")
+    probed = [random.permutation(15)[: row % 15 if by_cell else 15].tolist() for row in range(len(asked))]
+    expected = []
+    for own, query, own_cells in zip(ids, points, probed):
+        chosen = np.flatnonzero(np.isin(cells, own_cells) & (ids != own))
+        best, distances = nearest_entries(query, points[chosen], ids[chosen], 10)
+        expected += zip([own] * 10, ids[chosen[best]], distances, cells[chosen[best]])
+    found = neighbours._Entries(entries).rerank(asked.append_column("cells", [probed]) if by_cell else asked, 10)
+    assert [tuple(row.values()) for batch in found for row in batch.to_pylist()] == expected
+
+
+def test_exact_distances_are_taken_only_to_close_entries(monkeypatch):
+    measured = []
+
+    def watched(query, vectors, ids, count):
+        measured.append(len(vectors))
+        return nearest_entries(query, vectors, ids, count)
+
+    monkeypatch.setattr(neighbours, "nearest_entries", watched)
+    entries = entries_of(np.random.default_rng(0).normal(size=(1000, 8)))
+    assert sum(map(len, neighbours._Entries(entries).rerank(entries[:50], 10))) == 500
+    assert measured == [10] * 50
+
+
 def test_clustered_vectors_need_only_a_small_part_of_the_index(session):
     random = np.random.default_rng(0)
     points = random.normal(size=(40, 16))[random.integers(40, size=3000)] + random.normal(scale=0.2, size=(3000, 16))
