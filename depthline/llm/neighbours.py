@@ -46,9 +46,9 @@ def _one_per_id(usable: DataFrame, dimension: int) -> DataFrame:
     return usable.where(F.size("vector") == dimension).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _sample(rows: DataFrame, count: int) -> pa.Table:
-    """At most `count` rows, picked by their ids. They are thinned first, so that few more ever meet in one task."""
-    thinned = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(1, rows.count()))) < 2 * count + 100)
+def _sample(rows: DataFrame, total: int, count: int) -> pa.Table:
+    """At most `count` of the `total` rows, picked by id. They are thinned first, so few more ever meet in one task."""
+    thinned = rows.where(F.pmod(F.xxhash64("id"), F.lit(max(1, total))) < 2 * count + 100)
     return thinned.orderBy(F.hash("id"), "id").limit(count).toArrow()
 
 
@@ -119,12 +119,13 @@ class MultiIndex:
         has another length than most. An id that is repeated counts once, with its least vector.
         """
         usable = _usable(vectors)
-        commonest = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
+        lengths = usable.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("rows"), F.count_distinct("id"))
+        commonest = lengths.orderBy(F.desc("rows"), "size").first()
         if commonest is None:
             return None
-        dimension, rows = commonest
+        dimension, rows, ids = commonest
         distinct = _one_per_id(usable, dimension)
-        sample = _matrix(_sample(distinct, sample_rows))
+        sample = _matrix(_sample(distinct, ids, sample_rows))
         codebooks = Codebooks.fit(sample, min(_MOST_CENTROIDS, math.ceil(math.sqrt(rows / _ENTRIES_PER_CELL))))
 
         def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +172,17 @@ class MultiIndex:
         ranked = _ranked(shards.cogroup(visitors).applyInArrow(rerank, _FOUND), count)
         return ranked.select("query_id", "rank", "vec_id", "score")
 
-    def depth_for(self, queries: DataFrame, count: int, recall: float) -> int:
-        """The depth at which such `queries` find a share `recall` of their true neighbours, by brute force on 128."""
-        sample = _sample(_one_per_id(_usable(queries), self.dimension), _CALIBRATION_QUERIES)
+    def depth_for(self, queries: DataFrame | MultiIndex, count: int, recall: float) -> int:
+        """The depth at which such `queries` find a share `recall` of their true neighbours, by brute force on 128.
+
+        An index stands for the vectors it was built from, which it has already cleaned and counted.
+        """
+        if isinstance(queries, MultiIndex):
+            asked, total = queries.entries.drop("cell"), int(queries.sizes.sum())
+        else:
+            asked = _one_per_id(_usable(queries), self.dimension)
+            total = asked.count()
+        sample = _sample(asked, total, _CALIBRATION_QUERIES)
         vectors = dict(zip(sample["id"].to_pylist(), _matrix(sample))) if sample.num_rows else {}
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,4 +242,4 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, count: int = 10,
     if index is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     view = index.for_nearest(count)
-    return view.search(queries, count, view.depth_for(vectors, count, recall))
+    return view.search(queries, count, view.depth_for(index, count, recall))

@@ -110,6 +110,28 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark, pad
     assert sorted(listed(nearest_neighbours(vectors, vectors))) == brute_force(usable, sorted(usable))
 
 
+def test_an_index_gives_the_same_depth_as_the_vectors_it_was_built_from(spark):
+    points = np.random.default_rng(0).normal(size=(1500, 6)).tolist()
+    odd = [(None, points[0]), (2000, None), (2001, [0.0] * 6), (2002, [math.nan] * 6), (2003, [1.0]), (7, [1.0])]
+    vectors = vectors_of(spark, [*((row % 1000, point) for row, point in enumerate(points)), *odd])
+    index = MultiIndex.build(vectors, sample_rows=200)
+    assert index.sizes.sum() == 1000
+    assert index.depth_for(index, 10, 0.9) == index.depth_for(vectors, 10, 0.9)
+
+
+def test_the_vectors_are_read_only_to_count_sample_and_index_them(spark):
+    vectors = vectors_of(spark, list(enumerate(np.random.default_rng(0).normal(size=(100, 4)).tolist())))
+    read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    assert len(listed(nearest_neighbours(vectors.mapInArrow(counting, vectors.schema), vectors.limit(1)))) == 10
+    assert read.value == 3 * 100
+
+
 def test_no_rows_on_either_side_give_no_rows(spark):
     none, one = vectors_of(spark, []), vectors_of(spark, [(1, [1.0, 2.0])])
     assert [listed(nearest_neighbours(*sides)) for sides in ((none, one), (one, none), (one, one))] == [[], [], []]
