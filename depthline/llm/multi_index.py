@@ -13,6 +13,7 @@ import numpy as np
 
 _LLOYD_STEPS = 12
 _ROWS_AT_ONCE = 4096
+_TILE = 32
 
 
 def _squared_distances(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
@@ -59,19 +60,29 @@ class Codebooks:
         return _squared_distances(first, self.first), _squared_distances(second, self.second)
 
     def nearest_cells(self, query: np.ndarray) -> Iterator[int]:
-        """All cells by the summed distance of their two centroids. A heap holds the frontier, one cell per row."""
+        """All cells by the summed distance of their two centroids. A heap holds the frontier, one tile per row.
+
+        With both halves sorted by distance, no cell of a square tile is nearer than its first. The cells of opened
+        tiles wait until they are nearer than the whole frontier. Ties go to the earlier row, then column.
+        """
         to_first, to_second = self.half_distances(query)
         rows, columns = np.argsort(to_first, kind="stable"), np.argsort(to_second, kind="stable")
-        down, across = to_first[rows].tolist(), to_second[columns].tolist()
-        row_cells, columns = (rows * len(columns)).tolist(), columns.tolist()
-        frontier = [(down[0] + across[0], 0, 0)]
+        down, across, width = to_first[rows], to_second[columns], len(columns)
+        frontier, sums, places = [(down[0] + across[0], 0, 0)], np.empty(0), np.empty(0, np.int64)
+        in_tile = np.add.outer(np.arange(_TILE) * width, np.arange(_TILE))
         while frontier:
             _, row, column = heappop(frontier)
-            yield row_cells[row] + columns[column]
-            if column + 1 < len(across):
-                heappush(frontier, (down[row] + across[column + 1], row, column + 1))
-            if column == 0 and row + 1 < len(down):
-                heappush(frontier, (down[row + 1] + across[0], row + 1, 0))
+            if column + _TILE < len(across):
+                heappush(frontier, (down[row] + across[column + _TILE], row, column + _TILE))
+            if column == 0 and row + _TILE < len(down):
+                heappush(frontier, (down[row + _TILE] + across[0], row + _TILE, 0))
+            tile = np.add.outer(down[row : row + _TILE], across[column : column + _TILE])
+            sums = np.append(sums, tile)
+            places = np.append(places, row * width + column + in_tile[: tile.shape[0], : tile.shape[1]])
+            is_due = sums < frontier[0][0] if frontier else np.full(len(sums), True)
+            due = places[is_due][np.lexsort((places[is_due], sums[is_due]))]
+            yield from (rows[due // width] * width + columns[due % width]).tolist()
+            sums, places = sums[~is_due], places[~is_due]
 
     def probe(self, query: np.ndarray, sizes: list[int], entries: int) -> np.ndarray:
         """The nearest occupied cells that together hold `entries`, in ascending order. Cells are taken whole."""

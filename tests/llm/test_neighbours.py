@@ -1,13 +1,14 @@
 """The inverted multi-index against brute force."""
 
 import math
+from heapq import heappop
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from depthline.llm import neighbours, queries
+from depthline.llm import multi_index, neighbours, queries
 from depthline.llm.multi_index import Codebooks, nearest_entries
 from depthline.llm.neighbours import MultiIndex, nearest_neighbours
 from tests.llm.corpus import listed, sample_rows
@@ -36,6 +37,34 @@ def test_the_heap_yields_every_cell_in_order_of_summed_distance():
     assert list(codebooks.nearest_cells(query)) == np.add.outer(*codebooks.half_distances(query)).argsort(None).tolist()
 
 
+@pytest.mark.parametrize("centroids", [1, 32, 33, 100])
+@pytest.mark.parametrize("values", [1, 3, 1000])
+def test_cells_at_equal_distance_keep_their_order_across_tiles(centroids, values):
+    random = np.random.default_rng(0)
+    codebooks, query = Codebooks(*random.integers(values, size=(2, centroids, 3)).astype(float)), np.ones(6)
+    halves = [sorted(zip(distances, range(centroids))) for distances in codebooks.half_distances(query)]
+    expected = sorted(
+        (down + across, row, column, first * centroids + second)
+        for row, (down, first) in enumerate(halves[0])
+        for column, (across, second) in enumerate(halves[1])
+    )
+    assert list(codebooks.nearest_cells(query)) == [cell for *_, cell in expected]
+
+
+def test_a_probe_opens_only_near_tiles_and_takes_few_heap_steps(monkeypatch):
+    steps = []
+
+    def watched(frontier):
+        steps.append(frontier[0])
+        return heappop(frontier)
+
+    monkeypatch.setattr(multi_index, "heappop", watched)
+    random = np.random.default_rng(0)
+    codebooks = Codebooks(*random.normal(size=(2, 512, 8)))
+    assert len(codebooks.probe(random.normal(size=16), [1] * codebooks.cell_count, 5000)) == 5000
+    assert 0 < len(steps) < 50
+
+
 def entries_of(points):
     ids = np.random.default_rng(0).permutation(len(points))
     return pa.table({"id": ids, "vector": list(points), "cell": (ids % 7 * 2).astype(np.int32)})
